@@ -5,6 +5,7 @@ file of its name. They read the input tables as views. `{{name}}` stands for the
 """
 
 import re
+from collections.abc import Container
 from importlib.resources import files
 
 
@@ -14,7 +15,9 @@ def names() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
-    """One self-contained statement, with those that it builds on filled in as subqueries."""
+def statement(name: str, views: Container[str] = ()) -> str:
+    """One statement, with those that it builds on filled in as subqueries or, if among `views`, read from there."""
+    if name in views:
+        return f"SELECT * FROM {name}"
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1], views)})", text)
