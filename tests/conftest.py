@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tillroll.session import build_session
+from tillroll.storage.folders import COMMIT_MARKER, TableFolder
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +58,35 @@ def pretend_tables_are_large(spark: SparkSession, enabled: bool = True) -> Itera
 def large_tables(spark: SparkSession) -> Iterator[None]:
     with pretend_tables_are_large(spark):
         yield
+
+
+class WriteWatcher:
+    """Records the names of finished table writes, and can stop a job in the middle of one."""
+
+    def __init__(self):
+        self.finished: list[str] = []
+        self.doomed: str | None = None
+
+    @contextmanager
+    def stop_at(self, table: str) -> Iterator[None]:
+        """Expect the block to die while writing `table`, leaving files behind but no commit marker."""
+        self.doomed = table
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+        self.doomed = None
+
+
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> WriteWatcher:
+    watcher, write = WriteWatcher(), TableFolder.write
+
+    def watched(folder: TableFolder, name: str, *arguments, **options):
+        written = write(folder, name, *arguments, **options)
+        if watcher.doomed and f"/{watcher.doomed}/" in f"{folder.path(name)}/":
+            Path(folder.path(name), COMMIT_MARKER).unlink()
+            raise InterruptedError("stopped on purpose")
+        watcher.finished.append(name)
+        return written
+
+    monkeypatch.setattr(TableFolder, "write", watched)
+    return watcher

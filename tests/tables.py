@@ -53,7 +53,9 @@ def add_file(data_dir: Path, table: str, rows: Iterable[dict]) -> None:
     folder = data_dir / table
     folder.mkdir(parents=True, exist_ok=True)
     contents = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(contents, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(contents, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.glob('part-*')))}.parquet")
 
 
 def write_inputs(data_dir: Path, lines: Iterable[dict] = (), feed: Iterable[dict] = (), uploads=()) -> str:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pytest import approx
 
 from tests import brute_force, shops
@@ -32,13 +33,13 @@ class Shop:
     """The results of the jobs on one data folder. Jobs run once, several at a time."""
 
     def __init__(self, spark, data_dir: str, output_root: Path, pool: ThreadPoolExecutor):
-        self._spark, self.data_dir, self._output_root, self._pool = spark, data_dir, output_root, pool
+        self._spark, self.data_dir, self.output_root, self._pool = spark, data_dir, output_root, pool
         self.start, self.sql = cache(self._start), cache(lambda name: run_sql(name, data_dir))
 
     def _start(self, name: str):
         job = jobs()[name]
         stores_tables = "output_dir" in inspect.signature(job).parameters
-        options = {"output_dir": str(self._output_root / name)} if stores_tables else {}
+        options = {"output_dir": str(self.output_root / name)} if stores_tables else {}
         return self._pool.submit(lambda: job(self._spark, self.data_dir, **options).toArrow())
 
     def result(self, name: str) -> pa.Table:
@@ -46,7 +47,7 @@ class Shop:
 
     def stored(self, name: str, table: str) -> pa.Table:
         self.result(name)
-        return pq.read_table(self._output_root / name / table)
+        return pq.read_table(self.output_root / name / table)
 
     def points(self, preset: str = "yeo_johnson") -> pa.Table:
         """The raw and scaled features according to SQL, by customer id."""
@@ -218,6 +219,33 @@ def test_best_k_has_the_highest_silhouette_and_its_model_is_saved(shop):
         assert list(brute_force.distances(scaled, centres).argmin(axis=1)) == list(labels)
 
 
+def test_silhouette_outline_follows_the_exact_percentiles(shop):
+    outline, points = shop.result("silhouette_outline_box_cox"), matrix(shop.points("box_cox"), SCALED_FEATURES)
+    fits = shop.result("silhouette_curve_box_cox").sort_by("cluster_id")
+    expected = []
+    for k in fits["k"].unique().to_pylist():
+        distances = brute_force.distances(points, matrix(fits.filter(pc.field("k") == k), CENTRE_COLUMNS))
+        labels = distances.argmin(axis=1)
+        exact = brute_force.silhouettes(distances, labels)
+        for cluster in range(k):
+            own = exact[labels == cluster]
+            steps = {p: np.quantile(own, p / 100, method="inverted_cdf") for p in range(0, 101, 5)}
+            expected += [(k, cluster, p, float(value), len(own)) for p, value in steps.items()]
+    assert_same_rows(outline, expected, tolerance=0.01)
+
+
+def test_mllib_segments_come_from_the_saved_model(spark, shop):
+    points, labelled = shop.points(), shop.result("segment_customers_mllib").sort_by("customer_id")
+    assert_same_rows(labelled.select(RFM_COLUMNS), points.select(RFM_COLUMNS))
+    if len(points):
+        model = PipelineModel.load(str(shop.output_root / "segment_customers_mllib" / "ml_model"))
+        scaled, centres = matrix(points, SCALED_FEATURES), np.array(model.stages[-1].clusterCenters())
+        assert list(brute_force.distances(scaled, centres).argmin(axis=1)) == labelled["cluster_id"].to_pylist()
+        assert brute_force.inertia(scaled, centres) <= 1.1 * brute_force.best_inertia(scaled, len(centres))
+        everyone = spark.createDataFrame(shop.sql("customer_rfm"))
+        assert_same_rows(model.transform(everyone).select(labelled.column_names), labelled)
+
+
 def test_each_country_is_segmented_as_if_it_were_the_only_one(shop):
     clean, result = shop.sql("clean_transactions"), shop.result("segment_customers_per_country")
     expected = []

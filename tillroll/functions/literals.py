@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 def constant(value: Any, data_type: str) -> Column:
     """A literal of any nested type. Dataclasses and dictionaries become structs."""
-    text = json.dumps({"value": value}, default=_to_json)
-    return F.from_json(F.lit(text), f"value {data_type}", {"mode": "FAILFAST"})["value"]
+    # Quotes and dollar signs mean something to the SQL parser, so JSON spells them by their codes.
+    text = json.dumps({"value": value}, default=_to_json).replace("'", r"\u0027").replace("$", r"\u0024")
+    return F.expr(f"from_json(r'{text}', 'value {data_type}', map('mode', 'FAILFAST')).value")
 
 
 def lookup(entries: Mapping[int, Any], index: Column, data_type: str) -> Column:

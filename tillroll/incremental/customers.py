@@ -12,7 +12,7 @@ from tillroll.operators.sales import sum_sales
 from tillroll.schemas import RFM_FEATURES
 from tillroll.storage.batches import BatchTable
 from tillroll.storage.folders import TableFolder
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_scope
 
 # Every so many batches all customers are written, so that a reader never has to look further back.
 FULL_COPY_EVERY = 16
@@ -45,6 +45,7 @@ class CustomerTable:
             clean = join_lookup(priced_purchases(self._history), cancelled, MATCH_KEY, "left_anti")
             self._versions.write(HISTORY_BATCH, _as_versions(_daily(clean)))
 
+    @scratch_scope()
     def apply(self, feed_lines: DataFrame) -> None:
         """Insert, update and delete the customers that a batch of raw feed lines touches."""
         self.create()

@@ -17,6 +17,7 @@ from tillroll.operators.sales import signed_sales
 from tillroll.schemas import FEED_SCHEMA
 from tillroll.storage.batches import BatchTable
 from tillroll.storage.folders import TableFolder
+from tillroll.storage.scratch import scratch_scope
 
 # The cancellations of the history are filed under this batch number. Feed batches count from 1.
 HISTORY_BATCH = 0
@@ -44,6 +45,7 @@ class CancellationLedger:
                 raise ValueError("the history cannot be added to a ledger that already has batches")
             self._keys.write(HISTORY_BATCH, cancelled_keys(history))
 
+    @scratch_scope()
     def record(self, feed_lines: DataFrame) -> None:
         """File a batch of raw feed lines under the next number. Lines seen before add nothing."""
         batch = self._purchases.last_batch() + 1

@@ -7,6 +7,7 @@ from tillroll.schemas import LINE_SCHEMA
 from tillroll.sources.workbooks import WorkbookTables, current_lines, load_workbooks
 from tillroll.storage.batches import BatchTable
 from tillroll.storage.folders import TableFolder
+from tillroll.storage.scratch import scratch_scope
 
 
 class WorkbookStore:
@@ -27,6 +28,7 @@ class WorkbookStore:
         }
         self._tables = {name: BatchTable(folder.subfolder(name), schema) for name, schema in schemas.items()}
 
+    @scratch_scope()
     def load(self, uploads: DataFrame) -> None:
         """Load the uploads that are not in the log yet."""
         log = self._tables["load_log"]

@@ -14,7 +14,7 @@ from tillroll.operators.cleaning import (
 )
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ranking import with_sort_position
-from tillroll.session import task_slots
+from tillroll.sizing import task_slots
 from tillroll.storage.scratch import materialize
 
 # One unit of matching work pairs at most about this many cancellations with as many purchases.

@@ -35,10 +35,9 @@ def per_cohort(table: DataFrame, values: Mapping[int, Any], data_type: str) -> C
 
 def stack(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Numeric columns in long form: one row of `series` and `value` per cell that is not null or NaN."""
-    cells = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns]))
-    stacked = table.select(cohort_of(table).alias(COHORT), cells.alias("position", "value"))
-    present = stacked.where("value IS NOT NULL AND NOT isnan(value)")
-    return present.selectExpr(f"{COHORT} * {len(columns)} + position AS series", "value")
+    first = f"{COHORT} * {len(columns)}" if COHORT in table.columns else 0
+    cells = [f"struct({first} + {offset} AS series, double(`{name}`) AS value)" for offset, name in enumerate(columns)]
+    return table.selectExpr(f"inline(array({', '.join(cells)}))").where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def unstack(per_series: Mapping[int, T], columns: Sequence[str]) -> Fitted[T]:

@@ -5,6 +5,7 @@ et al. 1996). Cells merge like any other aggregate, so each task pools its own p
 shuffled. Copies of one point cost a single cell, however many there are.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -13,8 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.operators.vectors import split_by, to_lists, to_matrix
+from tillroll.sizing import task_slots
 
 CELL_SCHEMA = "part int, weight double, point array<double>, spread double"
 
@@ -22,6 +25,8 @@ CELL_SCHEMA = "part int, weight double, point array<double>, spread double"
 PARTIAL_DETAIL = 4
 # A task pools what it holds whenever it has taken in this many more rows.
 BUFFER_ROWS = 1_000_000
+# Summaries are merged in a tree, about this many at a time.
+FAN_IN = 32
 
 
 class Cells(NamedTuple):
@@ -41,9 +46,12 @@ def condense(points: DataFrame, max_cells: int) -> DataFrame:
 
     A part with no more distinct points than that is represented exactly.
     """
-    single = points.selectExpr("part", "1D AS weight", "point", "0D AS spread")
-    partial_cells = single.mapInArrow(partial(_condense_task, max_cells * PARTIAL_DETAIL), CELL_SCHEMA)
-    return partial_cells.repartition("part").mapInArrow(partial(_condense_task, max_cells), CELL_SCHEMA)
+    tasks, pool_partially = task_slots(points.sparkSession), partial(_condense_task, max_cells * PARTIAL_DETAIL)
+    cells = points.selectExpr("part", "1D AS weight", "point", "0D AS spread").coalesce(tasks)
+    cells = cells.mapInArrow(pool_partially, CELL_SCHEMA)
+    while (tasks := math.ceil(tasks / FAN_IN)) > 1:
+        cells = cells.repartition("part", F.spark_partition_id() % tasks).mapInArrow(pool_partially, CELL_SCHEMA)
+    return cells.repartition("part").mapInArrow(partial(_condense_task, max_cells), CELL_SCHEMA)
 
 
 def merge_cells(cells: Cells, max_cells: int) -> Cells:

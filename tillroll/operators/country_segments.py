@@ -47,7 +47,8 @@ def segment_each_country(
     labelled = [customers.where(place > candidates).withColumn("cluster_id", F.lit(None).cast("int"))]
     for first in range(1, candidates + 1, countries_at_once):
         group = customers.where(place.between(first, min(first + countries_at_once - 1, candidates)))
-        labelled.append(_segment_cohorts(group.withColumn(COHORT, (place - first).cast("int")), preset, k, min_customers))
+        cohorts = group.withColumn(COHORT, (place - first).cast("int"))
+        labelled.append(_segment_cohorts(cohorts, preset, k, min_customers))
     return reduce(DataFrame.union, [part.select("country", *RFM_COLUMNS, "cluster_id") for part in labelled])
 
 

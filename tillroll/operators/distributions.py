@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import lookup, small_table
-from tillroll.operators.cohorts import name_series, stack
+from tillroll.operators.cohorts import name_series, per_cohort, stack, unstack
 from tillroll.operators.moments import moments
 from tillroll.operators.outliers import FENCE_FIELDS, IQR_MULTIPLIER, Fences
 from tillroll.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
@@ -147,6 +147,14 @@ def kernel_density(table: DataFrame, columns: Sequence[str], points: int = DENSI
     return name_series(curves, table, columns)
 
 
+def scatter_grid(table: DataFrame, columns: Sequence[str], by: str, bins: int = 20) -> DataFrame:
+    """A scatter plot of any number of rows: per group and occupied grid cell, their count and mean position."""
+    axes = unstack(_bin_axes(stack(table, columns), bins), columns)
+    cell = [bin_number(F.col(name), per_cohort(table, axes[name], AXIS_TYPE)).alias(f"{name}_bin") for name in columns]
+    position = [F.avg(name).alias(name) for name in columns]
+    return table.dropna(subset=list(columns)).groupBy(by, *cell).agg(F.count("*").alias("value_count"), *position)
+
+
 def _auto_bins(count: int, widths_in_range: float) -> int:
     """Freedman-Diaconis, held between the Sturges rule and twice the square root of the count."""
     return math.ceil(max(min(widths_in_range, 2 * math.sqrt(count)), math.log2(count) + 1))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.storage.scratch import materialize, size_in_bytes
+from tillroll.sizing import fits_broadcast, fits_hash_join
+from tillroll.storage.scratch import materialize
 
 # A key is hot from this many rows on. The largest hot keys bypass the shuffle; any further ones hold
 # under a thousandth of the rows each and go through it, where adaptive execution splits them.
@@ -34,12 +35,8 @@ def join_lookup(
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), keys, how)
-    elif hot_hashes := _hot_key_hashes(rows, keys, key_sizes):
-        is_hot = F.xxhash64(*keys).isin(hot_hashes)
-        hot = rows.where(is_hot).join(F.broadcast(_with_key_types(lookup, rows, keys).where(is_hot)), keys, how)
-        joined = rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)
     else:
-        joined = rows.join(lookup, keys, how)
+        joined = _shuffle_join(rows, lookup, keys, how, _hot_key_hashes(rows, keys, key_sizes))
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
@@ -55,9 +52,14 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return join_lookup(batch, narrow_to_batch(stored.select(*keys), batch, keys), keys, "left_anti")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's broadcast limit."""
-    return size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _shuffle_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_hashes: list[int]) -> DataFrame:
+    # Hashing the lookup spares the sort of the much larger side.
+    shuffled = lookup.hint("shuffle_hash") if fits_hash_join(lookup) else lookup
+    if not hot_hashes:
+        return rows.join(shuffled, keys, how)
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    hot_lookup = F.broadcast(_with_key_types(lookup, rows, keys).where(is_hot))
+    return rows.where(~is_hot).join(shuffled, keys, how).union(rows.where(is_hot).join(hot_lookup, keys, how))
 
 
 def _hot_key_hashes(rows: DataFrame, keys: list[str], key_sizes: DataFrame | None) -> list[int]:

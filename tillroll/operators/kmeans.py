@@ -7,6 +7,7 @@ costs no more passes than its slowest member.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.literals import constant
 from tillroll.operators.cohorts import COHORT, cohort_of, per_cohort
-from tillroll.operators.seeding import Centres, quantile_starts, searched_starts
+from tillroll.operators.seeding import Centres, searched_starts
 
 DEFAULT_SEED = 97
 MAX_ITERATIONS = 300
 # A bound on squared movement, meant for features of unit variance.
 TOLERANCE = 1e-4
 
+_NEAREST = "int(array_position(squared_distances, array_min(squared_distances)) - 1)"
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -40,65 +43,47 @@ def with_nearest(points: DataFrame, features: Sequence[str], centres: Centres) -
 
     `squared_distances` lists all centres, padded with nulls. Rows without features or centres get nulls.
     """
-    coordinates = {cohort: matrix.ravel() for cohort, matrix in centres.items()}
-    squares = [
-        " + ".join(
-            f"pow({name} - get(_centres, {cluster * len(features) + axis}), 2)"
-            for axis, name in enumerate(features)
-        )
-        for cluster in range(max(map(len, centres.values()), default=1))
-    ]
-    nearest = {
-        "cluster_id": F.expr("int(array_position(squared_distances, array_min(squared_distances)) - 1)"),
-        "distance": F.expr("sqrt(array_min(squared_distances))"),
-    }
-    return (
-        points.withColumn("_centres", per_cohort(points, coordinates, "array<double>"))
-        .withColumn("squared_distances", F.expr(f"array({', '.join(squares)})"))
-        .withColumns(nearest)
-        .drop("_centres")
-    )
+    nearest = {"cluster_id": F.expr(_NEAREST), "distance": F.expr("sqrt(array_min(squared_distances))")}
+    return _with_squared_distances(points, features, centres).withColumns(nearest)
 
 
 def assess(points: DataFrame, features: Sequence[str], centres: Centres) -> dict[int, Clustering]:
     """Give every point its nearest centre and describe the resulting clusters, in one pass."""
-    cohort = cohort_of(points)
-    members = with_nearest(points.where(F.array_contains(constant(list(centres), "array<int>"), cohort)), features, centres)
-    clusters = members.groupBy(cohort.alias("cohort_no"), "cluster_id").agg(
-        F.expr("count(*)"), F.expr("sum(array_min(squared_distances))"), *map(F.avg, features)
-    )
+    measures = ["count(*)", "sum(array_min(squared_distances))", *[f"avg(`{name}`)" for name in features]]
+    members = _with_squared_distances(points, features, centres)
+    clusters = members.groupBy(cohort_of(points).alias("cohort_no"), F.expr(_NEAREST)).agg(*map(F.expr, measures))
     found = {
         number: Clustering(matrix, np.zeros(len(matrix), dtype=int), matrix.copy(), np.zeros(len(matrix)))
         for number, matrix in centres.items()
     }
     for number, cluster, size, inertia, *mean in clusters.collect():
-        found[number].sizes[cluster] = size
-        found[number].inertias[cluster] = inertia
-        found[number].means[cluster] = mean
+        if cluster is not None:
+            found[number].sizes[cluster] = size
+            found[number].inertias[cluster] = inertia
+            found[number].means[cluster] = mean
     return found
 
 
 def lloyd(
-    points: DataFrame, features: Sequence[str], starts: Centres, has_settled: Callable[[Clustering], bool]
+    one_pass: Callable[[Centres], dict[int, Clustering]], starts: Centres, movement: Callable[[np.ndarray], float]
 ) -> dict[int, Clustering]:
-    """Move centres to their members' means until each cohort settles. Returns each cohort's last pass."""
+    """Move centres to their members' means until the `movement` of a cohort's squared moves is within `TOLERANCE`.
+
+    Returns each cohort's last pass.
+    """
     last, moving = {}, starts
     for _ in range(MAX_ITERATIONS):
         if not moving:
             break
-        latest = assess(points, features, moving)
+        latest = one_pass(moving)
         last.update(latest)
-        moving = {cohort: found.means for cohort, found in latest.items() if not has_settled(found)}
+        moving = {cohort: fit.means for cohort, fit in latest.items() if movement(fit.squared_moves()) > TOLERANCE}
     return last
 
 
-def fit_reproducible(points: DataFrame, features: Sequence[str], k: int, along: str) -> Centres:
-    """Centres that depend on neither a seed nor the row order, numbered by their last coordinate.
-
-    The fit starts from slices along one column, and ends once the squared moves add up to `TOLERANCE` or less.
-    """
-    starts = quantile_starts(points, features, along, k)
-    fits = lloyd(points, features, starts, lambda found: found.squared_moves().sum() <= TOLERANCE)
+def fit_from(points: DataFrame, features: Sequence[str], starts: Centres) -> Centres:
+    """Iterate from given centres until their squared moves sum to `TOLERANCE`; number them by the last feature."""
+    fits = lloyd(partial(assess, points, features), starts, np.sum)
     return {cohort: fit.means[np.argsort(fit.means[:, -1], kind="stable")] for cohort, fit in fits.items()}
 
 
@@ -111,8 +96,7 @@ def fit_each_k(
         raise ValueError(f"the numbers of clusters must be 1 or more, not {ks}")
     fits, starts = {}, searched_starts(points, features, ks, seed)
     while starts:
-        trials = cohort_per_k(points, starts)
-        fits.update(lloyd(trials, features, starts, lambda found: found.squared_moves().max() <= TOLERANCE))
+        fits.update(lloyd(lambda moving: assess(cohort_per_k(points, moving), features, moving), starts, np.max))
         starts = {k: _refill(points, features, fit) for k, fit in fits.items() if not fit.sizes.all()}
     return fits
 
@@ -122,6 +106,17 @@ def cohort_per_k(points: DataFrame, ks: Iterable[int]) -> DataFrame:
     return points.withColumn(COHORT, F.explode(constant(list(ks), "array<int>")))
 
 
+def _with_squared_distances(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
+    def squared_distance(cluster: int) -> str:
+        first = cluster * len(features)
+        return " + ".join(f"pow(get(_centres, {at}) - `{name}`, 2)" for at, name in enumerate(features, first))
+
+    coordinates = per_cohort(points, {cohort: matrix.ravel() for cohort, matrix in centres.items()}, "array<double>")
+    squares = ", ".join(map(squared_distance, range(max(map(len, centres.values()), default=1))))
+    located = points.withColumn("_centres", coordinates)
+    return located.selectExpr("* EXCEPT (_centres)", f"array({squares}) AS squared_distances")
+
+
 def _refill(points: DataFrame, features: Sequence[str], fit: Clustering) -> np.ndarray:
     """Move the first empty centre onto the point that lies farthest from any centre."""
     members = with_nearest(points.drop(COHORT), features, {0: fit.centres})

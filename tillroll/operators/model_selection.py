@@ -1,7 +1,7 @@
 """Choosing the number of segments by inertia and by silhouette."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,11 @@ from tillroll.functions.literals import small_table
 from tillroll.functions.transforms import YEO_JOHNSON
 from tillroll.operators.cohorts import COHORT
 from tillroll.operators.kmeans import DEFAULT_SEED, Clustering, cohort_per_k, fit_each_k, with_nearest
+from tillroll.operators.quantiles import SKETCH_ACCURACY
 from tillroll.operators.segmentation import BOX_COX_CBRT, CENTRE_COLUMNS, CENTRE_FIELDS, Features, Segmentation
-from tillroll.operators.silhouette import Score, mean_silhouettes
+from tillroll.operators.silhouette import Score, estimated_silhouettes, mean_silhouettes
 from tillroll.schemas import RFM_FEATURES, SCALED_FEATURES
+from tillroll.sizing import spread_over_cores
 
 # The spaces in which a clustering can be scored, and a member's coordinates in each.
 SPACES = {
@@ -51,7 +53,7 @@ class Sweep:
     @classmethod
     def fit(cls, features: Features, ks: Iterable[int], seed: int = DEFAULT_SEED) -> "Sweep":
         """Fit every k in shared passes. A k above the number of distinct points is left out."""
-        features = features.stored()
+        features = replace(features, points=spread_over_cores(features.points, "customer_id")).stored()
         return cls(features, fit_each_k(features.points, SCALED_FEATURES, ks, seed))
 
     def only(self, ks: Iterable[int]) -> "Sweep":
@@ -64,9 +66,15 @@ class Sweep:
 
     def silhouettes(self, space: str = "scaled") -> dict[int, Score]:
         """The mean silhouettes of every fit, measured in one of the `SPACES`."""
-        centres = {k: fit.centres for k, fit in self.fits.items()}
-        members = with_nearest(cohort_per_k(self.features.points, centres), SCALED_FEATURES, centres)
-        return mean_silhouettes(members.select(COHORT, "cluster_id", point_in(space)))
+        return mean_silhouettes(self._members(space))
+
+    def silhouette_outline(self, space: str = "scaled") -> DataFrame:
+        """The outline of each fit's silhouette plot: every fifth percentile of each cluster's silhouettes."""
+        percentiles = F.percentile_approx("silhouette", [p / 100 for p in range(0, 101, 5)], SKETCH_ACCURACY)
+        clusters = estimated_silhouettes(self._members(space)).groupBy(F.col(COHORT).alias("k"), "cluster_id")
+        outlines = clusters.agg(F.count("*").alias("customer_count"), percentiles.alias("outline"))
+        steps = outlines.selectExpr("*", "posexplode(outline) AS (step, silhouette)")
+        return steps.selectExpr("k", "cluster_id", "step * 5 AS percentile", "silhouette", "customer_count")
 
     def curve(self, scores: Mapping[int, Score] | None = None) -> DataFrame:
         """One row per k and cluster: its centre and size, the fit's inertia and, if given, its scores."""
@@ -83,6 +91,11 @@ class Sweep:
                 rows.append(row)
         return small_table(self.features.points.sparkSession, rows, schema)
 
+    def _members(self, space: str) -> DataFrame:
+        centres = {k: fit.centres for k, fit in self.fits.items()}
+        members = with_nearest(cohort_per_k(self.features.points, centres), SCALED_FEATURES, centres)
+        return members.select(COHORT, "cluster_id", point_in(space))
+
 
 @dataclass(frozen=True)
 class Search:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import lookup
@@ -26,7 +26,7 @@ LOG_BUCKETS = 8192
 # Later passes cut a bucket into this many equal parts.
 SUB_BUCKETS = 65536
 # Approximate quantiles are off by at most one rank in this many.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4000
 
 # Quantiles of decimal values are exact fractions.
 Number = float | Fraction
@@ -63,19 +63,12 @@ def exact_quantiles(values: DataFrame, probabilities: Sequence[float]) -> dict[i
 
     `values` has a `series` and a non-null `value` and, if rows stand for several copies, a `weight`.
     """
-    if "weight" not in values.columns:
-        values = values.withColumn("weight", F.lit(1))
-    bucketed = values.withColumns(
-        {
-            "known_total": F.lit(None).cast("bigint"),
-            "skipped": F.lit(0),
-            "bucket": F.floor(signed_log(F.col("value").cast("double")) * LOG_BUCKETS),
-        }
-    )
+    log_bucket = F.floor(signed_log(F.expr("double(value)")) * LOG_BUCKETS).alias("bucket")
+    tallies = _tally(values, F.expr("bigint(NULL) AS known_total"), F.expr("0 AS skipped"), log_bucket)
     counts, ranked = {}, defaultdict(dict)
     while True:
         unresolved = set()
-        for bucket in _buckets_at(bucketed, probabilities):
+        for bucket in _buckets_at(tallies, probabilities):
             counts[bucket.series] = bucket.total
             for rank in _ranks_within(bucket, probabilities):
                 ranked[bucket.series][rank] = value = bucket.value_at(rank)
@@ -83,7 +76,7 @@ def exact_quantiles(values: DataFrame, probabilities: Sequence[float]) -> dict[i
                     unresolved.add(bucket)
         if not unresolved:
             break
-        bucketed = _subdivide(values, unresolved)
+        tallies = _tally_within(values, unresolved)
     return {
         series: Quantiles(n, tuple(_interpolate(ranked[series], p * (n - 1)) for p in probabilities))
         for series, n in counts.items()
@@ -97,42 +90,39 @@ def approximate_quantiles(values: DataFrame, probabilities: Sequence[float]) ->
     return {series: Quantiles(count, tuple(found)) for series, count, found in rows}
 
 
-def _buckets_at(bucketed: DataFrame, probabilities: Sequence[float]) -> list[_Bucket]:
-    """Count the buckets and fetch those, at most two per quantile, that hold a wanted rank."""
-    tallies = bucketed.groupBy("series", "known_total", "skipped", "bucket").agg(
-        F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    span = Window.partitionBy("series", "skipped").orderBy("bucket")
-    whole = F.sum("size").over(span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    running = F.sum("size").over(span.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = tallies.select(
-        "series",
-        F.coalesce("known_total", whole).alias("total"),
-        (running + F.expr("skipped - size")).alias("before"),
-        "size",
-        "low",
-        "high",
-    )
-    positions = [f"{float(p)!r}D * (total - 1)" for p in probabilities]
-    wanted = " OR ".join(f"({at} > before - 1 AND {at} < before + size)" for at in positions)
-    return [_Bucket(*row) for row in placed.where(wanted).collect()]
+def _tally(values: DataFrame, *keys: Column | str) -> DataFrame:
+    size = "sum(weight)" if "weight" in values.columns else "count(*)"
+    measures = [f"{size} AS size", "min(value) AS low", "max(value) AS high"]
+    return values.groupBy("series", *keys).agg(*map(F.expr, measures))
 
 
-def _subdivide(values: DataFrame, buckets: set[_Bucket]) -> DataFrame:
-    """The values inside the given buckets, each bucket cut into equal parts."""
+def _tally_within(values: DataFrame, buckets: set[_Bucket]) -> DataFrame:
+    """Count only the values inside the given buckets, each bucket cut into equal parts."""
     per_series = defaultdict(list)
     for bucket in buckets:
         per_series[bucket.series].append(bucket)
     value_type = values.schema["value"].dataType.simpleString()
     fields = f"total bigint, before bigint, low {value_type}, high {value_type}"
-    parents = lookup(per_series, F.col("series"), f"array<struct<{fields}>>")
-    inside = values.select("*", F.inline(parents)).where("value BETWEEN low AND high")
-    return inside.selectExpr(
-        *values.columns,
-        "total AS known_total",
-        "before AS skipped",
-        f"floor(double(value - low) / double(high - low) * {SUB_BUCKETS}) AS bucket",
+    parents = F.inline(lookup(per_series, F.col("series"), f"array<struct<{fields}>>"))
+    inside = values.select("*", parents.alias("known_total", "skipped", "start", "stop"))
+    part = F.expr(f"floor(double(value - start) / double(stop - start) * {SUB_BUCKETS}) AS bucket")
+    return _tally(inside.where("value BETWEEN start AND stop"), "known_total", "skipped", part)
+
+
+def _buckets_at(tallies: DataFrame, probabilities: Sequence[float]) -> list[_Bucket]:
+    """Fetch the buckets, at most two per quantile, that hold a wanted rank."""
+    from_start = "PARTITION BY series, skipped ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING"
+    placed = tallies.selectExpr(
+        "series",
+        f"coalesce(known_total, sum(size) OVER ({from_start} AND UNBOUNDED FOLLOWING)) AS total",
+        f"skipped + sum(size) OVER ({from_start} AND CURRENT ROW) - size AS before",
+        "size",
+        "low",
+        "high",
     )
+    positions = [f"{float(p)!r}D * (total - 1)" for p in probabilities]
+    wanted = " OR ".join(f"({at} > before - 1 AND {at} < before + size)" for at in positions)
+    return [_Bucket(*row) for row in placed.where(wanted).collect()]
 
 
 def _ranks_within(bucket: _Bucket, probabilities: Sequence[float]) -> list[int]:

@@ -7,7 +7,6 @@ lines up once, and so scans and joins the line table once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import hour_start
 from tillroll.functions.lines import line_value, total
 
 
@@ -31,8 +30,8 @@ def sum_sales(sales: DataFrame, *by: Column | str) -> DataFrame:
 
 def hourly_sales(sales: DataFrame, *also_by: str) -> DataFrame:
     """Sales per customer, country and hour: about a row per invoice, and enough for every report."""
-    hour = hour_start(F.col("invoice_date")).alias("hour_start")
-    return sum_sales(sales, *also_by, "customer_id", "country", hour).drop("hour_start")
+    day, hour = F.col("invoice_date").cast("date").alias("day"), F.hour("invoice_date").alias("hour")
+    return sum_sales(sales, *also_by, "customer_id", "country", day, hour).drop("day", "hour")
 
 
 def signed_sales(lines: DataFrame, sign: int) -> DataFrame:

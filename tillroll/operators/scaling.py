@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.transforms import (
-    BOX_COX,
     CURVE_TYPE,
     FIXED_TRANSFORMS,
     POWER_FAMILIES,
@@ -31,6 +30,11 @@ class Scaler:
     std: float
     curve: PowerCurve | None = None
 
+    @classmethod
+    def from_fields(cls, fields: dict) -> "Scaler":
+        """Rebuild a scaler from its stored form, in which the curve is a dictionary too."""
+        return cls(**{**fields, "curve": fields["curve"] and PowerCurve(**fields["curve"])})
+
 
 SCALER_TYPE = f"struct<count bigint, mean double, std double, curve {CURVE_TYPE}>"
 
@@ -62,7 +66,7 @@ class Scaling:
 
     def apply(self, table: DataFrame, into: Sequence[str] | None = None) -> DataFrame:
         """Put the scaled values into the columns `into`, or in place. A constant column becomes 0."""
-        inputs, outputs = {}, {}
+        inputs, outputs = {}, {name: name for name in table.columns}
         for (name, kind), target in zip(self.transforms.items(), into or self.transforms, strict=True):
             value, scaler = f"_{name}_value", f"_{name}_scaler"
             inputs[value] = _fixed_part(name, kind)
@@ -70,8 +74,8 @@ class Scaling:
             transformed = along_curve(value, f"{scaler}.curve") if kind in POWER_FAMILIES else F.col(value)
             standardised = F.try_divide(transformed - F.col(f"{scaler}.mean"), f"{scaler}.std")
             is_constant = F.expr(f"{scaler}.std = 0 AND {value} IS NOT NULL")
-            outputs[target] = F.when(is_constant, 0.0).otherwise(standardised)
-        return table.withColumns(inputs).withColumns(outputs).drop(*inputs)
+            outputs[target] = F.when(is_constant, 0.0).otherwise(standardised).alias(target)
+        return table.withColumns(inputs).select(*outputs.values())
 
 
 def within_domain(transforms: Mapping[str, str]) -> Column:

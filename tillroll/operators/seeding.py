@@ -5,31 +5,34 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import constant
 from tillroll.operators.cohorts import cohort_of, per_cohort, stack
-from tillroll.operators.coreset import Cells, condense
+from tillroll.operators.coreset import Cells, condense, merge_cells
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.vectors import to_lists
 
 # A matrix with one centre per row, for each cohort.
 Centres = dict[int, np.ndarray]
 
-SEED_CELLS = 2048
+# Restarts compete on a coarse summary of the points, and the winner is polished on a fine one.
+COARSE_CELLS = 1024
+FINE_CELLS = 8192
 RESTARTS = 10
 MAX_SEED_ITERATIONS = 100
 
 
-def quantile_starts(points: DataFrame, features: Sequence[str], along: str, k: int) -> Centres:
-    """The means of k slices, cut at the exact quantiles of column `along`. Nothing is left to chance.
+def quantile_slices(table: DataFrame, column: str, k: int) -> Column:
+    """A row's slice, 0 to k - 1, between the column's exact quantiles. A value on a cut belongs to the lower."""
+    found = exact_quantiles(stack(table, [column]), [cut / k for cut in range(1, k + 1)])
+    cuts = per_cohort(table, {cohort: quantiles.values for cohort, quantiles in found.items()}, "array<double>")
+    return sum((F.col(column) > cuts[cut]).cast("int") for cut in range(k))
 
-    A value on a cut belongs to the lower slice, and an empty slice starts where the one before it does.
-    """
-    found = exact_quantiles(stack(points, [along]), [cut / k for cut in range(1, k + 1)])
-    cuts = per_cohort(points, {cohort: q.values for cohort, q in found.items()}, "array<double>")
-    slice_no = sum((F.col(along) > cuts[cut]).cast("int") for cut in range(k))
+
+def slice_means(points: DataFrame, features: Sequence[str], slice_no: Column, k: int) -> Centres:
+    """Starts that leave nothing to chance: the mean of each slice or, if it is empty, of the one before."""
     slices = points.groupBy(cohort_of(points).alias("cohort_no"), slice_no).agg(*map(F.avg, features))
     starts = defaultdict(lambda: np.empty((k, len(features))))
     for cohort, number, *mean in sorted(slices.collect()):
@@ -49,20 +52,21 @@ def searched_starts(points: DataFrame, features: Sequence[str], ks: Sequence[int
         return pa.table({"k": rows["k"][: len(centres)], "centre": to_lists(centres)})
 
     point = F.array(*features).cast("array<double>").alias("point")
-    cells = condense(points.select(F.lit(0).alias("part"), point), SEED_CELLS)
+    cells = condense(points.select(F.lit(0).alias("part"), point), FINE_CELLS)
     copies = cells.select("*", F.posexplode(constant(list(ks), "array<int>")).alias("task", "k"))
-    found = copies.repartitionById(len(ks), "task").groupBy("task").applyInArrow(search, "k int, centre array<double>")
+    tasks = copies.repartitionById(len(ks), "task").groupBy("task")
     starts = defaultdict(list)
-    for k, centre in found.collect():
+    for k, centre in sorted(tasks.applyInArrow(search, "k int, centre array<double>").collect()):
         starts[k].append(centre)
-    return {k: np.array(sorted(centres, key=lambda centre: centre[::-1])) for k, centres in sorted(starts.items())}
+    return {k: np.array(sorted(centres, key=lambda centre: centre[-1])) for k, centres in starts.items()}
 
 
 def best_start(cells: Cells, k: int, seed: int) -> np.ndarray:
-    """The centres with the lowest inertia on the cells, out of `RESTARTS` independent attempts."""
-    random = np.random.default_rng([seed, k])
-    attempts = [_settle(cells, _draw_centres(cells, k, random)) for _ in range(RESTARTS)]
-    return min(attempts, key=lambda centres: _squared_distances(centres, cells).min(axis=0) @ cells.weight)
+    """The centres with the lowest inertia out of `RESTARTS` independent attempts."""
+    random, coarse = np.random.default_rng([seed, k]), merge_cells(cells, max(COARSE_CELLS, k))
+    attempts = [_settle(coarse, _draw_centres(coarse, k, random)) for _ in range(RESTARTS)]
+    best = min(attempts, key=lambda centres: _squared_distances(centres, coarse).min(axis=0) @ coarse.weight)
+    return _settle(cells, best)
 
 
 def _draw_centres(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:

@@ -2,19 +2,21 @@
 
 from collections import defaultdict
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import small_table
-from tillroll.functions.transforms import BOX_COX, YEO_JOHNSON, PowerCurve
+from tillroll.functions.transforms import BOX_COX, YEO_JOHNSON
 from tillroll.operators.cohorts import COHORT, cohort_of
-from tillroll.operators.kmeans import assess, fit_reproducible, with_nearest
+from tillroll.operators.kmeans import assess, fit_from, with_nearest
 from tillroll.operators.outliers import FENCE_FIELDS, Fences, Trimming
 from tillroll.operators.scaling import SCALER_TYPE, Scaler, Scaling, within_domain
-from tillroll.operators.seeding import Centres
+from tillroll.operators.seeding import Centres, quantile_slices, slice_means
 from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, SCALED_FEATURES
+from tillroll.session import run_concurrently
 from tillroll.storage.scratch import materialize
 
 BOX_COX_CBRT = "box_cox_cbrt"
@@ -73,9 +75,8 @@ class SegmentModel:
         for row in sorted(table.collect(), key=lambda row: RFM_FEATURES.index(row.feature)):
             transforms[row.feature] = row.transform
             if row.centres:
-                count, mean, std, curve = row.scaler
                 fences[row.feature][row.cohort] = Fences(*row.fences)
-                scalers[row.feature][row.cohort] = Scaler(count, mean, std, curve and PowerCurve(*curve))
+                scalers[row.feature][row.cohort] = Scaler.from_fields(row.scaler.asDict(recursive=True))
                 coordinates[row.cohort].append(row.centres)
         centres = {cohort: np.column_stack(axes) for cohort, axes in coordinates.items()}
         return cls(Trimming(fences), Scaling(transforms, scalers), centres)
@@ -115,11 +116,16 @@ class Segmentation:
 
     @classmethod
     def fit(cls, features: Features, k: int = 2) -> "Segmentation":
-        """Segments that come out the same on every run, numbered by rising monetary value."""
+        """Segments that come out the same on every run, numbered by rising monetary value.
+
+        K-means starts from the means of k equally large slices of monetary value, so it needs no seed.
+        """
         if k < 1:
             raise ValueError(f"k must be 1 or more, not {k}")
-        features = features.stored()
-        return cls(features, fit_reproducible(features.points, SCALED_FEATURES, k, along="monetary_value"))
+        by_spending = partial(quantile_slices, features.points, "monetary_value", k)
+        features, slice_no = run_concurrently(features.points.sparkSession, features.stored, by_spending)
+        starts = slice_means(features.points, SCALED_FEATURES, slice_no, k)
+        return cls(features, fit_from(features.points, SCALED_FEATURES, starts))
 
     @property
     def model(self) -> SegmentModel:

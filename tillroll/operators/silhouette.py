@@ -26,15 +26,15 @@ from tillroll.operators.cohorts import COHORT, cohort_of, per_cohort
 from tillroll.operators.coreset import Cells, condense
 from tillroll.operators.ranking import with_sort_position
 from tillroll.operators.vectors import distance_pieces, split_by, to_lists, to_matrix
-from tillroll.session import task_slots
+from tillroll.sizing import task_slots
 from tillroll.storage.scratch import materialize
 
-CELLS_PER_CLUSTER = 128
+CELLS_PER_CLUSTER = 64
 # The mean distance to a cell's points exceeds that to its centre only through the spread across the line
 # of sight, which in three dimensions is two thirds of the whole.
 SPREAD_ACROSS = 2 / 3
 # The exact operator holds two blocks of about this many rows in a task.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 20_000
 # Silhouettes that agree to this many decimals rank as ties.
 RANK_DECIMALS = 9
 

@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 # Distances are computed in pieces of about this many, which stay within the processor's cache.
-_PIECE_SIZE = 2**15
+_PIECE_SIZE = 2**18
+# A squared distance below this share of the squared lengths has lost half its digits.
+_CANCELLATION = 1e-8
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,18 +35,21 @@ def split_by(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.Recor
 def distance_pieces(
     points: np.ndarray, others: np.ndarray, added_square: np.ndarray | float = 0.0
 ) -> Iterator[tuple[slice, np.ndarray]]:
-    """Euclidean distances from successive slices of `points` to all `others`.
+    """Euclidean distances from successive slices of `points` to all `others`, with `added_square` under the root.
 
-    They come from differences, not from expanded squares, so the distance between equal points is 0.
+    One matrix product gives all squares as |a|^2 - 2ab + |b|^2. That cancels badly for points that almost
+    coincide, so those few are computed again from their differences.
     """
-    axes = np.ascontiguousarray(others.T)
-    step = max(1, _PIECE_SIZE // len(others))
+    origin = others.mean(axis=0)
+    points, others, added_square = points - origin, others - origin, np.broadcast_to(added_square, len(others))
+    norms = (others**2).sum(axis=1)
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    right = np.vstack([-2 * others.T, np.ones(len(others)), norms + added_square])
+    unreliable, step = _CANCELLATION * norms.max(), max(1, _PIECE_SIZE // len(others))
     for start in range(0, len(points), step):
         rows = slice(start, start + step)
-        squares = added_square
-        for own, other in zip(points[rows].T, axes):
-            gap = own[:, None] - other
-            gap *= gap
-            gap += squares
-            squares = gap
+        squares = left[rows] @ right
+        if squares.min() <= unreliable:
+            own, other = np.divmod(np.flatnonzero(squares <= unreliable), len(others))
+            squares[own, other] = ((points[rows][own] - others[other]) ** 2).sum(axis=1) + added_square[other]
         yield rows, np.sqrt(squares, out=squares)

@@ -33,11 +33,17 @@ def silhouette_curve_yeo_johnson(spark: SparkSession, data_dir: str) -> DataFram
     return _silhouette_curve(spark, data_dir, YEO_JOHNSON)
 
 
+def silhouette_outline_box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silhouette plots for 2 to 5 clusters on the Box-Cox and cube-root features, as percentiles."""
+    search = SEARCHES[BOX_COX_CBRT]
+    return _sweep(spark, data_dir, BOX_COX_CBRT, search.silhouette_ks).silhouette_outline(search.space)
+
+
 def segment_customers_best_k(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_k: int = 10
 ) -> DataFrame:
     """Label the customers with the number of segments that has the best silhouette, and save that model."""
-    sweep = Sweep.fit(Features.fit(load_customers(spark, data_dir)), range(1, max_k + 1))
+    sweep = _sweep(spark, data_dir, YEO_JOHNSON, range(1, max_k + 1))
     scores = sweep.silhouettes("scaled")
     k = best_k(scores)
     chosen = sweep.segmentation(k)
@@ -71,13 +77,16 @@ def silhouette_sampled(spark: SparkSession, data_dir: str, size: int = 1000, see
 
 
 def _elbow_curve(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
-    return Sweep.fit(Features.fit(load_customers(spark, data_dir), preset), SEARCHES[preset].elbow_ks).curve()
+    return _sweep(spark, data_dir, preset, SEARCHES[preset].elbow_ks).curve()
 
 
 def _silhouette_curve(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
     search = SEARCHES[preset]
-    sweep = Sweep.fit(Features.fit(load_customers(spark, data_dir), preset), search.silhouette_ks)
-    return search.silhouette_curve(sweep)
+    return search.silhouette_curve(_sweep(spark, data_dir, preset, search.silhouette_ks))
+
+
+def _sweep(spark: SparkSession, data_dir: str, preset: str, ks: range) -> Sweep:
+    return Sweep.fit(Features.fit(load_customers(spark, data_dir), preset), ks)
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:

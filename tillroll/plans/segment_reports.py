@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import segment_reports
+from tillroll.operators.distributions import scatter_grid
 from tillroll.operators.rfm import rfm_table
 from tillroll.operators.sales import sum_sales
 from tillroll.operators.segmentation import segment
 from tillroll.plans.inputs import load_clean_lines, load_customers
+from tillroll.schemas import RFM_FEATURES
 from tillroll.storage.folders import output_folder
 from tillroll.storage.scratch import materialize
 
@@ -37,6 +39,12 @@ def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.revenue_share(segment(load_customers(spark, data_dir)).all_customers())
 
 
+def segment_scatter_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """The scatter plot of the segments over recency, frequency and monetary value, with one point per grid cell."""
+    members = segment(load_customers(spark, data_dir)).members()
+    return scatter_grid(members, RFM_FEATURES, "cluster_id", bins).withColumnRenamed("value_count", "customer_count")
+
+
 def cluster_lines_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's invoice lines per country."""
     return segment_reports.lines_by_country(_labelled_sales(spark, data_dir, "country"))

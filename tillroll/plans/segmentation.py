@@ -2,18 +2,23 @@
 
 from functools import partial
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.transforms import YEO_JOHNSON
+from tillroll.ml import FeatureScaler, OutlierTrimmer
 from tillroll.operators import segment_reports
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.country_segments import segment_each_country
+from tillroll.operators.kmeans import DEFAULT_SEED, MAX_ITERATIONS, TOLERANCE
 from tillroll.operators.outliers import Trimming
 from tillroll.operators.rfm import rfm_snapshots, rfm_table
 from tillroll.operators.segmentation import BOX_COX_CBRT, Features, Segmentation, SegmentModel, segment
 from tillroll.plans.inputs import load_clean_lines, load_customers, load_history_and_feed
-from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES
+from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, SCALED_FEATURES
 from tillroll.session import run_concurrently
 from tillroll.storage.folders import output_folder
 from tillroll.storage.scratch import materialize
@@ -27,6 +32,26 @@ def segment_customers(
     return output_folder(spark, output_dir).write("labelled_customers", members.select(*RFM_COLUMNS, "cluster_id"))
 
 
+def segment_customers_mllib(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Segment with MLlib's k-means on Yeo-Johnson features, and save all steps as one Spark ML model."""
+    features, scaled = list(RFM_FEATURES), list(SCALED_FEATURES)
+    customers = load_customers(spark, data_dir).select(*RFM_COLUMNS)
+    trimmer = OutlierTrimmer(inputCols=features).fit(customers)
+    if trimmer.transform(customers).isEmpty():
+        return customers.limit(0).withColumn("cluster_id", F.lit(0))
+    stages = [
+        trimmer,
+        FeatureScaler(inputCols=features, outputCols=scaled, transforms=[YEO_JOHNSON] * len(features)),
+        VectorAssembler(inputCols=scaled, outputCol="features"),
+        KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE**0.5, predictionCol="cluster_id"),
+    ]
+    model = Pipeline(stages=stages).fit(customers)
+    model.write().overwrite().save(output_folder(spark, output_dir).path("ml_model"))
+    return model.transform(customers).select(*RFM_COLUMNS, "cluster_id")
+
+
 def segment_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres, sizes and inertia of the segments."""
     return segment(load_customers(spark, data_dir)).summary()

@@ -31,11 +31,6 @@ def build_session(app_name: str = "tillroll", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks to cut work into when its cost lies in computing rather than in bytes read."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def run_concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that short stages of one do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

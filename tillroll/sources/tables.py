@@ -29,13 +29,18 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded spreadsheets, one row per file."""
+    """Uploaded spreadsheets, one row per file: the uploads table or, without one, the folder's `.xlsx` files."""
+    file_system, path = hadoop_path(spark, f"{data_dir}/{UPLOADS}")
+    if not file_system.exists(path):
+        return read_upload_files(spark, data_dir)
     return spark.read.schema(UPLOAD_SCHEMA).parquet(f"{data_dir}/{UPLOADS}")
 
 
 def read_upload_files(spark: SparkSession, location: str) -> DataFrame:
     """One `.xlsx` file, or all under a folder, in the shape of the uploads table."""
     files = spark.read.load(location, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+    if files.isEmpty():
+        raise FileNotFoundError(f"{location} holds neither {UPLOADS} nor any .xlsx file")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("workbook_id"),
         F.col("path").alias("file_name"),

@@ -4,7 +4,6 @@ Tasks only unpack cells, one file at a time. Typing, validation and routing are
 """
 
 from collections.abc import Callable, Iterator
-from decimal import Decimal
 from itertools import islice
 from typing import NamedTuple
 
@@ -14,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
 from tillroll.schemas import LINE_COLUMNS, LINE_SCHEMA, UPLOAD_SCHEMA
-from tillroll.session import task_slots
-from tillroll.sources.xlsx import Cell, read_first_sheet
-from tillroll.storage.scratch import size_in_bytes
+from tillroll.sizing import spread_over_cores
+from tillroll.sources.xlsx import Number, read_first_sheet
 
 # The required headers, in the order of the line columns that they fill.
 HEADERS = (
@@ -39,7 +37,6 @@ SERIAL_RANGE = (61, 2958465)
 UNREADABLE_ROW = 0
 HEADER_ROW = 1
 
-_SPLIT_BYTES = 128 * 2**20
 _ARROW_BATCH_ROWS = 4096
 _CELL_SCHEMA = (
     "workbook_id bigint, file_name string, uploaded_at timestamp_ntz, "
@@ -70,12 +67,7 @@ def load_workbooks(uploads: DataFrame, write: Callable[[str, DataFrame], DataFra
 
 def checked_rows(uploads: DataFrame) -> DataFrame:
     """One row per file and per non-blank data row, typed, with the `reason` and `column_name` of a fault."""
-    slots = task_slots(uploads.sparkSession)
-    uploads = uploads.select(*UPLOAD_SCHEMA.names)
-    if size_in_bytes(uploads) < slots * _SPLIT_BYTES:
-        # Unpacking costs far more than moving, and so few bytes would not give every core a split.
-        uploads = uploads.repartition(slots, "workbook_id")
-    cells = uploads.mapInArrow(_unpack, _CELL_SCHEMA)
+    cells = spread_over_cores(uploads.select(*UPLOAD_SCHEMA.names), "workbook_id").mapInArrow(_unpack, _CELL_SCHEMA)
 
     values, missing_headers, bad_cells = [], [], []
     for position, (header, field) in enumerate(zip(HEADERS, LINE_SCHEMA)):
@@ -157,18 +149,17 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
         while chunk := list(islice(rows, _ARROW_BATCH_ROWS)):
             sources, sheet_rows, cells = zip(*chunk)
-            texts = [[format(c, "f") if isinstance(c, Decimal) else c for c in row] for row in cells]
-            is_number = [[isinstance(c, Decimal) for c in row] for row in cells]
+            is_number = [[isinstance(cell, Number) for cell in row] for row in cells]
             yield (
                 uploads.drop_columns("file_bytes")
                 .take(list(sources))
                 .append_column("sheet_row", pa.array(sheet_rows, pa.int32()))
-                .append_column("texts", pa.array(texts, pa.list_(pa.string())))
+                .append_column("texts", pa.array(cells, pa.list_(pa.string())))
                 .append_column("is_number", pa.array(is_number, pa.list_(pa.bool_())))
             )
 
 
-def _line_cells(content: bytes) -> Iterator[tuple[int, list[Cell | None]]]:
+def _line_cells(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """The cells under the required headers, starting with the header row itself."""
     sheet = read_first_sheet(content)
     if sheet is None:

@@ -7,10 +7,10 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import cache, lru_cache, reduce
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
-Cell = str | Decimal
-Sheet = dict[int, dict[int, Cell]]
+Sheet = dict[int, dict[int, str]]
 
 # What a damaged archive, damaged XML or a dangling link between parts raises.
 _DAMAGE = (
@@ -29,6 +29,18 @@ _DAMAGE = (
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
+class Number(str):
+    """The content of a number cell in its shortest plain form: 1001, not 1001.0 or 1.001E+3."""
+
+    @classmethod
+    def parse(cls, text: str) -> "Number":
+        """Whole numbers up to 64 bits stay exact; others become the shortest decimal of the same double."""
+        number = Decimal(text)
+        if number == number.to_integral_value() and abs(number) <= 2**64:
+            return cls(int(number))
+        return cls(format(Decimal(repr(float(text))).normalize(), "f"))
+
+
 def read_first_sheet(content: bytes) -> Sheet | None:
     """Cells by row and column number, both from 1, or None if the bytes are no complete workbook.
 
@@ -73,50 +85,33 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 def _read_rows(rows: Iterator[Element], strings: list[str]) -> Sheet:
     """Rows and cells without an address follow the previous one."""
-    sheet, row_no = {}, 0
+    by_cell_type = {
+        "n": lru_cache(maxsize=4096)(Number.parse),
+        "s": lambda index: strings[int(index)],
+        "b": lambda flag: "FALSE" if flag == "0" else "TRUE",
+        "e": lambda error: "",
+    }
+    sheet, row_no, column_number = {}, 0, cache(_column_number)
     for row in rows:
         row_no = int(row.get("r", row_no + 1))
         if not 0 < row_no < 2**31:
             raise ValueError(f"impossible row number {row_no}")
         cells, column_no = sheet.setdefault(row_no, {}), 0
         for cell in row:
-            address = cell.get("r")
-            column_no = _column_number(address) if address else column_no + 1
-            value = _value(cell, strings)
-            if value is not None:
+            column_no = column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
+            value = ""
+            for child in cell:
+                if child.tag.endswith("}v") and child.text:
+                    value = by_cell_type.get(cell.get("t", "n"), str)(child.text)
+                elif child.tag.endswith("}is"):
+                    value = _text(child)
+            if value:
                 cells[column_no] = value
     return sheet
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def _value(cell: Element, strings: list[str]) -> Cell | None:
-    kind = cell.get("t", "n")
-    for child in cell:
-        if child.tag.endswith("}v") and child.text and kind != "e":
-            if kind == "n":
-                return _number(child.text)
-            if kind == "s":
-                return strings[int(child.text)] or None
-            if kind == "b":
-                return "FALSE" if child.text == "0" else "TRUE"
-            return child.text
-        if child.tag.endswith("}is"):
-            return _text(child) or None
-    return None
-
-
-def _number(text: str) -> Decimal:
-    """Whole numbers up to 64 bits exactly; others as the shortest decimal that gives the same double."""
-    number = Decimal(text)
-    if not (number == number.to_integral_value() and abs(number) <= 2**64):
-        number = Decimal(repr(float(text)))
-    return (number + 0).normalize()
+def _column_number(letters: str) -> int:
+    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
 
 
 def _text(item: Element) -> str:

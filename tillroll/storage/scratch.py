@@ -1,11 +1,16 @@
 """Intermediate results that are read more than once."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 
 from tillroll.storage.folders import hadoop_path, shared_folder
 
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute `table` once into the shared folder and return a scan of the copy.
@@ -18,9 +23,20 @@ def materialize(table: DataFrame) -> DataFrame:
     table.write.parquet(scratch.path(name), mode="errorifexists")
     file_system, created = hadoop_path(table.sparkSession, scratch.path(name))
     file_system.deleteOnExit(created)
+    if (made := _made_in_scope.get()) is not None:
+        made.append((file_system, created))
     return scratch.read(name, table.schema)
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """Spark's figure for a table's size: measured for a file scan, derived from the inputs otherwise."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the copies made within a block as soon as it ends, so that a long-lived stream leaves none."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, created in made:
+            file_system.delete(created, True)
+            file_system.cancelDeleteOnExit(created)

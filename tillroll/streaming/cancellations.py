@@ -12,6 +12,7 @@ from tillroll.incremental.ledger import HISTORY_BATCH, CancellationLedger
 from tillroll.incremental.totals import RunningTotals
 from tillroll.storage.batches import BatchTable
 from tillroll.storage.folders import TableFolder
+from tillroll.storage.scratch import scratch_scope
 from tillroll.streaming.live_table import LiveTable
 
 _CANCELLED_SCHEMA = (
@@ -26,6 +27,7 @@ def cancelled_purchases(feed: DataFrame, history: DataFrame, folder: TableFolder
     ledger.open(history)
     flagged = BatchTable(folder.subfolder("cancelled_purchases"), _CANCELLED_SCHEMA)
 
+    @scratch_scope()
     def add_batch(lines: DataFrame, _: int) -> None:
         ledger.record(lines)
         for batch in ledger.batches(after=flagged.last_batch()):
@@ -42,6 +44,7 @@ def country_revenue(feed: DataFrame, folder: TableFolder) -> LiveTable:
     schema = "country string, line_count bigint, revenue decimal(38,4)"
     revenue = RunningTotals(folder.subfolder("revenue_by_country"), schema, ["country"])
 
+    @scratch_scope()
     def add_batch(lines: DataFrame, _: int) -> None:
         ledger.record(lines)
         for batch in ledger.batches(after=revenue.last_batch()):

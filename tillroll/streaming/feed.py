@@ -11,7 +11,7 @@ from tillroll.operators.sales import sum_sales
 from tillroll.operators.segment_reports import segment_name, with_labels
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.storage.folders import TableFolder
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_scope
 from tillroll.streaming.live_table import LiveTable
 
 
@@ -65,6 +65,7 @@ def hourly_activity(feed: DataFrame, labels: DataFrame, folder: TableFolder) ->
     schema = "hour_start timestamp_ntz, segment string, line_count bigint, gross_value decimal(38,4)"
     activity = RunningTotals(folder.subfolder("hourly_activity"), schema, ["hour_start", "segment"])
 
+    @scratch_scope()
     def add_batch(lines: DataFrame, batch: int) -> None:
         # Summing before the join leaves the busiest customer with one row per hour.
         hourly = materialize(sum_sales(lines, "customer_id", hour_start(F.col("invoice_date")).alias("hour_start")))
