@@ -1,8 +1,8 @@
 """Month-end snapshots of the RFM table."""
 
-import calendar
+from calendar import monthrange
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,35 +16,27 @@ TABLE = "rfm_snapshots"
 
 
 def write_monthly_snapshots(lines: DataFrame, folder: TableFolder, months: Sequence[str] = ()) -> DataFrame:
-    """Store a snapshot for every month in which a raw line is dated, or only for `months` (as yyyy-MM).
+    """Store a snapshot for every month in which a raw line is dated, and return the whole table.
 
-    A snapshot knows nothing of lines dated after its month, so it still counts purchases that are
-    cancelled later. The table is partitioned by `month_end`, and naming months replaces only those.
-    Returns the whole table.
+    A snapshot knows nothing of lines dated after its month, so it still counts purchases that are cancelled
+    later. The table is partitioned by `month_end`; naming `months` (as yyyy-MM) replaces only those.
     """
-    month_no = F.year("invoice_date") * 12 + F.month("invoice_date") - 1
-    dated = {number for (number,) in lines.select(month_no).distinct().dropna().collect()}
-    requested = {_month_number(month) for month in months}
-    cutoffs = sorted(dated & requested if months else dated)
-
-    snapshots = rfm_snapshots(lines, month_no, cutoffs)
-    month_end = per_cohort(snapshots, dict(enumerate(map(_month_end, cutoffs))), "date")
-    snapshots = snapshots.select(month_end.alias("month_end"), *RFM_COLUMNS)
-
-    if months:
-        # Each month goes straight to its partition, which replaces it even if it no longer has any rows.
-        for day in map(_month_end, requested):
-            folder.write(f"{TABLE}/month_end={day}", snapshots.where(F.col("month_end") == day).drop("month_end"))
-    else:
+    requested = [_month_end(month) for month in months]
+    month_end = F.last_day(F.col("invoice_date").cast("date"))
+    covered = lines.where(month_end.isin(requested) if requested else month_end.isNotNull())
+    cutoffs = sorted(day for (day,) in covered.select(F.unix_date(month_end)).distinct().collect())
+
+    snapshots = rfm_snapshots(lines, F.unix_date(month_end), cutoffs)
+    cutoff = F.date_from_unix_date(per_cohort(snapshots, dict(enumerate(cutoffs)), "int"))
+    snapshots = snapshots.select(cutoff.alias("month_end"), *RFM_COLUMNS)
+    if not requested:
         folder.write(TABLE, snapshots, partition_by=["month_end"])
+    for day in requested:
+        # Writing straight to the partition replaces it even if the month no longer has any rows.
+        folder.write(f"{TABLE}/month_end={day}", snapshots.where(F.col("month_end") == day).drop("month_end"))
     return folder.read(TABLE, snapshots.schema).select(*snapshots.columns)
 
 
-def _month_number(month: str) -> int:
-    first_day = datetime.strptime(month, "%Y-%m")
-    return first_day.year * 12 + first_day.month - 1
-
-
-def _month_end(number: int) -> str:
-    year, month = number // 12, number % 12 + 1
-    return date(year, month, calendar.monthrange(year, month)[1]).isoformat()
+def _month_end(month: str) -> date:
+    first_day = date.fromisoformat(f"{month}-01")
+    return first_day.replace(day=monthrange(first_day.year, first_day.month)[1])

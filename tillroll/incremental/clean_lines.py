@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.incremental.ledger import HISTORY_BATCH, CancellationLedger
-from tillroll.operators.cleaning import MATCH_KEY, handle_missing, priced_purchases
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.cleaning import handle_missing, priced_purchases
 from tillroll.schemas import LINE_COLUMNS, LINE_SCHEMA
 from tillroll.storage.batches import BatchTable
 from tillroll.storage.folders import TableFolder
@@ -28,8 +27,7 @@ class CleanLineTable:
         self._ledger.open(history)
         if not self._base.batches():
             purchases = priced_purchases(handle_missing(history)).withColumn("line_id", F.lit(None))
-            cancelled = self._ledger.keys([HISTORY_BATCH])
-            self._base.write(HISTORY_BATCH, join_lookup(purchases, cancelled, MATCH_KEY, "left_anti"))
+            self._base.write(HISTORY_BATCH, self._ledger.uncancelled(purchases, [HISTORY_BATCH]))
 
     def merge(self, feed_lines: DataFrame) -> None:
         """Insert a batch's new clean lines, and delete the stored purchases that it cancels."""
@@ -40,7 +38,7 @@ class CleanLineTable:
         base = self._base.batches()[-1:]
         later = self._ledger.batches(after=max(base, default=HISTORY_BATCH))
         lines = self._base.read(base).drop("batch").unionByName(self._ledger.accepted(later))
-        return join_lookup(lines, self._ledger.keys(later), MATCH_KEY, "left_anti")
+        return self._ledger.uncancelled(lines, later)
 
     def compact(self) -> None:
         """Write the current lines as a new base, which reads without a join."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import total
 from tillroll.incremental.ledger import HISTORY_BATCH, CancellationLedger
-from tillroll.operators.cleaning import MATCH_KEY, priced_purchases
+from tillroll.operators.cleaning import priced_purchases
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.rfm import store_with_rfm
 from tillroll.operators.sales import sum_sales
@@ -41,8 +41,7 @@ class CustomerTable:
         """Store the customers of the history, unless that is already done or there is none."""
         if self._history is not None and HISTORY_BATCH not in self._versions.batches():
             self._ledger.open(self._history)
-            cancelled = self._ledger.keys([HISTORY_BATCH])
-            clean = join_lookup(priced_purchases(self._history), cancelled, MATCH_KEY, "left_anti")
+            clean = self._ledger.uncancelled(priced_purchases(self._history), [HISTORY_BATCH])
             self._versions.write(HISTORY_BATCH, _as_versions(_daily(clean)))
 
     @scratch_scope()

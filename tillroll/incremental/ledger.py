@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_customer, is_cancellation, is_free
 from tillroll.operators.cleaning import MATCH_KEY, cancelled_keys
-from tillroll.operators.joins import join_lookup, narrow_to_batch, unseen_rows
+from tillroll.operators.joins import join_stored, narrow_to_batch, unseen_rows
 from tillroll.operators.sales import signed_sales
 from tillroll.schemas import FEED_SCHEMA
 from tillroll.storage.batches import BatchTable
@@ -57,15 +57,15 @@ class CancellationLedger:
         purchases = unseen_rows(purchases.select(*self._columns).distinct(), self._purchases.read(), ["line_id"])
         keys = known.unionByName(new_keys.withColumn("batch", F.lit(batch))).withColumnRenamed("batch", "blocked_by")
         blocking = narrow_to_batch(keys, feed_lines, MATCH_KEY)
-        self._purchases.write(batch, join_lookup(purchases, blocking, MATCH_KEY, "left"))
+        self._purchases.write(batch, join_stored(purchases, blocking, MATCH_KEY, "left"))
 
     def batches(self, after: int = HISTORY_BATCH) -> list[int]:
         """The numbers of the completed batches after the given one."""
         return [batch for batch in self._purchases.batches() if batch > after]
 
-    def keys(self, batches: Sequence[int]) -> DataFrame:
-        """The keys that were first cancelled in the given batches."""
-        return self._keys.read(batches).drop("batch")
+    def uncancelled(self, purchases: DataFrame, batches: Sequence[int]) -> DataFrame:
+        """The given purchases, less those whose key was first cancelled in one of the given batches."""
+        return join_stored(purchases, self._keys.read(batches).drop("batch"), MATCH_KEY, "left_anti")
 
     def accepted(self, batches: Sequence[int]) -> DataFrame:
         """The purchases of the given batches that no cancellation matched when they arrived."""
@@ -83,7 +83,7 @@ class CancellationLedger:
         earlier = self.accepted([number for number in self.batches() if number < batch])
         if history_purchases is not None:
             earlier = earlier.unionByName(history_purchases, allowMissingColumns=True).select(*self._columns)
-        return join_lookup(earlier, self.keys([batch]), MATCH_KEY, "left_semi")
+        return join_stored(earlier, self._keys.read([batch]).drop("batch"), MATCH_KEY, "left_semi")
 
     def sales_changes(self, batch: int, history_purchases: DataFrame | None = None) -> DataFrame:
         """What a batch adds to the clean sales, and with a negative sign what it takes back."""

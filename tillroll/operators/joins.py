@@ -16,13 +16,16 @@ KEY_SAMPLE_FRACTION = 0.001
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    key_sizes: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_sizes: DataFrame | None = None
 ) -> DataFrame:
-    """Inner, left, semi or anti join with a `lookup` that has at most one row per key.
+    """`join_stored` for a lookup that has yet to be computed, and whose size is therefore measured first."""
+    return join_stored(rows, _measured(lookup), keys, how, key_sizes)
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_sizes: DataFrame | None = None
+) -> DataFrame:
+    """Inner, left, semi or anti join with a stored `lookup` that has at most one row per key.
 
     The lookup is broadcast only if its size is within `spark.sql.autoBroadcastJoinThreshold`. Beyond
     that both sides are shuffled, except for the rows of hot keys: these stay where they are and meet a
@@ -30,9 +33,6 @@ def join_lookup(
     the caller has such counts, or else estimated. The choice affects only the route that a row takes.
     """
     keys = list(keys)
-    if not fits_broadcast(lookup):
-        # The figure for a filtered or aggregated table is far too high, so measure the real thing.
-        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), keys, how)
     else:
@@ -41,15 +41,21 @@ def join_lookup(
 
 
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the stored rows that a batch cannot join with, so that the join is the size of the batch."""
+    """Spare a large stored table its shuffle, by first dropping the rows that a small batch cannot join with."""
     if fits_broadcast(stored):
         return stored
-    return join_lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
+    wanted = _measured(batch.select(*keys).distinct())
+    return stored.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else stored
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose keys are not among the unique keys of a much larger stored table."""
-    return join_lookup(batch, narrow_to_batch(stored.select(*keys), batch, keys), keys, "left_anti")
+    """The rows of a batch whose keys are not stored yet. Keys are unique on both sides, so none is hot."""
+    return batch.join(narrow_to_batch(stored.select(*keys), batch, keys), list(keys), "left_anti")
+
+
+def _measured(table: DataFrame) -> DataFrame:
+    """Spark's figure for a filtered or aggregated table is far too high; that for a stored one is exact."""
+    return table if fits_broadcast(table) else materialize(table)
 
 
 def _shuffle_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_hashes: list[int]) -> DataFrame:

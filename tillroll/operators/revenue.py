@@ -1,7 +1,5 @@
 """Revenue reports over sales (clean lines or their roll-up). Null group keys are left out."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,25 +49,19 @@ def by_customer(sales: DataFrame) -> DataFrame:
     return with_sort_position(totals, [F.desc("revenue"), "customer_id"])
 
 
-def overview(sales: DataFrame, top_customers: int = 10) -> DataFrame:
-    """The country, month, weekday and top-customer reports in one table, told apart by `report`."""
+def overview(sales: DataFrame, top_customers: int = 10) -> dict[str, DataFrame]:
+    """The country, month, weekday and top-customer reports by name, all with the same columns."""
     best = first_rows(sum_sales(sales, "customer_id"), [F.desc("revenue"), "customer_id"], top_customers)
-    reports = [
-        ("country", by_country(sales), F.col("sort_position"), "country"),
-        ("month", by_month(sales), F.col("month_no"), "month_name"),
-        ("weekday", by_weekday(sales), F.col("day_of_week") + 1, "day_name"),
-        ("top_customer", best, F.col("sort_position"), "customer_id"),
-    ]
-    aligned = [
-        report.select(
-            F.lit(name).alias("report"),
-            position.alias("sort_position"),
-            F.col(label).cast("string").alias("group_label"),
-            "revenue",
-        )
-        for name, report, position, label in reports
-    ]
-    return reduce(DataFrame.unionByName, aligned)
+    reports = {
+        "country": (by_country(sales), "sort_position", "country"),
+        "month": (by_month(sales), "month_no", "month_name"),
+        "weekday": (by_weekday(sales), "day_of_week + 1", "day_name"),
+        "top_customer": (best, "sort_position", "string(customer_id)"),
+    }
+    return {
+        name: rows.selectExpr(f"'{name}' AS report", f"{place} AS sort_position", f"{label} AS group_label", "revenue")
+        for name, (rows, place, label) in reports.items()
+    }
 
 
 def _dated(sales: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from tillroll.operators.cohorts import COHORT, cohort_of, per_cohort
 from tillroll.operators.coreset import Cells, condense
 from tillroll.operators.ranking import with_sort_position
 from tillroll.operators.vectors import distance_pieces, split_by, to_lists, to_matrix
-from tillroll.sizing import task_slots
+from tillroll.sizing import cores
 from tillroll.storage.scratch import materialize
 
 CELLS_PER_CLUSTER = 64
@@ -120,7 +120,7 @@ def exact_silhouettes(members: DataFrame, key: str, block_rows: int = BLOCK_ROWS
     """
     members = members.select(key, "cluster_id", "point")
     sizes = _cluster_sizes(members)
-    blocks = max(math.ceil(sum(sizes) / block_rows), math.isqrt(2 * task_slots(members.sparkSession)))
+    blocks = max(math.ceil(sum(sizes) / block_rows), math.isqrt(2 * cores(members.sparkSession)))
 
     def measure(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")

@@ -6,13 +6,13 @@ from tillroll.operators import outliers
 from tillroll.operators.outliers import Trimming
 from tillroll.operators.rfm import most_valuable
 from tillroll.plans.inputs import load_customers, load_trimmed_customers
-from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES
+from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, RFM_TABLE_COLUMNS
 from tillroll.storage.folders import output_folder
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's recency, frequency and monetary value."""
-    customers = load_customers(spark, data_dir).select(*RFM_COLUMNS, "reference_date")
+    customers = load_customers(spark, data_dir).select(*RFM_TABLE_COLUMNS)
     return output_folder(spark, output_dir).write("customer_rfm", customers)
 
 

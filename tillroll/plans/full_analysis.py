@@ -4,7 +4,7 @@ The lines are joined with their cancellations once and rolled up to about a row
 are summed from that roll-up, and those that do not depend on each other run at the same time.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,15 +19,12 @@ from tillroll.operators.outliers import Trimming
 from tillroll.operators.rfm import most_valuable, rfm_table
 from tillroll.operators.sales import hourly_sales
 from tillroll.operators.segmentation import BOX_COX_CBRT, Features, Segmentation
-from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, SCALED_FEATURES
+from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, RFM_TABLE_COLUMNS, SCALED_FEATURES
 from tillroll.session import run_concurrently
 from tillroll.sources.tables import read_lines
-from tillroll.storage.folders import TableFolder, output_folder
+from tillroll.storage.folders import TableFolder, Tables, output_folder
 from tillroll.storage.scratch import materialize
 
-# Tables to store, by name. Each is built only when its turn comes, since building one may run Spark jobs.
-Reports = Mapping[str, Callable[[], DataFrame]]
-
 
 def full_analysis_box_cox(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2
@@ -42,10 +39,10 @@ def full_analysis_box_cox(
             "value_count", "customer_count"
         ),
         "compare_transforms": lambda: normality.density_comparison(trimmed, RFM_FEATURES),
-        "top_customers_trimmed": lambda: most_valuable(trimmed),
+        "top_customers_trimmed": most_valuable(trimmed),
     }
 
-    def reports_on(segments: Segmentation) -> Reports:
+    def reports_on(segments: Segmentation) -> Tables:
         return {"cluster_profile": lambda: segment_reports.profile(segments.members())}
 
     return study.run(BOX_COX_CBRT, k, reports, reports_on)
@@ -56,19 +53,19 @@ def full_analysis_yeo_johnson(
 ) -> DataFrame:
     """Reports, model selection and segments on Yeo-Johnson features, with labelled lines and their reports."""
     study = _Study.of(read_lines(spark, data_dir), output_folder(spark, output_dir))
-    reports = {"top_customers": lambda: most_valuable(study.customers)}
+    reports = {"top_customers": most_valuable(study.customers)}
 
-    def reports_on(segments: Segmentation) -> Reports:
+    def reports_on(segments: Segmentation) -> Tables:
         labels = materialize(segments.all_customers().select("customer_id", "cluster_id", "line_count"))
         labelled_sales = segment_reports.with_labels(study.sales, labels)
         return {
             "labelled_lines": lambda: segment_reports.with_labels(clean_lines(study.lines), labels),
-            "cluster_means": lambda: segment_reports.means(segments.members()),
-            "top_customers_per_cluster": lambda: segment_reports.top_members(segments.members()),
-            "cluster_lines_by_country": lambda: segment_reports.lines_by_country(labelled_sales),
-            "cluster_lines_by_month": lambda: segment_reports.lines_by_month(labelled_sales),
-            "cluster_lines_by_weekday": lambda: segment_reports.lines_by_weekday(labelled_sales),
-            "cluster_lines_by_hour": lambda: segment_reports.lines_by_hour(labelled_sales),
+            "cluster_means": segment_reports.means(segments.members()),
+            "top_customers_per_cluster": segment_reports.top_members(segments.members()),
+            "cluster_lines_by_country": segment_reports.lines_by_country(labelled_sales),
+            "cluster_lines_by_month": segment_reports.lines_by_month(labelled_sales),
+            "cluster_lines_by_weekday": segment_reports.lines_by_weekday(labelled_sales),
+            "cluster_lines_by_hour": segment_reports.lines_by_hour(labelled_sales),
         }
 
     return study.run(YEO_JOHNSON, k, reports, reports_on)
@@ -92,15 +89,15 @@ class _Study:
         customers = rfm_table(sales)
         return cls(output, lines, fated_sales, sales, customers, Trimming.fit(customers, RFM_FEATURES))
 
-    def run(self, preset: str, k: int, reports: Reports, reports_on: Callable[[Segmentation], Reports]) -> DataFrame:
+    def run(self, preset: str, k: int, reports: Tables, reports_on: Callable[[Segmentation], Tables]) -> DataFrame:
         """Store the common reports, the given ones and those on the segments; return the labelled customers."""
         common = {
-            "null_counts": lambda: quality.null_counts(self.lines),
-            "removal_audit": lambda: quality.removal_audit(self.fated_sales, self.customers, self.trimming),
-            "customer_rfm": lambda: self.customers.select(*RFM_COLUMNS, "reference_date"),
-            "revenue_by_country": lambda: revenue.by_country(self.sales),
-            "revenue_by_month": lambda: revenue.by_month(self.sales),
-            "revenue_by_weekday": lambda: revenue.by_weekday(self.sales),
+            "null_counts": quality.null_counts(self.lines),
+            "removal_audit": quality.removal_audit(self.fated_sales, self.customers, self.trimming),
+            "customer_rfm": self.customers.select(*RFM_TABLE_COLUMNS),
+            "revenue_by_country": revenue.by_country(self.sales),
+            "revenue_by_month": revenue.by_month(self.sales),
+            "revenue_by_weekday": revenue.by_weekday(self.sales),
         }
         segment_tables, _ = run_concurrently(
             self.output.spark,
@@ -109,7 +106,7 @@ class _Study:
         )
         return segment_tables["labelled_customers"]
 
-    def _segment(self, preset: str, k: int, reports_on: Callable[[Segmentation], Reports]) -> dict[str, DataFrame]:
+    def _segment(self, preset: str, k: int, reports_on: Callable[[Segmentation], Tables]) -> dict[str, DataFrame]:
         """One sweep serves the elbow curve, the silhouette curve and the final model."""
         search = SEARCHES[preset]
         features = Features.fit(self.customers, preset, self.trimming)
@@ -120,6 +117,6 @@ class _Study:
             "silhouette_curve": lambda: search.silhouette_curve(sweep),
             **reports_on(segments),
             "elbow_curve": sweep.only(search.elbow_ks).curve,
-            "labelled_customers": lambda: labelled,
+            "labelled_customers": labelled,
         }
         return self.output.write_all(tables)

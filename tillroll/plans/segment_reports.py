@@ -1,6 +1,6 @@
 """Jobs that profile the segments and their invoice lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import segment_reports
@@ -52,22 +52,22 @@ def cluster_lines_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's invoice lines per month of the year, with a row for all twelve months."""
-    return segment_reports.lines_by_month(_labelled_sales(spark, data_dir, "month(invoice_date) AS month_no"))
+    return segment_reports.lines_by_month(_labelled_sales(spark, data_dir, F.month("invoice_date").alias("month")))
 
 
 def cluster_lines_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's invoice lines per weekday, with a row for all seven days."""
-    return segment_reports.lines_by_weekday(_labelled_sales(spark, data_dir, "weekday(invoice_date) AS day_no"))
+    return segment_reports.lines_by_weekday(_labelled_sales(spark, data_dir, F.weekday("invoice_date").alias("day")))
 
 
 def cluster_lines_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's invoice lines per hour of the day."""
-    return segment_reports.lines_by_hour(_labelled_sales(spark, data_dir, "hour(invoice_date) AS hour_no"))
+    return segment_reports.lines_by_hour(_labelled_sales(spark, data_dir, F.hour("invoice_date").alias("hour")))
 
 
-def _labelled_sales(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+def _labelled_sales(spark: SparkSession, data_dir: str, grain: Column | str) -> DataFrame:
     """One roll-up per customer and `grain` serves both the fit and the report, so the lines are read once."""
-    return _labelled(materialize(sum_sales(load_clean_lines(spark, data_dir), "customer_id", F.expr(grain))))
+    return _labelled(materialize(sum_sales(load_clean_lines(spark, data_dir), "customer_id", grain)))
 
 
 def _labelled(sales: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that start from uploaded spreadsheets."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillroll.operators import revenue
 from tillroll.operators.cleaning import clean_lines, enrich
 from tillroll.operators.rfm import rfm_table
 from tillroll.operators.segmentation import SegmentModel, segment
-from tillroll.schemas import RFM_COLUMNS
+from tillroll.schemas import RFM_COLUMNS, RFM_TABLE_COLUMNS
 from tillroll.sources.tables import read_uploads
 from tillroll.sources.workbooks import WorkbookTables, checked_rows, current_lines, load_workbooks, rejections
 from tillroll.storage.folders import TableFolder, output_folder
@@ -42,11 +44,9 @@ def workbooks_to_revenue_reports(spark: SparkSession, data_dir: str, output_dir:
     output = output_folder(spark, output_dir)
     loaded = load_workbooks(read_uploads(spark, data_dir), output.write)
     lines = output.write("clean_lines", enrich(clean_lines(current_lines(loaded))))
-    tables = {
-        "customer_rfm": lambda: rfm_table(lines).select(*RFM_COLUMNS, "reference_date"),
-        "revenue_reports": lambda: revenue.overview(lines),
-    }
-    return output.write_all(tables)["revenue_reports"]
+    reports = {f"{name}_revenue": report for name, report in revenue.overview(lines).items()}
+    stored = output.write_all({"customer_rfm": lambda: rfm_table(lines).select(*RFM_TABLE_COLUMNS), **reports})
+    return reduce(DataFrame.union, [stored[name] for name in reports])
 
 
 def workbooks_to_segments(
@@ -64,7 +64,7 @@ def workbooks_to_segments(
     else:
         loaded = load_workbooks(uploads, output.write)
     lines = output.write_once("clean_lines", lambda: clean_lines(current_lines(loaded)))
-    customers = output.write_once("customer_rfm", lambda: rfm_table(lines).select(*RFM_COLUMNS, "reference_date"))
+    customers = output.write_once("customer_rfm", lambda: rfm_table(lines).select(*RFM_TABLE_COLUMNS))
     customers = customers.select(*RFM_COLUMNS)
 
     variant = output.subfolder(f"{preset}_k{k}")

@@ -42,3 +42,4 @@ LINE_COLUMNS = tuple(LINE_SCHEMA.names)
 RFM_FEATURES = ("recency", "frequency", "monetary_value")
 SCALED_FEATURES = ("z_recency", "z_frequency", "z_monetary")
 RFM_COLUMNS = ("customer_id", *RFM_FEATURES)
+RFM_TABLE_COLUMNS = (*RFM_COLUMNS, "reference_date")

@@ -22,15 +22,20 @@ def fits_hash_join(table: DataFrame) -> bool:
     return size_in_bytes(table) <= HASH_TABLE_BYTES * _shuffle_partitions(table.sparkSession)
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the application can run at once right now."""
+    return spark.sparkContext.defaultParallelism
+
+
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks to cut work into when its cost lies in computing rather than in bytes read."""
-    return max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
+    """How many tasks to cut work of any size into. An elastic cluster may yet grow beyond its `cores`."""
+    return max(cores(spark), _shuffle_partitions(spark))
 
 
 def spread_over_cores(table: DataFrame, key: str) -> DataFrame:
     """Ahead of heavy work per row, shuffle a table that has too few bytes to give every core a split."""
-    slots = task_slots(table.sparkSession)
-    return table.repartition(slots, key) if size_in_bytes(table) < slots * SPLIT_BYTES else table
+    tasks = cores(table.sparkSession)
+    return table.repartition(tasks, key) if size_in_bytes(table) < tasks * SPLIT_BYTES else table
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -13,6 +13,9 @@ from tillroll.session import run_concurrently
 
 COMMIT_MARKER = "_SUCCESS"
 
+# Tables to store, by name. One that takes Spark jobs even to define is given as a function.
+Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -45,14 +48,13 @@ class TableFolder:
         writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.read(name, table.schema)
 
-    def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    def write_all(self, tables: Tables) -> dict[str, DataFrame]:
         """Build and store several independent tables at the same time."""
 
         def build_and_write(name: str) -> DataFrame:
-            return self.write(name, builders[name]())
+            return self.write(name, tables[name]() if callable(tables[name]) else tables[name])
 
-        written = run_concurrently(self.spark, *[partial(build_and_write, name) for name in builders])
-        return dict(zip(builders, written))
+        return dict(zip(tables, run_concurrently(self.spark, *[partial(build_and_write, name) for name in tables])))
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and store a table unless an earlier run has already committed it."""
