@@ -40,8 +40,7 @@ def day_name(day_of_week: Column) -> Column:
 def time_of_day(timestamp: Column) -> Column:
     """`HH:mm:ss`, followed by six digits only if the second has a fraction."""
     time = F.substring_index(timestamp.cast("string"), " ", -1)
-    has_fraction = F.extract(F.lit("second"), timestamp) != F.second(timestamp)
-    return F.when(has_fraction, F.rpad(time, len("HH:mm:ss.SSSSSS"), "0")).otherwise(time)
+    return F.when(time.contains("."), F.rpad(time, len("HH:mm:ss.SSSSSS"), "0")).otherwise(time)
 
 
 def hour_start(timestamp: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.transforms import YEO_JOHNSON
 from tillroll.operators.cohorts import COHORT
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_stored
 from tillroll.operators.ranking import with_sort_position
 from tillroll.operators.rfm import last_day, with_rfm
 from tillroll.operators.sales import sum_sales
@@ -39,7 +39,7 @@ def segment_each_country(
     totals = materialize(sum_sales(sales.where(F.col("country").isNotNull()), "country", "customer_id"))
     countries = totals.groupBy("country").agg(F.count("*").alias("row_count"), last_day().alias("last_day"))
     countries = with_sort_position(countries, [F.desc("row_count"), "country"])
-    customers = with_rfm(join_lookup(totals, countries, ["country"], "inner", countries), F.col("last_day"))
+    customers = with_rfm(join_stored(totals, countries, ["country"], "inner", countries), F.col("last_day"))
     customers = materialize(customers.select("country", *RFM_COLUMNS, "sort_position"))
 
     place = F.col("sort_position")

@@ -177,9 +177,9 @@ def _bin_axes(values: DataFrame, bins: int | str) -> dict[int, Axis]:
     axes = {}
     for series, found in exact_quantiles(values, (0, 0.25, 0.75, 1)).items():
         low, q1, q3, high = found.values
-        width = 2 * (q3 - q1) / found.count ** (1 / 3)
-        steps = BIN_RULES[bins](found.count, (high - low) / width if width else math.inf)
-        axes[series] = Axis(low, high, steps if low < high else 1)
+        # The Freedman-Diaconis width is twice the interquartile range over the cube root of the count.
+        widths_in_range = (high - low) * found.count ** (1 / 3) / (2 * (q3 - q1)) if q1 < q3 else math.inf
+        axes[series] = Axis(low, high, BIN_RULES[bins](found.count, widths_in_range) if low < high else 1)
     return axes
 
 

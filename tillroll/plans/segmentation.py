@@ -39,8 +39,9 @@ def segment_customers_mllib(
     features, scaled = list(RFM_FEATURES), list(SCALED_FEATURES)
     customers = load_customers(spark, data_dir).select(*RFM_COLUMNS)
     trimmer = OutlierTrimmer(inputCols=features).fit(customers)
-    if trimmer.transform(customers).isEmpty():
-        return customers.limit(0).withColumn("cluster_id", F.lit(0))
+    if len(trimmer.transform(customers).take(2)) < 2:
+        # MLlib cannot fit a model to fewer than two rows.
+        return trimmer.transform(customers).withColumn("cluster_id", F.lit(0))
     stages = [
         trimmer,
         FeatureScaler(inputCols=features, outputCols=scaled, transforms=[YEO_JOHNSON] * len(features)),
