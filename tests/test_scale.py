@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, rows_of
 from tillroll.operators import segment_reports
+from tillroll.operators.cleaning import remove_cancellations
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ranking import with_sort_position
 from tillroll.plans.catalog import jobs
@@ -46,6 +47,13 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, skewed, large_tables):
     assert largest_task_share(join_lookup(skewed, lookup, ["key"], "left")) < 0.2
 
 
+def test_cleaning_leaves_each_ordinary_customer_in_one_task_and_spreads_a_hot_one(skewed, large_tables):
+    customer = "if(key = 7, -1, id % 1000) AS customer_id"
+    lines = skewed.selectExpr(customer, "string(id) AS stock_code", "id % 50 - 1 AS quantity")
+    tasks = remove_cancellations(lines).selectExpr("customer_id", "spark_partition_id()").distinct()
+    assert rows_of(tasks.groupBy("customer_id").count().where("count > 1")) == [(-1, 8)]
+
+
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark):
     rows, lookup = spark.range(50_000), spark.range(50_000).withColumn("found", F.rand(1))
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, ["id"], "left"))

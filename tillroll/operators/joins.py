@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sizing import fits_broadcast, fits_hash_join
+from tillroll.sizing import can_partition_by_part_of_key, fits_broadcast, fits_hash_join
 from tillroll.storage.scratch import materialize
 
-# A key is hot from this many rows on. The largest hot keys bypass the shuffle; any further ones hold
-# under a thousandth of the rows each and go through it, where adaptive execution splits them.
+# A key is hot from this many rows on. Should there be more hot keys than the limit, the further ones hold
+# under a thousandth of the rows each, and take the ordinary route.
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1000
 KEY_SAMPLE_FRACTION = 0.001
 
+_KEPT_BY_JOIN = {"left": "true", "inner": "_found", "left_semi": "_found", "left_anti": "_found IS NULL"}
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_sizes: DataFrame | None = None
@@ -36,7 +38,7 @@ def join_stored(
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), keys, how)
     else:
-        joined = _shuffle_join(rows, lookup, keys, how, _hot_key_hashes(rows, keys, key_sizes))
+        joined = _shuffle_join(rows, lookup, keys, how, key_sizes)
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
@@ -58,25 +60,44 @@ def _measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def _shuffle_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_hashes: list[int]) -> DataFrame:
-    # Hashing the lookup spares the sort of the much larger side.
-    shuffled = lookup.hint("shuffle_hash") if fits_hash_join(lookup) else lookup
+def _shuffle_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_sizes: DataFrame | None
+) -> DataFrame:
+    if key_sizes is None:
+        sample = rows.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0)
+        key_sizes = materialize(sample.groupBy(*keys).agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("row_count")))
+    # Equal keys hash alike only if they have the same type.
+    as_in_rows = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
+    lookup, key_sizes = lookup.withColumns(as_in_rows), key_sizes.withColumns(as_in_rows)
+
+    hot_hashes = _hot_hashes(key_sizes, keys)
     if not hot_hashes:
-        return rows.join(shuffled, keys, how)
+        return _partitioned_join(rows, lookup, keys, how, key_sizes)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    hot_lookup = F.broadcast(_with_key_types(lookup, rows, keys).where(is_hot))
-    return rows.where(~is_hot).join(shuffled, keys, how).union(rows.where(is_hot).join(hot_lookup, keys, how))
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return _partitioned_join(rows.where(~is_hot), lookup, keys, how, key_sizes).union(in_place)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str], key_sizes: DataFrame | None) -> list[int]:
-    if key_sizes is None:
-        sample = rows.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0)
-        key_sizes = sample.groupBy(*keys).agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("row_count"))
-    hot = _with_key_types(key_sizes, rows, keys).where(F.col("row_count") >= HOT_KEY_ROWS)
-    largest = hot.orderBy(F.desc("row_count")).limit(MAX_HOT_KEYS)
-    return [key_hash for (key_hash,) in largest.select(F.xxhash64(*keys)).collect()]
-
+def _partitioned_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_sizes: DataFrame) -> DataFrame:
+    """Join through a shuffle that, where the session allows it, keeps rows with the same first key together.
 
-def _with_key_types(table: DataFrame, like: DataFrame, keys: list[str]) -> DataFrame:
-    """Equal keys hash alike only if they have the same type."""
-    return table.withColumns({key: F.col(key).try_cast(like.schema[key].dataType) for key in keys})
+    Hashing on customer, product and quantity would scatter each customer's lines, and a sum per customer
+    would then shuffle nearly all of them again. Hashing on the customer alone lets that sum finish before its
+    shuffle. Only hot customers are spread out, salted with the rest of the key.
+    """
+    # Hashing the lookup spares the sort of the much larger side.
+    method = "shuffle_hash" if fits_hash_join(lookup) else "merge"
+    if len(keys) == 1 or not can_partition_by_part_of_key(rows.sparkSession):
+        return rows.join(lookup.hint(method), keys, how)
+    is_spread = F.xxhash64(keys[0]).isin(_hot_hashes(key_sizes, keys[:1]))
+    salt = F.when(is_spread, F.xxhash64(*keys)).otherwise(0)
+    left, right = (side.withColumn("_salt", salt).repartition(keys[0], "_salt") for side in (rows, lookup))
+    # Catalyst would move a semi or anti join below the repartition, so all kinds start as a left join.
+    joined = left.join(right.withColumn("_found", F.lit(True)).hint(method), [*keys, "_salt"], "left")
+    return joined.where(_KEPT_BY_JOIN[how]).select(*rows.join(lookup, keys, how).columns)
+
+
+def _hot_hashes(key_sizes: DataFrame, keys: list[str]) -> list[int]:
+    sizes = key_sizes.groupBy(F.xxhash64(*keys)).agg(F.sum("row_count").alias("size"))
+    hot = sizes.where(F.col("size") >= HOT_KEY_ROWS).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+    return [key_hash for key_hash, _ in hot.collect()]

@@ -13,8 +13,8 @@ T = TypeVar("T")
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Hash rather than sort the lines in a join whose other side is measured to be small per partition.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets one shuffle of the lines serve both the cancellation join and the sums per customer.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Invoice lines compress about tenfold, so small files are worth splitting further than the default.
     "spark.sql.files.openCostInBytes": "512k",
     # Iterative fits run the same generated code again and again.

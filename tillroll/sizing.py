@@ -22,6 +22,11 @@ def fits_hash_join(table: DataFrame) -> bool:
     return size_in_bytes(table) <= HASH_TABLE_BYTES * _shuffle_partitions(table.sparkSession)
 
 
+def can_partition_by_part_of_key(spark: SparkSession) -> bool:
+    """Whether Spark accepts join inputs that are partitioned by only some of the join keys."""
+    return spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition").lower() == "false"
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the application can run at once right now."""
     return spark.sparkContext.defaultParallelism
