@@ -39,8 +39,11 @@ def day_name(day_of_week: Column) -> Column:
 
 def time_of_day(timestamp: Column) -> Column:
     """`HH:mm:ss`, followed by six digits only if the second has a fraction."""
-    time = F.substring_index(timestamp.cast("string"), " ", -1)
-    return F.when(time.contains("."), F.rpad(time, len("HH:mm:ss.SSSSSS"), "0")).otherwise(time)
+    two_digits = constant([f"{number:02}" for number in range(60)], "array<string>")
+    clock = F.concat_ws(":", *[F.get(two_digits, part(timestamp)) for part in (F.hour, F.minute, F.second)])
+    # Formatting a whole timestamp costs three times as much, so it is left to the rare fractions.
+    precise = F.rpad(F.substring_index(timestamp.cast("string"), " ", -1), len("HH:mm:ss.SSSSSS"), "0")
+    return F.when(F.extract(F.lit("second"), timestamp) == F.second(timestamp), clock).otherwise(precise)
 
 
 def hour_start(timestamp: Column) -> Column:

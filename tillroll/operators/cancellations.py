@@ -4,18 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_customer, is_cancellation, line_value, total
-from tillroll.operators.cleaning import (
-    CANCELLATION,
-    CANCELLED_PURCHASE,
-    MATCH_KEY,
-    cancelled_keys,
-    handle_missing,
-    mirrored_cancellations,
-)
+from tillroll.operators.cleaning import CANCELLATION, CANCELLED_PURCHASE, MATCH_KEY, handle_missing, with_fate
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ranking import with_sort_position
 from tillroll.sizing import task_slots
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, materialize_unless_small
 
 # One unit of matching work pairs at most about this many cancellations with as many purchases.
 MATCH_SLICE_ROWS = 1000
@@ -24,7 +17,8 @@ MATCH_SLICE_ROWS = 1000
 def list_cancellations(lines: DataFrame) -> DataFrame:
     """All cancellations, numbered from the largest return to the smallest."""
     order = ["quantity", "customer_id", F.asc_nulls_last("stock_code")]
-    numbered = with_sort_position(_cancellations(lines).select(*MATCH_KEY), order)
+    # Sorting reads its input twice, so the few cancellations are first set apart from the lines.
+    numbered = with_sort_position(materialize_unless_small(_cancellations(lines).select(*MATCH_KEY)), order)
     return numbered.select("sort_position", *MATCH_KEY)
 
 
@@ -35,23 +29,16 @@ def candidate_lines(lines: DataFrame) -> DataFrame:
     """
     product = {"no_code": F.col("stock_code").isNull(), "code": F.coalesce("stock_code", F.lit(""))}
     candidates = handle_missing(lines).withColumns(product)
-    cancellations = _cancellations(candidates)
+    cancellations = materialize_unless_small(_cancellations(candidates).select("customer_id", *product))
     for keys in (list(product), ["customer_id"]):
         candidates = join_lookup(candidates, cancellations.select(*keys).distinct(), keys, "left_semi")
     return candidates.drop(*product)
 
 
-def cancelled_purchases(lines: DataFrame) -> DataFrame:
-    """The purchases that at least one cancellation matches, each once."""
-    return join_lookup(lines.where(F.col("quantity") > 0), cancelled_keys(lines), MATCH_KEY, "left_semi")
-
-
 def removed_lines(lines: DataFrame) -> DataFrame:
-    """Every cancellation and every cancelled purchase, told apart by `line_kind`."""
-    known = handle_missing(lines)
-    cancellations = _cancellations(known).select(F.lit(CANCELLATION).alias("line_kind"), "*")
-    purchases = cancelled_purchases(known).select(F.lit(CANCELLED_PURCHASE).alias("line_kind"), "*")
-    return cancellations.unionByName(purchases)
+    """Every cancellation and every cancelled purchase, each once, told apart by `line_kind`."""
+    removed = with_fate(handle_missing(lines)).where(F.col("fate").isin(CANCELLATION, CANCELLED_PURCHASE))
+    return removed.select(F.col("fate").alias("line_kind"), *lines.columns)
 
 
 def match_cancellations(lines: DataFrame, slice_rows: int = MATCH_SLICE_ROWS) -> DataFrame:
@@ -60,11 +47,9 @@ def match_cancellations(lines: DataFrame, slice_rows: int = MATCH_SLICE_ROWS) ->
     A key with c cancellations and p purchases owes c times p rows. Both sides of a large key are cut into
     slices, and the join is salted with the two slice numbers, so no task has to produce them all.
     """
-    sides = mirrored_cancellations(lines).withColumn("is_cancel", F.lit(True))
-    sides = sides.unionByName(cancelled_purchases(lines).withColumn("is_cancel", F.lit(False)))
     # Copies of a line must fall into different slices. Storing their numbers keeps retries consistent.
     row_no = F.monotonically_increasing_id().alias("row_no")
-    sides = materialize(sides.select(*MATCH_KEY, "invoice_no", "invoice_date", "is_cancel", row_no))
+    sides = materialize(_both_sides(lines).select(*MATCH_KEY, "invoice_no", "invoice_date", "is_cancel", row_no))
 
     is_cancel = F.col("is_cancel")
     slice_counts = sides.groupBy(*MATCH_KEY).agg(
@@ -88,24 +73,21 @@ def match_cancellations(lines: DataFrame, slice_rows: int = MATCH_SLICE_ROWS) ->
 
     pairs = salted(is_cancel, "cancel", "purchase").hint("merge")
     pairs = pairs.join(salted(~is_cancel, "purchase", "cancel"), salted_key)
-    return pairs.drop("cancel_slice", "purchase_slice")
+    return pairs.withColumn("quantity", -F.col("quantity")).drop("cancel_slice", "purchase_slice")
 
 
 def impact_by_product(lines: DataFrame) -> DataFrame:
     """Per product: its returns, how many of them match nothing, and the purchases that they remove."""
-    is_purchase = ~is_cancellation()
-    # Both kinds of line meet under the negative quantity, which exists for every positive one.
-    returned_quantity = F.when(is_purchase, -F.col("quantity")).otherwise(F.col("quantity"))
+    is_cancel, units = F.col("is_cancel"), -F.col("quantity")
     per_key = (
-        removed_lines(lines.where(F.col("stock_code").isNotNull()))
-        .groupBy("stock_code", "customer_id", returned_quantity.alias("returned_quantity"))
+        _both_sides(lines)
+        .groupBy(*MATCH_KEY)
         .agg(
-            F.count_if(~is_purchase).alias("cancellations"),
-            F.count_if(is_purchase).alias("purchases"),
-            F.sum(F.when(is_purchase, line_value())).alias("value"),
+            F.count_if(is_cancel).alias("cancellations"),
+            F.count_if(~is_cancel).alias("purchases"),
+            F.sum(F.when(~is_cancel, F.col("total_value"))).alias("value"),
         )
     )
-    units = -F.col("returned_quantity")
     return per_key.groupBy("stock_code").agg(
         total("cancellations").alias("cancellation_count"),
         total(F.when(F.col("purchases") == 0, F.col("cancellations"))).alias("unmatched_count"),
@@ -118,3 +100,10 @@ def impact_by_product(lines: DataFrame) -> DataFrame:
 
 def _cancellations(lines: DataFrame) -> DataFrame:
     return lines.where(has_customer() & is_cancellation())
+
+
+def _both_sides(lines: DataFrame) -> DataFrame:
+    """Cancellations (`is_cancel`) and their purchases, under the negative quantity, which every positive one has."""
+    sides = removed_lines(lines.where(F.col("stock_code").isNotNull()))
+    sides = sides.withColumns({"is_cancel": is_cancellation(), "total_value": line_value()})
+    return sides.withColumn("quantity", F.when(F.col("is_cancel"), F.col("quantity")).otherwise(-F.col("quantity")))

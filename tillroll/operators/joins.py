@@ -1,18 +1,22 @@
 """Joining a very large, skewed table to a table of unique keys that may be large as well."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sizing import can_partition_by_part_of_key, fits_broadcast, fits_hash_join
-from tillroll.storage.scratch import materialize
+from tillroll.sizing import can_partition_by_part_of_key, fits_broadcast, fits_hash_join, task_slots
+from tillroll.storage.scratch import materialize, materialize_unless_small
 
-# A key is hot from this many rows on. Should there be more hot keys than the limit, the further ones hold
-# under a thousandth of the rows each, and take the ordinary route.
+log = logging.getLogger(__name__)
+
+# A key with fewer rows than this is no burden to any task.
 HOT_KEY_ROWS = 200_000
-MAX_HOT_KEYS = 1000
 KEY_SAMPLE_FRACTION = 0.001
+# The largest keys are salted, up to this many per task. Any further key then holds at most a quarter of the
+# rows of an average task, and takes the ordinary route.
+HOT_KEYS_PER_TASK = 4
 
 _KEPT_BY_JOIN = {"left": "true", "inner": "_found", "left_semi": "_found", "left_anti": "_found IS NULL"}
 
@@ -21,7 +25,7 @@ def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_sizes: DataFrame | None = None
 ) -> DataFrame:
     """`join_stored` for a lookup that has yet to be computed, and whose size is therefore measured first."""
-    return join_stored(rows, _measured(lookup), keys, how, key_sizes)
+    return join_stored(rows, materialize_unless_small(lookup), keys, how, key_sizes)
 
 
 def join_stored(
@@ -29,25 +33,28 @@ def join_stored(
 ) -> DataFrame:
     """Inner, left, semi or anti join with a stored `lookup` that has at most one row per key.
 
-    The lookup is broadcast only if its size is within `spark.sql.autoBroadcastJoinThreshold`. Beyond
-    that both sides are shuffled, except for the rows of hot keys: these stay where they are and meet a
-    broadcast of their few lookup rows. Hot keys are found in `key_sizes` (the keys and a `row_count`) if
-    the caller has such counts, or else estimated. The choice affects only the route that a row takes.
+    The lookup is broadcast only if its size is within `spark.sql.autoBroadcastJoinThreshold`. Beyond that
+    both sides are shuffled, and hot keys are salted. They are found in `key_sizes` (the keys and a
+    `row_count`) if the caller has such counts, or else estimated. This affects only the route that a row takes.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), keys, how)
     else:
-        joined = _shuffle_join(rows, lookup, keys, how, key_sizes)
+        joined = _salted_join(rows, lookup, keys, how, _estimate_sizes(rows, keys) if key_sizes is None else key_sizes)
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a large stored table its shuffle, by first dropping the rows that a small batch cannot join with."""
+    """Spare a large stored table its shuffle, by first dropping the rows that a small batch cannot join with.
+
+    The batch's range of the first key reaches the scan, which so skips the files of older ids.
+    """
     if fits_broadcast(stored):
         return stored
-    wanted = _measured(batch.select(*keys).distinct())
-    return stored.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else stored
+    wanted = materialize_unless_small(batch.select(*keys).distinct())
+    in_range = stored.where(F.col(keys[0]).between(*wanted.agg(F.min(keys[0]), F.max(keys[0])).first()))
+    return in_range.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else in_range
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,49 +62,45 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return batch.join(narrow_to_batch(stored.select(*keys), batch, keys), list(keys), "left_anti")
 
 
-def _measured(table: DataFrame) -> DataFrame:
-    """Spark's figure for a filtered or aggregated table is far too high; that for a stored one is exact."""
-    return table if fits_broadcast(table) else materialize(table)
-
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_sizes: DataFrame) -> DataFrame:
+    """Shuffle both sides once, with a salt that cuts each hot key into slices and copies its lookup row to each.
 
-def _shuffle_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_sizes: DataFrame | None
-) -> DataFrame:
-    if key_sizes is None:
-        sample = rows.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0)
-        key_sizes = materialize(sample.groupBy(*keys).agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("row_count")))
+    Hashing on customer, product and quantity would scatter each customer's lines, and a sum per customer
+    would then shuffle nearly all of them again. Where the session allows it, rows are therefore hashed on the
+    first key alone, and only hot customers are spread out by the rest of the key.
+    """
+    spark, slices = rows.sparkSession, task_slots(rows.sparkSession)
     # Equal keys hash alike only if they have the same type.
     as_in_rows = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
     lookup, key_sizes = lookup.withColumns(as_in_rows), key_sizes.withColumns(as_in_rows)
 
-    hot_hashes = _hot_hashes(key_sizes, keys)
-    if not hot_hashes:
-        return _partitioned_join(rows, lookup, keys, how, key_sizes)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return _partitioned_join(rows.where(~is_hot), lookup, keys, how, key_sizes).union(in_place)
+    by_first_key = len(keys) > 1 and can_partition_by_part_of_key(spark)
+    salt = F.when(_is_hot(key_sizes, keys[:1]), F.hash(*keys)).otherwise(0) if by_first_key else F.lit(0)
+    is_hot = _is_hot(key_sizes, keys)
+    # The partition that a row comes from tells even exact copies apart, and is the same when a task is retried.
+    own_slice, every_slice = F.spark_partition_id() % slices, F.sequence(F.lit(0), F.lit(slices - 1))
+    left = rows.withColumn("_salt", F.when(is_hot, own_slice).otherwise(salt))
+    right = lookup.withColumn("_salt", F.explode(F.when(is_hot, every_slice).otherwise(F.array(salt))))
+    if by_first_key:
+        left, right = left.repartition(keys[0], "_salt"), right.repartition(keys[0], "_salt")
 
-
-def _partitioned_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_sizes: DataFrame) -> DataFrame:
-    """Join through a shuffle that, where the session allows it, keeps rows with the same first key together.
-
-    Hashing on customer, product and quantity would scatter each customer's lines, and a sum per customer
-    would then shuffle nearly all of them again. Hashing on the customer alone lets that sum finish before its
-    shuffle. Only hot customers are spread out, salted with the rest of the key.
-    """
     # Hashing the lookup spares the sort of the much larger side.
     method = "shuffle_hash" if fits_hash_join(lookup) else "merge"
-    if len(keys) == 1 or not can_partition_by_part_of_key(rows.sparkSession):
-        return rows.join(lookup.hint(method), keys, how)
-    is_spread = F.xxhash64(keys[0]).isin(_hot_hashes(key_sizes, keys[:1]))
-    salt = F.when(is_spread, F.xxhash64(*keys)).otherwise(0)
-    left, right = (side.withColumn("_salt", salt).repartition(keys[0], "_salt") for side in (rows, lookup))
     # Catalyst would move a semi or anti join below the repartition, so all kinds start as a left join.
     joined = left.join(right.withColumn("_found", F.lit(True)).hint(method), [*keys, "_salt"], "left")
     return joined.where(_KEPT_BY_JOIN[how]).select(*rows.join(lookup, keys, how).columns)
 
 
-def _hot_hashes(key_sizes: DataFrame, keys: list[str]) -> list[int]:
-    sizes = key_sizes.groupBy(F.xxhash64(*keys)).agg(F.sum("row_count").alias("size"))
-    hot = sizes.where(F.col("size") >= HOT_KEY_ROWS).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
-    return [key_hash for key_hash, _ in hot.collect()]
+def _estimate_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    sample = rows.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0)
+    return materialize(sample.groupBy(*keys).agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("row_count")))
+
+
+def _is_hot(key_sizes: DataFrame, keys: list[str]) -> Column:
+    """Whether a row has one of the hot keys. A key that merely hashes like one is salted too, which is harmless."""
+    key_hash = F.xxhash64(*keys)
+    sizes = key_sizes.groupBy(key_hash).agg(F.sum("row_count").alias("size")).where(F.col("size") >= HOT_KEY_ROWS)
+    largest = sizes.orderBy(F.desc("size")).limit(HOT_KEYS_PER_TASK * task_slots(key_sizes.sparkSession))
+    hot_hashes = [row[0] for row in largest.collect()]
+    log.info("shuffling a join with %d hot values of %s", len(hot_hashes), ", ".join(keys))
+    return key_hash.isin(hot_hashes)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.transforms import YEO_JOHNSON
 from tillroll.operators import distributions, normality, quality, revenue, segment_reports
-from tillroll.operators.cleaning import KEPT, clean_lines, with_fate
+from tillroll.operators.cleaning import KEPT, handle_missing, with_fate
 from tillroll.operators.model_selection import SEARCHES, Sweep
 from tillroll.operators.outliers import Trimming
 from tillroll.operators.rfm import most_valuable, rfm_table
@@ -59,7 +59,7 @@ def full_analysis_yeo_johnson(
         labels = materialize(segments.all_customers().select("customer_id", "cluster_id", "line_count"))
         labelled_sales = segment_reports.with_labels(study.sales, labels)
         return {
-            "labelled_lines": lambda: segment_reports.with_labels(clean_lines(study.lines), labels),
+            "labelled_lines": lambda: segment_reports.with_labels(study.clean_lines, labels),
             "cluster_means": segment_reports.means(segments.members()),
             "top_customers_per_cluster": segment_reports.top_members(segments.members()),
             "cluster_lines_by_country": segment_reports.lines_by_country(labelled_sales),
@@ -77,6 +77,7 @@ class _Study:
 
     output: TableFolder
     lines: DataFrame
+    clean_lines: DataFrame
     fated_sales: DataFrame
     sales: DataFrame
     customers: DataFrame
@@ -84,10 +85,12 @@ class _Study:
 
     @classmethod
     def of(cls, lines: DataFrame, output: TableFolder) -> "_Study":
-        fated_sales = materialize(hourly_sales(with_fate(lines), "fate"))
-        sales = fated_sales.where(F.col("fate") == KEPT)
+        fated_lines, is_kept = with_fate(lines), F.col("fate") == KEPT
+        clean_lines = handle_missing(fated_lines.where(is_kept).drop("fate"))
+        fated_sales = materialize(hourly_sales(fated_lines, "fate"))
+        sales = fated_sales.where(is_kept)
         customers = rfm_table(sales)
-        return cls(output, lines, fated_sales, sales, customers, Trimming.fit(customers, RFM_FEATURES))
+        return cls(output, lines, clean_lines, fated_sales, sales, customers, Trimming.fit(customers, RFM_FEATURES))
 
     def run(self, preset: str, k: int, reports: Tables, reports_on: Callable[[Segmentation], Tables]) -> DataFrame:
         """Store the common reports, the given ones and those on the segments; return the labelled customers."""

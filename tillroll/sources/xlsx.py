@@ -8,7 +8,7 @@ import zlib
 from collections.abc import Iterator
 from decimal import Decimal
 from functools import cache, lru_cache, reduce
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 Sheet = dict[int, dict[int, str]]
 
@@ -25,6 +25,8 @@ _DAMAGE = (
     ArithmeticError,
 )
 
+_CHUNK_BYTES = 2**16
+
 # The format spells control characters, and the underscore that would start such a code, as `_xHHHH_`.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -54,10 +56,10 @@ def read_first_sheet(content: bytes) -> Sheet | None:
             strings = [
                 _text(item)
                 for part in _linked_parts(archive, workbook, "sharedStrings").values()
-                for item in _elements(archive, part, "si")
+                for item in _children(archive, part, "{*}sst")
             ]
-            rows = _elements(archive, _linked_parts(archive, workbook, "worksheet")[link_id], "row")
-            return _read_rows(rows, strings)
+            worksheet = _linked_parts(archive, workbook, "worksheet")[link_id]
+            return _read_rows(_children(archive, worksheet, "{*}worksheet/{*}sheetData"), strings)
     except _DAMAGE:
         return None
 
@@ -73,14 +75,22 @@ def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, s
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements with one tag, releasing each after use."""
-    suffix = "}" + tag
+def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element of an XML part, releasing them chunk by chunk."""
+    builder = TreeBuilder()
+    # An outer element of our own gives access to the tree while it is still growing.
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with archive.open(part) as xml:
-        for _, element in iterparse(xml):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := xml.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.iterfind(parent_path):
+                # The last child may continue in the next chunk.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    for parent in document.iterfind(parent_path):
+        yield from parent
 
 
 def _read_rows(rows: Iterator[Element], strings: list[str]) -> Sheet:
@@ -96,15 +106,15 @@ def _read_rows(rows: Iterator[Element], strings: list[str]) -> Sheet:
         row_no = int(row.get("r", row_no + 1))
         if not 0 < row_no < 2**31:
             raise ValueError(f"impossible row number {row_no}")
+        namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
         cells, column_no = sheet.setdefault(row_no, {}), 0
         for cell in row:
             column_no = column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
-            value = ""
-            for child in cell:
-                if child.tag.endswith("}v") and child.text:
-                    value = by_cell_type.get(cell.get("t", "n"), str)(child.text)
-                elif child.tag.endswith("}is"):
-                    value = _text(child)
+            if value := cell.findtext(value_tag):
+                value = by_cell_type.get(cell.get("t", "n"), str)(value)
+            elif (inline := cell.find(inline_tag)) is not None:
+                value = _text(inline)
             if value:
                 cells[column_no] = value
     return sheet

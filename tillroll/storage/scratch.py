@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 
+from tillroll.sizing import fits_broadcast
 from tillroll.storage.folders import hadoop_path, shared_folder
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
@@ -28,6 +29,14 @@ def materialize(table: DataFrame) -> DataFrame:
     return scratch.read(name, table.schema)
 
 
+def materialize_unless_small(table: DataFrame) -> DataFrame:
+    """`materialize`, unless the table's inputs are so small that it is sure to fit a broadcast.
+
+    Spark's figure for the size of a filtered or aggregated table is far too high; that for a stored one is exact.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the copies made within a block as soon as it ends, so that a long-lived stream leaves none."""
