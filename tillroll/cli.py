@@ -2,16 +2,37 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
+from tillroll.operators.segmentation import PRESETS
 from tillroll.plans.catalog import jobs
 from tillroll.session import build_session
 
+# What the keyword arguments of the jobs mean. Each becomes an option of the jobs that take it.
+OPTION_HELP = {
+    "batches": "number of batches in which to work off the backlog",
+    "bins": "grid cells along each axis",
+    "compact": "finish by rewriting the table without its deleted lines",
+    "count": "number of rows to keep",
+    "k": "number of segments",
+    "max_k": "largest number of segments to try",
+    "model": "path of a saved segment_model to use instead of fitting one",
+    "months": "months to rebuild, as yyyy-MM",
+    "multiplier": "interquartile ranges from a quartile to its fence",
+    "output_dir": "folder for the tables that the job stores",
+    "preset": f"how the features are prepared: {' or '.join(PRESETS)}",
+    "seed": "seed of the random choices",
+    "size": "number of customers to draw",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or show its result."""
+    """Run one job, reporting its progress on standard error, and save or show its result."""
     options = vars(build_parser().parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     result = jobs()[name](build_session(f"tillroll {name}"), **options)
     if save:
         result.write.parquet(save)
@@ -30,11 +51,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new path")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if not saving")
         for parameter in inspect.signature(job).parameters.values():
-            flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            if isinstance(default, tuple):
-                command.add_argument(flag, nargs="+", default=default)
-            elif default is None:
-                command.add_argument(flag)
-            elif default is not parameter.empty:
-                command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+            if parameter.default is not parameter.empty:
+                _add_option(command, parameter.name, parameter.default)
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    flag, meaning = f"--{name.replace('_', '-')}", OPTION_HELP[name]
+    if default is None:
+        command.add_argument(flag, help=meaning)
+    elif default is False:
+        command.add_argument(flag, action="store_true", help=meaning)
+    elif isinstance(default, tuple):
+        command.add_argument(flag, nargs="+", default=default, help=meaning)
+    else:
+        command.add_argument(flag, type=type(default), default=default, help=f"{meaning} (default: %(default)s)")

@@ -11,6 +11,9 @@ BOX_COX = "box_cox"
 YEO_JOHNSON = "yeo_johnson"
 POWER_FAMILIES = (BOX_COX, YEO_JOHNSON)
 
+# expm1(rate * t) / rate tends to t as the rate tends to 0. At this rate it equals t to the last digit.
+_VANISHING_RATE = 2.0**-200
+
 
 @dataclass(frozen=True)
 class FixedTransform:
@@ -38,6 +41,16 @@ def log_scale(x: Column, family: str) -> Column:
     return F.log(x) if family == BOX_COX else signed_log(x)
 
 
+@dataclass(frozen=True)
+class Branch:
+    """A power curve on one side of zero: offset + gain * expm1(rate * (t - start))."""
+
+    rate: float = 0.0
+    start: float = 0.0
+    gain: float = 0.0
+    offset: float = 0.0
+
+
 @dataclass(frozen=True)
 class PowerCurve:
     """One Box-Cox or Yeo-Johnson transform, as a function of `log_scale`.
@@ -62,20 +75,31 @@ class PowerCurve:
             offset = np.expm1(rate * self.anchor) / rate if rate else self.anchor
             return float(offset), float(np.exp(rate * self.anchor))
 
+    def branches(self, mean: float = 0.0, std: float = 1.0) -> list[Branch]:
+        """The curve from zero up and below zero, less `mean` and over `std`. A `std` of 0 flattens it to 0.
 
-CURVE_TYPE = "struct<power double, rate_below_zero double, anchor double>"
-
+        Settling every special case here keeps Spark's generated code short enough for the JVM to compile.
+        """
+        if std == 0:
+            return [Branch(), Branch()]
+        rates = [self.power or _VANISHING_RATE, self.rate_below_zero or _VANISHING_RATE]
+        anchor_rate = rates[1] if self.anchor < 0 else rates[0]
+        with np.errstate(over="ignore"):
+            value_at_zero = np.expm1(-anchor_rate * self.anchor) / anchor_rate
+            slope_at_zero = np.exp(-anchor_rate * self.anchor)
+            return [
+                Branch(rate, self.anchor, 1 / rate / std, -mean / std)
+                if rate == anchor_rate
+                else Branch(rate, 0.0, slope_at_zero / rate / std, (value_at_zero - mean) / std)
+                for rate in rates
+            ]
 
-def along_curve(log_x: str, curve: str) -> Column:
-    """The value of a `PowerCurve`. Both arguments name columns."""
 
-    def rate(t: str) -> str:
-        return f"if({t} < 0, {curve}.rate_below_zero, {curve}.power)"
+CURVE_TYPE = "struct<power double, rate_below_zero double, anchor double>"
+BRANCHES_TYPE = "array<struct<rate double, start double, gain double, offset double>>"
 
-    def rise(run: str, at: str) -> str:
-        return f"if({rate(at)} = 0, {run}, expm1({rate(at)} * ({run})) / {rate(at)})"
 
-    anchor = f"{curve}.anchor"
-    # A value across zero from the anchor is reached in two legs, each at the rate of its own side.
-    across_zero = f"{rise(f'-{anchor}', anchor)} + exp(-{rate(anchor)} * {anchor}) * {rise(log_x, log_x)}"
-    return F.expr(f"if({rate(log_x)} = {rate(anchor)}, {rise(f'{log_x} - {anchor}', anchor)}, {across_zero})")
+def along_curve(log_x: Column, branches: Column) -> Column:
+    """The value of a power curve, given as its `branches`, at a point of the `log_scale`."""
+    branch = F.get(branches, (log_x < 0).cast("int"))
+    return branch["offset"] + branch["gain"] * F.expm1(branch["rate"] * (log_x - branch["start"]))

@@ -5,6 +5,7 @@ every cohort has its own centres and all move in the same pass, so a sweep over
 costs no more passes than its slowest member.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,10 +18,13 @@ from tillroll.functions.literals import constant
 from tillroll.operators.cohorts import COHORT, cohort_of, per_cohort
 from tillroll.operators.seeding import Centres, searched_starts
 
+log = logging.getLogger(__name__)
+
 DEFAULT_SEED = 97
 MAX_ITERATIONS = 300
 # A bound on squared movement, meant for features of unit variance.
 TOLERANCE = 1e-4
+ROUNDING_NOISE = 1e-12
 
 _NEAREST = "int(array_position(squared_distances, array_min(squared_distances)) - 1)"
 
@@ -41,10 +45,16 @@ class Clustering:
 def with_nearest(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
     """Add `cluster_id`, the nearest centre with ties to the lower number, and the `distance` to it.
 
-    `squared_distances` lists all centres, padded with nulls. Rows without features or centres get nulls.
+    `distances` lists those to all centres. Rows without features or centres get nulls.
     """
-    nearest = {"cluster_id": F.expr(_NEAREST), "distance": F.expr("sqrt(array_min(squared_distances))")}
-    return _with_squared_distances(points, features, centres).withColumns(nearest)
+    sizes = {cohort: len(matrix) for cohort, matrix in centres.items()}
+    roots = ", ".join(f"sqrt(get(squared_distances, {cluster}))" for cluster in range(max(sizes.values(), default=1)))
+    nearest = {
+        "cluster_id": F.expr(_NEAREST),
+        "distance": F.expr("sqrt(array_min(squared_distances))"),
+        "distances": F.slice(F.expr(f"array({roots})"), 1, per_cohort(points, sizes, "int")),
+    }
+    return _with_squared_distances(points, features, centres).withColumns(nearest).drop("squared_distances")
 
 
 def assess(points: DataFrame, features: Sequence[str], centres: Centres) -> dict[int, Clustering]:
@@ -72,19 +82,26 @@ def lloyd(
     Returns each cohort's last pass.
     """
     last, moving = {}, starts
-    for _ in range(MAX_ITERATIONS):
+    for iteration in range(1, MAX_ITERATIONS + 1):
         if not moving:
             break
         latest = one_pass(moving)
         last.update(latest)
         moving = {cohort: fit.means for cohort, fit in latest.items() if movement(fit.squared_moves()) > TOLERANCE}
+        log.info("k-means pass %d: %d of %d models still moving", iteration, len(moving), len(starts))
+    if moving:
+        log.warning("k-means has not settled after %d passes for cohorts %s", MAX_ITERATIONS, sorted(moving))
     return last
 
 
 def fit_from(points: DataFrame, features: Sequence[str], starts: Centres) -> Centres:
     """Iterate from given centres until their squared moves sum to `TOLERANCE`; number them by the last feature."""
-    fits = lloyd(partial(assess, points, features), starts, np.sum)
-    return {cohort: fit.means[np.argsort(fit.means[:, -1], kind="stable")] for cohort, fit in fits.items()}
+    centres = {}
+    for cohort, fit in lloyd(partial(assess, points, features), starts, np.sum).items():
+        # Centres that coincide must stay tied, whatever the order in which their sums were rounded.
+        final = np.where(abs(fit.means - fit.centres) < ROUNDING_NOISE, fit.centres, fit.means)
+        centres[cohort] = final[np.argsort(final[:, -1], kind="stable")]
+    return centres
 
 
 def fit_each_k(
@@ -107,6 +124,8 @@ def cohort_per_k(points: DataFrame, ks: Iterable[int]) -> DataFrame:
 
 
 def _with_squared_distances(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
+    """Add `squared_distances` to all centres, padded with nulls for cohorts that have fewer than others."""
+
     def squared_distance(cluster: int) -> str:
         first = cluster * len(features)
         return " + ".join(f"pow(get(_centres, {at}) - `{name}`, 2)" for at, name in enumerate(features, first))

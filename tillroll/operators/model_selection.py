@@ -20,7 +20,7 @@ from tillroll.sizing import spread_over_cores
 SPACES = {
     "scaled": f"array({', '.join(SCALED_FEATURES)})",
     "raw": f"cast(array({', '.join(RFM_FEATURES)}) AS array<double>)",
-    "centroid_distance": "transform(array_compact(squared_distances), square -> sqrt(square))",
+    "centroid_distance": "distances",
 }
 
 

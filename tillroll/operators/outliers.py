@@ -1,5 +1,6 @@
 """Outlier trimming by Tukey's fences: a multiple of the interquartile range beyond each quartile."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -18,6 +19,8 @@ from tillroll.operators.cohorts import Fitted, name_series, per_cohort, side_by_
 from tillroll.operators.quantiles import QUARTILES, Number, approximate_quantiles, exact_quantiles
 from tillroll.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 IQR_MULTIPLIER = 1.5
 FENCE_FIELDS = "q1 double, q3 double, iqr double, lower_fence double, upper_fence double"
 
@@ -89,6 +92,7 @@ class Trimming:
         for column in columns:
             found = quantiles(stack(cls(fences).apply(table), [column]), QUARTILES)
             fences[column] = {cohort: Fences.around(*q.values, multiplier) for cohort, q in found.items()}
+            log.info("fitted the fences of %s to %d values", column, sum(q.count for q in found.values()))
         return cls(fences)
 
     def keeps(self, table: DataFrame) -> Column:

@@ -9,13 +9,14 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import lookup
-from tillroll.functions.transforms import BOX_COX, CURVE_TYPE, PowerCurve, along_curve, log_scale
+from tillroll.functions.transforms import BOX_COX, BRANCHES_TYPE, PowerCurve, along_curve, log_scale
 from tillroll.operators.cohorts import Fitted, stack, unstack
 
 STEPS_PER_UNIT = 10_000
@@ -60,15 +61,16 @@ class PeakSearch:
 
 @dataclass(frozen=True)
 class _LogHistogram:
-    """One series on its family's log scale: the size and mean of each bucket, and the range."""
+    """One series on its family's log scale: the size, mean and deviation of each bucket, and the range."""
 
     family: str
     sizes: np.ndarray
     means: np.ndarray
+    stds: np.ndarray
     low: float
     high: float
 
-    @property
+    @cached_property
     def mean(self) -> float:
         return float(self.means @ self.sizes / self.sizes.sum()) if self.low < self.high else self.low
 
@@ -83,13 +85,14 @@ class _LogHistogram:
         return curve.power * (self.mean - curve.anchor) - math.log(variance) / 2
 
     def peak(self) -> int:
-        """The best step if every value lay at the mean of its bucket."""
-        search, shares = PeakSearch(STEPS_PER_UNIT), self.sizes / self.sizes.sum()
+        """The best step if each bucket's values lay, half and half, one deviation to either side of its mean."""
+        points = np.concatenate([self.means - self.stds, self.means + self.stds])
+        search, shares = PeakSearch(STEPS_PER_UNIT), np.tile(self.sizes, 2) / (2 * self.sizes.sum())
         while steps := search.next_steps():
             for step in steps:
                 curve = self.curve(step)
-                rate = np.where(self.means < 0, curve.rate_below_zero, curve.power)
-                run = self.means - curve.anchor
+                rate = np.where(points < 0, curve.rate_below_zero, curve.power)
+                run = points - curve.anchor
                 with np.errstate(all="ignore"):
                     curved = np.where(rate == 0, run, np.expm1(rate * run) / rate)
                     search.scores[step] = self.likelihood(curve, shares @ (curved - shares @ curved) ** 2)
@@ -130,7 +133,7 @@ def fit_powers(table: DataFrame, families: Mapping[str, str]) -> Fitted[PowerFit
 
 def _histograms(logs: DataFrame, families: Mapping[str, str]) -> dict[int, _LogHistogram]:
     buckets = logs.groupBy("series", F.floor(F.col("value") * LOG_BUCKETS)).agg(
-        F.count("*"), F.avg("value"), F.min("value"), F.max("value")
+        F.count("*"), F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value")
     )
     per_series = defaultdict(list)
     for series, _, *measures in sorted(buckets.collect()):
@@ -138,16 +141,17 @@ def _histograms(logs: DataFrame, families: Mapping[str, str]) -> dict[int, _LogH
     histograms = {}
     for series, measures in per_series.items():
         name, family = list(families.items())[series % len(families)]
-        sizes, means, lows, highs = np.array(measures).T
+        sizes, means, stds, lows, highs = np.array(measures).T
         if not np.isfinite(means).all():
             domain = "finite and above 0" if family == BOX_COX else "finite"
             raise ValueError(f"{family} needs the values of {name} to be {domain}")
-        histograms[series] = _LogHistogram(family, sizes, means, float(lows.min()), float(highs.max()))
+        histograms[series] = _LogHistogram(family, sizes, means, stds, float(lows.min()), float(highs.max()))
     return histograms
 
 
 def _curved_moments(logs: DataFrame, curves: Mapping[int, list[PowerCurve]]) -> DataFrame:
     """Count, mean and variance of each series along each of its candidate curves."""
-    candidates = F.posexplode(lookup(curves, F.col("series"), f"array<{CURVE_TYPE}>")).alias("position", "curve")
-    curved = logs.select("*", candidates).select("series", "position", along_curve("value", "curve").alias("y"))
+    branches = {series: [curve.branches() for curve in candidates] for series, candidates in curves.items()}
+    each = F.posexplode(lookup(branches, F.col("series"), f"array<{BRANCHES_TYPE}>")).alias("position", "curve")
+    curved = logs.select("*", each).withColumn("y", along_curve(F.col("value"), F.col("curve")))
     return curved.groupBy("series", "position").agg(F.count("y"), F.avg("y"), F.var_pop("y"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.transforms import (
+    BRANCHES_TYPE,
     CURVE_TYPE,
     FIXED_TRANSFORMS,
     POWER_FAMILIES,
@@ -68,13 +69,16 @@ class Scaling:
         """Put the scaled values into the columns `into`, or in place. A constant column becomes 0."""
         inputs, outputs = {}, {name: name for name in table.columns}
         for (name, kind), target in zip(self.transforms.items(), into or self.transforms, strict=True):
-            value, scaler = f"_{name}_value", f"_{name}_scaler"
+            value, scalers = f"_{name}_value", self.scalers[name]
             inputs[value] = _fixed_part(name, kind)
-            inputs[scaler] = per_cohort(table, self.scalers[name], SCALER_TYPE)
-            transformed = along_curve(value, f"{scaler}.curve") if kind in POWER_FAMILIES else F.col(value)
-            standardised = F.try_divide(transformed - F.col(f"{scaler}.mean"), f"{scaler}.std")
-            is_constant = F.expr(f"{scaler}.std = 0 AND {value} IS NOT NULL")
-            outputs[target] = F.when(is_constant, 0.0).otherwise(standardised).alias(target)
+            if kind in POWER_FAMILIES:
+                curves = {cohort: fit.curve.branches(fit.mean, fit.std) for cohort, fit in scalers.items()}
+                scaled = along_curve(F.col(value), per_cohort(table, curves, BRANCHES_TYPE))
+            else:
+                lines = {cohort: [fit.mean, 1 / fit.std if fit.std else 0.0] for cohort, fit in scalers.items()}
+                mean_and_gain = per_cohort(table, lines, "array<double>")
+                scaled = (F.col(value) - F.get(mean_and_gain, 0)) * F.get(mean_and_gain, 1)
+            outputs[target] = scaled.alias(target)
         return table.withColumns(inputs).select(*outputs.values())
 
 

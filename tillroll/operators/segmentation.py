@@ -1,6 +1,7 @@
 """Customer segments: trim outliers, transform and scale the RFM features, and cluster them."""
 
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -81,6 +82,11 @@ class SegmentModel:
         centres = {cohort: np.column_stack(axes) for cohort, axes in coordinates.items()}
         return cls(Trimming(fences), Scaling(transforms, scalers), centres)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
+        """Read a model whose table was stored as Parquet."""
+        return cls.from_table(spark.read.parquet(path))
+
 
 @dataclass(frozen=True)
 class Features:
@@ -97,8 +103,7 @@ class Features:
         if preset not in PRESETS:
             raise ValueError(f"preset must be one of {list(PRESETS)}, not {preset!r}")
         trimming = trimming or Trimming.fit(customers, RFM_FEATURES)
-        admitted = trimming.apply(customers).where(within_domain(PRESETS[preset]))
-        admitted = admitted.select(cohort_of(customers).alias(COHORT), *RFM_COLUMNS)
+        admitted = _admitted(customers, trimming, PRESETS[preset])
         scaling = Scaling.fit(admitted, PRESETS[preset])
         return cls(customers, trimming, scaling, scaling.apply(admitted, SCALED_FEATURES))
 
@@ -127,6 +132,13 @@ class Segmentation:
         starts = slice_means(features.points, SCALED_FEATURES, slice_no, k)
         return cls(features, fit_from(features.points, SCALED_FEATURES, starts))
 
+    @classmethod
+    def from_model(cls, model: SegmentModel, customers: DataFrame) -> "Segmentation":
+        """The segments that an earlier fit gives these customers. Nothing is refitted."""
+        admitted = _admitted(customers, model.trimming, model.scaling.transforms)
+        points = model.scaling.apply(admitted, SCALED_FEATURES)
+        return cls(Features(customers, model.trimming, model.scaling, points), model.centres)
+
     @property
     def model(self) -> SegmentModel:
         return SegmentModel(self.features.trimming, self.features.scaling, self.centres)
@@ -141,13 +153,9 @@ class Segmentation:
 
     def centre_distances(self) -> DataFrame:
         """One row per member and centre, with the plain Euclidean distance between them."""
-        each = F.posexplode("squared_distances").alias("centre", "squared_distance")
-        return self.members().select("*", each).select(
-            "customer_id",
-            F.col("centre").alias("cluster_id"),
-            F.sqrt("squared_distance").alias("distance"),
-            (F.col("centre") == F.col("cluster_id")).alias("is_assigned"),
-        )
+        each_centre = F.posexplode("distances").alias("cluster_id", "distance")
+        pairs = self.members().select("customer_id", F.col("cluster_id").alias("nearest"), each_centre)
+        return pairs.withColumn("is_assigned", F.col("cluster_id") == F.col("nearest")).drop("nearest")
 
     def summary(self) -> DataFrame:
         """Each centre with the number of its members and their summed squared distance to it."""
@@ -169,3 +177,8 @@ class Segmentation:
 def segment(customers: DataFrame, preset: str = YEO_JOHNSON, k: int = 2) -> Segmentation:
     """Split the customers of an RFM table into k reproducible segments."""
     return Segmentation.fit(Features.fit(customers, preset), k)
+
+
+def _admitted(customers: DataFrame, trimming: Trimming, transforms: Mapping[str, str]) -> DataFrame:
+    usable = trimming.apply(customers).where(within_domain(transforms))
+    return usable.select(cohort_of(customers).alias(COHORT), *RFM_COLUMNS)

@@ -151,7 +151,9 @@ def ranked_profile(silhouettes: DataFrame, key: str) -> DataFrame:
     scored = _with_mean(silhouettes, "mean_silhouette")
     sizes = _cluster_sizes(scored)
     cluster = F.col("cluster_id")
-    ranked = with_sort_position(scored, [cluster, F.round("silhouette", RANK_DECIMALS), key])
+    # As a column the rounding is done once per row, rather than once per comparison of the sort.
+    rounded = scored.withColumn("rounded", F.round("silhouette", RANK_DECIMALS))
+    ranked = with_sort_position(rounded, [cluster, "rounded", key])
     rows_before = constant(np.cumsum([0, *sizes]), "array<bigint>")[cluster]
     return ranked.select(
         *silhouettes.columns,
@@ -166,10 +168,12 @@ def _from_totals(totals: DataFrame, sizes: dict[int, list]) -> DataFrame:
 
     It is 0 for a cluster's only member or if both distances are 0, and null if there is no other cluster.
     """
+    clusters = range(max(map(len, sizes.values()), default=1))
+    to_others = [f"if(cluster_id = {n}, NULL, try_divide(get(totals, {n}), get(sizes, {n})))" for n in clusters]
     distances = totals.withColumn("sizes", per_cohort(totals, sizes, "array<double>")).selectExpr(
         "*",
         "try_divide(totals[cluster_id], sizes[cluster_id] - 1) AS own",
-        "array_min(transform(totals, (total, i) -> if(i = cluster_id, NULL, try_divide(total, sizes[i])))) AS other",
+        f"array_min(array({', '.join(to_others)})) AS other",
     )
     silhouette = "if(other IS NULL, NULL, coalesce(try_divide(other - own, greatest(own, other)), 0))"
     return distances.withColumn("silhouette", F.expr(silhouette)).drop("totals", "sizes", "own", "other")

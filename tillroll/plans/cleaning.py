@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.lines import line_value
 from tillroll.operators import cancellations
 from tillroll.operators.cleaning import enrich, require_clean
-from tillroll.operators.outliers import iqr_filter
+from tillroll.operators.outliers import IQR_MULTIPLIER, iqr_filter
 from tillroll.plans.inputs import load_clean_lines
 from tillroll.sources.tables import read_lines
 from tillroll.storage.folders import output_folder
@@ -22,9 +22,10 @@ def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(load_clean_lines(spark, data_dir))
 
 
-def trim_line_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_line_values(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """The clean lines whose value lies within the outlier fences of all line values."""
-    return iqr_filter(load_clean_lines(spark, data_dir).withColumn("total_value", line_value()), "total_value")
+    valued = load_clean_lines(spark, data_dir).withColumn("total_value", line_value())
+    return iqr_filter(valued, "total_value", multiplier)
 
 
 def cancellation_lines(spark: SparkSession, data_dir: str) -> DataFrame:

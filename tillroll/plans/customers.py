@@ -1,18 +1,21 @@
-"""Jobs that build the customer table and trim its outliers."""
+"""Jobs that build the customer table and trim its outliers.
+
+`multiplier` is the number of interquartile ranges from a quartile to its fence.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import outliers
-from tillroll.operators.outliers import Trimming
-from tillroll.operators.rfm import most_valuable
-from tillroll.plans.inputs import load_customers, load_trimmed_customers
-from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, RFM_TABLE_COLUMNS
+from tillroll.operators.outliers import IQR_MULTIPLIER, Trimming
+from tillroll.operators.rfm import most_valuable, rfm_table
+from tillroll.plans.inputs import load_clean_lines, load_customers, load_trimmed_customers
+from tillroll.schemas import RFM_FEATURES, RFM_TABLE_COLUMNS
 from tillroll.storage.folders import output_folder
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's recency, frequency and monetary value."""
-    customers = load_customers(spark, data_dir).select(*RFM_TABLE_COLUMNS)
+    customers = rfm_table(load_clean_lines(spark, data_dir)).select(*RFM_TABLE_COLUMNS)
     return output_folder(spark, output_dir).write("customer_rfm", customers)
 
 
@@ -26,26 +29,28 @@ def top_customers_trimmed(spark: SparkSession, data_dir: str, count: int = 10) -
     return most_valuable(load_trimmed_customers(spark, data_dir), count)
 
 
-def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_bounds(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """Exact quartiles and outlier fences of each RFM feature over all customers."""
-    return outliers.iqr_bounds(load_customers(spark, data_dir), RFM_FEATURES)
+    return outliers.iqr_bounds(load_customers(spark, data_dir), RFM_FEATURES, multiplier)
 
 
-def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_outliers(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """The customers left after trimming by recency, then frequency, then monetary value."""
-    return load_trimmed_customers(spark, data_dir)
+    return outliers.trim_outliers(load_customers(spark, data_dir), RFM_FEATURES, multiplier)
 
 
-def outlier_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_customers(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """The customers that trimming keeps out of segmentation, with the fence that each one broke."""
-    customers = load_customers(spark, data_dir).select(*RFM_COLUMNS)
-    return Trimming.fit(customers, RFM_FEATURES).outliers(customers)
+    customers = load_customers(spark, data_dir)
+    return Trimming.fit(customers, RFM_FEATURES, multiplier).outliers(customers)
 
 
-def approx_trim_fences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_trim_fences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiplier: float = IQR_MULTIPLIER
+) -> DataFrame:
     """Trim with approximate quartiles, store the surviving customers, and report each pass."""
-    customers = load_customers(spark, data_dir).select(*RFM_COLUMNS)
-    trimming = Trimming.fit(customers, RFM_FEATURES, exact=False)
+    customers = load_customers(spark, data_dir)
+    trimming = Trimming.fit(customers, RFM_FEATURES, multiplier, exact=False)
     output_folder(spark, output_dir).write("trimmed_customers", trimming.apply(customers))
     counts = {"rows_in": "customers_in", "rows_out": "customers_out"}
     return trimming.audit(customers).drop("iqr").withColumnsRenamed(counts)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.outliers import trim_outliers
 from tillroll.operators.rfm import rfm_table
+from tillroll.operators.segmentation import Segmentation, SegmentModel, segment
 from tillroll.schemas import LINE_COLUMNS, RFM_COLUMNS, RFM_FEATURES
-from tillroll.sources.tables import read_feed, read_lines
+from tillroll.sources.tables import CUSTOMERS, LINES, has_table, read_customers, read_feed, read_lines
 
 
 def load_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,13 +16,27 @@ def load_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The RFM table of the history."""
-    return rfm_table(load_clean_lines(spark, data_dir))
+    """Each customer's id and RFM features: from the history or, in a folder without one, from a saved table."""
+    if has_table(spark, data_dir, CUSTOMERS) and not has_table(spark, data_dir, LINES):
+        return read_customers(spark, data_dir)
+    return rfm_table(load_clean_lines(spark, data_dir)).select(*RFM_COLUMNS)
 
 
 def load_trimmed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids and features of the customers that outlier trimming leaves."""
-    return trim_outliers(load_customers(spark, data_dir).select(*RFM_COLUMNS), RFM_FEATURES)
+    return trim_outliers(load_customers(spark, data_dir), RFM_FEATURES)
+
+
+def load_segments(spark: SparkSession, data_dir: str, model: str | None = None) -> Segmentation:
+    """`segments_of` the folder's customers."""
+    return segments_of(load_customers(spark, data_dir), model)
+
+
+def segments_of(customers: DataFrame, model: str | None = None) -> Segmentation:
+    """The segments that the model saved at the path `model` gives, or without one the standard two, fitted now."""
+    if model is None:
+        return segment(customers)
+    return Segmentation.from_model(SegmentModel.load(customers.sparkSession, model), customers)
 
 
 def load_history_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:

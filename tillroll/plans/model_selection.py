@@ -1,4 +1,7 @@
-"""Jobs that judge a segmentation and help to choose the number of segments."""
+"""Jobs that judge a segmentation and help to choose the number of segments.
+
+`model` is the path of a saved `segment_model`. Without it a job judges the standard two segments.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +10,8 @@ from tillroll.functions.transforms import YEO_JOHNSON
 from tillroll.operators import silhouette
 from tillroll.operators.kmeans import DEFAULT_SEED
 from tillroll.operators.model_selection import SEARCHES, Sweep, best_k, point_in, score_in_every_space
-from tillroll.operators.segmentation import BOX_COX_CBRT, Features, segment
-from tillroll.plans.inputs import load_customers
+from tillroll.operators.segmentation import BOX_COX_CBRT, Features
+from tillroll.plans.inputs import load_customers, load_segments
 from tillroll.schemas import RFM_COLUMNS
 from tillroll.storage.folders import output_folder
 
@@ -47,33 +50,34 @@ def segment_customers_best_k(
     scores = sweep.silhouettes("scaled")
     k = best_k(scores)
     chosen = sweep.segmentation(k)
-    output = output_folder(spark, output_dir)
-    output.write("model_selection", sweep.curve(scores))
-    output.write("segment_model", chosen.model.to_table(spark))
+    tables = {"model_selection": sweep.curve(scores), "segment_model": chosen.model.to_table(spark)}
+    output_folder(spark, output_dir).write_all(tables)
     score = F.lit(scores[k].mean if scores else None).cast("double")
     return chosen.members().select(*RFM_COLUMNS, F.lit(k).alias("k"), "cluster_id", score.alias("silhouette"))
 
 
-def silhouette_score_by_space(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_score_by_space(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """The segmentation's mean silhouette in scaled, raw and centre-distance space."""
-    return score_in_every_space(segment(load_customers(spark, data_dir)))
+    return score_in_every_space(load_segments(spark, data_dir, model))
 
 
-def silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_profile(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every segmented customer's exact silhouette, ranked within the cluster. The work is quadratic."""
-    exact = silhouette.exact_silhouettes(_members(spark, data_dir), "customer_id")
+    exact = silhouette.exact_silhouettes(_members(spark, data_dir, model), "customer_id")
     return silhouette.ranked_profile(exact, "customer_id")
 
 
-def approx_silhouette_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_silhouette_per_customer(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """A close estimate of every customer's silhouette in linear time, to find badly placed customers."""
-    estimates = silhouette.estimated_silhouettes(_members(spark, data_dir))
+    estimates = silhouette.estimated_silhouettes(_members(spark, data_dir, model))
     return estimates.select("customer_id", "cluster_id", "silhouette")
 
 
-def silhouette_sampled(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
+def silhouette_sampled(
+    spark: SparkSession, data_dir: str, size: int = 1000, seed: int = DEFAULT_SEED, model: str | None = None
+) -> DataFrame:
     """A repeatable sample of customers, each with the exact silhouette against the whole customer base."""
-    return silhouette.sampled_silhouettes(_members(spark, data_dir), "customer_id", size, seed)
+    return silhouette.sampled_silhouettes(_members(spark, data_dir, model), "customer_id", size, seed)
 
 
 def _elbow_curve(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
@@ -89,6 +93,6 @@ def _sweep(spark: SparkSession, data_dir: str, preset: str, ks: range) -> Sweep:
     return Sweep.fit(Features.fit(load_customers(spark, data_dir), preset), ks)
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    members = segment(load_customers(spark, data_dir)).members()
+def _members(spark: SparkSession, data_dir: str, model: str | None) -> DataFrame:
+    members = load_segments(spark, data_dir, model).members()
     return members.select("customer_id", "cluster_id", point_in("scaled"))

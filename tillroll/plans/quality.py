@@ -10,7 +10,7 @@ from tillroll.operators.ranking import first_rows
 from tillroll.operators.rfm import rfm_table
 from tillroll.operators.sales import sum_sales
 from tillroll.plans.inputs import load_customers
-from tillroll.schemas import LINE_COLUMNS, RFM_COLUMNS, RFM_FEATURES
+from tillroll.schemas import LINE_COLUMNS, RFM_FEATURES
 from tillroll.sources.tables import read_lines
 from tillroll.storage.scratch import materialize
 
@@ -38,7 +38,7 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, types and completeness of the customer table before and after outlier trimming."""
-    customers = load_customers(spark, data_dir).select(*RFM_COLUMNS)
+    customers = load_customers(spark, data_dir)
     trimming = Trimming.fit(customers, RFM_FEATURES)
     return quality.table_info(customers, {"all": F.lit(True), "trimmed": trimming.keeps(customers)})
 

@@ -13,13 +13,18 @@ from tillroll.storage.folders import output_folder
 
 
 def merge_feed_into_clean_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2, compact: bool = False
 ) -> DataFrame:
-    """Merge the feed into the stored clean lines, deleting old purchases that new cancellations undo."""
+    """Merge the feed into the stored clean lines, deleting old purchases that new cancellations undo.
+
+    Deletes are recorded beside the lines. `compact` then rewrites the table without the deleted lines.
+    """
     table = CleanLineTable(output_folder(spark, output_dir))
     table.create(read_lines(spark, data_dir))
     for feed_lines in split_by_time(read_feed(spark, data_dir), "posted_at", batches):
         table.merge(feed_lines)
+    if compact:
+        table.compact()
     return table.read()
 
 

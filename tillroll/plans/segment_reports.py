@@ -1,4 +1,7 @@
-"""Jobs that profile the segments and their invoice lines."""
+"""Jobs that profile the segments and their invoice lines.
+
+`model` is the path of a saved `segment_model`. Without it a job first fits the standard two segments.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,68 +10,77 @@ from tillroll.operators import segment_reports
 from tillroll.operators.distributions import scatter_grid
 from tillroll.operators.rfm import rfm_table
 from tillroll.operators.sales import sum_sales
-from tillroll.operators.segmentation import segment
-from tillroll.plans.inputs import load_clean_lines, load_customers
+from tillroll.plans.inputs import load_clean_lines, load_segments, segments_of
 from tillroll.schemas import RFM_FEATURES
 from tillroll.storage.folders import output_folder
 from tillroll.storage.scratch import materialize
 
 
-def label_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
+) -> DataFrame:
     """Store every clean line with its customer's segment, which is null for outlier customers."""
-    return output_folder(spark, output_dir).write("labelled_lines", _labelled(load_clean_lines(spark, data_dir)))
+    lines = load_clean_lines(spark, data_dir)
+    labelled = segment_reports.with_labels(lines, _labelled_customers(lines, model))
+    return output_folder(spark, output_dir).write("labelled_lines", labelled)
 
 
-def cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_means(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Size and mean recency, frequency and monetary value of each segment."""
-    return segment_reports.means(segment(load_customers(spark, data_dir)).members())
+    return segment_reports.means(load_segments(spark, data_dir, model).members())
 
 
-def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profile(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Mean and exact quartiles of recency, frequency and monetary value in each segment."""
-    return segment_reports.profile(segment(load_customers(spark, data_dir)).members())
+    return segment_reports.profile(load_segments(spark, data_dir, model).members())
 
 
-def top_customers_per_cluster(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def top_customers_per_cluster(
+    spark: SparkSession, data_dir: str, count: int = 3, model: str | None = None
+) -> DataFrame:
     """The most valuable customers of each segment."""
-    return segment_reports.top_members(segment(load_customers(spark, data_dir)).members(), count)
+    return segment_reports.top_members(load_segments(spark, data_dir, model).members(), count)
 
 
-def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_revenue_share(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """How revenue divides between the segments and the outlier customers that no segment holds."""
-    return segment_reports.revenue_share(segment(load_customers(spark, data_dir)).all_customers())
+    return segment_reports.revenue_share(_labelled_customers(load_clean_lines(spark, data_dir), model))
 
 
-def segment_scatter_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+def segment_scatter_grid(spark: SparkSession, data_dir: str, bins: int = 20, model: str | None = None) -> DataFrame:
     """The scatter plot of the segments over recency, frequency and monetary value, with one point per grid cell."""
-    members = segment(load_customers(spark, data_dir)).members()
+    members = load_segments(spark, data_dir, model).members()
     return scatter_grid(members, RFM_FEATURES, "cluster_id", bins).withColumnRenamed("value_count", "customer_count")
 
 
-def cluster_lines_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_lines_by_country(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each segment's invoice lines per country."""
-    return segment_reports.lines_by_country(_labelled_sales(spark, data_dir, "country"))
+    return segment_reports.lines_by_country(_labelled_sales(spark, data_dir, model, "country"))
 
 
-def cluster_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_lines_by_month(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each segment's invoice lines per month of the year, with a row for all twelve months."""
-    return segment_reports.lines_by_month(_labelled_sales(spark, data_dir, F.month("invoice_date").alias("month")))
+    month = F.month("invoice_date").alias("month")
+    return segment_reports.lines_by_month(_labelled_sales(spark, data_dir, model, month))
 
 
-def cluster_lines_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_lines_by_weekday(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each segment's invoice lines per weekday, with a row for all seven days."""
-    return segment_reports.lines_by_weekday(_labelled_sales(spark, data_dir, F.weekday("invoice_date").alias("day")))
+    weekday = F.weekday("invoice_date").alias("weekday")
+    return segment_reports.lines_by_weekday(_labelled_sales(spark, data_dir, model, weekday))
 
 
-def cluster_lines_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_lines_by_hour(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each segment's invoice lines per hour of the day."""
-    return segment_reports.lines_by_hour(_labelled_sales(spark, data_dir, F.hour("invoice_date").alias("hour")))
+    hour = F.hour("invoice_date").alias("hour")
+    return segment_reports.lines_by_hour(_labelled_sales(spark, data_dir, model, hour))
 
 
-def _labelled_sales(spark: SparkSession, data_dir: str, grain: Column | str) -> DataFrame:
-    """One roll-up per customer and `grain` serves both the fit and the report, so the lines are read once."""
-    return _labelled(materialize(sum_sales(load_clean_lines(spark, data_dir), "customer_id", grain)))
+def _labelled_sales(spark: SparkSession, data_dir: str, model: str | None, grain: Column | str) -> DataFrame:
+    """One roll-up per customer and `grain` serves both the fit and the report, so the lines are cleaned once."""
+    sales = materialize(sum_sales(load_clean_lines(spark, data_dir), "customer_id", grain))
+    return segment_reports.with_labels(sales, _labelled_customers(sales, model))
 
 
-def _labelled(sales: DataFrame) -> DataFrame:
-    return segment_reports.with_labels(sales, segment(rfm_table(sales)).all_customers())
+def _labelled_customers(sales: DataFrame, model: str | None) -> DataFrame:
+    return segments_of(rfm_table(sales), model).all_customers()

@@ -17,7 +17,7 @@ from tillroll.operators.kmeans import DEFAULT_SEED, MAX_ITERATIONS, TOLERANCE
 from tillroll.operators.outliers import Trimming
 from tillroll.operators.rfm import rfm_snapshots, rfm_table
 from tillroll.operators.segmentation import BOX_COX_CBRT, Features, Segmentation, SegmentModel, segment
-from tillroll.plans.inputs import load_clean_lines, load_customers, load_history_and_feed
+from tillroll.plans.inputs import load_clean_lines, load_customers, load_history_and_feed, load_segments
 from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, SCALED_FEATURES
 from tillroll.session import run_concurrently
 from tillroll.storage.folders import output_folder
@@ -27,9 +27,13 @@ from tillroll.storage.scratch import materialize
 def segment_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, preset: str = YEO_JOHNSON, k: int = 2
 ) -> DataFrame:
-    """Store the customers' segments, which come out the same on every run; segment 0 spends least."""
-    members = segment(load_customers(spark, data_dir), preset, k).members()
-    return output_folder(spark, output_dir).write("labelled_customers", members.select(*RFM_COLUMNS, "cluster_id"))
+    """Store the customers' segments and their model. They are the same on every run; segment 0 spends least."""
+    segments = segment(load_customers(spark, data_dir), preset, k)
+    tables = {
+        "labelled_customers": segments.members().select(*RFM_COLUMNS, "cluster_id"),
+        "segment_model": segments.model.to_table(spark),
+    }
+    return output_folder(spark, output_dir).write_all(tables)["labelled_customers"]
 
 
 def segment_customers_mllib(
@@ -37,7 +41,7 @@ def segment_customers_mllib(
 ) -> DataFrame:
     """Segment with MLlib's k-means on Yeo-Johnson features, and save all steps as one Spark ML model."""
     features, scaled = list(RFM_FEATURES), list(SCALED_FEATURES)
-    customers = load_customers(spark, data_dir).select(*RFM_COLUMNS)
+    customers = load_customers(spark, data_dir)
     trimmer = OutlierTrimmer(inputCols=features).fit(customers)
     if len(trimmer.transform(customers).take(2)) < 2:
         # MLlib cannot fit a model to fewer than two rows.
@@ -53,24 +57,26 @@ def segment_customers_mllib(
     return model.transform(customers).select(*RFM_COLUMNS, "cluster_id")
 
 
-def segment_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_model_summary(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """The centres, sizes and inertia of the segments."""
-    return segment(load_customers(spark, data_dir)).summary()
+    return load_segments(spark, data_dir, model).summary()
 
 
-def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroid_distances(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every segmented customer's distance to every cluster centre."""
-    return segment(load_customers(spark, data_dir)).centre_distances()
+    return load_segments(spark, data_dir, model).centre_distances()
 
 
-def segment_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A separate two-segment model for each country's customers."""
-    return segment_each_country(load_clean_lines(spark, data_dir))
+def segment_customers_per_country(
+    spark: SparkSession, data_dir: str, preset: str = YEO_JOHNSON, k: int = 2
+) -> DataFrame:
+    """Segments from a separate model for each country's customers."""
+    return segment_each_country(load_clean_lines(spark, data_dir), preset, k)
 
 
 def preset_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of the two feature presets against each other, to see how much the choice matters."""
-    customers = load_customers(spark, data_dir).select(*RFM_COLUMNS)
+    customers = load_customers(spark, data_dir)
     trimming = Trimming.fit(customers, RFM_FEATURES)
     presets = {"yeo_johnson_cluster": YEO_JOHNSON, "box_cox_cluster": BOX_COX_CBRT}
 

@@ -5,8 +5,7 @@ To keep one running instead, call `start` on the table that `tillroll.streaming`
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.segmentation import segment
-from tillroll.plans.inputs import load_customers
+from tillroll.plans.inputs import load_segments
 from tillroll.schemas import RFM_FEATURES
 from tillroll.sources.tables import read_lines, stream_feed, stream_uploads
 from tillroll.storage.folders import output_folder
@@ -23,12 +22,14 @@ def stream_quality_counts(spark: SparkSession, data_dir: str, output_dir: str |
     return feed.daily_quality(stream_feed(spark, data_dir), output_folder(spark, output_dir)).catch_up()
 
 
-def stream_cluster_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cluster_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
+) -> DataFrame:
     """Track ordering activity per segment and hour, labelling live lines with the history's segments."""
     output = output_folder(spark, output_dir)
     labels = output.write_once(
         "customer_labels",
-        lambda: segment(load_customers(spark, data_dir)).members().select("customer_id", "cluster_id"),
+        lambda: load_segments(spark, data_dir, model).members().select("customer_id", "cluster_id"),
     )
     return feed.hourly_activity(stream_feed(spark, data_dir), labels, output).catch_up()
 

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -36,6 +37,15 @@ UPLOAD_SCHEMA = StructType(
     ]
 )
 
+CUSTOMER_SCHEMA = StructType(
+    [
+        StructField("customer_id", LongType()),
+        StructField("recency", LongType()),
+        StructField("frequency", LongType()),
+        StructField("monetary_value", DoubleType()),
+    ]
+)
+
 LINE_COLUMNS = tuple(LINE_SCHEMA.names)
 
 # The three customer features in the order in which outliers are trimmed, and their scaled counterparts.

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Iterative fits run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, such as that for the distances to very many centres.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,4 +1,4 @@
-"""The three input tables, read with their declared schemas.
+"""The input tables, read with their declared schemas.
 
 A data folder holds each of them as `<name>.parquet`, which may be one file or a folder of files.
 """
@@ -7,17 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.schemas import FEED_SCHEMA, LINE_SCHEMA, UPLOAD_SCHEMA
+from tillroll.schemas import CUSTOMER_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, UPLOAD_SCHEMA
 from tillroll.storage.folders import hadoop_path
 
 LINES = "invoice_lines.parquet"
 FEED = "invoice_feed.parquet"
 UPLOADS = "invoice_workbooks.parquet"
+CUSTOMERS = "customer_rfm.parquet"
 
 # A stream works through a larger backlog in several micro-batches.
 MICRO_BATCH_BYTES = 32 * 2**30
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds the named table."""
+    file_system, path = hadoop_path(spark, f"{data_dir}/{name}")
+    return file_system.exists(path)
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice history, one row per line. It has no key and any column may be null."""
     return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/{LINES}")
@@ -28,10 +35,14 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/{FEED}")
 
 
+def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An RFM table that an earlier run has saved, one row per customer."""
+    return spark.read.schema(CUSTOMER_SCHEMA).parquet(f"{data_dir}/{CUSTOMERS}")
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded spreadsheets, one row per file: the uploads table or, without one, the folder's `.xlsx` files."""
-    file_system, path = hadoop_path(spark, f"{data_dir}/{UPLOADS}")
-    if not file_system.exists(path):
+    if not has_table(spark, data_dir, UPLOADS):
         return read_upload_files(spark, data_dir)
     return spark.read.schema(UPLOAD_SCHEMA).parquet(f"{data_dir}/{UPLOADS}")
 

@@ -1,6 +1,8 @@
 """A folder of named Parquet tables: where a job puts its outputs."""
 
+import logging
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from tillroll.session import run_concurrently
 
+log = logging.getLogger(__name__)
+
 COMMIT_MARKER = "_SUCCESS"
 
 # Tables to store, by name. One that takes Spark jobs even to define is given as a function.
@@ -44,8 +48,10 @@ class TableFolder:
 
     def write(self, name: str, table: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Store `table` in place of any earlier one of that name, and return a scan of what was stored."""
+        started = time.monotonic()
         writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        log.info("wrote %s in %.1f s", self.path(name), time.monotonic() - started)
         return self.read(name, table.schema)
 
     def write_all(self, tables: Tables) -> dict[str, DataFrame]:
@@ -58,7 +64,10 @@ class TableFolder:
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and store a table unless an earlier run has already committed it."""
-        return self.read(name) if self.has(name) else self.write(name, build())
+        if not self.has(name):
+            return self.write(name, build())
+        log.info("reusing %s from an earlier run", self.path(name))
+        return self.read(name)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> TableFolder:
