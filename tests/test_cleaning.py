@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.tables import assert_same_rows, line, lines_frame, rows_of
-from tillroll.operators import cancellations, revenue
+from tillroll.operators import cancellations, quality, revenue
 from tillroll.operators.cleaning import clean_lines, enrich, require_clean, with_fate
 from tillroll.operators.rfm import most_valuable, rfm_table
 from tillroll.operators.sales import hourly_sales
@@ -124,6 +124,12 @@ def test_calendar_columns_are_wall_clock(spark, moment, expected):
     assert row[8:] == (*expected, Decimal("0.0045"))
 
 
+@pytest.mark.parametrize("count, expected", [(2, ["C", "A"]), (4, ["C", "A", "B", "undated"])])
+def test_earliest_lines_break_ties_at_the_cutoff_and_end_with_undated_ones(spark, count, expected):
+    rows = [line(code="undated", date=None), line(code="B"), line(code="A"), line(code="C", date="2020-03-08 02:30")]
+    assert [row[2] for row in rows_of(quality.earliest_lines(lines_frame(spark, rows), count))] == expected
+
+
 def test_ties_in_value_go_to_the_lower_id_also_at_the_cut(spark):
     customers = rfm_table(lines_frame(spark, [line(9), line(10), line(2), line(11, price="2")]))
     assert [row[:2] for row in rows_of(most_valuable(customers, 3))] == [(1, 11), (2, 2), (3, 9)]

@@ -70,6 +70,12 @@ def test_ties_go_to_the_lower_centre_and_an_empty_cluster_keeps_its_own(spark):
     assert centres[0].ravel().tolist() == [-50, 0, 1.5]
 
 
+def test_centres_that_start_together_stay_tied_however_the_sums_are_rounded(spark):
+    start = PLANTED.mean(axis=0)
+    centres = kmeans.fit_from(points_frame(spark, PLANTED).repartition(7), AXES, {0: np.array([start, start])})
+    assert centres[0].tolist() == [start.tolist()] * 2
+
+
 def test_a_summary_keeps_count_mean_and_variance_through_every_merge(spark, monkeypatch):
     monkeypatch.setattr("tillroll.operators.coreset.FAN_IN", 2)
     monkeypatch.setattr("tillroll.operators.coreset.BUFFER_ROWS", 100)
@@ -109,6 +115,7 @@ def test_silhouettes_with_outliers_and_a_third_of_the_rows_in_one_spot(spark):
     members, exact = members_frame(spark, points, labels).repartition(3), brute_force.silhouettes(points, labels)
     assert by_id(silhouette.exact_silhouettes(members, "id", block_rows=450)) == approx(exact, abs=1e-12)
     assert by_id(silhouette.estimated_silhouettes(members)) == approx(exact, abs=0.02)
+    assert silhouette.mean_silhouettes(members)[0].mean == approx(exact.mean(), abs=0.003)
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.tables import assert_same_rows, rows_of
 from tillroll.operators import segment_reports
 from tillroll.operators.cleaning import remove_cancellations
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_lookup, unseen_rows
 from tillroll.operators.ranking import with_sort_position
+from tillroll.operators.segmentation import segment
 from tillroll.plans.catalog import jobs
 from tillroll.storage.folders import shared_folder
 from tillroll.storage.scratch import materialize
@@ -20,6 +21,11 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def longest_generated_method(table: DataFrame) -> int:
+    stages = table._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(stage)._3().maxMethodCodeSize() for stage in range(stages.size()))
+
+
 def largest_task_share(table: DataFrame) -> float:
     sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -54,6 +60,20 @@ def test_cleaning_leaves_each_ordinary_customer_in_one_task_and_spreads_a_hot_on
     assert rows_of(tasks.groupBy("customer_id").count().where("count > 1")) == [(-1, 8)]
 
 
+def test_a_salted_join_scans_the_lines_once_and_only_the_columns_in_use(spark, data_dir, large_tables):
+    plan = plan_of(jobs()["revenue_by_country"](spark, data_dir))
+    assert "SPARK_PARTITION_ID" in plan and plan.count("invoice_lines.parquet") == 1
+    assert "description" not in plan
+
+
+def test_a_batch_is_compared_only_with_the_stored_ids_in_its_range(spark, large_tables):
+    stored = materialize(spark.range(1000))
+    unseen = unseen_rows(spark.range(990, 1002), stored, ["id"])
+    assert "GreaterThanOrEqual(id,990)" in plan_of(unseen)
+    assert rows_of(unseen) == [(1000,), (1001,)]
+    assert unseen_rows(spark.range(0), stored, ["id"]).isEmpty()
+
+
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark):
     rows, lookup = spark.range(50_000), spark.range(50_000).withColumn("found", F.rand(1))
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, ["id"], "left"))
@@ -80,6 +100,12 @@ def test_reports_scan_only_what_they_need_and_stay_in_the_jvm(spark, data_dir):
     assert not any(operator in plan for operator in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
 
+def test_scoring_many_cohorts_generates_code_that_the_jvm_compiles(spark):
+    features = ["id % 97 + 1 AS recency", "id % 13 AS frequency", "sqrt(id) AS monetary_value"]
+    customers = materialize(spark.range(300).selectExpr("int(id % 3) AS cohort", "id AS customer_id", *features))
+    assert longest_generated_method(segment(customers).all_customers()) <= 8000
+
+
 def test_top_rows_are_chosen_before_the_shuffle(spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(jobs()["preview_lines"](spark, data_dir))
     columns = [F.col("id").alias(name) for name in ("customer_id", "recency", "frequency", "monetary_value")]

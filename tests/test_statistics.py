@@ -162,6 +162,17 @@ def test_a_saved_transform_extends_across_zero(spark, sign):
     assert scaled == approx((expected - fitted.mean()) / fitted.std())
 
 
+@pytest.mark.parametrize("transform", ["box_cox", "yeo_johnson", *FIXED_TRANSFORMS])
+def test_scaling_is_undone_exactly(spark, transform):
+    seen = frame(spark, x=[0.5, 2.0, 3.0, 70.0], constant=[4.0] * 4)
+    scaling = Scaling.fit(seen, {"x": transform, "constant": transform})
+    across_zero = [-9.0, -0.1, 0.0] if transform in ("yeo_johnson", "cbrt", "identity") else []
+    values = [*across_zero, 0.1, 1.0, 70.0, 400.0]
+    table = frame(spark, x=values, constant=[4.0] * len(values))
+    scaled = scaling.apply(table, ["a", "b"]).select("a", "b")
+    assert_same_rows(scaling.invert(scaled, ["a", "b"]).select("x", "constant"), table)
+
+
 def test_box_cox_refuses_values_that_are_not_positive_unless_they_are_withheld(spark):
     table = frame(spark, x=[0.0, 1.0, 4.0, 6.0])
     with pytest.raises(ValueError, match="above 0"):

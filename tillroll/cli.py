@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from tillroll.operators.segmentation import PRESETS
 from tillroll.plans.catalog import jobs
 from tillroll.session import build_session
+from tillroll.sources.tables import require_declared_columns
 
 # What the keyword arguments of the jobs mean. Each becomes an option of the jobs that take it.
 OPTION_HELP = {
@@ -33,7 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"tillroll {name}"), **options)
+    spark = build_session(f"tillroll {name}")
+    require_declared_columns(spark, options["data_dir"])
+    result = jobs()[name](spark, **options)
     if save:
         result.write.parquet(save)
     else:

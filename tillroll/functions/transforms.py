@@ -41,6 +41,11 @@ def log_scale(x: Column, family: str) -> Column:
     return F.log(x) if family == BOX_COX else signed_log(x)
 
 
+def from_log_scale(t: Column, family: str) -> Column:
+    """The inverse of `log_scale`."""
+    return F.exp(t) if family == BOX_COX else F.signum(t) * F.expm1(F.abs(t))
+
+
 @dataclass(frozen=True)
 class Branch:
     """A power curve on one side of zero: offset + gain * expm1(rate * (t - start))."""
@@ -81,7 +86,7 @@ class PowerCurve:
         Settling every special case here keeps Spark's generated code short enough for the JVM to compile.
         """
         if std == 0:
-            return [Branch(), Branch()]
+            return [Branch(start=self.anchor)] * 2
         rates = [self.power or _VANISHING_RATE, self.rate_below_zero or _VANISHING_RATE]
         anchor_rate = rates[1] if self.anchor < 0 else rates[0]
         with np.errstate(over="ignore"):
@@ -103,3 +108,10 @@ def along_curve(log_x: Column, branches: Column) -> Column:
     """The value of a power curve, given as its `branches`, at a point of the `log_scale`."""
     branch = F.get(branches, (log_x < 0).cast("int"))
     return branch["offset"] + branch["gain"] * F.expm1(branch["rate"] * (log_x - branch["start"]))
+
+
+def back_along_curve(y: Column, branches: Column) -> Column:
+    """The inverse of `along_curve`: null for a value that the curve never reaches, the anchor if it is flat."""
+    branch = F.get(branches, (y < along_curve(F.lit(0.0), branches)).cast("int"))
+    run = F.log1p((y - branch["offset"]) / branch["gain"]) / branch["rate"]
+    return branch["start"] + F.when(branch["gain"] == 0, 0.0).otherwise(run)

@@ -15,20 +15,23 @@ from tillroll.storage.folders import TableFolder
 TABLE = "rfm_snapshots"
 
 
-def write_monthly_snapshots(lines: DataFrame, folder: TableFolder, months: Sequence[str] = ()) -> DataFrame:
-    """Store a snapshot for every month in which a raw line is dated, and return the whole table.
+def monthly_snapshots(lines: DataFrame, month_ends: Sequence[date] = ()) -> DataFrame:
+    """The RFM table at the `month_end` of every month in which a raw line is dated, or of the given ones only.
 
-    A snapshot knows nothing of lines dated after its month, so it still counts purchases that are cancelled
-    later. The table is partitioned by `month_end`; naming `months` (as yyyy-MM) replaces only those.
+    A snapshot knows nothing of lines dated after its month, so it still counts purchases that are cancelled later.
     """
-    requested = [_month_end(month) for month in months]
     month_end = F.last_day(F.col("invoice_date").cast("date"))
-    covered = lines.where(month_end.isin(requested) if requested else month_end.isNotNull())
+    covered = lines.where(month_end.isin(list(month_ends)) if month_ends else month_end.isNotNull())
     cutoffs = sorted(day for (day,) in covered.select(F.unix_date(month_end)).distinct().collect())
-
     snapshots = rfm_snapshots(lines, F.unix_date(month_end), cutoffs)
     cutoff = F.date_from_unix_date(per_cohort(snapshots, dict(enumerate(cutoffs)), "int"))
-    snapshots = snapshots.select(cutoff.alias("month_end"), *RFM_COLUMNS)
+    return snapshots.select(cutoff.alias("month_end"), *RFM_COLUMNS)
+
+
+def write_monthly_snapshots(lines: DataFrame, folder: TableFolder, months: Sequence[str] = ()) -> DataFrame:
+    """Store the snapshots in a table partitioned by `month_end`; naming `months` (yyyy-MM) replaces only those."""
+    requested = [_month_end(month) for month in months]
+    snapshots = monthly_snapshots(lines, requested)
     if not requested:
         folder.write(TABLE, snapshots, partition_by=["month_end"])
     for day in requested:

@@ -1,4 +1,4 @@
-"""Data-quality profiles. Each takes one pass over its input, however many figures it reports."""
+"""Data-quality profiles. None takes more passes over its input for reporting more figures."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -17,6 +17,7 @@ from tillroll.operators.cleaning import (
     with_fate,
 )
 from tillroll.operators.outliers import Trimming
+from tillroll.operators.ranking import first_rows
 from tillroll.operators.sales import sum_sales
 
 # The cleaning stages in order, with the fates of the lines that each removes.
@@ -27,6 +28,20 @@ CLEANING_STAGES = {
 }
 
 
+def earliest_lines(lines: DataFrame, count: int) -> DataFrame:
+    """The first lines by date; the other columns, from left to right, break ties, and nulls come last.
+
+    The dates alone give a cutoff, with which the scan skips nearly every row group of the wide columns.
+    """
+    date = F.col("invoice_date")
+    dates = lines.select(date).dropna().orderBy(date).limit(count)
+    dated, cutoff = dates.agg(F.count("*"), F.max(date).cast("string")).first()
+    if dated == count:
+        lines = lines.where(date <= F.lit(cutoff).cast(lines.schema["invoice_date"].dataType))
+    order = [F.asc_nulls_last(name) for name in dict.fromkeys(["invoice_date", *lines.columns])]
+    return first_rows(lines, order, count)
+
+
 def count_where(table: DataFrame, **checks: Column) -> DataFrame:
     """One row with the number of rows that meet each named check."""
     return table.agg(*[F.count_if(check).alias(name) for name, check in checks.items()])

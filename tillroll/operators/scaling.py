@@ -15,6 +15,8 @@ from tillroll.functions.transforms import (
     POWER_FAMILIES,
     PowerCurve,
     along_curve,
+    back_along_curve,
+    from_log_scale,
     log_scale,
 )
 from tillroll.operators.cohorts import Fitted, per_cohort, stack, unstack
@@ -69,18 +71,34 @@ class Scaling:
         """Put the scaled values into the columns `into`, or in place. A constant column becomes 0."""
         inputs, outputs = {}, {name: name for name in table.columns}
         for (name, kind), target in zip(self.transforms.items(), into or self.transforms, strict=True):
-            value, scalers = f"_{name}_value", self.scalers[name]
+            value, fitted = f"_{name}_value", self._fitted_part(table, name)
             inputs[value] = _fixed_part(name, kind)
             if kind in POWER_FAMILIES:
-                curves = {cohort: fit.curve.branches(fit.mean, fit.std) for cohort, fit in scalers.items()}
-                scaled = along_curve(F.col(value), per_cohort(table, curves, BRANCHES_TYPE))
+                scaled = along_curve(F.col(value), fitted)
             else:
-                lines = {cohort: [fit.mean, 1 / fit.std if fit.std else 0.0] for cohort, fit in scalers.items()}
-                mean_and_gain = per_cohort(table, lines, "array<double>")
-                scaled = (F.col(value) - F.get(mean_and_gain, 0)) * F.get(mean_and_gain, 1)
+                scaled = (F.col(value) - fitted["mean"]) * fitted["gain"]
             outputs[target] = scaled.alias(target)
         return table.withColumns(inputs).select(*outputs.values())
 
+    def invert(self, table: DataFrame, scaled_columns: Sequence[str]) -> DataFrame:
+        """Add the original columns, as they follow from their scaled counterparts."""
+        originals = {}
+        for (name, kind), scaled in zip(self.transforms.items(), map(F.col, scaled_columns), strict=True):
+            fitted = self._fitted_part(table, name)
+            if kind in POWER_FAMILIES:
+                originals[name] = from_log_scale(back_along_curve(scaled, fitted), kind)
+            else:
+                originals[name] = FIXED_TRANSFORMS[kind].inverse(fitted["mean"] + scaled * fitted["std"])
+        return table.withColumns(originals)
+
+    def _fitted_part(self, table: DataFrame, name: str) -> Column:
+        """What each row's cohort has fitted for a column: the branches of a curve, or a straight line."""
+        fits = self.scalers[name].items()
+        if self.transforms[name] in POWER_FAMILIES:
+            return per_cohort(table, {cohort: f.curve.branches(f.mean, f.std) for cohort, f in fits}, BRANCHES_TYPE)
+        lines = {cohort: {"mean": f.mean, "std": f.std, "gain": 1 / f.std if f.std else 0.0} for cohort, f in fits}
+        return per_cohort(table, lines, "struct<mean double, std double, gain double>")
+
 
 def within_domain(transforms: Mapping[str, str]) -> Column:
     """Whether a row has a value that its transform accepts in every column."""

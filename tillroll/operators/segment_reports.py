@@ -33,10 +33,10 @@ def with_labels(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return join_lookup(sales, labels, ["customer_id"], "left", line_counts)
 
 
-def means(members: DataFrame) -> DataFrame:
-    """Each cluster's size and the means of its untransformed features."""
+def means(members: DataFrame, by: Sequence[Column | str] = ("cluster_id",)) -> DataFrame:
+    """The size of each cluster, or other group, and the means of its untransformed features."""
     averages = [F.avg(feature).alias(f"{prefix}_mean") for feature, prefix in REPORT_PREFIXES.items()]
-    return members.groupBy("cluster_id").agg(F.count("*").alias("customer_count"), *averages)
+    return members.groupBy(*by).agg(F.count("*").alias("customer_count"), *averages)
 
 
 def profile(members: DataFrame) -> DataFrame:

@@ -173,6 +173,11 @@ class Segmentation:
         schema = f"cluster_id int, {CENTRE_FIELDS}, customer_count bigint, inertia double, total_inertia double"
         return small_table(self.features.points.sparkSession, rows, schema)
 
+    def typical_customers(self) -> DataFrame:
+        """Each centre in days, lines and money, with the number of its members."""
+        centres = self.features.scaling.invert(self.summary(), CENTRE_COLUMNS)
+        return centres.select("cluster_id", "customer_count", *RFM_FEATURES)
+
 
 def segment(customers: DataFrame, preset: str = YEO_JOHNSON, k: int = 2) -> Segmentation:
     """Split the customers of an RFM table into k reproducible segments."""

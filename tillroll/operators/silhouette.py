@@ -2,8 +2,9 @@
 
 A row's silhouette is (b - a) / max(a, b), where a is its mean distance to the rest of its own cluster and b
 its smallest mean distance to another cluster. MLlib's evaluator squares the distances, which gives quite
-different scores. The three operators differ only in how they obtain each row's summed distance per cluster:
+different scores. The operators differ only in how they obtain the summed distances per cluster:
 
+    mean_silhouettes        the means, to about 0.002    linear time, one pass
     estimated_silhouettes   every row, to about 0.005    linear time
     sampled_silhouettes     a sample of rows, exactly    linear time
     exact_silhouettes       every row, exactly           quadratic time
@@ -30,6 +31,8 @@ from tillroll.sizing import cores
 from tillroll.storage.scratch import materialize
 
 CELLS_PER_CLUSTER = 64
+# Cells that are scored in place of their rows have to be finer than those that rows are only measured against.
+SCORED_CELLS_PER_CLUSTER = 256
 # The mean distance to a cell's points exceeds that to its centre only through the spread across the line
 # of sight, which in three dimensions is two thirds of the whole.
 SPREAD_ACROSS = 2 / 3
@@ -53,12 +56,10 @@ class Score:
 def estimated_silhouettes(members: DataFrame, cells_per_cluster: int = CELLS_PER_CLUSTER) -> DataFrame:
     """Replace `point` by a `silhouette`, measured against a fixed-size summary of each cluster and cohort."""
     members = members.withColumn(COHORT, cohort_of(members))
-    part = (F.col(COHORT) * _MAX_CLUSTERS + F.col("cluster_id")).alias("part")
-    summaries = defaultdict(dict)
-    for batch in condense(members.select(part, "point"), cells_per_cluster).toArrow().combine_chunks().to_batches():
-        for number, rows in split_by(batch, "part"):
-            cohort, cluster = divmod(number, _MAX_CLUSTERS)
-            summaries[cohort][cluster] = Cells.from_arrow(rows)
+    summaries = {
+        cohort: {cluster: Cells.from_arrow(cells) for cluster, cells in split_by(rows, "cluster_id")}
+        for cohort, rows in split_by(_cluster_cells(members, cells_per_cluster).toArrow(), COHORT)
+    }
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,14 +76,27 @@ def estimated_silhouettes(members: DataFrame, cells_per_cluster: int = CELLS_PER
         cohort: _dense({cluster: cells.weight.sum() for cluster, cells in clusters.items()})
         for cohort, clusters in summaries.items()
     }
-    return _from_totals(totals, sizes)
+    return _from_totals(totals.withColumn("sizes", per_cohort(totals, sizes, "array<double>")))
 
 
 def mean_silhouettes(members: DataFrame) -> dict[int, Score]:
-    """The score of each cohort, averaged over the estimates for all its rows."""
-    estimates = estimated_silhouettes(members.select(cohort_of(members).alias(COHORT), "cluster_id", "point"))
+    """The score of each cohort. Every row is pooled into a small cell, which is scored once for all its rows."""
+
+    def measure(rows: pa.Table) -> pa.Table:
+        cells, labels = Cells.from_arrow(rows), rows["cluster_id"].to_numpy()
+        membership = np.eye(labels.max() + 1)[labels] * cells.weight[:, None]
+        totals, across = np.zeros_like(membership), cells.spread * SPREAD_ACROSS
+        for piece, distances in distance_pieces(cells.point, cells.point, across):
+            totals[piece] = np.sqrt(distances**2 + across[piece, None]) @ membership
+        sizes = np.broadcast_to(membership.sum(axis=0), totals.shape)
+        scored = rows.select([COHORT, "cluster_id", "weight"])
+        return scored.append_column("totals", to_lists(totals)).append_column("sizes", to_lists(sizes))
+
+    schema = f"{COHORT} int, cluster_id int, weight double, totals array<double>, sizes array<double>"
+    measured = _cluster_cells(members, SCORED_CELLS_PER_CLUSTER).groupBy(COHORT).applyInArrow(measure, schema)
+    size_and_mean = F.expr("bigint(sum(weight))"), F.expr("sum(weight * silhouette) / sum(weight)")
+    clusters = _from_totals(measured).groupBy(COHORT, "cluster_id").agg(*size_and_mean)
     sizes, means = defaultdict(dict), defaultdict(dict)
-    clusters = estimates.groupBy(COHORT, "cluster_id").agg(F.count("*"), F.avg("silhouette"))
     for cohort, cluster, size, mean in sorted(clusters.collect()):
         sizes[cohort][cluster], means[cohort][cluster] = size, mean
     scores = {}
@@ -163,17 +177,22 @@ def ranked_profile(silhouettes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _from_totals(totals: DataFrame, sizes: dict[int, list]) -> DataFrame:
-    """Turn each row's summed distance per cluster into its silhouette.
+def _cluster_cells(members: DataFrame, cells_per_cluster: int) -> DataFrame:
+    """A fixed-size summary of each cluster of each cohort."""
+    part = (cohort_of(members) * _MAX_CLUSTERS + F.col("cluster_id")).alias("part")
+    cells = condense(members.select(part, "point"), cells_per_cluster)
+    return cells.selectExpr("*", f"int(part div {_MAX_CLUSTERS}) AS {COHORT}", f"part % {_MAX_CLUSTERS} AS cluster_id")
+
+
+def _from_totals(rows: DataFrame) -> DataFrame:
+    """Turn `totals`, a row's summed distance per cluster, and the clusters' `sizes` into its silhouette.
 
     It is 0 for a cluster's only member or if both distances are 0, and null if there is no other cluster.
     """
-    clusters = range(max(map(len, sizes.values()), default=1))
-    to_others = [f"if(cluster_id = {n}, NULL, try_divide(get(totals, {n}), get(sizes, {n})))" for n in clusters]
-    distances = totals.withColumn("sizes", per_cohort(totals, sizes, "array<double>")).selectExpr(
+    distances = rows.selectExpr(
         "*",
         "try_divide(totals[cluster_id], sizes[cluster_id] - 1) AS own",
-        f"array_min(array({', '.join(to_others)})) AS other",
+        "array_min(transform(totals, (total, i) -> if(i = cluster_id, NULL, try_divide(total, sizes[i])))) AS other",
     )
     silhouette = "if(other IS NULL, NULL, coalesce(try_divide(other - own, greatest(own, other)), 0))"
     return distances.withColumn("silhouette", F.expr(silhouette)).drop("totals", "sizes", "own", "other")
@@ -181,7 +200,8 @@ def _from_totals(totals: DataFrame, sizes: dict[int, list]) -> DataFrame:
 
 def _from_partial_totals(partial_totals: DataFrame, key: str, sizes: list[int]) -> DataFrame:
     sums = [F.sum(F.col("totals")[cluster]) for cluster in range(len(sizes))]
-    return _from_totals(partial_totals.groupBy(key, "cluster_id").agg(F.array(*sums).alias("totals")), {0: sizes})
+    totals = partial_totals.groupBy(key, "cluster_id").agg(F.array(*sums).alias("totals"))
+    return _from_totals(totals.withColumn("sizes", constant(sizes, "array<double>")))
 
 
 def _with_mean(silhouettes: DataFrame, name: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """NumPy helpers for the operators that work on blocks of points inside tasks."""
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
+
 # Distances are computed in pieces of about this many, which stay within the processor's cache.
 _PIECE_SIZE = 2**18
 # A squared distance below this share of the squared lengths has lost half its digits.
@@ -24,7 +27,7 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def split_by(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+def split_by(batch: Rows, column: str) -> Iterator[tuple[int, Rows]]:
     """The rows of a batch for each value of an integer column."""
     ordered = batch.sort_by(column)
     values, starts, sizes = np.unique(ordered[column].to_numpy(), return_index=True, return_counts=True)

@@ -6,19 +6,17 @@ from pyspark.sql import functions as F
 from tillroll.operators import quality
 from tillroll.operators.cleaning import KEPT, with_fate
 from tillroll.operators.outliers import Trimming
-from tillroll.operators.ranking import first_rows
 from tillroll.operators.rfm import rfm_table
 from tillroll.operators.sales import sum_sales
 from tillroll.plans.inputs import load_customers
-from tillroll.schemas import LINE_COLUMNS, RFM_FEATURES
+from tillroll.schemas import RFM_FEATURES
 from tillroll.sources.tables import read_lines
 from tillroll.storage.scratch import materialize
 
 
 def preview_lines(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The earliest raw lines; the other columns, from left to right, break ties."""
-    order = [F.asc_nulls_last(name) for name in dict.fromkeys(["invoice_date", *LINE_COLUMNS])]
-    return first_rows(read_lines(spark, data_dir), order, count)
+    return quality.earliest_lines(read_lines(spark, data_dir), count)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

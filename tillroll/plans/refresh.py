@@ -19,7 +19,7 @@ def merge_feed_into_clean_lines(
 
     Deletes are recorded beside the lines. `compact` then rewrites the table without the deleted lines.
     """
-    table = CleanLineTable(output_folder(spark, output_dir))
+    table = CleanLineTable(output_folder(spark, output_dir, "merge_feed_into_clean_lines"))
     table.create(read_lines(spark, data_dir))
     for feed_lines in split_by_time(read_feed(spark, data_dir), "posted_at", batches):
         table.merge(feed_lines)
@@ -32,7 +32,7 @@ def customer_rfm_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Refresh the stored RFM table from the feed, and report what changed for each customer."""
-    table = CustomerTable(output_folder(spark, output_dir), read_lines(spark, data_dir))
+    table = CustomerTable(output_folder(spark, output_dir, "customer_rfm_upsert"), read_lines(spark, data_dir))
     table.create()
     for feed_lines in split_by_time(read_feed(spark, data_dir), "posted_at", batches):
         table.apply(feed_lines)

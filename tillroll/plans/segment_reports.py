@@ -6,12 +6,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.incremental.backfill import monthly_snapshots
 from tillroll.operators import segment_reports
 from tillroll.operators.distributions import scatter_grid
 from tillroll.operators.rfm import rfm_table
 from tillroll.operators.sales import sum_sales
+from tillroll.operators.segmentation import SegmentModel
 from tillroll.plans.inputs import load_clean_lines, load_segments, segments_of
 from tillroll.schemas import RFM_FEATURES
+from tillroll.session import run_concurrently
+from tillroll.sources.tables import read_lines
 from tillroll.storage.folders import output_folder
 from tillroll.storage.scratch import materialize
 
@@ -47,6 +51,17 @@ def segment_revenue_share(spark: SparkSession, data_dir: str, model: str | None
     return segment_reports.revenue_share(_labelled_customers(load_clean_lines(spark, data_dir), model))
 
 
+def segment_history(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Size and mean features of each segment, and of the outliers, at every month's end under one fixed model."""
+    fixed_model, snapshots = run_concurrently(
+        spark,
+        lambda: SegmentModel.load(spark, model) if model else load_segments(spark, data_dir).model,
+        lambda: monthly_snapshots(read_lines(spark, data_dir)),
+    )
+    segment = segment_reports.segment_name("outlier").alias("segment")
+    return segment_reports.means(fixed_model.score(snapshots), by=["month_end", segment])
+
+
 def segment_scatter_grid(spark: SparkSession, data_dir: str, bins: int = 20, model: str | None = None) -> DataFrame:
     """The scatter plot of the segments over recency, frequency and monetary value, with one point per grid cell."""
     members = load_segments(spark, data_dir, model).members()

@@ -62,6 +62,11 @@ def segment_model_summary(spark: SparkSession, data_dir: str, model: str | None
     return load_segments(spark, data_dir, model).summary()
 
 
+def segment_typical_customers(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """The centre of each segment in days, lines and money, where a few large accounts sway it less than a mean."""
+    return load_segments(spark, data_dir, model).typical_customers()
+
+
 def centroid_distances(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every segmented customer's distance to every cluster centre."""
     return load_segments(spark, data_dir, model).centre_distances()

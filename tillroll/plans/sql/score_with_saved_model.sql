@@ -1,27 +1,2 @@
-WITH customers AS {{refreshed_totals}},
-fences AS (SELECT DISTINCT recency_fences AS r, frequency_fences AS f, monetary_fences AS m FROM {{trimming_passes}}),
-admitted AS (
-    SELECT customer_id, unnest([1, 2, 3]) AS axis, unnest(['recency', 'frequency', 'monetary_value']) AS feature,
-           unnest([recency, frequency, monetary_value]) AS x
-    FROM customers
-    JOIN fences ON recency BETWEEN r[1] AND r[2] AND frequency BETWEEN f[1] AND f[2]
-               AND monetary_value BETWEEN m[1] AND m[2]
-),
-scaled AS (
-    SELECT customer_id, axis, if(x < 0, 2 - lambda_value, lambda_value) AS rate,
-           if(x < 0, -1, 1) * if(rate = 0, ln(1 + abs(x)), (pow(1 + abs(x), rate) - 1) / rate) AS y,
-           if(std_value = 0, 0, (y - mean_value) / std_value) AS z
-    FROM admitted JOIN {{power_transform_fit}} USING (feature)
-    WHERE transform_name = 'yeo_johnson'
-),
-nearest AS (
-    SELECT customer_id, cluster_id, sqrt(sum(pow(z - centre, 2))) AS distance
-    FROM scaled
-    JOIN (SELECT cluster_id, unnest([1, 2, 3]) AS axis,
-                 unnest([centre_recency, centre_frequency, centre_monetary]) AS centre
-          FROM {{segment_model_summary}}) USING (axis)
-    GROUP BY customer_id, cluster_id
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY distance, cluster_id) = 1
-)
-SELECT customer_id, recency, frequency, monetary_value, cluster_id, distance
-FROM customers LEFT JOIN nearest USING (customer_id)
+WITH unscored AS {{refreshed_totals}}
+SELECT customer_id, recency, frequency, monetary_value, cluster_id, distance FROM {{scored_customers}}

@@ -14,19 +14,24 @@ from tillroll.streaming import cancellations, feed, uploads
 
 def stream_feed_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each line of the live feed exactly once, setting aside lines without a customer."""
-    return feed.landed_lines(stream_feed(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    output = output_folder(spark, output_dir, "stream_feed_landing")
+    return feed.landed_lines(stream_feed(spark, data_dir), output).catch_up()
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch missing values, cancellations and zero prices in the live feed, day by day."""
-    return feed.daily_quality(stream_feed(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    output = output_folder(spark, output_dir, "stream_quality_counts")
+    return feed.daily_quality(stream_feed(spark, data_dir), output).catch_up()
 
 
 def stream_cluster_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Track ordering activity per segment and hour, labelling live lines with the history's segments."""
-    output = output_folder(spark, output_dir)
+    """Track ordering activity per segment and hour, labelling live lines with the history's segments.
+
+    The labels are stored on the first run, and later runs keep them.
+    """
+    output = output_folder(spark, output_dir, "stream_cluster_activity")
     labels = output.write_once(
         "customer_labels",
         lambda: load_segments(spark, data_dir, model).members().select("customer_id", "cluster_id"),
@@ -36,24 +41,25 @@ def stream_cluster_activity(
 
 def stream_cancelled_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag purchases in the live feed as cancelled, whether the cancellation comes before or after them."""
+    output = output_folder(spark, output_dir, "stream_cancelled_purchases")
     lines, history = stream_feed(spark, data_dir), read_lines(spark, data_dir)
-    return cancellations.cancelled_purchases(lines, history, output_folder(spark, output_dir)).catch_up()
+    return cancellations.cancelled_purchases(lines, history, output).catch_up()
 
 
 def stream_revenue_by_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the feed's revenue per country current, taking back purchases that are cancelled later."""
-    lines = stream_feed(spark, data_dir)
-    return cancellations.country_revenue(lines, output_folder(spark, output_dir)).catch_up()
+    output = output_folder(spark, output_dir, "stream_revenue_by_country")
+    return cancellations.country_revenue(stream_feed(spark, data_dir), output).catch_up()
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each customer's recency, frequency and monetary value current from the live feed."""
-    lines = stream_feed(spark, data_dir)
-    customers = cancellations.customer_features(lines, output_folder(spark, output_dir)).catch_up()
+    output = output_folder(spark, output_dir, "stream_customer_rfm")
+    customers = cancellations.customer_features(stream_feed(spark, data_dir), output).catch_up()
     return customers.select("customer_id", "last_purchase_day", *RFM_FEATURES)
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load spreadsheets as they are uploaded, and keep a log of each file's outcome."""
-    log = uploads.load_log(stream_uploads(spark, data_dir), output_folder(spark, output_dir)).catch_up()
-    return log.drop("uploaded_at")
+    output = output_folder(spark, output_dir, "stream_workbook_ingest")
+    return uploads.load_log(stream_uploads(spark, data_dir), output).catch_up().drop("uploaded_at")

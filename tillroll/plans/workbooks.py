@@ -33,7 +33,7 @@ def workbook_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Keep the line table current as corrected spreadsheets are uploaded again under the same name."""
-    store = WorkbookStore(output_folder(spark, output_dir))
+    store = WorkbookStore(output_folder(spark, output_dir, "workbook_upsert"))
     for uploads in split_by_time(read_uploads(spark, data_dir), "uploaded_at", batches):
         store.load(uploads)
     return store.current_lines()
@@ -57,7 +57,7 @@ def workbooks_to_segments(
     Each stage stores its table, and a run in the same output folder skips the stages that are finished. The
     model and labels lie in a folder per preset and k, so trying another one reuses the earlier stages.
     """
-    output, uploads = output_folder(spark, output_dir), read_uploads(spark, data_dir)
+    output, uploads = output_folder(spark, output_dir, "workbooks_to_segments"), read_uploads(spark, data_dir)
     _require_same_uploads(output, uploads)
     if output.has("load_log"):
         loaded = WorkbookTables(*map(output.read, WorkbookTables._fields))

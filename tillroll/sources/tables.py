@@ -14,6 +14,7 @@ LINES = "invoice_lines.parquet"
 FEED = "invoice_feed.parquet"
 UPLOADS = "invoice_workbooks.parquet"
 CUSTOMERS = "customer_rfm.parquet"
+SCHEMAS = {LINES: LINE_SCHEMA, FEED: FEED_SCHEMA, UPLOADS: UPLOAD_SCHEMA, CUSTOMERS: CUSTOMER_SCHEMA}
 
 # A stream works through a larger backlog in several micro-batches.
 MICRO_BATCH_BYTES = 32 * 2**30
@@ -25,6 +26,16 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return file_system.exists(path)
 
 
+def require_declared_columns(spark: SparkSession, data_dir: str) -> None:
+    """Raise if a table of the folder lacks a declared column, which Spark would silently read as nulls."""
+    for name, schema in SCHEMAS.items():
+        if has_table(spark, data_dir, name):
+            for first_file in spark.read.schema(schema).parquet(f"{data_dir}/{name}").inputFiles()[:1]:
+                table = spark.read.option("basePath", data_dir).parquet(first_file)
+                if missing := set(schema.names) - {column.lower() for column in table.columns}:
+                    raise ValueError(f"{data_dir}/{name} lacks the columns {sorted(missing)}")
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice history, one row per line. It has no key and any column may be null."""
     return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/{LINES}")

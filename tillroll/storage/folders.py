@@ -70,9 +70,21 @@ class TableFolder:
         return self.read(name)
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> TableFolder:
-    """The folder that the caller named, or else a new one under the shared folder."""
-    return TableFolder(spark, output_dir or shared_folder(spark).path(f"tillroll-output/{uuid.uuid4().hex}"))
+def output_folder(spark: SparkSession, output_dir: str | None, owner: str = "reports") -> TableFolder:
+    """The folder that the caller named, or else a new one under the shared folder.
+
+    Jobs replace, or resume from, the tables that they find there. A named folder must therefore be new, empty,
+    or marked by an earlier run of the same `owner`. Jobs that keep state between runs are each their own owner.
+    """
+    if not output_dir:
+        return shared_folder(spark).subfolder(f"tillroll-output/{uuid.uuid4().hex}")
+    folder = TableFolder(spark, output_dir)
+    file_system, marker = hadoop_path(spark, folder.path(f"_tillroll_{owner}"))
+    if not file_system.exists(marker):
+        if file_system.exists(marker.getParent()) and file_system.listStatus(marker.getParent()):
+            raise FileExistsError(f"{output_dir} holds files that this job did not write; choose a new output folder")
+        file_system.create(marker).close()
+    return folder
 
 
 def shared_folder(spark: SparkSession) -> TableFolder:
