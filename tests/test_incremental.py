@@ -74,6 +74,13 @@ def test_customer_upserts_survive_repeats_stops_and_full_copies(spark, shop, bat
     assert_same_rows(table.changes_since_history(), run_sql("customer_rfm_upsert", shop))
 
 
+def test_customer_upserts_by_the_routes_for_huge_tables(spark, shop, batches, folder, large_tables):
+    table = CustomerTable(folder, read_lines(spark, shop))
+    table.apply(batches[1].union(batches[0]))
+    table.apply(batches[0].union(batches[2]))
+    assert_same_rows(table.changes_since_history(), run_sql("customer_rfm_upsert", shop))
+
+
 def test_a_cancellation_moves_the_last_purchase_back_and_can_remove_a_customer(spark, folder):
     history = [line(1, date="2021-01-01"), line(1, "B", date="2021-01-09"), line(2, date="2021-01-05")]
     table = CustomerTable(folder, lines_frame(spark, history))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.tables import assert_same_rows, rows_of
 from tillroll.operators import segment_reports
 from tillroll.operators.cleaning import remove_cancellations
-from tillroll.operators.joins import join_lookup, unseen_rows
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.narrowing import bloom_filtered, matching_rows, unseen_rows
 from tillroll.operators.ranking import with_sort_position
 from tillroll.operators.segmentation import segment
 from tillroll.plans.catalog import jobs
@@ -66,14 +67,23 @@ def test_a_salted_join_scans_the_lines_once_and_only_the_columns_in_use(spark, d
     assert "description" not in plan
 
 
-def test_a_batch_is_compared_only_with_the_stored_ids_in_its_range(spark, large_tables):
-    stored = materialize(spark.range(1000))
-    unseen = unseen_rows(spark.range(990, 1002), stored, ["id"])
-    assert "GreaterThanOrEqual(id,990)" in plan_of(unseen)
-    assert rows_of(unseen) == [(1000,), (1001,)]
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10k"])
+def test_a_batch_is_checked_against_a_large_table_up_to_the_ends_of_its_range(spark, large_tables, broadcast_limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    stored = materialize(spark.range(0, 100_000, 2))
+    assert rows_of(unseen_rows(spark.range(990, 995), stored, ["id"])) == [(991,), (993,)]
     assert unseen_rows(spark.range(0), stored, ["id"]).isEmpty()
 
 
+@pytest.mark.parametrize("max_words, most_kept", [(1000, 1500), (100, 9000), (10, 100_000)])
+def test_a_bloom_filter_keeps_every_match_however_full_it_is(spark, large_tables, monkeypatch, max_words, most_kept):
+    monkeypatch.setattr("tillroll.operators.narrowing.MAX_FILTER_WORDS", max_words)
+    rows, keys = spark.range(100_000).selectExpr("id", "string(id % 7) AS code"), ["id", "code"]
+    wanted = rows.where("id % 125 = 0").withColumn("id", F.col("id").cast("int"))
+    assert bloom_filtered(rows, wanted, keys).count() <= most_kept
+    assert_same_rows(matching_rows(rows, wanted, keys), wanted)
+
+
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark):
     rows, lookup = spark.range(50_000), spark.range(50_000).withColumn("found", F.rand(1))
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, ["id"], "left"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import total
 from tillroll.incremental.ledger import HISTORY_BATCH, CancellationLedger
 from tillroll.operators.cleaning import priced_purchases
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.narrowing import matching_rows
 from tillroll.operators.rfm import store_with_rfm
 from tillroll.operators.sales import sum_sales
 from tillroll.schemas import RFM_FEATURES
@@ -79,7 +79,7 @@ class CustomerTable:
         changes, stored = _daily(sales_changes), self._since_full_copy()
         if batch % FULL_COPY_EVERY and self._versions.batches():
             changes = materialize(changes)
-            stored = join_lookup(stored, changes.select("customer_id").distinct(), ["customer_id"], "left_semi")
+            stored = matching_rows(stored, changes.select("customer_id").distinct(), ["customer_id"])
         # A version keeps frequency and revenue for the customer as a whole, so they ride on its first day.
         stored_days = _newest(stored).selectExpr("*", "posexplode(days) AS (position, entry)").selectExpr(
             "customer_id",

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_customer, is_cancellation, is_free
 from tillroll.operators.cleaning import MATCH_KEY, cancelled_keys
-from tillroll.operators.joins import join_stored, narrow_to_batch, unseen_rows
+from tillroll.operators.joins import join_stored
+from tillroll.operators.narrowing import matching_rows, narrow_to_batch, unseen_rows
 from tillroll.operators.sales import signed_sales
 from tillroll.schemas import FEED_SCHEMA
 from tillroll.storage.batches import BatchTable
@@ -83,7 +84,7 @@ class CancellationLedger:
         earlier = self.accepted([number for number in self.batches() if number < batch])
         if history_purchases is not None:
             earlier = earlier.unionByName(history_purchases, allowMissingColumns=True).select(*self._columns)
-        return join_stored(earlier, self._keys.read([batch]).drop("batch"), MATCH_KEY, "left_semi")
+        return matching_rows(earlier, self._keys.read([batch]).drop("batch"), MATCH_KEY)
 
     def sales_changes(self, batch: int, history_purchases: DataFrame | None = None) -> DataFrame:
         """What a batch adds to the clean sales, and with a negative sign what it takes back."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.joins import unseen_rows
+from tillroll.operators.narrowing import unseen_rows
 from tillroll.schemas import LINE_SCHEMA
 from tillroll.sources.workbooks import WorkbookTables, current_lines, load_workbooks
 from tillroll.storage.batches import BatchTable

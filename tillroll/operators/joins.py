@@ -45,21 +45,9 @@ def join_stored(
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a large stored table its shuffle, by first dropping the rows that a small batch cannot join with.
-
-    The batch's range of the first key reaches the scan, which so skips the files of older ids.
-    """
-    if fits_broadcast(stored):
-        return stored
-    wanted = materialize_unless_small(batch.select(*keys).distinct())
-    in_range = stored.where(F.col(keys[0]).between(*wanted.agg(F.min(keys[0]), F.max(keys[0])).first()))
-    return in_range.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else in_range
-
-
-def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose keys are not stored yet. Keys are unique on both sides, so none is hot."""
-    return batch.join(narrow_to_batch(stored.select(*keys), batch, keys), list(keys), "left_anti")
+def with_key_types(table: DataFrame, like: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the keys the types that they have in another table. Only then do equal keys hash alike."""
+    return table.withColumns({key: F.col(key).try_cast(like.schema[key].dataType) for key in keys})
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_sizes: DataFrame) -> DataFrame:
@@ -70,9 +58,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     first key alone, and only hot customers are spread out by the rest of the key.
     """
     spark, slices = rows.sparkSession, task_slots(rows.sparkSession)
-    # Equal keys hash alike only if they have the same type.
-    as_in_rows = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
-    lookup, key_sizes = lookup.withColumns(as_in_rows), key_sizes.withColumns(as_in_rows)
+    lookup, key_sizes = with_key_types(lookup, rows, keys), with_key_types(key_sizes, rows, keys)
 
     by_first_key = len(keys) > 1 and can_partition_by_part_of_key(spark)
     salt = F.when(_is_hot(key_sizes, keys[:1]), F.hash(*keys)).otherwise(0) if by_first_key else F.lit(0)
