@@ -94,7 +94,7 @@ def test_approximate_fences_are_near_the_quartiles_and_count_exactly(shop):
     for row in passes:
         values = matrix(customers, [row["feature"]])[:, 0]
         assert row["customers_in"] == len(customers)
-        if len(values):
+        if not np.isnan(values).all():
             assert brute_force.is_near_quantile(row["q1"], values[~np.isnan(values)], 0.25)
             assert brute_force.is_near_quantile(row["q3"], values[~np.isnan(values)], 0.75)
             reach = 1.5 * (row["q3"] - row["q1"])
@@ -102,6 +102,7 @@ def test_approximate_fences_are_near_the_quartiles_and_count_exactly(shop):
             customers = customers.filter((values >= row["lower_fence"]) & (values <= row["upper_fence"]))
         else:
             assert row["q1"] is row["upper_fence"] is None
+            customers = customers.slice(0, 0)
         assert row["customers_out"] == len(customers)
     assert_same_rows(shop.stored("approx_trim_fences", "trimmed_customers"), customers)
 
