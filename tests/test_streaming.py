@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -100,3 +102,19 @@ def test_a_running_stream_takes_back_a_purchase_and_leaves_no_scratch_copies(spa
         query.stop()
     assert set(scratch.names()) == before
     assert rows_of(table.read().select("customer_id")) == [(2,)]
+
+
+def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    add_file(tmp_path, FEED, [posted(1, line())])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_feed_landing, spark, str(tmp_path), str(tmp_path / "out"), every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path, FEED, [posted(2, line())])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result().select("line_id")) == [(1,), (2,)]

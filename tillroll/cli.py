@@ -16,6 +16,7 @@ OPTION_HELP = {
     "bins": "grid cells along each axis",
     "compact": "finish by rewriting the table without its deleted lines",
     "count": "number of rows to keep",
+    "every": "keep running, with a micro-batch at this interval, such as '10 minutes'",
     "k": "number of segments",
     "max_k": "largest number of segments to try",
     "model": "path of a saved segment_model to use instead of fitting one",

@@ -137,18 +137,20 @@ def exact_silhouettes(members: DataFrame, key: str, block_rows: int = BLOCK_ROWS
     blocks = max(math.ceil(sum(sizes) / block_rows), math.isqrt(2 * cores(members.sparkSession)))
 
     def measure(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("block")
-        points, block = to_matrix(tile["point"]), tile["block"].to_numpy()
-        membership = np.eye(len(sizes))[tile["cluster_id"].to_numpy()]
+        # Copies of a point are measured once, and weigh in by their number in each cluster.
+        located = np.column_stack([tile["block"], to_matrix(tile["point"])])
+        distinct, copy_of = np.unique(located, axis=0, return_inverse=True)
+        block, points, membership = distinct[:, 0], distinct[:, 1:], np.zeros((len(distinct), len(sizes)))
+        np.add.at(membership, (copy_of, tile["cluster_id"].to_numpy()), 1)
         totals = np.zeros_like(membership)
         cut = np.searchsorted(block, tile["upper"][0].as_py())
         within_one_block = tile["lower"][0] == tile["upper"][0]
-        lower, upper = slice(len(tile) if within_one_block else cut), slice(cut, None)
-        for piece, distances in distance_pieces(points[lower], points[upper]) if cut < len(tile) else ():
+        lower, upper = slice(None if within_one_block else cut), slice(cut, None)
+        for piece, distances in distance_pieces(points[lower], points[upper]) if cut < len(points) else ():
             totals[lower][piece] += distances @ membership[upper]
             if not within_one_block:
                 totals[upper] += distances.T @ membership[lower][piece]
-        return tile.select([key, "cluster_id"]).append_column("totals", to_lists(totals))
+        return tile.select([key, "cluster_id"]).append_column("totals", to_lists(totals[copy_of]))
 
     tiles = (
         members.withColumn("block", F.pmod(F.hash(key), F.lit(blocks)))

@@ -1,6 +1,6 @@
-"""Jobs that judge a segmentation and help to choose the number of segments.
+"""Jobs that assess a segmentation and help to choose the number of segments.
 
-`model` is the path of a saved `segment_model`. Without it a job judges the standard two segments.
+`model` is the path of a saved `segment_model`. Without it a job assesses the standard two segments.
 """
 
 from pyspark.sql import DataFrame, SparkSession

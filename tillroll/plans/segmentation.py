@@ -95,22 +95,24 @@ def preset_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.cross_tabulate(labelled, list(presets))
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
+) -> DataFrame:
     """Assign customers, as they stand after the feed, to the segments of a saved model without refitting.
 
-    The model is `segment_model` in the output folder. If there is none, it is first fitted on the history.
+    `model` is by default `segment_model` in the output folder. If there is none, it is first fitted on the history.
     """
     output = output_folder(spark, output_dir)
 
-    def fit_on_history() -> DataFrame:
-        return segment(load_customers(spark, data_dir)).model.to_table(spark)
+    def load_model() -> SegmentModel:
+        if model is None:
+            output.write_once("segment_model", lambda: load_segments(spark, data_dir).model.to_table(spark))
+        return SegmentModel.load(spark, model or output.path("segment_model"))
 
     saved, customers = run_concurrently(
-        spark,
-        lambda: output.write_once("segment_model", fit_on_history),
-        lambda: rfm_table(clean_lines(load_history_and_feed(spark, data_dir))),
+        spark, load_model, lambda: rfm_table(clean_lines(load_history_and_feed(spark, data_dir)))
     )
-    return output.write("scored_customers", SegmentModel.from_table(saved).score(customers.select(*RFM_COLUMNS)))
+    return output.write("scored_customers", saved.score(customers.select(*RFM_COLUMNS)))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

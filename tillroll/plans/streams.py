@@ -1,6 +1,6 @@
 """Streaming jobs. Each processes all that has arrived and stops; the same output folder resumes it.
 
-To keep one running instead, call `start` on the table that `tillroll.streaming` builds.
+Given `every`, an interval such as "10 minutes", a job keeps running instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +12,28 @@ from tillroll.storage.folders import output_folder
 from tillroll.streaming import cancellations, feed, uploads
 
 
-def stream_feed_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_landing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Land each line of the live feed exactly once, setting aside lines without a customer."""
     output = output_folder(spark, output_dir, "stream_feed_landing")
-    return feed.landed_lines(stream_feed(spark, data_dir), output).catch_up()
+    return feed.landed_lines(stream_feed(spark, data_dir), output).run(every)
 
 
-def stream_quality_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_quality_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Watch missing values, cancellations and zero prices in the live feed, day by day."""
     output = output_folder(spark, output_dir, "stream_quality_counts")
-    return feed.daily_quality(stream_feed(spark, data_dir), output).catch_up()
+    return feed.daily_quality(stream_feed(spark, data_dir), output).run(every)
 
 
 def stream_cluster_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Track ordering activity per segment and hour, labelling live lines with the history's segments.
 
@@ -36,30 +44,38 @@ def stream_cluster_activity(
         "customer_labels",
         lambda: load_segments(spark, data_dir, model).members().select("customer_id", "cluster_id"),
     )
-    return feed.hourly_activity(stream_feed(spark, data_dir), labels, output).catch_up()
+    return feed.hourly_activity(stream_feed(spark, data_dir), labels, output).run(every)
 
 
-def stream_cancelled_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cancelled_purchases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Flag purchases in the live feed as cancelled, whether the cancellation comes before or after them."""
     output = output_folder(spark, output_dir, "stream_cancelled_purchases")
     lines, history = stream_feed(spark, data_dir), read_lines(spark, data_dir)
-    return cancellations.cancelled_purchases(lines, history, output).catch_up()
+    return cancellations.cancelled_purchases(lines, history, output).run(every)
 
 
-def stream_revenue_by_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_revenue_by_country(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the feed's revenue per country current, taking back purchases that are cancelled later."""
     output = output_folder(spark, output_dir, "stream_revenue_by_country")
-    return cancellations.country_revenue(stream_feed(spark, data_dir), output).catch_up()
+    return cancellations.country_revenue(stream_feed(spark, data_dir), output).run(every)
 
 
-def stream_customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_customer_rfm(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each customer's recency, frequency and monetary value current from the live feed."""
     output = output_folder(spark, output_dir, "stream_customer_rfm")
-    customers = cancellations.customer_features(stream_feed(spark, data_dir), output).catch_up()
+    customers = cancellations.customer_features(stream_feed(spark, data_dir), output).run(every)
     return customers.select("customer_id", "last_purchase_day", *RFM_FEATURES)
 
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_workbook_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load spreadsheets as they are uploaded, and keep a log of each file's outcome."""
     output = output_folder(spark, output_dir, "stream_workbook_ingest")
-    return uploads.load_log(stream_uploads(spark, data_dir), output).catch_up().drop("uploaded_at")
+    return uploads.load_log(stream_uploads(spark, data_dir), output).run(every).drop("uploaded_at")

@@ -40,7 +40,11 @@ class LiveTable:
             for name in unset:
                 conf.unset(name)
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Process everything that has arrived and return the table.
+
+        Given an interval such as "10 minutes", keep processing at that pace until the query is stopped.
+        """
+        query = self.start(processingTime=every) if every else self.start(availableNow=True)
+        query.awaitTermination()
         return self.read()
