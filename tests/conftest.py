@@ -47,6 +47,7 @@ def pretend_tables_are_large(spark: SparkSession, enabled: bool = True) -> Itera
         if enabled:
             spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
             patch.setattr("tillroll.operators.joins.HOT_KEY_ROWS", 20)
+            patch.setattr("tillroll.operators.joins.HOT_KEY_SHARE", 0)
             patch.setattr("tillroll.operators.joins.KEY_SAMPLE_FRACTION", 0.5)
         try:
             yield

@@ -9,6 +9,7 @@ from tests.shops import awkward_shop
 from tests.tables import assert_same_rows, line, rows_of, run_sql, write_inputs
 from tillroll.cli import build_parser, main
 from tillroll.plans import customers, refresh, segment_reports, segmentation
+from tillroll.session import build_session
 from tillroll.sources.tables import CUSTOMERS, FEED, LINES, read_lines, require_declared_columns
 from tillroll.storage.folders import output_folder
 
@@ -66,6 +67,14 @@ def test_partitioned_and_still_empty_tables_are_accepted(spark, shop, tmp_path):
     require_declared_columns(spark, str(tmp_path))
 
 
+def test_defaults_yield_to_the_settings_of_the_session(spark):
+    name = "spark.sql.files.openCostInBytes"
+    spark.conf.set(name, "1m")
+    assert build_session().conf.get(name) == "1m"
+    spark.conf.unset(name)
+    assert build_session().conf.get(name) == "512k"
+
+
 def test_options_take_the_types_of_their_defaults():
     parse = build_parser().parse_args
     assert parse(["trim_outliers", "data", "--multiplier", "3"]).multiplier == 3.0

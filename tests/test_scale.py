@@ -54,6 +54,14 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, skewed, large_tables):
     assert largest_task_share(join_lookup(skewed, lookup, ["key"], "left")) < 0.2
 
 
+def test_only_keys_that_would_burden_a_task_are_salted(spark, large_tables, monkeypatch, caplog):
+    monkeypatch.setattr("tillroll.operators.joins.HOT_KEY_SHARE", 0.25)
+    rows = spark.range(8000).selectExpr("if(id < 3000, -1, id % 50) AS key")
+    with caplog.at_level("INFO", "tillroll"):
+        join_lookup(rows, rows.distinct(), ["key"], "left_semi")
+    assert "with 1 hot values of key" in caplog.text
+
+
 def test_cleaning_leaves_each_ordinary_customer_in_one_task_and_spreads_a_hot_one(skewed, large_tables):
     customer = "if(key = 7, -1, id % 1000) AS customer_id"
     lines = skewed.selectExpr(customer, "string(id) AS stock_code", "id % 50 - 1 AS quantity")

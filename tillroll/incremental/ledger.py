@@ -55,10 +55,10 @@ class CancellationLedger:
         new_keys = self._keys.write(batch, unseen_rows(cancelled_keys(feed_lines), known, MATCH_KEY))
 
         purchases = feed_lines.where(has_customer() & ~is_cancellation() & (~is_free() | self._keep_free))
-        purchases = unseen_rows(purchases.select(*self._columns).distinct(), self._purchases.read(), ["line_id"])
         keys = known.unionByName(new_keys.withColumn("batch", F.lit(batch))).withColumnRenamed("batch", "blocked_by")
-        blocking = narrow_to_batch(keys, feed_lines, MATCH_KEY)
-        self._purchases.write(batch, join_stored(purchases, blocking, MATCH_KEY, "left"))
+        checked = join_stored(purchases, narrow_to_batch(keys, purchases, MATCH_KEY), MATCH_KEY, "left")
+        each_once = checked.select(*self._columns, "blocked_by").distinct()
+        self._purchases.write(batch, unseen_rows(each_once, self._purchases.read(), ["line_id"]))
 
     def batches(self, after: int = HISTORY_BATCH) -> list[int]:
         """The numbers of the completed batches after the given one."""

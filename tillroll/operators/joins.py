@@ -6,17 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import total
 from tillroll.sizing import can_partition_by_part_of_key, fits_broadcast, fits_hash_join, task_slots
 from tillroll.storage.scratch import materialize, materialize_unless_small
 
 log = logging.getLogger(__name__)
 
-# A key with fewer rows than this is no burden to any task.
-HOT_KEY_ROWS = 200_000
+# A key is hot if it has at least this many rows, and also this share of the rows of an average task. So there
+# are at most four hot keys per task.
+HOT_KEY_ROWS = 50_000
+HOT_KEY_SHARE = 0.25
 KEY_SAMPLE_FRACTION = 0.001
-# The largest keys are salted, up to this many per task. Any further key then holds at most a quarter of the
-# rows of an average task, and takes the ordinary route.
-HOT_KEYS_PER_TASK = 4
 
 _KEPT_BY_JOIN = {"left": "true", "inner": "_found", "left_semi": "_found", "left_anti": "_found IS NULL"}
 
@@ -60,9 +60,11 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     spark, slices = rows.sparkSession, task_slots(rows.sparkSession)
     lookup, key_sizes = with_key_types(lookup, rows, keys), with_key_types(key_sizes, rows, keys)
 
+    average_task = key_sizes.agg(total("row_count")).first()[0] / slices
+    hot_rows = max(HOT_KEY_ROWS, average_task * HOT_KEY_SHARE)
+    is_hot = _is_hot(key_sizes, keys, hot_rows)
     by_first_key = len(keys) > 1 and can_partition_by_part_of_key(spark)
-    salt = F.when(_is_hot(key_sizes, keys[:1]), F.hash(*keys)).otherwise(0) if by_first_key else F.lit(0)
-    is_hot = _is_hot(key_sizes, keys)
+    salt = F.when(_is_hot(key_sizes, keys[:1], hot_rows), F.hash(*keys)).otherwise(0) if by_first_key else F.lit(0)
     # The partition that a row comes from tells even exact copies apart, and is the same when a task is retried.
     own_slice, every_slice = F.spark_partition_id() % slices, F.sequence(F.lit(0), F.lit(slices - 1))
     left = rows.withColumn("_salt", F.when(is_hot, own_slice).otherwise(salt))
@@ -82,11 +84,10 @@ def _estimate_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(sample.groupBy(*keys).agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("row_count")))
 
 
-def _is_hot(key_sizes: DataFrame, keys: list[str]) -> Column:
-    """Whether a row has one of the hot keys. A key that merely hashes like one is salted too, which is harmless."""
+def _is_hot(key_sizes: DataFrame, keys: list[str], hot_rows: float) -> Column:
+    """Whether a row's key has `hot_rows` or more. One that merely hashes like such a key is salted too, harmlessly."""
     key_hash = F.xxhash64(*keys)
-    sizes = key_sizes.groupBy(key_hash).agg(F.sum("row_count").alias("size")).where(F.col("size") >= HOT_KEY_ROWS)
-    largest = sizes.orderBy(F.desc("size")).limit(HOT_KEYS_PER_TASK * task_slots(key_sizes.sparkSession))
-    hot_hashes = [row[0] for row in largest.collect()]
+    sizes = key_sizes.groupBy(key_hash).agg(F.sum("row_count").alias("size"))
+    hot_hashes = [hashed for hashed, _ in sizes.where(F.col("size") >= hot_rows).collect()]
     log.info("shuffling a join with %d hot values of %s", len(hot_hashes), ", ".join(keys))
     return key_hash.isin(hot_hashes)

@@ -36,8 +36,9 @@ SCORED_CELLS_PER_CLUSTER = 256
 # The mean distance to a cell's points exceeds that to its centre only through the spread across the line
 # of sight, which in three dimensions is two thirds of the whole.
 SPREAD_ACROSS = 2 / 3
-# The exact operator holds two blocks of about this many rows in a task.
-BLOCK_ROWS = 20_000
+# The exact operator holds two blocks of at most about this many rows in a task.
+BLOCK_ROWS = 100_000
+MIN_TASKS_PER_CORE = 3
 # Silhouettes that agree to this many decimals rank as ties.
 RANK_DECIMALS = 9
 
@@ -134,7 +135,7 @@ def exact_silhouettes(members: DataFrame, key: str, block_rows: int = BLOCK_ROWS
     """
     members = members.select(key, "cluster_id", "point")
     sizes = _cluster_sizes(members)
-    blocks = max(math.ceil(sum(sizes) / block_rows), math.isqrt(2 * cores(members.sparkSession)))
+    blocks = max(math.ceil(sum(sizes) / block_rows), math.isqrt(2 * MIN_TASKS_PER_CORE * cores(members.sparkSession)))
 
     def measure(tile: pa.Table) -> pa.Table:
         # Copies of a point are measured once, and weigh in by their number in each cluster.

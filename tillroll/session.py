@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -17,10 +17,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Invoice lines compress about tenfold, so small files are worth splitting further than the default.
     "spark.sql.files.openCostInBytes": "512k",
-    # Iterative fits run the same generated code again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, such as that for the distances to very many centres.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+# Like those, but they cannot be changed once a session runs.
+STARTUP_SETTINGS = {
+    # Iterative fits run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,9 +31,18 @@ MAX_CONCURRENT_JOBS = 6
 
 
 def build_session(app_name: str = "tillroll", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults, overridden by `settings`."""
-    conf = SparkConf().setAll([*DEFAULT_SETTINGS.items(), *(settings or {}).items()])
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Start a session. `settings` and the cluster's own configuration take precedence over `DEFAULT_SETTINGS`."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_where_unset(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.session import set_where_unset
 from tillroll.storage.folders import TableFolder
 
 # A line may be redelivered at any time, so its id stays in the state for good. RocksDB keeps that state on
@@ -29,16 +30,13 @@ class LiveTable:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query, with the arguments of `DataStreamWriter.trigger` if any are given."""
         writer = self.writer.option("checkpointLocation", self.folder.path("checkpoint"))
-        conf = self.folder.spark.conf
-        unset = {name: value for name, value in STATE_SETTINGS.items() if conf.get(name, None) is None}
+        borrowed = set_where_unset(self.folder.spark, STATE_SETTINGS)
         try:
-            for name, value in unset.items():
-                conf.set(name, value)
             # A query takes a copy of the session's settings when it starts.
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
-            for name in unset:
-                conf.unset(name)
+            for name in borrowed:
+                self.folder.spark.conf.unset(name)
 
     def run(self, every: str | None = None) -> DataFrame:
         """Process everything that has arrived and return the table.
