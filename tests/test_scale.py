@@ -6,22 +6,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.query_plans import plan_of, record_stored_plans, scans_of, shuffled_columns
 from tests.tables import assert_same_rows, rows_of
 from tillroll.operators import segment_reports
-from tillroll.operators.cleaning import remove_cancellations
+from tillroll.operators.cleaning import Cleaner, remove_cancellations
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.narrowing import bloom_filtered, matching_rows, unseen_rows
 from tillroll.operators.ranking import with_sort_position
 from tillroll.operators.segmentation import segment
 from tillroll.plans.catalog import jobs
+from tillroll.sources.tables import LINES, read_lines
 from tillroll.storage.folders import shared_folder
 from tillroll.storage.scratch import materialize
 
 
-def plan_of(table: DataFrame) -> str:
-    return table._jdf.queryExecution().executedPlan().toString()
-
-
 def longest_generated_method(table: DataFrame) -> int:
     stages = table._jdf.queryExecution().debug().codegenToSeq()
     return max(stages.apply(stage)._3().maxMethodCodeSize() for stage in range(stages.size()))
@@ -75,6 +73,45 @@ def test_a_salted_join_scans_the_lines_once_and_only_the_columns_in_use(spark, d
     assert "description" not in plan
 
 
+@pytest.fixture(params=["no hot customer", "a hot customer", "a hot key"])
+def large_shop(request, spark, tmp_path):
+    """A data folder that nothing is broadcast for, with the thresholds for hot keys as they are shipped."""
+    is_hot = "false" if request.param == "no hot customer" else "id % 3 = 0"
+    is_copy = is_hot if request.param == "a hot key" else "false"
+    spark.range(0, 300_000, numPartitions=4).selectExpr(
+        "'1' AS invoice_no",
+        f"string(if({is_copy}, 0, id % 701)) AS stock_code",
+        "'mug' AS description",
+        f"if({is_copy}, 1, id % 50 - 1) AS quantity",
+        "timestamp_ntz'2021-01-04' AS invoice_date",
+        "1::decimal(12,4) AS unit_price",
+        f"if({is_hot}, -1, id % 9001) AS customer_id",
+        "'Norland' AS country",
+    ).write.parquet(str(tmp_path / LINES))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield str(tmp_path), request.param != "no hot customer"
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_cleaning_scans_the_lines_twice_and_shuffles_them_once(spark, large_shop, monkeypatch):
+    data_dir, has_hot_customer = large_shop
+    stored = record_stored_plans(monkeypatch)
+    cleaner = Cleaner.of(read_lines(spark, data_dir))
+    labels = spark.range(-1, 9001, 2).selectExpr("id AS customer_id", "int(id % 3) AS cluster_id")
+    clean, labelled = cleaner.clean(), cleaner.clean(labels)
+    assert sum(scans_of(table, LINES) for table in stored) == 1
+    for table in (clean, labelled, cleaner.with_fate(), clean.groupBy("customer_id").agg(F.max("description"))):
+        assert scans_of(table, LINES) == 1
+        assert sum("description" in columns for columns in shuffled_columns(table)) == 1
+        assert ("_salt" in plan_of(table)) == has_hot_customer
+    assert len(shuffled_columns(clean)) == 2
+
+    def line_counts(table: DataFrame) -> list[tuple]:
+        return rows_of(table.groupBy("cluster_id").count())
+
+    assert line_counts(labelled) == line_counts(clean.join(labels, "customer_id", "left"))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10k"])
 def test_a_batch_is_checked_against_a_large_table_up_to_the_ends_of_its_range(spark, large_tables, broadcast_limit):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)

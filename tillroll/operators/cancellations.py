@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_customer, is_cancellation, line_value, total
 from tillroll.operators.cleaning import CANCELLATION, CANCELLED_PURCHASE, MATCH_KEY, handle_missing, with_fate
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_lookup, set_apart
 from tillroll.operators.ranking import with_sort_position
 from tillroll.sizing import task_slots
 from tillroll.storage.scratch import materialize, materialize_unless_small
@@ -29,9 +29,10 @@ def candidate_lines(lines: DataFrame) -> DataFrame:
     """
     product = {"no_code": F.col("stock_code").isNull(), "code": F.coalesce("stock_code", F.lit(""))}
     candidates = handle_missing(lines).withColumns(product)
-    cancellations = materialize_unless_small(_cancellations(candidates).select("customer_id", *product))
+    flagged = candidates.select("customer_id", *product, is_cancellation().alias("is_cancel"))
+    cancellations, key_sizes = set_apart(flagged, F.col("is_cancel"))
     for keys in (list(product), ["customer_id"]):
-        candidates = join_lookup(candidates, cancellations.select(*keys).distinct(), keys, "left_semi")
+        candidates = join_lookup(candidates, cancellations.select(*keys).distinct(), keys, "left_semi", key_sizes)
     return candidates.drop(*product)
 
 

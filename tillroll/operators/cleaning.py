@@ -5,12 +5,15 @@ with the same customer, the same stock code and the opposite quantity, whatever
 Partial returns are not netted, null codes never match, and repeated lines stay repeated.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import calendar_parts
 from tillroll.functions.lines import has_customer, is_cancellation, is_free, line_value
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_stored, set_apart
+from tillroll.storage.scratch import materialize_unless_small
 
 MATCH_KEY = ("customer_id", "stock_code", "quantity")
 
@@ -22,9 +25,49 @@ ZERO_PRICE = "zero_price"
 KEPT = "kept"
 
 
+@dataclass(frozen=True)
+class Cleaner:
+    """Raw lines and what one scan of them reveals: the `cancelled` keys, and the `key_sizes` that show hot ones.
+
+    Each table that is derived from it takes one more scan and at most one shuffle of the lines.
+    """
+
+    lines: DataFrame
+    cancelled: DataFrame
+    key_sizes: DataFrame | None
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Cleaner":
+        cancellations, key_sizes = set_apart(lines.select(*MATCH_KEY), is_cancellation())
+        return cls(lines, materialize_unless_small(mirrored_cancellations(cancellations)), key_sizes)
+
+    def uncancelled(self, lines: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+        """Some of the lines, less the cancellations and the purchases that they match."""
+        purchases = lines.where(~is_cancellation())
+        return join_stored(purchases, self.cancelled, MATCH_KEY, "left_anti", self.key_sizes, labels)
+
+    def clean(self, labels: DataFrame | None = None) -> DataFrame:
+        """The lines that all rules keep, with the columns of `labels`, a table with at most one row per customer."""
+        labels = None if labels is None else materialize_unless_small(labels)
+        return drop_zero_prices(self.uncancelled(handle_missing(self.lines), labels))
+
+    def with_fate(self) -> DataFrame:
+        """Every line and its `fate`: the first rule that drops it, or `kept`."""
+        keys = self.cancelled.withColumn("is_cancelled", F.lit(True))
+        fate = (
+            F.when(~has_customer(), NULL_CUSTOMER)
+            .when(is_cancellation(), CANCELLATION)
+            .when(F.col("is_cancelled"), CANCELLED_PURCHASE)
+            .when(is_free(), ZERO_PRICE)
+            .otherwise(KEPT)
+        )
+        matched = join_stored(self.lines, keys, MATCH_KEY, "left", self.key_sizes)
+        return matched.select(*self.lines.columns, fate.alias("fate"))
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Apply all rules: no missing customers, cancellations, cancelled purchases or zero prices."""
-    return drop_zero_prices(remove_cancellations(handle_missing(lines)))
+    return Cleaner.of(lines.where(has_customer())).clean()
 
 
 def handle_missing(lines: DataFrame) -> DataFrame:
@@ -35,7 +78,7 @@ def handle_missing(lines: DataFrame) -> DataFrame:
 
 def remove_cancellations(lines: DataFrame) -> DataFrame:
     """Drop every cancellation and every purchase that one of them matches."""
-    return join_lookup(lines.where(~is_cancellation()), cancelled_keys(lines), MATCH_KEY, "left_anti")
+    return Cleaner.of(lines).uncancelled(lines)
 
 
 def drop_zero_prices(lines: DataFrame) -> DataFrame:
@@ -43,9 +86,14 @@ def drop_zero_prices(lines: DataFrame) -> DataFrame:
     return lines.where(~is_free())
 
 
+def is_priced_purchase() -> Column:
+    """Whether cleaning keeps a line unless a cancellation matches it."""
+    return has_customer() & ~is_cancellation() & ~is_free()
+
+
 def priced_purchases(lines: DataFrame) -> DataFrame:
-    """The lines that cleaning keeps unless a cancellation matches them."""
-    return lines.where(has_customer() & ~is_cancellation() & ~is_free())
+    """The lines for which `is_priced_purchase` holds."""
+    return lines.where(is_priced_purchase())
 
 
 def mirrored_cancellations(lines: DataFrame) -> DataFrame:
@@ -62,15 +110,7 @@ def cancelled_keys(lines: DataFrame) -> DataFrame:
 
 def with_fate(lines: DataFrame) -> DataFrame:
     """Keep every raw line and add its `fate`: the first rule that drops it, or `kept`."""
-    keys = cancelled_keys(lines).withColumn("is_cancelled", F.lit(True))
-    fate = (
-        F.when(~has_customer(), NULL_CUSTOMER)
-        .when(is_cancellation(), CANCELLATION)
-        .when(F.col("is_cancelled"), CANCELLED_PURCHASE)
-        .when(is_free(), ZERO_PRICE)
-        .otherwise(KEPT)
-    )
-    return join_lookup(lines, keys, MATCH_KEY, "left").select(*lines.columns, fate.alias("fate"))
+    return Cleaner.of(lines).with_fate()
 
 
 def enrich(lines: DataFrame) -> DataFrame:

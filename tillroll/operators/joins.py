@@ -1,19 +1,22 @@
 """Joining a very large, skewed table to a table of unique keys that may be large as well."""
 
 import logging
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import total
+from tillroll.functions.literals import constant
 from tillroll.sizing import can_partition_by_part_of_key, fits_broadcast, fits_hash_join, task_slots
 from tillroll.storage.scratch import materialize, materialize_unless_small
 
 log = logging.getLogger(__name__)
 
 # A key is hot if it has at least this many rows, and also this share of the rows of an average task. So there
-# are at most four hot keys per task.
+# are at most four hot keys per task. Each is cut into slices of that size.
 HOT_KEY_ROWS = 50_000
 HOT_KEY_SHARE = 0.25
 KEY_SAMPLE_FRACTION = 0.001
@@ -29,54 +32,103 @@ def join_lookup(
 
 
 def join_stored(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_sizes: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    key_sizes: DataFrame | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join with a stored `lookup` that has at most one row per key.
 
     The lookup is broadcast only if its size is within `spark.sql.autoBroadcastJoinThreshold`. Beyond that
     both sides are shuffled, and hot keys are salted. They are found in `key_sizes` (the keys and a
     `row_count`) if the caller has such counts, or else estimated. This affects only the route that a row takes.
+
+    `labels`, a stored lookup by the first key alone, is then left-joined without shuffling the rows again.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
-        joined = rows.join(F.broadcast(lookup), keys, how)
-    else:
-        joined = _salted_join(rows, lookup, keys, how, _estimate_sizes(rows, keys) if key_sizes is None else key_sizes)
-    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+    by_first_key = can_partition_by_part_of_key(rows.sparkSession)
+    joined = rows.join(F.broadcast(lookup), keys, how)
+    columns = list(dict.fromkeys(rows.columns + joined.columns + ([] if labels is None else labels.columns)))
+    if not fits_broadcast(lookup):
+        sizes = with_key_types(_estimate_sizes(rows, keys) if key_sizes is None else key_sizes, rows, keys)
+        salting = _Salting.of(sizes, keys, keys[:1] if by_first_key else keys)
+        joined = salting.join(salting.place(rows), with_key_types(lookup, rows, keys), keys, how)
+        if labels is not None and by_first_key and not fits_broadcast(labels):
+            return salting.join(joined, with_key_types(labels, rows, keys[:1]), keys[:1], "left").select(columns)
+    if labels is not None:
+        joined = join_stored(joined.drop("_salt"), labels, keys[:1], "left", key_sizes)
+    return joined.select(columns)
+
+
+def set_apart(rows: DataFrame, wanted: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct `wanted` rows of a table of keys, and from the same scan the `key_sizes` of all its rows."""
+    if fits_broadcast(rows):
+        return rows.where(wanted).distinct(), None
+    drawn = rows.withColumn("_drawn", F.rand(seed=0) < KEY_SAMPLE_FRACTION).where(wanted | F.col("_drawn"))
+    sizes = materialize(drawn.groupBy(rows.columns).agg((F.count_if("_drawn") / KEY_SAMPLE_FRACTION).alias("row_count")))
+    return sizes.where(wanted).drop("row_count"), sizes.where("row_count > 0")
 
 
 def with_key_types(table: DataFrame, like: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give the keys the types that they have in another table. Only then do equal keys hash alike."""
-    return table.withColumns({key: F.col(key).try_cast(like.schema[key].dataType) for key in keys})
+    own, wanted = dict(table.dtypes), dict(like.dtypes)
+    return table.withColumns({key: F.col(key).try_cast(wanted[key]) for key in keys if own[key] != wanted[key]})
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_sizes: DataFrame) -> DataFrame:
-    """Shuffle both sides once, with a salt that cuts each hot key into slices and copies its lookup row to each.
+@dataclass(frozen=True)
+class _Salting:
+    """Where the rows of a shuffled join go: by the hash of `placed_by` and, if any value of that is hot, of a salt.
 
-    Hashing on customer, product and quantity would scatter each customer's lines, and a sum per customer
-    would then shuffle nearly all of them again. Where the session allows it, rows are therefore hashed on the
-    first key alone, and only hot customers are spread out by the rest of the key.
+    Hashing on customer, product and quantity would scatter each customer's lines, and a sum per customer would
+    then shuffle nearly all of them again. Where the session allows it, rows are therefore placed by the first key
+    alone. A hot customer is cut into slices by the rest of the key, and a hot key is dealt over several of those.
+    Both dictionaries give a number of slices by hash; a key that merely hashes like a hot one is salted harmlessly.
     """
-    spark, slices = rows.sparkSession, task_slots(rows.sparkSession)
-    lookup, key_sizes = with_key_types(lookup, rows, keys), with_key_types(key_sizes, rows, keys)
-
-    average_task = key_sizes.agg(total("row_count")).first()[0] / slices
-    hot_rows = max(HOT_KEY_ROWS, average_task * HOT_KEY_SHARE)
-    is_hot = _is_hot(key_sizes, keys, hot_rows)
-    by_first_key = len(keys) > 1 and can_partition_by_part_of_key(spark)
-    salt = F.when(_is_hot(key_sizes, keys[:1], hot_rows), F.hash(*keys)).otherwise(0) if by_first_key else F.lit(0)
-    # The partition that a row comes from tells even exact copies apart, and is the same when a task is retried.
-    own_slice, every_slice = F.spark_partition_id() % slices, F.sequence(F.lit(0), F.lit(slices - 1))
-    left = rows.withColumn("_salt", F.when(is_hot, own_slice).otherwise(salt))
-    right = lookup.withColumn("_salt", F.explode(F.when(is_hot, every_slice).otherwise(F.array(salt))))
-    if by_first_key:
-        left, right = left.repartition(keys[0], "_salt"), right.repartition(keys[0], "_salt")
-
-    # Hashing the lookup spares the sort of the much larger side.
-    method = "shuffle_hash" if fits_hash_join(lookup) else "merge"
-    # Catalyst would move a semi or anti join below the repartition, so all kinds start as a left join.
-    joined = left.join(right.withColumn("_found", F.lit(True)).hint(method), [*keys, "_salt"], "left")
-    return joined.where(_KEPT_BY_JOIN[how]).select(*rows.join(lookup, keys, how).columns)
+
+    keys: list[str]
+    placed_by: list[str]
+    hot_keys: dict[int, int]
+    hot_places: dict[int, int]
+
+    @classmethod
+    def of(cls, key_sizes: DataFrame, keys: list[str], placed_by: list[str]) -> "_Salting":
+        row_count = key_sizes.agg(total("row_count")).first()[0]
+        hot_rows = max(HOT_KEY_ROWS, row_count / task_slots(key_sizes.sparkSession) * HOT_KEY_SHARE)
+        hot_places = _hot_slices(key_sizes, placed_by, hot_rows) if row_count >= hot_rows else {}
+        hot_keys = _hot_slices(key_sizes, keys, hot_rows) if hot_places and keys != placed_by else hot_places
+        return cls(keys, placed_by, hot_keys, hot_places)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        # The partition that a row comes from tells even exact copies apart, and is the same when a task is retried.
+        return self._shuffled(rows, self._salt(F.spark_partition_id() % _slices(self.keys, self.hot_keys)))
+
+    def join(self, placed: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+        """Join placed rows on all keys or on `placed_by`, with a copy of each lookup row in every slice of its key."""
+        if keys == self.keys:
+            salts = F.transform(F.sequence(F.lit(0), _slices(keys, self.hot_keys) - 1), self._salt)
+        else:
+            salts = F.sequence(F.lit(0), _slices(keys, self.hot_places) - 1)
+        # Hashing the lookup spares the sort of the much larger side.
+        method = "shuffle_hash" if fits_hash_join(lookup) else "merge"
+        wanted = lookup if how in ("inner", "left") else lookup.select(keys)
+        copies = self._shuffled(wanted, F.explode(salts)).withColumn("_found", F.lit(True)).hint(method)
+        # Catalyst would move a semi or anti join below the repartition, so all kinds start as a left join.
+        return placed.join(copies, self._salted(keys), "left").where(_KEPT_BY_JOIN[how]).drop("_found")
+
+    def _salt(self, slice_no: Column) -> Column:
+        if self.placed_by == self.keys:
+            return slice_no
+        return F.pmod(F.hash(*self.keys).cast("long") + slice_no, _slices(self.placed_by, self.hot_places))
+
+    def _salted(self, keys: list[str]) -> list[str]:
+        """A constant salt is left out: Catalyst would drop it from the join alone, and then shuffle a second time."""
+        return [*keys, "_salt"] if self.hot_places else keys
+
+    def _shuffled(self, table: DataFrame, salt: Column) -> DataFrame:
+        table = table.withColumn("_salt", salt) if self.hot_places else table
+        return table if self.placed_by == self.keys else table.repartition(*self._salted(self.placed_by))
 
 
 def _estimate_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -84,10 +136,15 @@ def _estimate_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(sample.groupBy(*keys).agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("row_count")))
 
 
-def _is_hot(key_sizes: DataFrame, keys: list[str], hot_rows: float) -> Column:
-    """Whether a row's key has `hot_rows` or more. One that merely hashes like such a key is salted too, harmlessly."""
+def _hot_slices(key_sizes: DataFrame, keys: list[str], hot_rows: float) -> dict[int, int]:
+    sizes = key_sizes.groupBy(F.xxhash64(*keys)).agg(F.sum("row_count").alias("size"))
+    hot = sizes.where(F.col("size") >= hot_rows).collect()
+    log.info("shuffling a join with %d hot values of %s", len(hot), ", ".join(keys))
+    return {hashed: math.ceil(size / hot_rows) for hashed, size in hot}
+
+
+def _slices(keys: list[str], hot: dict[int, int]) -> Column:
+    """Into how many slices a row's key is cut. A set finds the hot rows, since Spark searches a map entry by entry."""
     key_hash = F.xxhash64(*keys)
-    sizes = key_sizes.groupBy(key_hash).agg(F.sum("row_count").alias("size"))
-    hot_hashes = [hashed for hashed, _ in sizes.where(F.col("size") >= hot_rows).collect()]
-    log.info("shuffling a join with %d hot values of %s", len(hot_hashes), ", ".join(keys))
-    return key_hash.isin(hot_hashes)
+    counts = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
+    return F.coalesce(F.when(key_hash.isin(list(hot)), counts[key_hash]), F.lit(1))
