@@ -35,9 +35,9 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
-def with_text(rows: DataFrame, text: Column, **more: Column) -> DataFrame:
-    """Unpack `keyed_rows` with a new text and further columns. Where a text changes, any `n_chars` follows."""
-    row, row_type = F.col("row"), rows.schema["row"].dataType
+def with_text(rows: DataFrame, **more: Column) -> DataFrame:
+    """Unpack each `row` with the new `text` beside it and further columns. Any `n_chars` follows a changed text."""
+    text, row, row_type = F.col("text"), F.col("row"), rows.schema["row"].dataType
     changes = {"text": text, **more}
     if "n_chars" in row_type.names:
         recounted = F.length(text).cast(row_type["n_chars"].dataType)
@@ -46,9 +46,8 @@ def with_text(rows: DataFrame, text: Column, **more: Column) -> DataFrame:
     return rows.select(*(columns | {name: value.alias(name) for name, value in changes.items()}).values())
 
 
-def for_heavy_work(docs: DataFrame) -> DataFrame:
-    """Prepare for costly work per text: give every core a share of a small table, and bound Arrow's batches."""
-    bound_arrow_batches(docs.sparkSession)
+def spread(docs: DataFrame) -> DataFrame:
+    """Give every core a share of a small table. A large one is left where it is."""
     tasks = cores(docs.sparkSession)
     if size_in_bytes(docs) >= tasks * SPREAD_BYTES:
         return docs
@@ -56,6 +55,12 @@ def for_heavy_work(docs: DataFrame) -> DataFrame:
     return docs.repartition(tasks, document_key()).sortWithinPartitions(document_key())
 
 
+def for_heavy_work(docs: DataFrame) -> DataFrame:
+    """Prepare a table for costly work on its texts in Python."""
+    bound_arrow_batches(docs.sparkSession)
+    return spread(docs)
+
+
 def bound_arrow_batches(spark: SparkSession) -> None:
     """Unless the session has its own limit, send Python no more than it works on at a time."""
     set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})

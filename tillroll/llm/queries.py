@@ -5,11 +5,23 @@ operator's output is bulky, the job reports counts and digests of it, by which t
 Tokenizer files are looked up in the folder that the environment variable TOKENIZER_DIR names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, packing, sentence_spans, simhash, token_counts, token_files
+from tillroll.llm import (
+    bpe,
+    language_id,
+    packing,
+    quality,
+    sanitise,
+    sentence_spans,
+    simhash,
+    token_counts,
+    token_files,
+)
 from tillroll.llm.documents import read_documents
+from tillroll.llm.identifiers import BASE_KINDS
+from tillroll.llm.neighbours import NeighbourIndex
 from tillroll.llm.tokenizer import load_tokenizer, tokenizer_path
 from tillroll.storage.folders import output_folder
 
@@ -18,6 +30,13 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # The ids that end a document in token files and in packed sequences.
 FILE_END_ID = 2
 SEQUENCE_END_ID = 1
+# The embeddings whose id is divisible by this are the queries of the neighbour search.
+QUERY_STRIDE = 50
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word counts, its perplexity and the band of its language, and whether it is kept."""
+    return quality.assess(read_documents(spark, data_dir))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
@@ -67,6 +86,38 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKE
     return packing.pack_documents(read_documents(spark, data_dir), encoder, SEQUENCE_END_ID, keep_ids=False)
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A third are `held_out` of the training, so that accuracy can be measured."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_documents(spark, data_dir)
+    predicted = language_id.predict_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that have occurred before, and how many characters it lost."""
     return sentence_spans.remove_repeated_spans(read_documents(spark, data_dir))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every fiftieth embedding, the `k` most similar among all others, from a search of their neighbour graph."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return NeighbourIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), k)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of identifiers by kind, a digest of their places, and the places of all its spans."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column | str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])))
+
+    names = [kind.name for kind in BASE_KINDS]
+    return sanitise.find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in names),
+        F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

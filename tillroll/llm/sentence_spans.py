@@ -37,7 +37,7 @@ class SpanRule:
 
     sentences: int = 3
     min_words: int = 16
-    long_words: int = 30
+    long_words: int = 25
 
     def runs(self, word_counts: list[int]) -> list[tuple[int, int]]:
         """The spans of a text with sentences of these lengths, each as its first sentence and the one past its last."""
@@ -77,14 +77,24 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     one has no span and is unchanged; a long one is searched whole, also for repeats of its own passages. Rows equal
     in `doc_id` and text are one document delivered twice and share its fate. An empty table gives no rows.
     """
-    cuts = F.sort_array(F.collect_set(F.array("start", "end"))).alias("cuts")
-    by_document = materialize(repeated_ranges(docs, rule).groupBy("key").agg(cuts))
-    rows = keyed_rows(docs).join(by_document, "key", "left")
-    # Python sees only the texts that change.
-    shortened = batch_udf(_cut_texts, "string")(F.when(F.isnotnull("cuts"), F.col("row.text")), "cuts")
-    rows = rows.select("row", F.coalesce(shortened, "row.text").alias("text"))
     removed = F.coalesce(F.length("row.text") - F.length("text"), F.lit(0)).cast("long")
-    return with_text(rows, F.col("text"), removed_chars=removed)
+    return with_text(_shortened(docs, rule), removed_chars=removed)
+
+
+def drop_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+    """`remove_repeated_spans` with just the input's columns, and without the documents that lose all their words."""
+    survives = F.col("text").rlike(r"(?U)\S") | F.col("text").eqNullSafe(F.col("row.text"))
+    return with_text(_shortened(docs, rule).where(survives))
+
+
+def _shortened(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """Each `row` with its remaining `text`. Python sees only the texts that change."""
+    cuts = F.sort_array(F.collect_set(F.array("start", "end"))).alias("cuts")
+    rows = keyed_rows(docs).join(materialize(repeated_ranges(docs, rule).groupBy("key").agg(cuts)), "key", "left")
+    # Otherwise Catalyst copies the call into any later filter on the text.
+    cut_once = batch_udf(_cut_texts, "string").asNondeterministic()
+    shortened = cut_once(F.when(F.isnotnull("cuts"), F.col("row.text")), "cuts")
+    return rows.select("row", F.coalesce(shortened, "row.text").alias("text"))
 
 
 def sentences(text: str) -> tuple[list[int], list[list[str]]]:
