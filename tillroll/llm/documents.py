@@ -27,7 +27,8 @@ def text_or_empty() -> Column:
 
 def document_key() -> Column:
     """A join key that is never null and also tells apart different texts under one `doc_id`."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    # With the very type that a stored key has, a join needs no cast, and later steps can reuse its shuffle.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
