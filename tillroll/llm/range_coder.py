@@ -140,9 +140,13 @@ def encode_block(ids: np.ndarray) -> bytes:
         slots[slot], next_slot[narrow] = settled >> _LOW_BITS, slot + lanes
         low[narrow] = (settled & (2**_LOW_BITS - 1)) << 32
         span[narrow] <<= 32
+    # One more word is enough if, whatever follows it, the value stays within the range.
+    rounding = -low % 2**_LOW_BITS
+    is_short = rounding + 2**_LOW_BITS <= span
+    low += rounding * is_short
     slots[next_slot], slots[next_slot + lanes] = low >> _LOW_BITS, (low & (2**_LOW_BITS - 1)) << 2
 
-    lengths = next_slot // lanes + 2
+    lengths = next_slot // lanes + 2 - is_short
     words = words[: lengths.max()]
     # A word may have overflowed into a 33rd bit, which is carried into the one before it.
     for position in range(len(words) - 1, 0, -1):
