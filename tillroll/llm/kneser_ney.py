@@ -126,7 +126,8 @@ class KneserNeyModel:
                 break
         frequent = self.table.where(level > highest_left_out).select("hash", "weight").toArrow().sort_by("hash")
         hashes, weights = (column.to_numpy() for column in frequent.columns)
-        return HashArrays(self.order, hashes, weights, highest_left_out < 0), self.table.where(level <= highest_left_out)
+        rest = self.table.where(level <= highest_left_out)
+        return HashArrays(self.order, hashes, weights, complete=highest_left_out < 0), rest
 
 
 def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,10 +157,10 @@ def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
 
 def _discounted(counts: DataFrame) -> DataFrame:
     """Each n-gram's `own` probability after discounting, and the mass that its context has `handed_down`."""
-    n1, n2, n3, n4 = (F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))
-    share = F.try_divide(n1, n1 + 2 * n2)
-    estimates = [k - (k + 1) * share * F.try_divide(above, at) for k, at, above in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    usable = (F.least(n1, n2, n3, n4) > 0) & (F.least(*estimates) > 0)
+    seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
+    share = F.try_divide(seen[1], seen[1] + 2 * seen[2])
+    estimates = [times - (times + 1) * share * F.try_divide(seen[times + 1], seen[times]) for times in (1, 2, 3)]
+    usable = (F.least(*seen.values()) > 0) & (F.least(*estimates) > 0)
     chosen = F.when(usable, F.array(*estimates)).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
     discounts = counts.groupBy("language", "length").agg(chosen.alias("discounts"))
 

@@ -69,7 +69,8 @@ class NeighbourIndex:
         """What `search` should find, by comparing blocks of queries with all blocks of nodes. For measuring recall."""
         asked, distinct = self._queries(queries)
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.blocks - 1)))
-        requests, nodes = distinct.select("query", "unit", every_block.alias("block")), self.graph.select("node", "unit")
+        requests = distinct.select("query", "unit", every_block.alias("block"))
+        nodes = self.graph.select("node", "unit")
         visits = visit_blocks(requests, nodes, self.blocks, distinct.count() * self.blocks, _EXACT_QUERIES_AT_ONCE)
         found = visits.applyInArrow(lambda asking, block: _best_in_block(asking, block, k + 1), FOUND_SCHEMA)
         return self._ranked(found, asked, distinct, k)

@@ -83,7 +83,8 @@ def pack_documents(
             bins, offsets = np.array(first_fit(table["length"].to_pylist(), capacity)).T
             sequence_ids = (bins_used + bins) * groups + key[0].as_py()
             bins_used += bins.max() + 1
-            yield from table.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets]).to_batches()
+            placed = table.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+            yield from placed.to_batches()
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids_crc32"), F.lit(groups)))
     packed = dealt.groupBy("group").applyInArrow(pack_group, f"{schema}, sequence_id bigint, offset bigint")
@@ -96,9 +97,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     padded = F.call_function("rpad", ids, F.lit(4 * capacity), F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select(
-        "sequence_id", padded.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
-    )
+    boundaries = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
+    return sequences.select("sequence_id", padded.alias("ids"), *boundaries)
 
 
 def _cut(

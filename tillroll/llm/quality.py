@@ -1,7 +1,8 @@
 """Quality rules: counts that catch short and repetitive texts, and bands of n-gram perplexity for each language.
 
-Text far more surprising than is usual in its language is noise or another language. Text far less surprising is
-boilerplate or a template.
+Text far more surprising than is usual in its language is noise, and text far less surprising is boilerplate or a
+template. A model of the corpus itself also learns the corpus's junk, and any script that one document uses. A model
+of trusted text is stricter on both.
 """
 
 import zlib

@@ -73,7 +73,8 @@ def _disclosing_spans(docs: DataFrame, holders: DataFrame, policy: Policy) -> Da
     exposed = holders.join(mentions, "text_id", "left_semi")
     terms = exposed.select("text_id", F.explode(_terms_outside_spans(len(policy.kinds))).alias("span"))
     terms = materialize(terms.withColumn("forms", _forms(F.col("span.value"), policy)))
-    meetings = materialize(terms.select("text_id", F.explode("forms").alias("form")).distinct().join(mentions, "text_id"))
+    forms = terms.select("text_id", F.explode("forms").alias("form")).distinct()
+    meetings = materialize(forms.join(mentions, "text_id"))
 
     risky = materialize(_disclosures(docs, meetings, policy).where(F.col("disclosure") >= policy.generalise_at))
     risks = join_stored(meetings, risky.drop("row_count"), ["entity", "form"], "inner", key_sizes=risky)

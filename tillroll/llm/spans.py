@@ -67,7 +67,8 @@ def replace(text: Column, spans: Column) -> Column:
 
         def up_to_end_of(span: Column, at: Column) -> Column:
             covered = parts["reach"][at]
-            return F.when(span["byte_end"] > covered, F.concat(between(covered, span["byte_start"]), span["replacement"]))
+            piece = F.concat(between(covered, span["byte_start"]), span["replacement"])
+            return F.when(span["byte_end"] > covered, piece)
 
         rest = between(F.element_at(parts["reach"], -1), F.length(parts["bytes"]))
         return F.concat_ws("", F.transform(spans, up_to_end_of), rest)
