@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import batch_udf, bound_arrow_batches, document_key, for_heavy_work
-from tillroll.sizing import cores
+from tillroll.sizing import cores, size_in_bytes
 from tillroll.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -26,9 +26,13 @@ FEATURES = 2**FEATURE_BITS
 LANDMARKS = 256
 SAMPLE_PER_LANGUAGE = 2000
 RIDGE = 0.01
+# The model goes to every task and takes a megabyte per language.
+MAX_LANGUAGES = 512
 
 # Each fitting task returns one matrix of landmarks × (landmarks + languages) numbers.
 _MAX_FIT_TASKS = 16
+# Enough for the keys of a default sample of all `MAX_LANGUAGES`.
+_BROADCAST_KEY_BYTES = 32 * 2**20
 _TEXTS_AT_ONCE, _FEATURES_AT_ONCE = 64, 2**14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,7 +72,9 @@ def fit_languages(
     """
     bound_arrow_batches(labelled.sparkSession)
     sample = materialize(_sample(labelled, sample_per_language))
-    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
+    languages = [row.lang for row in sample.select("lang").distinct().orderBy("lang").take(MAX_LANGUAGES + 1)]
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values; map them to language codes first")
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((FEATURES, 1), np.float32))
 
@@ -150,9 +156,10 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     texts = rows.groupBy("lang", "key.text_hash").agg(F.min("key.doc_id").alias("doc_id"))
     draw = F.row_number().over(Window.partitionBy("lang").orderBy("text_hash"))
     drawn = texts.select("lang", F.struct("doc_id", "text_hash").alias("key"), draw.alias("draw"))
-    drawn = drawn.where(F.col("draw") <= size)
-    # At most `size` keys per language.
-    return rows.join(F.broadcast(drawn), ["lang", "key"]).drop("key").dropDuplicates(["lang", "draw"])
+    drawn = materialize(drawn.where(F.col("draw") <= size))
+    if size_in_bytes(drawn) <= _BROADCAST_KEY_BYTES:
+        drawn = F.broadcast(drawn)
+    return rows.join(drawn, ["lang", "key"]).drop("key").dropDuplicates(["lang", "draw"])
 
 
 def _presence_bits(texts: pa.Array) -> pa.Array:
