@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from tillroll.operators.segmentation import PRESETS
 from tillroll.plans.catalog import jobs
 from tillroll.session import build_session
-from tillroll.sources.tables import require_declared_columns
 
 # What the keyword arguments of the jobs mean. Each becomes an option of the jobs that take it.
 OPTION_HELP = {
@@ -22,6 +21,7 @@ OPTION_HELP = {
     "model": "path of a saved segment_model to use instead of fitting one",
     "months": "months to rebuild, as yyyy-MM",
     "multiplier": "interquartile ranges from a quartile to its fence",
+    "multipliers": "values of the outlier multiplier to compare",
     "output_dir": "folder for the tables that the job stores",
     "preset": f"how the features are prepared: {' or '.join(PRESETS)}",
     "seed": "seed of the random choices",
@@ -36,7 +36,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     spark = build_session(f"tillroll {name}")
-    require_declared_columns(spark, options["data_dir"])
     result = jobs()[name](spark, **options)
     if save:
         result.write.parquet(save)
@@ -67,6 +66,6 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif default is False:
         command.add_argument(flag, action="store_true", help=meaning)
     elif isinstance(default, tuple):
-        command.add_argument(flag, nargs="+", default=default, help=meaning)
+        command.add_argument(flag, nargs="+", type=type(default[0]) if default else str, default=default, help=meaning)
     else:
         command.add_argument(flag, type=type(default), default=default, help=f"{meaning} (default: %(default)s)")

@@ -1,6 +1,7 @@
 """The input tables, read with their declared schemas.
 
-A data folder holds each of them as `<name>.parquet`, which may be one file or a folder of files.
+A data folder holds each of them as `<name>.parquet`, which may be one file or a folder of files. A file that
+lacks a declared column fails the job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.schemas import CUSTOMER_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, UPLOAD_SCHEMA
+from tillroll.sources.declared import read_declared, stream_declared
 from tillroll.storage.folders import hadoop_path
 
 LINES = "invoice_lines.parquet"
 FEED = "invoice_feed.parquet"
 UPLOADS = "invoice_workbooks.parquet"
 CUSTOMERS = "customer_rfm.parquet"
-SCHEMAS = {LINES: LINE_SCHEMA, FEED: FEED_SCHEMA, UPLOADS: UPLOAD_SCHEMA, CUSTOMERS: CUSTOMER_SCHEMA}
 
 # A stream works through a larger backlog in several micro-batches.
 MICRO_BATCH_BYTES = 32 * 2**30
@@ -26,36 +27,26 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return file_system.exists(path)
 
 
-def require_declared_columns(spark: SparkSession, data_dir: str) -> None:
-    """Raise if a table of the folder lacks a declared column, which Spark would silently read as nulls."""
-    for name, schema in SCHEMAS.items():
-        if has_table(spark, data_dir, name):
-            for first_file in spark.read.schema(schema).parquet(f"{data_dir}/{name}").inputFiles()[:1]:
-                table = spark.read.option("basePath", data_dir).parquet(first_file)
-                if missing := set(schema.names) - {column.lower() for column in table.columns}:
-                    raise ValueError(f"{data_dir}/{name} lacks the columns {sorted(missing)}")
-
-
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice history, one row per line. It has no key and any column may be null."""
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/{LINES}")
+    return read_declared(spark, f"{data_dir}/{LINES}", LINE_SCHEMA)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines posted after the history closed. Rows with the same `line_id` are redeliveries."""
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/{FEED}")
+    return read_declared(spark, f"{data_dir}/{FEED}", FEED_SCHEMA)
 
 
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An RFM table that an earlier run has saved, one row per customer."""
-    return spark.read.schema(CUSTOMER_SCHEMA).parquet(f"{data_dir}/{CUSTOMERS}")
+    return read_declared(spark, f"{data_dir}/{CUSTOMERS}", CUSTOMER_SCHEMA)
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded spreadsheets, one row per file: the uploads table or, without one, the folder's `.xlsx` files."""
     if not has_table(spark, data_dir, UPLOADS):
         return read_upload_files(spark, data_dir)
-    return spark.read.schema(UPLOAD_SCHEMA).parquet(f"{data_dir}/{UPLOADS}")
+    return read_declared(spark, f"{data_dir}/{UPLOADS}", UPLOAD_SCHEMA)
 
 
 def read_upload_files(spark: SparkSession, location: str) -> DataFrame:
@@ -85,6 +76,6 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -
     file_system, path = hadoop_path(spark, f"{data_dir}/{name}")
     # A file stream accepts a folder or a pattern, so a lone file is spelled as a pattern.
     source = f"{{{name}}}" if file_system.isFile(path) else name
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    reader = spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     # Files keep their age when copied in, and Spark would skip those over a week older than the newest.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{source}")
+    return stream_declared(reader.option("maxFileAge", "36500d"), f"{data_dir}/{source}", schema)
