@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tests.query_plans import rows_scanned
 from tests.shops import awkward_shop
 from tests.spreadsheets import upload, workbook_of
 from tests.tables import assert_same_rows, line, lines_frame, posted, rows_of, run_sql
@@ -11,6 +12,7 @@ from tillroll.incremental.backfill import write_monthly_snapshots
 from tillroll.incremental.batching import split_by_time
 from tillroll.incremental.clean_lines import CleanLineTable
 from tillroll.incremental.customers import CustomerTable
+from tillroll.incremental.ledger import CancellationLedger
 from tillroll.incremental.workbooks import WorkbookStore
 from tillroll.schemas import FEED_SCHEMA, RFM_COLUMNS, UPLOAD_SCHEMA
 from tillroll.sources.tables import read_feed, read_lines
@@ -81,6 +83,33 @@ def test_customer_upserts_by_the_routes_for_huge_tables(spark, shop, batches, fo
     assert_same_rows(table.changes_since_history(), run_sql("customer_rfm_upsert", shop))
 
 
+def test_old_batches_are_merged_and_a_stop_in_a_merge_loses_nothing(spark, shop, batches, folder, writes, monkeypatch):
+    monkeypatch.setattr("tillroll.incremental.buckets.MERGE_AT", 1)
+    monkeypatch.setattr("tillroll.incremental.buckets.BUCKET_BYTES", 4000)
+    table = CustomerTable(folder, read_lines(spark, shop))
+    table.apply(batches[1])
+    with writes.stop_at("purchases/merged"):
+        table.apply(batches[0])
+    table.apply(batches[0])
+    table.apply(batches[2].union(batches[1]))
+    assert_same_rows(table.changes_since_history(), run_sql("customer_rfm_upsert", shop))
+    assert all("/merged/" in path for path in CancellationLedger(folder).accepted([1, 2]).inputFiles())
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_ledger(spark, folder, monkeypatch):
+    monkeypatch.setattr("tillroll.incremental.buckets.BUCKET_BYTES", 4000)
+    one_line = lines_frame(spark, [posted(0, line())], FEED_SCHEMA).drop("line_id", "customer_id")
+    many = one_line.selectExpr("*", "explode(sequence(1L, 20000L)) AS line_id")
+    many = many.selectExpr("*", "line_id AS customer_id")
+    ledger = CancellationLedger(folder)
+    ledger.keep_purchases_of(folder.write("raw", many))
+    ledger.record(many)
+    ledger.record(lines_frame(spark, [posted(-1, line(77, quantity=-1))], FEED_SCHEMA))
+    revoked = ledger.revoked(2).select("line_id", "customer_id")
+    assert rows_of(revoked) == [(77, 77), (None, 77)]
+    assert 0 < rows_scanned(revoked, "purchases") < 0.15 * 40_000
+
+
 def test_a_cancellation_moves_the_last_purchase_back_and_can_remove_a_customer(spark, folder):
     history = [line(1, date="2021-01-01"), line(1, "B", date="2021-01-09"), line(2, date="2021-01-05")]
     table = CustomerTable(folder, lines_frame(spark, history))

@@ -38,8 +38,11 @@ class CustomerTable:
         self._versions = BatchTable(folder.subfolder("customers"), _SCHEMA)
 
     def create(self) -> None:
-        """Store the customers of the history, unless that is already done or there is none."""
-        if self._history is not None and HISTORY_BATCH not in self._versions.batches():
+        """Store the purchases and customers of the history, unless that is already done or there is none."""
+        if self._history is None:
+            return
+        self._ledger.keep_purchases_of(self._history)
+        if HISTORY_BATCH not in self._versions.batches():
             self._ledger.open(self._history)
             clean = self._ledger.uncancelled(priced_purchases(self._history), [HISTORY_BATCH])
             self._versions.write(HISTORY_BATCH, _as_versions(_daily(clean)))
@@ -49,9 +52,8 @@ class CustomerTable:
         """Insert, update and delete the customers that a batch of raw feed lines touches."""
         self.create()
         self._ledger.record(feed_lines)
-        history_purchases = None if self._history is None else priced_purchases(self._history)
         for batch in self._ledger.batches(after=self._versions.last_batch()):
-            self._upsert(batch, self._ledger.sales_changes(batch, history_purchases))
+            self._upsert(batch, self._ledger.sales_changes(batch))
 
     def read(self) -> DataFrame:
         """The current RFM table."""

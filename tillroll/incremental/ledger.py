@@ -2,7 +2,8 @@
 
 A cancellation may arrive any time before or after the purchases that it matches, so nothing can ever be
 forgotten. The ledger keeps that memory in append-only tables rather than in executor state: the tables may
-grow to any size, and a hot customer or product is no more than a skewed join.
+grow to any size, and a hot customer or product is no more than a skewed join. Old batches are merged into
+buckets by the hash of the match key, and a batch reads only the buckets that its own keys fall into.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_customer, is_cancellation, is_free
+from tillroll.incremental.buckets import BucketedTable
 from tillroll.operators.cleaning import MATCH_KEY, cancelled_keys
 from tillroll.operators.joins import join_stored
 from tillroll.operators.narrowing import matching_rows, narrow_to_batch, unseen_rows
 from tillroll.operators.sales import signed_sales
 from tillroll.schemas import FEED_SCHEMA
-from tillroll.storage.batches import BatchTable
 from tillroll.storage.folders import TableFolder
 from tillroll.storage.scratch import scratch_scope
 
@@ -36,8 +37,10 @@ class CancellationLedger:
     def __init__(self, folder: TableFolder, columns: Sequence[str] = SALES_COLUMNS, keep_free: bool = False):
         self._columns = list(dict.fromkeys(["line_id", *MATCH_KEY, *columns]))
         self._keep_free = keep_free
-        self._keys = BatchTable(folder.subfolder("cancelled_keys"), _fields(MATCH_KEY))
-        self._purchases = BatchTable(folder.subfolder("purchases"), f"{_fields(self._columns)}, blocked_by bigint")
+        purchase_fields = f"{_fields(self._columns)}, blocked_by bigint"
+        self._keys = BucketedTable(folder.subfolder("cancelled_keys"), _fields(MATCH_KEY), MATCH_KEY)
+        self._purchases = BucketedTable(folder.subfolder("purchases"), purchase_fields, MATCH_KEY)
+        self._history = BucketedTable(folder.subfolder("history_purchases"), _fields(self._columns), MATCH_KEY)
 
     def open(self, history: DataFrame) -> None:
         """Record the cancellations of the raw history. This must come before the first batch."""
@@ -46,19 +49,30 @@ class CancellationLedger:
                 raise ValueError("the history cannot be added to a ledger that already has batches")
             self._keys.write(HISTORY_BATCH, cancelled_keys(history))
 
+    def keep_purchases_of(self, history: DataFrame) -> None:
+        """Store the purchases of the raw history, unless that is already done, so that batches revoke those too."""
+        if not self._history.batches():
+            filed = {"line_id": F.lit(None), "batch": F.lit(HISTORY_BATCH)}
+            purchases = self._purchases_among(history).withColumns(filed).select(*self._columns, "batch")
+            self._history.write_run(HISTORY_BATCH, HISTORY_BATCH, purchases)
+
     @scratch_scope()
     def record(self, feed_lines: DataFrame) -> None:
         """File a batch of raw feed lines under the next number. Lines seen before add nothing."""
-        batch = self._purchases.last_batch() + 1
-        # Keys left by a batch that stopped before its purchases were committed are written over.
-        known = self._keys.read(number for number in self._keys.batches() if number < batch)
-        new_keys = self._keys.write(batch, unseen_rows(cancelled_keys(feed_lines), known, MATCH_KEY))
-
-        purchases = feed_lines.where(has_customer() & ~is_cancellation() & (~is_free() | self._keep_free))
-        keys = known.unionByName(new_keys.withColumn("batch", F.lit(batch))).withColumnRenamed("batch", "blocked_by")
+        batch = max(self.batches(), default=HISTORY_BATCH) + 1
+        # Keys left by a batch that stopped before its purchases were committed are not merged, but written over.
+        earlier = range(HISTORY_BATCH, batch)
+        for table in (self._keys, self._purchases):
+            table.merge_if_due(through=earlier[-1])
+        cancelled = cancelled_keys(feed_lines)
+        self._keys.write(batch, unseen_rows(cancelled, self._keys.read(earlier, near=cancelled), MATCH_KEY))
+
+        purchases = self._purchases_among(feed_lines)
+        keys = self._keys.read([HISTORY_BATCH, batch], near=purchases).withColumnRenamed("batch", "blocked_by")
         checked = join_stored(purchases, narrow_to_batch(keys, purchases, MATCH_KEY), MATCH_KEY, "left")
         each_once = checked.select(*self._columns, "blocked_by").distinct()
-        self._purchases.write(batch, unseen_rows(each_once, self._purchases.read(), ["line_id"]))
+        # A redelivered line has the key of its first delivery, and so lies in the same bucket.
+        self._purchases.write(batch, unseen_rows(each_once, self._purchases.read(earlier, near=purchases), ["line_id"]))
 
     def batches(self, after: int = HISTORY_BATCH) -> list[int]:
         """The numbers of the completed batches after the given one."""
@@ -68,28 +82,29 @@ class CancellationLedger:
         """The given purchases, less those whose key was first cancelled in one of the given batches."""
         return join_stored(purchases, self._keys.read(batches).drop("batch"), MATCH_KEY, "left_anti")
 
-    def accepted(self, batches: Sequence[int]) -> DataFrame:
+    def accepted(self, batches: Sequence[int], near: DataFrame | None = None) -> DataFrame:
         """The purchases of the given batches that no cancellation matched when they arrived."""
-        return self._purchases.read(batches).where(F.col("blocked_by").isNull()).select(*self._columns)
+        return self._purchases.read(batches, near).where(F.col("blocked_by").isNull()).select(*self._columns)
 
     def blocked(self, batch: int) -> DataFrame:
         """A batch's purchases that were cancelled on arrival; `blocked_by` is the cancellation's batch."""
         return self._purchases.read([batch]).where(F.col("blocked_by").isNotNull()).drop("batch")
 
-    def revoked(self, batch: int, history_purchases: DataFrame | None = None) -> DataFrame:
-        """The purchases of earlier batches, and of the history if given, that a batch cancels.
+    def revoked(self, batch: int) -> DataFrame:
+        """The purchases of earlier batches, and of the history if they are kept, that a batch cancels.
 
         A key is filed only the first time that it is cancelled, so no purchase is revoked twice.
         """
-        earlier = self.accepted([number for number in self.batches() if number < batch])
-        if history_purchases is not None:
-            earlier = earlier.unionByName(history_purchases, allowMissingColumns=True).select(*self._columns)
-        return matching_rows(earlier, self._keys.read([batch]).drop("batch"), MATCH_KEY)
+        keys = self._keys.read([batch]).drop("batch")
+        history = self._history.read([HISTORY_BATCH], near=keys).drop("batch")
+        return matching_rows(self.accepted(range(batch), near=keys).unionByName(history), keys, MATCH_KEY)
 
-    def sales_changes(self, batch: int, history_purchases: DataFrame | None = None) -> DataFrame:
+    def sales_changes(self, batch: int) -> DataFrame:
         """What a batch adds to the clean sales, and with a negative sign what it takes back."""
-        added = signed_sales(self.accepted([batch]), 1)
-        return added.unionByName(signed_sales(self.revoked(batch, history_purchases), -1))
+        return signed_sales(self.accepted([batch]), 1).unionByName(signed_sales(self.revoked(batch), -1))
+
+    def _purchases_among(self, lines: DataFrame) -> DataFrame:
+        return lines.where(has_customer() & ~is_cancellation() & (~is_free() | self._keep_free))
 
 
 def _fields(columns: Sequence[str]) -> str:
