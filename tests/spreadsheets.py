@@ -22,7 +22,13 @@ def number(text: str) -> Raw:
     return Raw(f"><v>{text}</v>")
 
 
-def workbook(rows: Sequence[Sequence] | Mapping[int, Sequence], shared: bool = True, **replaced: str | None) -> bytes:
+def workbook(
+    rows: Sequence[Sequence] | Mapping[int, Sequence],
+    shared: bool = True,
+    compression: int = zipfile.ZIP_DEFLATED,
+    from_1904: bool = False,
+    **replaced: str | None,
+) -> bytes:
     """A workbook whose first tab holds `rows`, and whose second tab has the lower name in the archive.
 
     `replaced` swaps the `sheet` or `strings` part for other text, or leaves it out.
@@ -59,9 +65,10 @@ def workbook(rows: Sequence[Sequence] | Mapping[int, Sequence], shared: bool = T
     first = sheet(rows if isinstance(rows, Mapping) else dict(enumerate(rows, 1)))
     draft = sheet({1: HEADERS, 2: ["draft"]})
     tabs = '<sheet name="Orders" sheetId="2" r:id="rId2"/><sheet name="Draft" sheetId="1" r:id="rId1"/>'
+    settings = f'<workbookPr date1904="{from_1904:d}"/><sheets>{tabs}</sheets>'
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINK_TYPES}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINK_TYPES}">{settings}</workbook>',
         "xl/_rels/workbook.xml.rels": links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
@@ -72,7 +79,7 @@ def workbook(rows: Sequence[Sequence] | Mapping[int, Sequence], shared: bool = T
         "xl/sharedStrings.xml": replaced.get("strings", f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>'),
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         for name, text in parts.items():
             if text is not None:
                 archive.writestr(name, text)

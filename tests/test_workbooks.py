@@ -1,5 +1,6 @@
 """Reading spreadsheets, and the jobs that start from them."""
 
+import zipfile
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,10 +11,12 @@ from tests.spreadsheets import MAIN, Raw, number, upload, workbook, workbook_of
 from tests.tables import add_file, assert_same_rows, line, lines_frame, rows_of, write_inputs
 from tillroll.cli import main
 from tillroll.plans import workbooks as jobs
+from tillroll.plans.streams import stream_workbook_ingest
 from tillroll.schemas import LINE_COLUMNS, UPLOAD_SCHEMA
 from tillroll.sources.tables import UPLOADS
+from tillroll.sources.workbook_profile import column_profile
 from tillroll.sources.workbooks import HEADERS, checked_rows, file_outcomes, rejections, valid_lines
-from tillroll.sources.xlsx import read_first_sheet
+from tillroll.sources.xlsx import FirstSheet
 
 REJECTED = object()
 
@@ -97,7 +100,55 @@ def test_columns_are_found_by_their_leftmost_header_and_blank_rows_are_skipped(s
 
 def test_rows_and_cells_need_no_addresses():
     sheet = f'<worksheet xmlns="{MAIN}"><sheetData><row/><row><c/><c><v>1</v></c><c r="AB2"><v>2</v></c></row>'
-    assert read_first_sheet(workbook([], sheet=f"{sheet}</sheetData></worksheet>")) == {1: {}, 2: {2: "1", 28: "2"}}
+    rows = FirstSheet(workbook([], sheet=f"{sheet}</sheetData></worksheet>")).rows()
+    assert dict(rows) == {1: {}, 2: {2: "1", 28: "2"}}
+
+
+def test_the_header_need_not_be_stored_first(spark):
+    rows = check(spark, workbook({3: ["late"], 1: HEADERS, 2: ["early"]}))
+    assert rows_of(valid_lines(rows).select("sheet_row", "invoice_no")) == [(2, "early"), (3, "late")]
+
+
+def test_no_flipped_byte_in_any_kind_of_archive_stops_a_load_or_alters_a_line(spark, tmp_path):
+    # All of this damage is made up for the test.
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    good = [workbook([HEADERS, ["1001"]], compression=method) for method in methods]
+    flipped = [one[:at] + bytes([one[at] ^ 0x55]) + one[at + 1 :] for one in good for at in range(0, len(one), 7)]
+    data_dir = write_inputs(tmp_path, uploads=[upload(*numbered) for numbered in enumerate(good + flipped)])
+    statuses = dict(rows_of(stream_workbook_ingest(spark, data_dir).select("workbook_id", "status")))
+    assert list(statuses.values())[:4] == ["loaded"] * 4 and set(statuses.values()) == {"loaded", "unreadable"}
+    expected = [(workbook_id, "1001") for workbook_id, status in statuses.items() if status == "loaded"]
+    assert rows_of(jobs.workbook_ingest(spark, data_dir).select("workbook_id", "invoice_no")) == expected
+
+
+def test_a_long_file_that_is_damaged_at_its_end_yields_nothing(spark):
+    content = workbook([HEADERS, *[["1001"]] * 9000, [Raw(' t="s"><v>999999</v>')]])
+    assert rows_of(check(spark, content).select("sheet_row", "reason")) == [(0, "unreadable")]
+    assert column_profile(lines_frame(spark, [upload(1, content)], UPLOAD_SCHEMA)).isEmpty()
+
+
+def test_the_profile_counts_kinds_of_cell_and_reads_both_date_systems(spark):
+    def iso(text: str) -> Raw:
+        return Raw(f' t="d"><v>{text}</v>')
+
+    mixed = [
+        ["InvoiceDate", 7, " Note"],
+        [number("44269.10416666666"), Raw(' t="b"><v>1</v>')],
+        [iso("2021-11-07T01:29:59.5"), Raw(' t="e"><v>#N/A</v>'), Raw(' t="str"><f>A1</f><v>cached</v>')],
+        [""],
+        ["1999-01-01", None, None, None, 3],
+        [number("60.9"), iso("2030-01-01")],
+        [number("1E+30")],
+    ]
+    files = [workbook(mixed), workbook([["InvoiceDate"], [0], [number("1.5")]], from_1904=True), b"", workbook([])]
+    uploads = lines_frame(spark, [upload(*numbered) for numbered in enumerate(files)], UPLOAD_SCHEMA)
+    assert rows_of(column_profile(uploads)) == [
+        (0, 1, "InvoiceDate", 0, 3, 1, 0, 1, 1900, datetime(2021, 3, 14, 2, 30), datetime(2021, 11, 7, 1, 30)),
+        (0, 2, None, 3, 0, 0, 1, 1, 1900, None, None),
+        (0, 3, " Note", 4, 0, 1, 0, 0, 1900, None, None),
+        (0, 5, None, 4, 1, 0, 0, 0, 1900, None, None),
+        (1, 1, "InvoiceDate", 0, 2, 0, 0, 0, 1904, datetime(1904, 1, 1), datetime(1904, 1, 2, 12)),
+    ]
 
 
 def test_bad_files_yield_no_lines_and_do_not_stop_the_load(spark):

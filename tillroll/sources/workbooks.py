@@ -4,7 +4,7 @@ Tasks only unpack cells, one file at a time. Typing, validation and routing are
 """
 
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import join_lookup
 from tillroll.schemas import LINE_COLUMNS, LINE_SCHEMA, UPLOAD_SCHEMA
 from tillroll.sizing import spread_over_cores
-from tillroll.sources.xlsx import Number, read_first_sheet
+from tillroll.sources.xlsx import FirstSheet, Number, UnreadableWorkbook
 
 # The required headers, in the order of the line columns that they fill.
 HEADERS = (
@@ -142,34 +142,49 @@ def _typed(text: Column, is_number: Column, data_type: str) -> Column:
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uploads in batches:
-        rows = (
-            (upload, sheet_row, cells)
-            for upload, content in enumerate(uploads["file_bytes"])
-            for sheet_row, cells in _line_cells(content.as_py() or b"")
+        files, held, held_rows = uploads.drop_columns("file_bytes"), [], 0
+        for upload, content in enumerate(uploads["file_bytes"]):
+            for cells in _file_cells(content.as_py() or b""):
+                source = files.take(pa.repeat(upload, len(cells)))
+                held.append(pa.record_batch(source.columns + cells.columns, source.column_names + cells.column_names))
+                held_rows += len(cells)
+                if held_rows >= _ARROW_BATCH_ROWS:
+                    yield pa.concat_batches(held)
+                    held, held_rows = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
+
+def _file_cells(content: bytes) -> list[pa.RecordBatch]:
+    """A file's wanted cells. They are held back, packed in Arrow arrays, until the file has proved to be whole."""
+    try:
+        return list(_packed(_line_cells(FirstSheet(content))))
+    except UnreadableWorkbook:
+        return list(_packed(iter([(UNREADABLE_ROW, [None] * len(HEADERS))])))
+
+
+def _packed(rows: Iterator[tuple[int, list[str | None]]]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, _ARROW_BATCH_ROWS)):
+        sheet_rows, cells = zip(*chunk)
+        is_number = [[isinstance(cell, Number) for cell in row] for row in cells]
+        yield pa.record_batch(
+            {
+                "sheet_row": pa.array(sheet_rows, pa.int32()),
+                "texts": pa.array(cells, pa.list_(pa.string())),
+                "is_number": pa.array(is_number, pa.list_(pa.bool_())),
+            }
         )
-        while chunk := list(islice(rows, _ARROW_BATCH_ROWS)):
-            sources, sheet_rows, cells = zip(*chunk)
-            is_number = [[isinstance(cell, Number) for cell in row] for row in cells]
-            yield (
-                uploads.drop_columns("file_bytes")
-                .take(list(sources))
-                .append_column("sheet_row", pa.array(sheet_rows, pa.int32()))
-                .append_column("texts", pa.array(cells, pa.list_(pa.string())))
-                .append_column("is_number", pa.array(is_number, pa.list_(pa.bool_())))
-            )
-
-
-def _line_cells(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+
+
+def _line_cells(sheet: FirstSheet) -> Iterator[tuple[int, list[str | None]]]:
     """The cells under the required headers, starting with the header row itself."""
-    sheet = read_first_sheet(content)
-    if sheet is None:
-        yield UNREADABLE_ROW, [None] * len(HEADERS)
-        return
-    header = sheet.pop(HEADER_ROW, {})
+    rows = sheet.rows()
+    first = list(islice(rows, 1))
+    # The header is nearly always stored first. Otherwise finding it takes a pass of its own.
+    header = next((cells for sheet_row, cells in chain(first, sheet.rows()) if sheet_row == HEADER_ROW), {})
     leftmost = {name: column for column, name in sorted(header.items(), reverse=True)}
     columns = [leftmost.get(name) for name in HEADERS]
     yield HEADER_ROW, [header.get(column) for column in columns]
-    if None not in columns:
-        for sheet_row, cells in sheet.items():
-            if not cells.keys().isdisjoint(columns):
-                yield sheet_row, [cells.get(column) for column in columns]
+    for sheet_row, cells in chain(first, rows):
+        if sheet_row != HEADER_ROW and None not in columns and not cells.keys().isdisjoint(columns):
+            yield sheet_row, [cells.get(column) for column in columns]

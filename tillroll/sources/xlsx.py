@@ -1,21 +1,27 @@
 """Cell values of the first sheet of an `.xlsx` file (ECMA-376). Styles and formulas are ignored."""
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 from functools import cache, lru_cache, reduce
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
-Sheet = dict[int, dict[int, str]]
+import numpy as np
+
+Row = tuple[int, dict[int, str]]
 
 # What a damaged archive, damaged XML or a dangling link between parts raises.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     EOFError,
     OSError,
     RuntimeError,
@@ -43,25 +49,56 @@ class Number(str):
         return cls(format(Decimal(repr(float(text))).normalize(), "f"))
 
 
-def read_first_sheet(content: bytes) -> Sheet | None:
-    """Cells by row and column number, both from 1, or None if the bytes are no complete workbook.
+class Boolean(str):
+    """The content of a boolean cell: TRUE or FALSE."""
 
-    Blank, empty-text and error cells are left out. The format limits a sheet to 1,048,576 rows.
-    """
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+
+class IsoDate(str):
+    """The content of a cell that stores its date in ISO 8601 rather than as a serial number."""
+
+
+class UnreadableWorkbook(Exception):
+    """The bytes are no complete workbook."""
+
+
+class FirstSheet:
+    """The first sheet in tab order. Only the shared strings are held in memory, as one run of UTF-8."""
+
+    def __init__(self, content: bytes):
+        with _reporting_damage():
+            self._archive = archive = zipfile.ZipFile(io.BytesIO(content))
             workbook = list(_linked_parts(archive, "", "officeDocument").values())[0]
-            first_tab = fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
+            settings = fromstring(archive.read(workbook))
+            from_1904 = any(found.get("date1904") in ("1", "true") for found in settings.iterfind("{*}workbookPr"))
+            self.date_system = 1904 if from_1904 else 1900
+            first_tab = settings.findall("{*}sheets/{*}sheet")[0]
             link_id = [value for name, value in first_tab.items() if name.endswith("}id")][0]
-            strings = [
-                _text(item)
-                for part in _linked_parts(archive, workbook, "sharedStrings").values()
-                for item in _children(archive, part, "{*}sst")
-            ]
-            worksheet = _linked_parts(archive, workbook, "worksheet")[link_id]
-            return _read_rows(_children(archive, worksheet, "{*}worksheet/{*}sheetData"), strings)
-    except _DAMAGE:
-        return None
+            self._part = _linked_parts(archive, workbook, "worksheet")[link_id]
+            self._strings, self._string_ends = bytearray(), array("q", [0])
+            for part in _linked_parts(archive, workbook, "sharedStrings").values():
+                for item in _children(archive, part, "{*}sst"):
+                    self._strings += _text(item).encode()
+                    self._string_ends.append(len(self._strings))
+
+    def rows(self) -> Iterator[Row]:
+        """Each row's number and its cells by column number, both from 1, without blank, empty-text and error cells.
+
+        Damage may show only at the very end, when `UnreadableWorkbook` is raised after the rows before it.
+        """
+        with _reporting_damage():
+            yield from _read_rows(_children(self._archive, self._part, "{*}worksheet/{*}sheetData"), self._string)
+
+    def _string(self, number: str) -> str:
+        start, end = self._string_ends[int(number) : int(number) + 2]
+        return self._strings[start:end].decode()
+
+
+@contextmanager
+def _reporting_damage() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as damage:
+        raise UnreadableWorkbook(str(damage)) from damage
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
@@ -93,22 +130,24 @@ def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator
         yield from parent
 
 
-def _read_rows(rows: Iterator[Element], strings: list[str]) -> Sheet:
-    """Rows and cells without an address follow the previous one."""
+def _read_rows(rows: Iterator[Element], shared_string: Callable[[str], str]) -> Iterator[Row]:
+    """Rows and cells without an address follow the previous one. A row number may not occur twice."""
     by_cell_type = {
         "n": lru_cache(maxsize=4096)(Number.parse),
-        "s": lambda index: strings[int(index)],
-        "b": lambda flag: "FALSE" if flag == "0" else "TRUE",
+        "s": lru_cache(maxsize=1024)(shared_string),
+        "b": lambda flag: Boolean("FALSE" if flag == "0" else "TRUE"),
+        "d": IsoDate,
         "e": lambda error: "",
     }
-    sheet, row_no, column_number = {}, 0, cache(_column_number)
+    numbers, row_no, column_number = array("i"), 0, cache(_column_number)
     for row in rows:
         row_no = int(row.get("r", row_no + 1))
         if not 0 < row_no < 2**31:
             raise ValueError(f"impossible row number {row_no}")
+        numbers.append(row_no)
         namespace = row.tag.removesuffix("row")
         value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
-        cells, column_no = sheet.setdefault(row_no, {}), 0
+        cells, column_no = {}, 0
         for cell in row:
             column_no = column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
             if value := cell.findtext(value_tag):
@@ -117,7 +156,9 @@ def _read_rows(rows: Iterator[Element], strings: list[str]) -> Sheet:
                 value = _text(inline)
             if value:
                 cells[column_no] = value
-    return sheet
+        yield row_no, cells
+    if not np.diff(np.sort(numbers)).all():
+        raise ValueError("a row number occurs twice")
 
 
 def _column_number(letters: str) -> int:
