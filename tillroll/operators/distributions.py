@@ -14,7 +14,8 @@ from tillroll.functions.literals import lookup, small_table
 from tillroll.operators.cohorts import name_series, per_cohort, stack, unstack
 from tillroll.operators.moments import moments
 from tillroll.operators.outliers import FENCE_FIELDS, IQR_MULTIPLIER, Fences
-from tillroll.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.sketches import sketched_quantiles
 
 MAX_DENSITY_BINS = 50
 DENSITY_POINTS = 200
@@ -71,14 +72,9 @@ def box_stats(table: DataFrame, columns: Sequence[str], multiplier: float = IQR_
 def sketched_quartiles(table: DataFrame, value: Column, by: str) -> DataFrame:
     """Exact count and range, and approximate quartiles, per group. Tasks exchange only small sketches."""
     values = table.select(by, value.cast("double").alias("value")).where(F.col(by).isNotNull())
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], SKETCH_ACCURACY)
-    summary = values.groupBy(by).agg(
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min_value"),
-        *[quartiles[position].alias(name) for position, name in enumerate(("q1", "median_value", "q3"))],
-        F.max("value").alias("max_value"),
-    )
-    return summary.where(F.col("value_count") > 0)
+    names = {0: "min_value", 0.25: "q1", 0.5: "median_value", 0.75: "q3", 1: "max_value"}
+    found = [F.col("quantiles")[position].alias(name) for position, name in enumerate(names.values())]
+    return sketched_quantiles(values, [by], list(names)).select(by, "value_count", *found)
 
 
 def histogram(table: DataFrame, columns: Sequence[str], bins: int | str = "auto") -> DataFrame:

@@ -10,9 +10,9 @@ from tillroll.functions.literals import small_table
 from tillroll.functions.transforms import YEO_JOHNSON
 from tillroll.operators.cohorts import COHORT
 from tillroll.operators.kmeans import DEFAULT_SEED, Clustering, cohort_per_k, fit_each_k, with_nearest
-from tillroll.operators.quantiles import SKETCH_ACCURACY
 from tillroll.operators.segmentation import BOX_COX_CBRT, CENTRE_COLUMNS, CENTRE_FIELDS, Features, Segmentation
 from tillroll.operators.silhouette import Score, estimated_silhouettes, mean_silhouettes
+from tillroll.operators.sketches import sketched_quantiles
 from tillroll.schemas import RFM_FEATURES, SCALED_FEATURES
 from tillroll.sizing import spread_over_cores
 
@@ -69,11 +69,10 @@ class Sweep:
         return mean_silhouettes(self._members(space))
 
     def silhouette_outline(self, space: str = "scaled") -> DataFrame:
-        """The outline of each fit's silhouette plot: every fifth percentile of each cluster's silhouettes."""
-        percentiles = F.percentile_approx("silhouette", [p / 100 for p in range(0, 101, 5)], SKETCH_ACCURACY)
-        clusters = estimated_silhouettes(self._members(space)).groupBy(F.col(COHORT).alias("k"), "cluster_id")
-        outlines = clusters.agg(F.count("*").alias("customer_count"), percentiles.alias("outline"))
-        steps = outlines.selectExpr("*", "posexplode(outline) AS (step, silhouette)")
+        """Each fit's silhouette plot in outline: every fifth percentile of each cluster's estimated silhouettes."""
+        values = estimated_silhouettes(self._members(space)).withColumnsRenamed({COHORT: "k", "silhouette": "value"})
+        outlines = sketched_quantiles(values, ["k", "cluster_id"], [p / 100 for p in range(0, 101, 5)])
+        steps = outlines.selectExpr("*", "value_count AS customer_count", "posexplode(quantiles) AS (step, silhouette)")
         return steps.selectExpr("k", "cluster_id", "step * 5 AS percentile", "silhouette", "customer_count")
 
     def curve(self, scores: Mapping[int, Score] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.literals import lookup
 from tillroll.functions.transforms import signed_log
+from tillroll.operators.sketches import sketched_quantiles
 
 QUARTILES = (0.25, 0.75)
 
@@ -25,8 +26,6 @@ QUARTILES = (0.25, 0.75)
 LOG_BUCKETS = 8192
 # Later passes cut a bucket into this many equal parts.
 SUB_BUCKETS = 65536
-# Approximate quantiles are off by at most one rank in this many.
-SKETCH_ACCURACY = 4000
 
 # Quantiles of decimal values are exact fractions.
 Number = float | Fraction
@@ -58,10 +57,13 @@ class _Bucket:
         return self.high if rank == self.before + self.size - 1 else None
 
 
-def exact_quantiles(values: DataFrame, probabilities: Sequence[float]) -> dict[int, Quantiles]:
+def exact_quantiles(
+    values: DataFrame, probabilities: Sequence[float], interpolate: bool = True
+) -> dict[int, Quantiles]:
     """Quantile p of each series: position p(n-1) of its sorted values, interpolated linearly.
 
     `values` has a `series` and a non-null `value` and, if rows stand for several copies, a `weight`.
+    Without `interpolate` a quantile is the lowest value that a share p of the values does not exceed.
     """
     log_bucket = F.floor(signed_log(F.expr("double(value)")) * LOG_BUCKETS).alias("bucket")
     tallies = _tally(values, F.expr("bigint(NULL) AS known_total"), F.expr("0 AS skipped"), log_bucket)
@@ -77,16 +79,19 @@ def exact_quantiles(values: DataFrame, probabilities: Sequence[float]) -> dict[i
         if not unresolved:
             break
         tallies = _tally_within(values, unresolved)
+
+    def position(p: float, n: int) -> float:
+        return p * (n - 1) if interpolate else max(math.ceil(Fraction(p).limit_denominator() * n) - 1, 0)
+
     return {
-        series: Quantiles(n, tuple(_interpolate(ranked[series], p * (n - 1)) for p in probabilities))
+        series: Quantiles(n, tuple(_interpolate(ranked[series], position(p, n)) for p in probabilities))
         for series, n in counts.items()
     }
 
 
 def approximate_quantiles(values: DataFrame, probabilities: Sequence[float]) -> dict[int, Quantiles]:
     """Quantiles of each series from a mergeable sketch, always in one pass. Each is a value of the data."""
-    sketch = F.percentile_approx("value", list(probabilities), SKETCH_ACCURACY)
-    rows = values.groupBy("series").agg(F.count("*"), sketch).collect()
+    rows = sketched_quantiles(values, ["series"], probabilities).collect()
     return {series: Quantiles(count, tuple(found)) for series, count, found in rows}
 
 

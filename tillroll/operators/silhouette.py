@@ -130,37 +130,52 @@ def exact_silhouettes(members: DataFrame, key: str, block_rows: int = BLOCK_ROWS
     """The exact silhouette of every row.
 
     The definition needs a distance for every two rows, but these never become rows themselves. The table is
-    hashed into blocks, whatever the clusters' sizes; a task takes two blocks and returns one sum per row and
-    cluster. Memory per task is fixed, while the number of tasks grows with the square of the rows.
+    hashed into blocks, whatever the clusters' sizes, and each block travels as a single row of arrays. A task takes
+    two blocks and returns, for each of them, one array of sums. Memory per task is fixed, while the number of tasks
+    grows with the square of the rows.
     """
-    members = members.select(key, "cluster_id", "point")
     sizes = _cluster_sizes(members)
-    blocks = max(math.ceil(sum(sizes) / block_rows), math.isqrt(2 * MIN_TASKS_PER_CORE * cores(members.sparkSession)))
+    count = max(math.ceil(sum(sizes) / block_rows), math.isqrt(2 * MIN_TASKS_PER_CORE * cores(members.sparkSession)))
+    rows = F.collect_list(F.struct(key, "cluster_id", "point")).alias("rows")
+    blocks = materialize(members.groupBy(F.pmod(F.hash(key), F.lit(count)).alias("block")).agg(rows))
+
+    def pooled(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Copies of a point are measured once, and weigh in by their number in each cluster."""
+        labels = to_matrix(block["labels"])[0]
+        points, copy_of = np.unique(to_matrix(block["points"]).reshape(len(labels), -1), axis=0, return_inverse=True)
+        membership = np.zeros((len(points), len(sizes)))
+        np.add.at(membership, (copy_of, labels), 1)
+        return points, membership, copy_of
 
     def measure(tile: pa.Table) -> pa.Table:
-        # Copies of a point are measured once, and weigh in by their number in each cluster.
-        located = np.column_stack([tile["block"], to_matrix(tile["point"])])
-        distinct, copy_of = np.unique(located, axis=0, return_inverse=True)
-        block, points, membership = distinct[:, 0], distinct[:, 1:], np.zeros((len(distinct), len(sizes)))
-        np.add.at(membership, (copy_of, tile["cluster_id"].to_numpy()), 1)
-        totals = np.zeros_like(membership)
-        cut = np.searchsorted(block, tile["upper"][0].as_py())
-        within_one_block = tile["lower"][0] == tile["upper"][0]
-        lower, upper = slice(None if within_one_block else cut), slice(cut, None)
-        for piece, distances in distance_pieces(points[lower], points[upper]) if cut < len(points) else ():
-            totals[lower][piece] += distances @ membership[upper]
-            if not within_one_block:
-                totals[upper] += distances.T @ membership[lower][piece]
-        return tile.select([key, "cluster_id"]).append_column("totals", to_lists(totals[copy_of]))
-
+        points, membership, copy_of = zip(*[pooled(tile.slice(side, 1)) for side in range(len(tile))])
+        totals = [np.zeros_like(own) for own in membership]
+        for piece, distances in distance_pieces(points[0], points[-1]):
+            totals[0][piece] += distances @ membership[-1]
+            if len(tile) == 2:
+                totals[1] += distances.T @ membership[0][piece]
+        per_row = [own[copies].ravel() for own, copies in zip(totals, copy_of)]
+        return pa.table({"block": tile["block"], "totals": per_row})
+
+    def add_up(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum(to_matrix(batch["totals"]).sum(axis=0) for batch in batches)
+        yield pa.record_batch({"block": pa.array(block), "totals": [totals]})
+
+    # Only blocks that have rows are partners, so a tile with a single block is that block against itself.
+    partners = constant([row.block for row in blocks.select("block").collect()], "array<int>")
     tiles = (
-        members.withColumn("block", F.pmod(F.hash(key), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .selectExpr(*members.columns, "block", "least(block, partner) AS lower", "greatest(block, partner) AS upper")
-        .withColumn("tile", F.expr("int(upper * (upper + 1) div 2 + lower)"))
-        .repartitionById(blocks * (blocks + 1) // 2, "tile")
+        blocks.selectExpr("block", "rows.cluster_id AS labels", "flatten(rows.point) AS points")
+        .withColumn("partner", F.explode(partners))
+        .withColumn("upper", F.greatest("block", "partner"))
+        .withColumn("tile", F.expr("int(upper * (upper + 1) div 2 + least(block, partner))"))
+        .repartitionById(count * (count + 1) // 2, "tile")
     )
-    return _from_partial_totals(tiles.groupBy("tile").applyInArrow(measure, _totals_schema(members)), key, sizes)
+    schema = "block int, totals array<double>"
+    sums = tiles.groupBy("tile").applyInArrow(measure, schema).groupBy("block").applyInArrow(add_up, schema)
+    each_row = f"transform(rows, (row, i) -> struct(row, slice(totals, i * {len(sizes)} + 1, {len(sizes)}) AS totals))"
+    totals = blocks.join(sums.hint("merge"), "block").selectExpr(f"inline({each_row})")
+    totals = totals.select(F.col("row")[key].alias(key), "row.cluster_id", "totals")
+    return _from_totals(totals.withColumn("sizes", constant(sizes, "array<double>")))
 
 
 def ranked_profile(silhouettes: DataFrame, key: str) -> DataFrame:
