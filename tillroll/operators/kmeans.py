@@ -25,6 +25,8 @@ MAX_ITERATIONS = 300
 # A bound on squared movement, meant for features of unit variance.
 TOLERANCE = 1e-4
 ROUNDING_NOISE = 1e-12
+# A sweep fails rather than report a centre that is farther than this from the mean of its members.
+MAX_CENTRE_OFFSET = 0.05
 
 _NEAREST = "int(array_position(squared_distances, array_min(squared_distances)) - 1)"
 
@@ -60,7 +62,9 @@ def with_nearest(points: DataFrame, features: Sequence[str], centres: Centres) -
 def assess(points: DataFrame, features: Sequence[str], centres: Centres) -> dict[int, Clustering]:
     """Give every point its nearest centre and describe the resulting clusters, in one pass."""
     measures = ["count(*)", "sum(array_min(squared_distances))", *[f"avg(`{name}`)" for name in features]]
-    members = _with_squared_distances(points, features, centres)
+    # Cohorts that have settled have no centres here, and are dropped at the scan.
+    unsettled = points.where(per_cohort(points, dict.fromkeys(centres, True), "boolean"))
+    members = _with_squared_distances(unsettled, features, centres)
     clusters = members.groupBy(cohort_of(points).alias("cohort_no"), F.expr(_NEAREST)).agg(*map(F.expr, measures))
     found = {
         number: Clustering(matrix, np.zeros(len(matrix), dtype=int), matrix.copy(), np.zeros(len(matrix)))
@@ -115,6 +119,8 @@ def fit_each_k(
     while starts:
         fits.update(lloyd(lambda moving: assess(cohort_per_k(points, moving), features, moving), starts, np.max))
         starts = {k: _refill(points, features, fit) for k, fit in fits.items() if not fit.sizes.all()}
+    if adrift := [k for k, fit in fits.items() if fit.squared_moves().max() > MAX_CENTRE_OFFSET**2]:
+        raise RuntimeError(f"k-means has not converged within {MAX_ITERATIONS} passes for k = {adrift}")
     return fits
 
 
