@@ -8,10 +8,12 @@ from pytest import approx
 from tests import brute_force
 from tests.shops import random_lines
 from tests.tables import assert_same_rows, frame, lines_frame, rows_of
+from tillroll.functions.transforms import FixedTransform
 from tillroll.operators import kmeans, silhouette
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.coreset import Cells, condense
 from tillroll.operators.country_segments import segment_each_country
+from tillroll.operators.scaling import Scaling
 from tillroll.operators.segmentation import PRESETS, SegmentModel, segment
 
 AXES = ("x", "y", "z")
@@ -143,6 +145,31 @@ def test_a_saved_model_labels_its_own_customers_as_the_fit_did(spark, customers,
     assert rows_of(scored.dropna()) == rows_of(segments.members().select(scored.columns))
 
 
+def test_a_model_with_an_own_transform_needs_it_again_on_loading(spark, customers):
+    own = FixedTransform(F.log1p, F.expm1)
+    segments = segment(customers, {"frequency": own})
+    stored = segments.model.to_table(spark)
+    assert_same_rows(SegmentModel.from_table(stored, frequency=own).score(customers), segments.all_customers())
+    with pytest.raises(ValueError, match="own transform of frequency"):
+        SegmentModel.from_table(stored)
+
+
+def test_an_inverse_that_does_not_undo_its_transform_draws_a_warning(customers):
+    transforms = {"recency": FixedTransform(F.log1p, F.expm1), "frequency": FixedTransform(F.log1p, F.exp)}
+    with pytest.warns(UserWarning, match="does not undo") as caught:
+        Scaling.fit(customers, transforms)
+    assert [str(warning.message) for warning in caught if "undo" in str(warning.message)] == [
+        "the inverse does not undo the transform of frequency for 400 values"
+    ]
+
+
+def test_a_sweep_that_is_cut_short_far_from_its_means_fails(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(kmeans, "searched_starts", lambda *_: {2: np.array([[0.0], [1.0]])})
+    with pytest.raises(RuntimeError, match="has not converged"):
+        kmeans.fit_each_k(frame(spark, x=[0.0, 1, 4, 6]), ["x"], [2])
+
+
 def test_countries_can_be_fitted_a_few_at_a_time(spark):
     sales = clean_lines(lines_frame(spark, random_lines(3, 1500, 160)))
     together = rows_of(segment_each_country(sales))

@@ -238,13 +238,38 @@ def test_silhouette_outline_follows_the_exact_percentiles(shop):
 def test_mllib_segments_come_from_the_saved_model(spark, shop):
     points, labelled = shop.points(), shop.result("segment_customers_mllib").sort_by("customer_id")
     assert_same_rows(labelled.select(RFM_COLUMNS), points.select(RFM_COLUMNS))
+    model = PipelineModel.load(str(shop.output_root / "segment_customers_mllib" / "ml_model"))
+    everyone = spark.createDataFrame(shop.sql("customer_rfm"))
+    assert_same_rows(model.transform(everyone).select(labelled.column_names), labelled)
     if len(points):
-        model = PipelineModel.load(str(shop.output_root / "segment_customers_mllib" / "ml_model"))
-        scaled, centres = matrix(points, SCALED_FEATURES), np.array(model.stages[-1].clusterCenters())
+        by_spending = sorted(model.stages[-2].clusterCenters(), key=lambda centre: centre[-1])
+        scaled, centres = matrix(points, SCALED_FEATURES), np.array(by_spending)
         assert list(brute_force.distances(scaled, centres).argmin(axis=1)) == labelled["cluster_id"].to_pylist()
         assert brute_force.inertia(scaled, centres) <= 1.1 * brute_force.best_inertia(scaled, len(centres))
-        everyone = spark.createDataFrame(shop.sql("customer_rfm"))
-        assert_same_rows(model.transform(everyone).select(labelled.column_names), labelled)
+
+
+def test_each_multiplier_accounts_for_everyone_and_the_usual_one_gives_the_usual_segments(shop):
+    result, usual = shop.result("segment_trim_sensitivity"), shop.sql("segment_revenue_share")
+    columns = ["segment", "customer_count", "revenue"]
+    assert_same_rows(result.filter(pc.field("multiplier") == 1.5).select(columns), usual.select(columns))
+    for multiplier in (1, 1.5, 2, 3):
+        values = matrix(shop.sql("customer_rfm"), RFM_FEATURES)
+        kept = values[~np.isnan(values[:, 0])]
+        for feature in range(len(RFM_FEATURES) if len(kept) else 0):
+            q1, q3 = np.quantile(kept[:, feature], [0.25, 0.75])
+            reach = multiplier * (q3 - q1)
+            kept = kept[(kept[:, feature] >= q1 - reach) & (kept[:, feature] <= q3 + reach)]
+        sizes = dict(rows_of(result.filter(pc.field("multiplier") == multiplier).select(columns[:2])))
+        assert (sum(sizes.values()), sizes.get("outlier", 0)) == (len(values), len(values) - len(kept))
+
+
+def test_the_column_profile_covers_the_readable_workbooks_and_their_loaded_dates(shop):
+    profile, log = shop.result("workbook_column_profile"), rows_of(shop.result("stream_workbook_ingest"))
+    assert set(profile["workbook_id"].to_pylist()) == {row[0] for row in log if row[2] != "unreadable"}
+    dates = profile.filter(pc.field("header") == "InvoiceDate").select(["workbook_id", "first_date", "last_date"])
+    spans = {workbook_id: span for workbook_id, *span in rows_of(dates)}
+    loaded = rows_of(shop.result("workbook_ingest").select(["workbook_id", "invoice_date"]).drop_null())
+    assert all(spans[workbook_id][0] <= when <= spans[workbook_id][1] for workbook_id, when in loaded)
 
 
 def test_each_country_is_segmented_as_if_it_were_the_only_one(shop):

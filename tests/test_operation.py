@@ -4,14 +4,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
+from tests.query_plans import rows_scanned
 from tests.shops import awkward_shop
 from tests.tables import assert_same_rows, line, rows_of, run_sql, write_inputs
 from tillroll.cli import build_parser, main
-from tillroll.plans import customers, refresh, segment_reports, segmentation
+from tillroll.plans import customers, refresh, segment_reports, segmentation, streams
 from tillroll.session import build_session
-from tillroll.sources.tables import CUSTOMERS, FEED, LINES, read_lines, require_declared_columns
-from tillroll.storage.folders import output_folder
+from tillroll.sources.tables import CUSTOMERS, FEED, LINES, read_feed, read_lines
+from tillroll.storage.folders import output_folder, shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +66,42 @@ def test_a_misnamed_column_is_reported_rather_than_read_as_nulls(spark, shop, tm
 def test_partitioned_and_still_empty_tables_are_accepted(spark, shop, tmp_path):
     read_lines(spark, shop).write.parquet(str(tmp_path / LINES), partitionBy="invoice_no")
     (tmp_path / FEED).mkdir()
-    require_declared_columns(spark, str(tmp_path))
+    assert read_lines(spark, str(tmp_path)).count() == read_lines(spark, shop).count()
+    assert read_feed(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("column, bad_file", [("customer_id", 0), ("unit_price", 2), ("invoice_date", 2)])
+def test_a_column_that_any_one_file_lacks_fails_jobs_and_streams(spark, shop, tmp_path, column, bad_file):
+    for name, job in {LINES: customers.customer_rfm, FEED: streams.stream_feed_landing}.items():
+        (tmp_path / name).mkdir()
+        table = pq.read_table(Path(shop, name))
+        for number in range(3):
+            part = table.rename_columns({column: "misnamed"}) if number == bad_file else table
+            pq.write_table(part, tmp_path / name / f"part-{number}.parquet")
+        with pytest.raises(Exception, match=f"part-{bad_file}.parquet lacks the column {column}"):
+            job(spark, str(tmp_path))
+
+
+def test_sound_files_are_checked_by_their_footers_alone(spark, data_dir, monkeypatch):
+    probes, first = [], type(spark.range(0)).first
+    monkeypatch.setattr(type(spark.range(0)), "first", lambda table: probes.append(table) or first(table))
+    assert all(not field.metadata for field in read_lines(spark, data_dir).schema)
+    assert [rows_scanned(probe, LINES) for probe in probes] == [0]
+
+
+def test_a_job_that_stores_its_result_leaves_no_scratch_copies(spark, shop):
+    scratch = shared_folder(spark).subfolder("tillroll-scratch")
+    before = set(scratch.names())
+    strict = segmentation.segment_customers(spark, shop, multiplier=0.5)
+    assert set(scratch.names()) == before
+    assert_same_rows(strict.drop("cluster_id"), customers.trim_outliers(spark, shop, multiplier=0.5))
+
+
+def test_a_lone_customer_gets_a_saved_mllib_model_too(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", [line(7)])
+    labelled = segmentation.segment_customers_mllib(spark, data_dir, str(tmp_path / "out"))
+    again = PipelineModel.load(str(tmp_path / "out" / "ml_model")).transform(labelled.drop("cluster_id"))
+    assert rows_of(again.select(labelled.columns)) == rows_of(labelled) == [(7, 1, 1, 1.0, 0)]
 
 
 def test_defaults_yield_to_the_settings_of_the_session(spark):

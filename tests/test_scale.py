@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.brute_force import is_near_quantile
 from tests.query_plans import plan_of, record_stored_plans, scans_of, shuffled_columns
+from tests.shops import awkward_shop
 from tests.tables import assert_same_rows, rows_of
 from tillroll.operators import segment_reports
 from tillroll.operators.cleaning import Cleaner, remove_cancellations
@@ -14,6 +16,7 @@ from tillroll.operators.joins import join_lookup
 from tillroll.operators.narrowing import bloom_filtered, matching_rows, unseen_rows
 from tillroll.operators.ranking import with_sort_position
 from tillroll.operators.segmentation import segment
+from tillroll.operators.sketches import sketched_quantiles
 from tillroll.plans.catalog import jobs
 from tillroll.sources.tables import LINES, read_lines
 from tillroll.storage.folders import shared_folder
@@ -112,6 +115,36 @@ def test_cleaning_scans_the_lines_twice_and_shuffles_them_once(spark, large_shop
     assert line_counts(labelled) == line_counts(clean.join(labels, "customer_id", "left"))
 
 
+@pytest.mark.parametrize(
+    "job, scans, wide_shuffles",
+    [
+        ("label_transactions", 3, 1),
+        ("segment_history", 2, 0),
+        ("score_with_saved_model", 2, 0),
+        ("full_analysis_yeo_johnson", 4, 1),
+    ],
+)
+def test_jobs_pass_over_the_lines_no_more_than_they_must(
+    spark, tmp_path, large_tables, monkeypatch, job, scans, wide_shuffles
+):
+    stored = record_stored_plans(monkeypatch)
+    tables = [jobs()[job](spark, awkward_shop(tmp_path)), *stored]
+    assert sum(scans_of(table, LINES) for table in tables) == scans
+    assert sum("description" in columns for table in tables for columns in shuffled_columns(table)) == wide_shuffles
+
+
+def test_sketches_are_merged_in_lanes_and_keep_their_rank_bounds(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.sketches.LANES", 4)
+    columns = ["id % 30 = 0 AS rare", "exp(sqrt(id % 70001) / 9) AS value"]
+    values = spark.range(0, 90_000, numPartitions=12).selectExpr(columns)
+    found, shares = sketched_quantiles(values, ["rare"], [0, 0.25, 0.5, 0.75, 1]), (0.25, 0.5, 0.75)
+    assert ["lane" in columns for columns in shuffled_columns(found)] == [False, True]
+    for rare, count, (lowest, *quartiles, highest) in found.collect():
+        own = values.where(F.col("rare") == rare).toArrow()["value"].to_numpy()
+        assert (count, lowest, highest) == (len(own), own.min(), own.max())
+        assert all(is_near_quantile(quartile, own, share) for quartile, share in zip(quartiles, shares))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10k"])
 def test_a_batch_is_checked_against_a_large_table_up_to_the_ends_of_its_range(spark, large_tables, broadcast_limit):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)

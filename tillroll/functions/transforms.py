@@ -36,6 +36,11 @@ def signed_log(x: Column) -> Column:
     return F.signum(x) * F.log1p(F.abs(x))
 
 
+def asinh(x: Column) -> Column:
+    """The inverse hyperbolic sine. Spark's own loses most of its digits for large negative values."""
+    return F.signum(x) * F.asinh(F.abs(x))
+
+
 def log_scale(x: Column, family: str) -> Column:
     """The scale on which a power family is a plain exponential."""
     return F.log(x) if family == BOX_COX else signed_log(x)

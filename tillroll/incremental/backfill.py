@@ -8,22 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cohorts import per_cohort
-from tillroll.operators.rfm import rfm_snapshots
+from tillroll.operators.rfm import Timeline
 from tillroll.schemas import RFM_COLUMNS
 from tillroll.storage.folders import TableFolder
 
 TABLE = "rfm_snapshots"
 
 
-def monthly_snapshots(lines: DataFrame, month_ends: Sequence[date] = ()) -> DataFrame:
+def monthly_timeline(lines: DataFrame) -> Timeline:
+    """Raw lines by the last day of their month, counted from 1970."""
+    return Timeline.of(lines, F.unix_date(F.last_day(F.col("invoice_date").cast("date"))))
+
+
+def monthly_snapshots(timeline: Timeline, month_ends: Sequence[date] = ()) -> DataFrame:
     """The RFM table at the `month_end` of every month in which a raw line is dated, or of the given ones only.
 
     A snapshot knows nothing of lines dated after its month, so it still counts purchases that are cancelled later.
     """
-    month_end = F.last_day(F.col("invoice_date").cast("date"))
-    covered = lines.where(month_end.isin(list(month_ends)) if month_ends else month_end.isNotNull())
-    cutoffs = sorted(day for (day,) in covered.select(F.unix_date(month_end)).distinct().collect())
-    snapshots = rfm_snapshots(lines, F.unix_date(month_end), cutoffs)
+    wanted = {(day - date(1970, 1, 1)).days for day in month_ends}
+    cutoffs = [period for period in timeline.periods() if period in wanted or not wanted]
+    snapshots = timeline.snapshots(cutoffs)
     cutoff = F.date_from_unix_date(per_cohort(snapshots, dict(enumerate(cutoffs)), "int"))
     return snapshots.select(cutoff.alias("month_end"), *RFM_COLUMNS)
 
@@ -31,7 +35,7 @@ def monthly_snapshots(lines: DataFrame, month_ends: Sequence[date] = ()) -> Data
 def write_monthly_snapshots(lines: DataFrame, folder: TableFolder, months: Sequence[str] = ()) -> DataFrame:
     """Store the snapshots in a table partitioned by `month_end`; naming `months` (yyyy-MM) replaces only those."""
     requested = [_month_end(month) for month in months]
-    snapshots = monthly_snapshots(lines, requested)
+    snapshots = monthly_snapshots(monthly_timeline(lines), requested)
     if not requested:
         folder.write(TABLE, snapshots, partition_by=["month_end"])
     for day in requested:

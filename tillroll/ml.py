@@ -5,11 +5,15 @@ from collections.abc import Callable
 from dataclasses import asdict
 from typing import TypeVar
 
-from pyspark.ml import Estimator, Model
+import numpy as np
+from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.operators.cohorts import Fitted
 from tillroll.operators.outliers import IQR_MULTIPLIER, Fences, Trimming
@@ -76,3 +80,19 @@ class FeatureScalerModel(Model, _Stage, _HasTransforms, _HasFit):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scaling = Scaling(self._transform_by_column(), self._fitted_values(Scaler.from_fields))
         return scaling.apply(dataset, self.getOutputCols())
+
+
+def fit_ranked_kmeans(kmeans: KMeans, points: DataFrame, columns: list[str]) -> list[Transformer]:
+    """Fitted stages that add a `cluster_id` which rises with the centre's coordinate in the last of the `columns`.
+
+    MLlib numbers its clusters as the partitions happen to fall, and refuses a table of under two rows. Two rows
+    without weight are therefore always added, which pull no centre.
+    """
+    assembler = VectorAssembler(inputCols=columns, outputCol=kmeans.getFeaturesCol())
+    weightless = points.sparkSession.range(2, numPartitions=1).select([F.lit(0.0)] * (len(columns) + 1))
+    weighted = points.select(*columns, F.lit(1.0).alias("weight")).union(weightless)
+    fitted = kmeans.fit(assembler.transform(weighted), {kmeans.weightCol: "weight"})
+    ranks = np.argsort(np.argsort(np.array(fitted.clusterCenters())[:, -1], kind="stable"))
+    renumbered = f"array({', '.join(map(str, ranks))})[{kmeans.getPredictionCol()}] AS cluster_id"
+    statement = f"SELECT * EXCEPT ({kmeans.getPredictionCol()}), {renumbered} FROM __THIS__"
+    return [assembler, fitted, SQLTransformer(statement=statement)]

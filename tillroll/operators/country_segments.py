@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.transforms import YEO_JOHNSON
 from tillroll.operators.cohorts import COHORT
 from tillroll.operators.joins import join_stored
+from tillroll.operators.outliers import IQR_MULTIPLIER
 from tillroll.operators.ranking import with_sort_position
 from tillroll.operators.rfm import last_day, with_rfm
 from tillroll.operators.sales import sum_sales
@@ -29,6 +30,7 @@ def segment_each_country(
     sales: DataFrame,
     preset: str = YEO_JOHNSON,
     k: int = 2,
+    multiplier: float = IQR_MULTIPLIER,
     min_customers: int = MIN_CUSTOMERS,
     countries_at_once: int = COUNTRIES_AT_ONCE,
 ) -> DataFrame:
@@ -48,12 +50,12 @@ def segment_each_country(
     for first in range(1, candidates + 1, countries_at_once):
         group = customers.where(place.between(first, min(first + countries_at_once - 1, candidates)))
         cohorts = group.withColumn(COHORT, (place - first).cast("int"))
-        labelled.append(_segment_cohorts(cohorts, preset, k, min_customers))
+        labelled.append(_segment_cohorts(cohorts, preset, k, multiplier, min_customers))
     return reduce(DataFrame.union, [part.select("country", *RFM_COLUMNS, "cluster_id") for part in labelled])
 
 
-def _segment_cohorts(customers: DataFrame, preset: str, k: int, min_customers: int) -> DataFrame:
-    features = Features.fit(customers, preset)
+def _segment_cohorts(customers: DataFrame, preset: str, k: int, multiplier: float, min_customers: int) -> DataFrame:
+    features = Features.fit(customers, preset, multiplier=multiplier)
     scalers = features.scaling.scalers["recency"]
     large_enough = [cohort for cohort, scaler in scalers.items() if scaler.count >= min_customers]
     features = replace(features, points=features.points.where(F.col(COHORT).isin(large_enough)))

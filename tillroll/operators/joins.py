@@ -67,7 +67,8 @@ def set_apart(rows: DataFrame, wanted: Column) -> tuple[DataFrame, DataFrame | N
     if fits_broadcast(rows):
         return rows.where(wanted).distinct(), None
     drawn = rows.withColumn("_drawn", F.rand(seed=0) < KEY_SAMPLE_FRACTION).where(wanted | F.col("_drawn"))
-    sizes = materialize(drawn.groupBy(rows.columns).agg((F.count_if("_drawn") / KEY_SAMPLE_FRACTION).alias("row_count")))
+    row_count = (F.count_if("_drawn") / KEY_SAMPLE_FRACTION).alias("row_count")
+    sizes = materialize(drawn.groupBy(rows.columns).agg(row_count))
     return sizes.where(wanted).drop("row_count"), sizes.where("row_count > 0")
 
 

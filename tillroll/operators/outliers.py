@@ -2,7 +2,8 @@
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from decimal import Decimal
 from fractions import Fraction
@@ -83,15 +84,19 @@ class Trimming:
         cls,
         table: DataFrame,
         columns: Sequence[str],
-        multiplier: float = IQR_MULTIPLIER,
+        multiplier: float | Mapping[int, float] = IQR_MULTIPLIER,
         exact: bool = True,
     ) -> "Trimming":
-        """Take each column's quartiles over the rows that the passes before it have left."""
+        """Take each column's quartiles over the rows that the passes before it have left.
+
+        `multiplier` is one number, or one for each cohort.
+        """
+        multipliers = multiplier if isinstance(multiplier, Mapping) else defaultdict(lambda: multiplier)
         quantiles = exact_quantiles if exact else approximate_quantiles
         fences = {}
         for column in columns:
             found = quantiles(stack(cls(fences).apply(table), [column]), QUARTILES)
-            fences[column] = {cohort: Fences.around(*q.values, multiplier) for cohort, q in found.items()}
+            fences[column] = {cohort: Fences.around(*q.values, multipliers[cohort]) for cohort, q in found.items()}
             log.info("fitted the fences of %s to %d values", column, sum(q.count for q in found.values()))
         return cls(fences)
 

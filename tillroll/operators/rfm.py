@@ -6,19 +6,23 @@ revenue, converted to a double after summing.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import is_cancellation
 from tillroll.functions.literals import constant
-from tillroll.operators.cleaning import MATCH_KEY, mirrored_cancellations, priced_purchases
+from tillroll.operators.cleaning import MATCH_KEY, is_priced_purchase, mirrored_cancellations
 from tillroll.operators.cohorts import COHORT, per_cohort
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_lookup, set_apart
 from tillroll.operators.ranking import first_rows
 from tillroll.operators.sales import sum_sales
 from tillroll.schemas import RFM_COLUMNS
 from tillroll.storage.scratch import materialize
 
+LAST_PERIOD = 2**31 - 1
+
 
 def rfm_table(sales: DataFrame) -> DataFrame:
     """One row per customer with the RFM features, `reference_date`, `line_count` and exact `revenue`."""
@@ -54,28 +58,52 @@ def with_rfm(totals: DataFrame, overall_last_day: Column) -> DataFrame:
     ).drop("invoice_date")
 
 
-def rfm_snapshots(lines: DataFrame, period: Column, cutoffs: Sequence[int]) -> DataFrame:
-    """The RFM table as it stood at each cutoff, from raw lines, in one scan and one join.
+@dataclass(frozen=True)
+class Timeline:
+    """Raw lines, joined with their cancellations once and rolled up so that they can be read as of any period.
 
-    `period` is an integer that says when a line became known. The snapshot for `cutoffs[i]` is cohort i,
-    and equals cleaning the lines up to that cutoff on their own: a purchase counts from its own period
-    until the period of the first cancellation that matches it.
+    A purchase counts from its own `period` until it `ends` with the first cancellation that matches it. Reading up
+    to a period therefore equals cleaning the lines up to that period on their own.
     """
-    lines = lines.withColumn("period", period).where(F.col("period") <= max(cutoffs, default=None))
-    first_cancelled = mirrored_cancellations(lines).groupBy(*MATCH_KEY).agg(F.min("period").alias("ends"))
-    purchases = join_lookup(priced_purchases(lines), first_cancelled, MATCH_KEY, "left")
-    spans = materialize(sum_sales(purchases, "customer_id", "period", "ends"))
 
-    def counted(sales: DataFrame) -> DataFrame:
-        every_cutoff = F.posexplode(constant(cutoffs, "array<int>")).alias(COHORT, "cutoff")
-        return sales.select("*", every_cutoff).where("period <= cutoff AND (ends IS NULL OR cutoff < ends)")
+    spans: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, period: Column) -> "Timeline":
+        """`period` is an integer that says when a line became known. Lines without one come after all others."""
+        lines = lines.withColumn("period", F.coalesce(period, F.lit(LAST_PERIOD)))
+        cancellations, key_sizes = set_apart(lines.select(*MATCH_KEY, "period"), is_cancellation())
+        first_cancelled = mirrored_cancellations(cancellations).groupBy(*MATCH_KEY).agg(F.min("period").alias("ends"))
+        matched = join_lookup(lines, first_cancelled, MATCH_KEY, "left", key_sizes)
+        is_sale = is_priced_purchase().alias("is_sale")
+        return cls(materialize(sum_sales(matched, "customer_id", "period", "ends", is_sale)))
+
+    def periods(self) -> list[int]:
+        """The periods that have a raw line, ascending."""
+        return sorted({row.period for row in self.spans.select("period").distinct().collect()} - {LAST_PERIOD})
+
+    def sales(self, since: int = -LAST_PERIOD, until: int = LAST_PERIOD) -> DataFrame:
+        """The clean sales of a range of periods, as they stood at its end."""
+        return self.spans.where(_counts_at(F.lit(until)) & (F.col("period") >= since))
 
-    last_days = dict(counted(sum_sales(spans, "period", "ends")).groupBy(COHORT).agg(last_day()).collect())
-    # Shuffling before the spans fan out moves each of them once. The calendar bounds a customer's spans.
-    totals = sum_sales(counted(spans.repartition("customer_id")), COHORT, "customer_id")
-    return with_rfm(totals, per_cohort(totals, last_days, "int"))
+    def snapshots(self, cutoffs: Sequence[int]) -> DataFrame:
+        """The RFM table as it stood at each cutoff. That for `cutoffs[i]` is cohort i."""
+
+        def counted(sales: DataFrame) -> DataFrame:
+            every_cutoff = F.posexplode(constant(cutoffs, "array<int>")).alias(COHORT, "cutoff")
+            return sales.select("*", every_cutoff).where(_counts_at(F.col("cutoff")))
+
+        overall = counted(sum_sales(self.spans, "period", "ends", "is_sale"))
+        last_days = dict(overall.groupBy(COHORT).agg(last_day()).collect())
+        # Shuffling before the spans fan out moves each of them once. The calendar bounds a customer's spans.
+        totals = sum_sales(counted(self.spans.repartition("customer_id")), COHORT, "customer_id")
+        return with_rfm(totals, per_cohort(totals, last_days, "int"))
 
 
 def most_valuable(customers: DataFrame, count: int = 10) -> DataFrame:
     """The customers with the highest monetary value, ties going to the lower id."""
     return first_rows(customers.select(*RFM_COLUMNS), [F.desc("monetary_value"), "customer_id"], count)
+
+
+def _counts_at(cutoff: Column) -> Column:
+    return F.col("is_sale") & (F.col("period") <= cutoff) & (F.isnull("ends") | (cutoff < F.col("ends")))

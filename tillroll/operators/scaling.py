@@ -1,5 +1,6 @@
 """Transforming columns and standardising the results to mean 0 and population variance 1."""
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,6 +14,7 @@ from tillroll.functions.transforms import (
     CURVE_TYPE,
     FIXED_TRANSFORMS,
     POWER_FAMILIES,
+    FixedTransform,
     PowerCurve,
     along_curve,
     back_along_curve,
@@ -23,6 +25,11 @@ from tillroll.operators.cohorts import Fitted, per_cohort, stack, unstack
 from tillroll.operators.moments import moments
 from tillroll.operators.power import fit_powers
 
+# A transform is one of the library's, by name, or the caller's own.
+Transform = str | FixedTransform
+# How far an inverse may land from the original value, relative to one plus its size.
+INVERSE_TOLERANCE = 1e-7
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -46,17 +53,24 @@ SCALER_TYPE = f"struct<count bigint, mean double, std double, curve {CURVE_TYPE}
 class Scaling:
     """A fitted transform and standardisation per column.
 
-    `transforms` maps each column to `box_cox`, `yeo_johnson`, `log`, `sqrt`, `cbrt` or `identity`.
+    `transforms` maps each column to `box_cox`, `yeo_johnson`, `log`, `sqrt`, `cbrt` or `identity`, or to any
+    `FixedTransform`.
     """
 
-    transforms: Mapping[str, str]
+    transforms: Mapping[str, Transform]
     scalers: Fitted[Scaler]
 
     @classmethod
-    def fit(cls, table: DataFrame, transforms: Mapping[str, str]) -> "Scaling":
-        """Fit all columns together. Raises `ValueError` if a value of 0 or less would reach Box-Cox."""
-        if unknown := set(transforms.values()) - {*POWER_FAMILIES, *FIXED_TRANSFORMS}:
+    def fit(cls, table: DataFrame, transforms: Mapping[str, Transform]) -> "Scaling":
+        """Fit all columns together. Raises `ValueError` if a value of 0 or less would reach Box-Cox.
+
+        Warns if the inverse of a caller's own transform fails to restore any value of its column.
+        """
+        own = {name: kind for name, kind in transforms.items() if isinstance(kind, FixedTransform)}
+        if unknown := set(transforms.values()) - {*POWER_FAMILIES, *FIXED_TRANSFORMS, *own.values()}:
             raise ValueError(f"unknown transforms: {sorted(unknown)}")
+        if own:
+            _check_inverses(table, own)
         scalers = {}
         if powered := {name: kind for name, kind in transforms.items() if kind in POWER_FAMILIES}:
             for name, fits in fit_powers(table, powered).items():
@@ -88,7 +102,7 @@ class Scaling:
             if kind in POWER_FAMILIES:
                 originals[name] = from_log_scale(back_along_curve(scaled, fitted), kind)
             else:
-                originals[name] = FIXED_TRANSFORMS[kind].inverse(fitted["mean"] + scaled * fitted["std"])
+                originals[name] = FIXED_TRANSFORMS.get(kind, kind).inverse(fitted["mean"] + scaled * fitted["std"])
         return table.withColumns(originals)
 
     def _fitted_part(self, table: DataFrame, name: str) -> Column:
@@ -100,26 +114,41 @@ class Scaling:
         return per_cohort(table, lines, "struct<mean double, std double, gain double>")
 
 
-def within_domain(transforms: Mapping[str, str]) -> Column:
+def within_domain(transforms: Mapping[str, Transform]) -> Column:
     """Whether a row has a value that its transform accepts in every column."""
     return reduce(and_, [_fixed_part(name, kind).isNotNull() for name, kind in transforms.items()])
 
 
 def standardise(
-    table: DataFrame, columns: Sequence[str], transform: str = "identity", into: Sequence[str] | None = None
+    table: DataFrame, columns: Sequence[str], transform: Transform = "identity", into: Sequence[str] | None = None
 ) -> DataFrame:
     """Fit and apply one transform to several columns. A value outside its domain is withheld as null."""
     usable = withhold_unusable(table, dict.fromkeys(columns, transform))
     return Scaling.fit(usable, dict.fromkeys(columns, transform)).apply(usable, into)
 
 
-def withhold_unusable(table: DataFrame, transforms: Mapping[str, str]) -> DataFrame:
+def withhold_unusable(table: DataFrame, transforms: Mapping[str, Transform]) -> DataFrame:
     """Turn the values that a column's transform does not accept into nulls."""
     usable = {name: F.when(within_domain({name: kind}), F.col(name)) for name, kind in transforms.items()}
     return table.withColumns(usable)
 
 
-def _fixed_part(name: str, kind: str) -> Column:
+def _check_inverses(table: DataFrame, transforms: Mapping[str, FixedTransform]) -> None:
+    def misses(name: str) -> Column:
+        error = F.abs(transforms[name].inverse(_fixed_part(name, transforms[name])) - F.col(name))
+        restored = F.coalesce(error <= INVERSE_TOLERANCE * (1 + F.abs(name)), F.lit(False))
+        return F.count_if(_fixed_part(name, transforms[name]).isNotNull() & ~restored)
+
+    for name, count in zip(transforms, table.agg(*map(misses, transforms)).first()):
+        if count:
+            warnings.warn(f"the inverse does not undo the transform of {name} for {count} values", stacklevel=3)
+
+
+def _fixed_part(name: str, kind: Transform) -> Column:
     """As much of a transform as can be applied before anything is fitted."""
     value = F.col(name).cast("double")
+    if isinstance(kind, FixedTransform):
+        # Spark's functions say "no value" with NaN or an infinity as well as with null.
+        result = kind.forward(value).cast("double")
+        return F.when(F.abs(result) < float("inf"), result)
     return log_scale(value, kind) if kind in POWER_FAMILIES else FIXED_TRANSFORMS[kind].forward(value)

@@ -25,12 +25,7 @@ def segment_name(without_label: str) -> Column:
 
 def with_labels(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Give each row its customer's `cluster_id`, or null if the customer has none."""
-    labels = customers.select("customer_id", "cluster_id")
-    line_counts = None
-    if "line_count" in customers.columns and "line_count" not in sales.columns:
-        # The RFM table already knows which customers have very many lines.
-        line_counts = customers.select("customer_id", F.col("line_count").alias("row_count"))
-    return join_lookup(sales, labels, ["customer_id"], "left", line_counts)
+    return join_lookup(sales, customers.select("customer_id", "cluster_id"), ["customer_id"], "left")
 
 
 def means(members: DataFrame, by: Sequence[Column | str] = ("cluster_id",)) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import small_table
-from tillroll.functions.transforms import BOX_COX, YEO_JOHNSON
+from tillroll.functions.transforms import BOX_COX, YEO_JOHNSON, FixedTransform
 from tillroll.operators.cohorts import COHORT, cohort_of
 from tillroll.operators.kmeans import assess, fit_from, with_nearest
-from tillroll.operators.outliers import FENCE_FIELDS, Fences, Trimming
-from tillroll.operators.scaling import SCALER_TYPE, Scaler, Scaling, within_domain
+from tillroll.operators.outliers import FENCE_FIELDS, IQR_MULTIPLIER, Fences, Trimming
+from tillroll.operators.scaling import SCALER_TYPE, Scaler, Scaling, Transform, within_domain
 from tillroll.operators.seeding import Centres, quantile_slices, slice_means
 from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, SCALED_FEATURES
 from tillroll.session import run_concurrently
@@ -27,6 +27,8 @@ PRESETS = {
     YEO_JOHNSON: {"recency": YEO_JOHNSON, "frequency": YEO_JOHNSON, "monetary_value": YEO_JOHNSON},
     BOX_COX_CBRT: {"recency": "cbrt", "frequency": BOX_COX, "monetary_value": "cbrt"},
 }
+# The name of one of those, or a caller's own transform for any of the features. The others pass through.
+Preset = str | Mapping[str, Transform]
 
 CENTRE_COLUMNS = ("centre_recency", "centre_frequency", "centre_monetary")
 CENTRE_FIELDS = ", ".join(f"{name} double" for name in CENTRE_COLUMNS)
@@ -53,12 +55,16 @@ class SegmentModel:
         return nearest.select(*customers.drop("cluster_id", "distance").columns, *verdict)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as one row per cohort and feature, to be stored like any other table."""
+        """The model as one row per cohort and feature, to be stored like any other table.
+
+        A caller's own transform is code, so it is stored as null and has to be given again on loading.
+        """
+        names = {feature: kind for feature, kind in self.scaling.transforms.items() if isinstance(kind, str)}
         rows = [
             {
                 "cohort": cohort,
                 "feature": feature,
-                "transform": self.scaling.transforms[feature],
+                "transform": names.get(feature),
                 "fences": self.trimming.fences[feature].get(cohort),
                 "scaler": self.scaling.scalers[feature].get(cohort),
                 "centres": self.centres[cohort][:, axis] if self.centres else None,
@@ -69,12 +75,14 @@ class SegmentModel:
         return small_table(spark, rows, MODEL_SCHEMA)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "SegmentModel":
-        """The inverse of `to_table`."""
+    def from_table(cls, table: DataFrame, **own: FixedTransform) -> "SegmentModel":
+        """The inverse of `to_table`, given the caller's `own` transforms by feature."""
         transforms, coordinates = {}, defaultdict(list)
         fences, scalers = ({feature: {} for feature in RFM_FEATURES} for _ in range(2))
         for row in sorted(table.collect(), key=lambda row: RFM_FEATURES.index(row.feature)):
-            transforms[row.feature] = row.transform
+            if not (row.transform or row.feature in own):
+                raise ValueError(f"the model was fitted with an own transform of {row.feature}, which must be given")
+            transforms[row.feature] = row.transform or own[row.feature]
             if row.centres:
                 fences[row.feature][row.cohort] = Fences(*row.fences)
                 scalers[row.feature][row.cohort] = Scaler.from_fields(row.scaler.asDict(recursive=True))
@@ -83,9 +91,9 @@ class SegmentModel:
         return cls(Trimming(fences), Scaling(transforms, scalers), centres)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
+    def load(cls, spark: SparkSession, path: str, **own: FixedTransform) -> "SegmentModel":
         """Read a model whose table was stored as Parquet."""
-        return cls.from_table(spark.read.parquet(path))
+        return cls.from_table(spark.read.parquet(path), **own)
 
 
 @dataclass(frozen=True)
@@ -98,13 +106,18 @@ class Features:
     points: DataFrame
 
     @classmethod
-    def fit(cls, customers: DataFrame, preset: str = YEO_JOHNSON, trimming: Trimming | None = None) -> "Features":
+    def fit(
+        cls,
+        customers: DataFrame,
+        preset: Preset = YEO_JOHNSON,
+        trimming: Trimming | None = None,
+        multiplier: float = IQR_MULTIPLIER,
+    ) -> "Features":
         """Trim, unless a fitted `trimming` is given, and scale the customers that the preset can transform."""
-        if preset not in PRESETS:
-            raise ValueError(f"preset must be one of {list(PRESETS)}, not {preset!r}")
-        trimming = trimming or Trimming.fit(customers, RFM_FEATURES)
-        admitted = _admitted(customers, trimming, PRESETS[preset])
-        scaling = Scaling.fit(admitted, PRESETS[preset])
+        transforms = _transforms_of(preset)
+        trimming = trimming or Trimming.fit(customers, RFM_FEATURES, multiplier)
+        admitted = _admitted(customers, trimming, transforms)
+        scaling = Scaling.fit(admitted, transforms)
         return cls(customers, trimming, scaling, scaling.apply(admitted, SCALED_FEATURES))
 
     def stored(self) -> "Features":
@@ -179,11 +192,20 @@ class Segmentation:
         return centres.select("cluster_id", "customer_count", *RFM_FEATURES)
 
 
-def segment(customers: DataFrame, preset: str = YEO_JOHNSON, k: int = 2) -> Segmentation:
-    """Split the customers of an RFM table into k reproducible segments."""
-    return Segmentation.fit(Features.fit(customers, preset), k)
+def segment(
+    customers: DataFrame, preset: Preset = YEO_JOHNSON, k: int = 2, multiplier: float = IQR_MULTIPLIER
+) -> Segmentation:
+    """Split the customers of an RFM table into k reproducible segments, after trimming with `multiplier`."""
+    return Segmentation.fit(Features.fit(customers, preset, multiplier=multiplier), k)
+
+
+def _transforms_of(preset: Preset) -> dict[str, Transform]:
+    given = PRESETS.get(preset) if isinstance(preset, str) else preset
+    if given is None or not set(given) <= set(RFM_FEATURES):
+        raise ValueError(f"preset must be one of {list(PRESETS)}, or map some of {RFM_FEATURES}, not {preset!r}")
+    return {feature: given.get(feature, "identity") for feature in RFM_FEATURES}
 
 
-def _admitted(customers: DataFrame, trimming: Trimming, transforms: Mapping[str, str]) -> DataFrame:
+def _admitted(customers: DataFrame, trimming: Trimming, transforms: Mapping[str, Transform]) -> DataFrame:
     usable = trimming.apply(customers).where(within_domain(transforms))
     return usable.select(cohort_of(customers).alias(COHORT), *RFM_COLUMNS)

@@ -17,6 +17,7 @@ from tillroll.plans import (
     revenue,
     segment_reports,
     segmentation,
+    stability,
     streams,
     workbooks,
 )
@@ -31,6 +32,7 @@ MODULES = (
     segmentation,
     model_selection,
     segment_reports,
+    stability,
     full_analysis,
     workbooks,
     refresh,

@@ -9,8 +9,10 @@ from tillroll.operators.outliers import IQR_MULTIPLIER, iqr_filter
 from tillroll.plans.inputs import load_clean_lines
 from tillroll.sources.tables import read_lines
 from tillroll.storage.folders import output_folder
+from tillroll.storage.scratch import scratch_scope
 
 
+@scratch_scope()
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lines without missing customers, cancellations, cancelled purchases or zero prices."""
     stored = output_folder(spark, output_dir).write("clean_lines", load_clean_lines(spark, data_dir))

@@ -11,8 +11,10 @@ from tillroll.operators.rfm import most_valuable, rfm_table
 from tillroll.plans.inputs import load_clean_lines, load_customers, load_trimmed_customers
 from tillroll.schemas import RFM_FEATURES, RFM_TABLE_COLUMNS
 from tillroll.storage.folders import output_folder
+from tillroll.storage.scratch import scratch_scope
 
 
+@scratch_scope()
 def customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's recency, frequency and monetary value."""
     customers = rfm_table(load_clean_lines(spark, data_dir)).select(*RFM_TABLE_COLUMNS)

@@ -1,7 +1,8 @@
 """The two whole analyses, from raw invoice lines to segments, with every report stored on the way.
 
-The lines are joined with their cancellations once and rolled up to about a row per invoice. All reports
-are summed from that roll-up, and those that do not depend on each other run at the same time.
+The narrow columns of the lines are joined with their cancellations and rolled up to about a row per invoice. All
+reports are summed from that roll-up, and those that do not depend on each other run at the same time. Labelled
+lines take one more shuffle, the only one of whole lines, which serves both the cancellations and the labels.
 """
 
 from collections.abc import Callable
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.transforms import YEO_JOHNSON
 from tillroll.operators import distributions, normality, quality, revenue, segment_reports
-from tillroll.operators.cleaning import KEPT, handle_missing, with_fate
+from tillroll.operators.cleaning import KEPT, Cleaner
 from tillroll.operators.model_selection import SEARCHES, Sweep
-from tillroll.operators.outliers import Trimming
+from tillroll.operators.outliers import IQR_MULTIPLIER, Trimming
 from tillroll.operators.rfm import most_valuable, rfm_table
 from tillroll.operators.sales import hourly_sales
 from tillroll.operators.segmentation import BOX_COX_CBRT, Features, Segmentation
@@ -23,14 +24,15 @@ from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, RFM_TABLE_COLUMNS, SCALE
 from tillroll.session import run_concurrently
 from tillroll.sources.tables import read_lines
 from tillroll.storage.folders import TableFolder, Tables, output_folder
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def full_analysis_box_cox(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, multiplier: float = IQR_MULTIPLIER
 ) -> DataFrame:
     """Reports, distributions, model selection and segments on Box-Cox and cube-root features."""
-    study = _Study.of(read_lines(spark, data_dir), output_folder(spark, output_dir))
+    study = _Study.of(read_lines(spark, data_dir), output_folder(spark, output_dir), multiplier)
     trimmed = study.trimming.apply(study.customers)
     before_and_after = partial(study.trimming.before_and_after, study.customers)
     reports = {
@@ -48,18 +50,19 @@ def full_analysis_box_cox(
     return study.run(BOX_COX_CBRT, k, reports, reports_on)
 
 
+@scratch_scope()
 def full_analysis_yeo_johnson(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, multiplier: float = IQR_MULTIPLIER
 ) -> DataFrame:
     """Reports, model selection and segments on Yeo-Johnson features, with labelled lines and their reports."""
-    study = _Study.of(read_lines(spark, data_dir), output_folder(spark, output_dir))
+    study = _Study.of(read_lines(spark, data_dir), output_folder(spark, output_dir), multiplier)
     reports = {"top_customers": most_valuable(study.customers)}
 
     def reports_on(segments: Segmentation) -> Tables:
-        labels = materialize(segments.all_customers().select("customer_id", "cluster_id", "line_count"))
+        labels = materialize(segments.all_customers().select("customer_id", "cluster_id"))
         labelled_sales = segment_reports.with_labels(study.sales, labels)
         return {
-            "labelled_lines": lambda: segment_reports.with_labels(study.clean_lines, labels),
+            "labelled_lines": lambda: study.cleaner.clean(labels),
             "cluster_means": segment_reports.means(segments.members()),
             "top_customers_per_cluster": segment_reports.top_members(segments.members()),
             "cluster_lines_by_country": segment_reports.lines_by_country(labelled_sales),
@@ -76,26 +79,24 @@ class _Study:
     """What both analyses derive from the raw lines, and the steps that they have in common."""
 
     output: TableFolder
-    lines: DataFrame
-    clean_lines: DataFrame
+    cleaner: Cleaner
     fated_sales: DataFrame
     sales: DataFrame
     customers: DataFrame
     trimming: Trimming
 
     @classmethod
-    def of(cls, lines: DataFrame, output: TableFolder) -> "_Study":
-        fated_lines, is_kept = with_fate(lines), F.col("fate") == KEPT
-        clean_lines = handle_missing(fated_lines.where(is_kept).drop("fate"))
-        fated_sales = materialize(hourly_sales(fated_lines, "fate"))
-        sales = fated_sales.where(is_kept)
+    def of(cls, lines: DataFrame, output: TableFolder, multiplier: float) -> "_Study":
+        cleaner = Cleaner.of(lines)
+        fated_sales = materialize(hourly_sales(cleaner.with_fate(), "fate"))
+        sales = fated_sales.where(F.col("fate") == KEPT)
         customers = rfm_table(sales)
-        return cls(output, lines, clean_lines, fated_sales, sales, customers, Trimming.fit(customers, RFM_FEATURES))
+        return cls(output, cleaner, fated_sales, sales, customers, Trimming.fit(customers, RFM_FEATURES, multiplier))
 
     def run(self, preset: str, k: int, reports: Tables, reports_on: Callable[[Segmentation], Tables]) -> DataFrame:
         """Store the common reports, the given ones and those on the segments; return the labelled customers."""
         common = {
-            "null_counts": quality.null_counts(self.lines),
+            "null_counts": quality.null_counts(self.cleaner.lines),
             "removal_audit": quality.removal_audit(self.fated_sales, self.customers, self.trimming),
             "customer_rfm": self.customers.select(*RFM_TABLE_COLUMNS),
             "revenue_by_country": revenue.by_country(self.sales),

@@ -1,25 +1,33 @@
 """The first steps that most jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.outliers import trim_outliers
-from tillroll.operators.rfm import rfm_table
+from tillroll.operators.rfm import Timeline, rfm_table
 from tillroll.operators.segmentation import Segmentation, SegmentModel, segment
 from tillroll.schemas import LINE_COLUMNS, RFM_COLUMNS, RFM_FEATURES
 from tillroll.sources.tables import CUSTOMERS, LINES, has_table, read_customers, read_feed, read_lines
 
+HISTORY_PERIOD, FEED_PERIOD = 0, 1
+
 
 def load_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after cleaning."""
     return clean_lines(read_lines(spark, data_dir))
 
 
-def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's id and RFM features: from the history or, in a folder without one, from a saved table."""
+def load_customers(spark: SparkSession, data_dir: str, with_revenue: bool = False) -> DataFrame:
+    """Each customer's id and RFM features: from the history or, in a folder without one, from a saved table.
+
+    `with_revenue` adds the exact `revenue`, which a saved table knows only as closely as its doubles do.
+    """
     if has_table(spark, data_dir, CUSTOMERS) and not has_table(spark, data_dir, LINES):
-        return read_customers(spark, data_dir)
-    return rfm_table(load_clean_lines(spark, data_dir)).select(*RFM_COLUMNS)
+        customers = read_customers(spark, data_dir).withColumn("revenue", F.col("monetary_value").cast("decimal(38,4)"))
+    else:
+        customers = rfm_table(load_clean_lines(spark, data_dir))
+    return customers.select(*RFM_COLUMNS, *["revenue"] * with_revenue)
 
 
 def load_trimmed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +47,8 @@ def segments_of(customers: DataFrame, model: str | None = None) -> Segmentation:
     return Segmentation.from_model(SegmentModel.load(customers.sparkSession, model), customers)
 
 
-def load_history_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw lines so far, without descriptions: the history, whose `line_id` is null, and each feed line once."""
-    feed = read_feed(spark, data_dir).select("line_id", *LINE_COLUMNS).drop("description").distinct()
-    return read_lines(spark, data_dir).drop("description").unionByName(feed, allowMissingColumns=True)
+def load_timeline(spark: SparkSession, data_dir: str) -> Timeline:
+    """All raw lines so far in two periods: the history, and then each line of the feed once."""
+    feed = read_feed(spark, data_dir).select("line_id", *LINE_COLUMNS).drop("description", "country").distinct()
+    lines = read_lines(spark, data_dir).unionByName(feed, allowMissingColumns=True)
+    return Timeline.of(lines, F.when(F.isnull("line_id"), HISTORY_PERIOD).otherwise(FEED_PERIOD))

@@ -1,6 +1,7 @@
 """Jobs that assess a segmentation and help to choose the number of segments.
 
 `model` is the path of a saved `segment_model`. Without it a job assesses the standard two segments.
+`multiplier` is the number of interquartile ranges from a quartile to its outlier fence.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,43 +11,52 @@ from tillroll.functions.transforms import YEO_JOHNSON
 from tillroll.operators import silhouette
 from tillroll.operators.kmeans import DEFAULT_SEED
 from tillroll.operators.model_selection import SEARCHES, Sweep, best_k, point_in, score_in_every_space
+from tillroll.operators.outliers import IQR_MULTIPLIER
 from tillroll.operators.segmentation import BOX_COX_CBRT, Features
 from tillroll.plans.inputs import load_customers, load_segments
 from tillroll.schemas import RFM_COLUMNS
 from tillroll.storage.folders import output_folder
 
 
-def elbow_curve_box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
+def elbow_curve_box_cox(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """Centres and inertia for 2 to 14 clusters on the Box-Cox and cube-root features."""
-    return _elbow_curve(spark, data_dir, BOX_COX_CBRT)
+    return _elbow_curve(spark, data_dir, BOX_COX_CBRT, multiplier)
 
 
-def elbow_curve_yeo_johnson(spark: SparkSession, data_dir: str) -> DataFrame:
+def elbow_curve_yeo_johnson(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """Centres and inertia for 1 to 10 clusters on the Yeo-Johnson features."""
-    return _elbow_curve(spark, data_dir, YEO_JOHNSON)
+    return _elbow_curve(spark, data_dir, YEO_JOHNSON, multiplier)
 
 
-def silhouette_curve_box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_curve_box_cox(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """Silhouettes for 2 to 5 clusters on the Box-Cox and cube-root features, on distances to the centres."""
-    return _silhouette_curve(spark, data_dir, BOX_COX_CBRT)
+    return _silhouette_curve(spark, data_dir, BOX_COX_CBRT, multiplier)
 
 
-def silhouette_curve_yeo_johnson(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_curve_yeo_johnson(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """Silhouettes for 1 to 10 clusters on the Yeo-Johnson features, measured on the raw RFM values."""
-    return _silhouette_curve(spark, data_dir, YEO_JOHNSON)
+    return _silhouette_curve(spark, data_dir, YEO_JOHNSON, multiplier)
 
 
-def silhouette_outline_box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silhouette plots for 2 to 5 clusters on the Box-Cox and cube-root features, as percentiles."""
+def silhouette_outline_box_cox(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
+    """The silhouette plots for 2 to 5 clusters on the Box-Cox and cube-root features, as estimated percentiles.
+
+    Silhouettes are measured against a fixed-size summary of each cluster, which keeps them within about 0.01, and a
+    percentile may be off by 0.1% of the ranks. The counts are exact.
+    """
     search = SEARCHES[BOX_COX_CBRT]
-    return _sweep(spark, data_dir, BOX_COX_CBRT, search.silhouette_ks).silhouette_outline(search.space)
+    return _sweep(spark, data_dir, BOX_COX_CBRT, search.silhouette_ks, multiplier).silhouette_outline(search.space)
 
 
 def segment_customers_best_k(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_k: int = 10,
+    multiplier: float = IQR_MULTIPLIER,
 ) -> DataFrame:
     """Label the customers with the number of segments that has the best silhouette, and save that model."""
-    sweep = _sweep(spark, data_dir, YEO_JOHNSON, range(1, max_k + 1))
+    sweep = _sweep(spark, data_dir, YEO_JOHNSON, range(1, max_k + 1), multiplier)
     scores = sweep.silhouettes("scaled")
     k = best_k(scores)
     chosen = sweep.segmentation(k)
@@ -80,17 +90,17 @@ def silhouette_sampled(
     return silhouette.sampled_silhouettes(_members(spark, data_dir, model), "customer_id", size, seed)
 
 
-def _elbow_curve(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
-    return _sweep(spark, data_dir, preset, SEARCHES[preset].elbow_ks).curve()
+def _elbow_curve(spark: SparkSession, data_dir: str, preset: str, multiplier: float) -> DataFrame:
+    return _sweep(spark, data_dir, preset, SEARCHES[preset].elbow_ks, multiplier).curve()
 
 
-def _silhouette_curve(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+def _silhouette_curve(spark: SparkSession, data_dir: str, preset: str, multiplier: float) -> DataFrame:
     search = SEARCHES[preset]
-    return search.silhouette_curve(_sweep(spark, data_dir, preset, search.silhouette_ks))
+    return search.silhouette_curve(_sweep(spark, data_dir, preset, search.silhouette_ks, multiplier))
 
 
-def _sweep(spark: SparkSession, data_dir: str, preset: str, ks: range) -> Sweep:
-    return Sweep.fit(Features.fit(load_customers(spark, data_dir), preset), ks)
+def _sweep(spark: SparkSession, data_dir: str, preset: str, ks: range, multiplier: float) -> Sweep:
+    return Sweep.fit(Features.fit(load_customers(spark, data_dir), preset, multiplier=multiplier), ks)
 
 
 def _members(spark: SparkSession, data_dir: str, model: str | None) -> DataFrame:

@@ -10,6 +10,7 @@ from tillroll.incremental.clean_lines import CleanLineTable
 from tillroll.incremental.customers import CustomerTable
 from tillroll.sources.tables import read_feed, read_lines
 from tillroll.storage.folders import output_folder
+from tillroll.storage.scratch import scratch_scope
 
 
 def merge_feed_into_clean_lines(
@@ -39,6 +40,7 @@ def customer_rfm_upsert(
     return table.changes_since_history()
 
 
+@scratch_scope()
 def customer_rfm_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[str] = ()
 ) -> DataFrame:

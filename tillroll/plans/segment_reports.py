@@ -6,8 +6,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.incremental.backfill import monthly_snapshots
+from tillroll.functions.lines import has_customer
+from tillroll.incremental.backfill import monthly_snapshots, monthly_timeline
 from tillroll.operators import segment_reports
+from tillroll.operators.cleaning import Cleaner
 from tillroll.operators.distributions import scatter_grid
 from tillroll.operators.rfm import rfm_table
 from tillroll.operators.sales import sum_sales
@@ -17,16 +19,17 @@ from tillroll.schemas import RFM_FEATURES
 from tillroll.session import run_concurrently
 from tillroll.sources.tables import read_lines
 from tillroll.storage.folders import output_folder
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def label_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Store every clean line with its customer's segment, which is null for outlier customers."""
-    lines = load_clean_lines(spark, data_dir)
-    labelled = segment_reports.with_labels(lines, _labelled_customers(lines, model))
-    return output_folder(spark, output_dir).write("labelled_lines", labelled)
+    cleaner = Cleaner.of(read_lines(spark, data_dir).where(has_customer()))
+    labels = _labelled_customers(cleaner.clean(), model).select("customer_id", "cluster_id")
+    return output_folder(spark, output_dir).write("labelled_lines", cleaner.clean(labels))
 
 
 def cluster_means(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
@@ -53,10 +56,11 @@ def segment_revenue_share(spark: SparkSession, data_dir: str, model: str | None
 
 def segment_history(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Size and mean features of each segment, and of the outliers, at every month's end under one fixed model."""
+    timeline = monthly_timeline(read_lines(spark, data_dir))
     fixed_model, snapshots = run_concurrently(
         spark,
-        lambda: SegmentModel.load(spark, model) if model else load_segments(spark, data_dir).model,
-        lambda: monthly_snapshots(read_lines(spark, data_dir)),
+        lambda: SegmentModel.load(spark, model) if model else segments_of(rfm_table(timeline.sales())).model,
+        lambda: monthly_snapshots(timeline),
     )
     segment = segment_reports.segment_name("outlier").alias("segment")
     return segment_reports.means(fixed_model.score(snapshots), by=["month_end", segment])

@@ -2,33 +2,44 @@
 
 from functools import partial
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.transforms import YEO_JOHNSON
-from tillroll.ml import FeatureScaler, OutlierTrimmer
+from tillroll.functions.transforms import YEO_JOHNSON, FixedTransform, asinh
+from tillroll.ml import FeatureScaler, OutlierTrimmer, fit_ranked_kmeans
 from tillroll.operators import segment_reports
-from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.country_segments import segment_each_country
 from tillroll.operators.kmeans import DEFAULT_SEED, MAX_ITERATIONS, TOLERANCE
-from tillroll.operators.outliers import Trimming
-from tillroll.operators.rfm import rfm_snapshots, rfm_table
+from tillroll.operators.outliers import IQR_MULTIPLIER, Trimming
+from tillroll.operators.rfm import rfm_table
 from tillroll.operators.segmentation import BOX_COX_CBRT, Features, Segmentation, SegmentModel, segment
-from tillroll.plans.inputs import load_clean_lines, load_customers, load_history_and_feed, load_segments
+from tillroll.plans.inputs import (
+    FEED_PERIOD,
+    HISTORY_PERIOD,
+    load_clean_lines,
+    load_customers,
+    load_segments,
+    load_timeline,
+)
 from tillroll.schemas import RFM_COLUMNS, RFM_FEATURES, SCALED_FEATURES
 from tillroll.session import run_concurrently
 from tillroll.storage.folders import output_folder
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def segment_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, preset: str = YEO_JOHNSON, k: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    preset: str = YEO_JOHNSON,
+    k: int = 2,
+    multiplier: float = IQR_MULTIPLIER,
 ) -> DataFrame:
     """Store the customers' segments and their model. They are the same on every run; segment 0 spends least."""
-    segments = segment(load_customers(spark, data_dir), preset, k)
+    segments = segment(load_customers(spark, data_dir), preset, k, multiplier)
     tables = {
         "labelled_customers": segments.members().select(*RFM_COLUMNS, "cluster_id"),
         "segment_model": segments.model.to_table(spark),
@@ -37,26 +48,45 @@ def segment_customers(
 
 
 def segment_customers_mllib(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 2,
+    seed: int = DEFAULT_SEED,
+    multiplier: float = IQR_MULTIPLIER,
 ) -> DataFrame:
-    """Segment with MLlib's k-means on Yeo-Johnson features, and save all steps as one Spark ML model."""
+    """Segment with MLlib's k-means on Yeo-Johnson features, and save all steps as one Spark ML model.
+
+    Segment 0 spends least. Any Python application that has this package installed can load the model.
+    """
     features, scaled = list(RFM_FEATURES), list(SCALED_FEATURES)
     customers = load_customers(spark, data_dir)
-    trimmer = OutlierTrimmer(inputCols=features).fit(customers)
-    if len(trimmer.transform(customers).take(2)) < 2:
-        # MLlib cannot fit a model to fewer than two rows.
-        return trimmer.transform(customers).withColumn("cluster_id", F.lit(0))
     stages = [
-        trimmer,
+        OutlierTrimmer(inputCols=features, multiplier=multiplier),
         FeatureScaler(inputCols=features, outputCols=scaled, transforms=[YEO_JOHNSON] * len(features)),
-        VectorAssembler(inputCols=scaled, outputCol="features"),
-        KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE**0.5, predictionCol="cluster_id"),
     ]
-    model = Pipeline(stages=stages).fit(customers)
+    preparation = Pipeline(stages=stages).fit(customers)
+    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE**0.5)
+    model = PipelineModel([*preparation.stages, *fit_ranked_kmeans(kmeans, preparation.transform(customers), scaled)])
     model.write().overwrite().save(output_folder(spark, output_dir).path("ml_model"))
     return model.transform(customers).select(*RFM_COLUMNS, "cluster_id")
 
 
+def segment_with_own_transforms(
+    spark: SparkSession, data_dir: str, k: int = 2, multiplier: float = IQR_MULTIPLIER
+) -> DataFrame:
+    """Segments on ln(1 + frequency), asinh(monetary value) and plain recency, with each centre in original units.
+
+    This is also the pattern for segmenting on any transforms of one's own.
+    """
+    own = {"frequency": FixedTransform(F.log1p, F.expm1), "monetary_value": FixedTransform(asinh, F.sinh)}
+    segments = segment(load_customers(spark, data_dir), own, k, multiplier)
+    typical = [F.col(feature).alias(f"typical_{prefix}") for feature, prefix in segment_reports.REPORT_PREFIXES.items()]
+    centres = segments.typical_customers().select("cluster_id", *typical)
+    members = segments.members().join(F.broadcast(centres), "cluster_id")
+    return members.select("customer_id", *SCALED_FEATURES, *centres.columns)
+
+
 def segment_model_summary(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """The centres, sizes and inertia of the segments."""
     return load_segments(spark, data_dir, model).summary()
@@ -73,16 +103,16 @@ def centroid_distances(spark: SparkSession, data_dir: str, model: str | None = N
 
 
 def segment_customers_per_country(
-    spark: SparkSession, data_dir: str, preset: str = YEO_JOHNSON, k: int = 2
+    spark: SparkSession, data_dir: str, preset: str = YEO_JOHNSON, k: int = 2, multiplier: float = IQR_MULTIPLIER
 ) -> DataFrame:
     """Segments from a separate model for each country's customers."""
-    return segment_each_country(load_clean_lines(spark, data_dir), preset, k)
+    return segment_each_country(load_clean_lines(spark, data_dir), preset, k, multiplier)
 
 
-def preset_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def preset_agreement(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """The segments of the two feature presets against each other, to see how much the choice matters."""
     customers = load_customers(spark, data_dir)
-    trimming = Trimming.fit(customers, RFM_FEATURES)
+    trimming = Trimming.fit(customers, RFM_FEATURES, multiplier)
     presets = {"yeo_johnson_cluster": YEO_JOHNSON, "box_cox_cluster": BOX_COX_CBRT}
 
     def fit(preset: str) -> SegmentModel:
@@ -95,6 +125,7 @@ def preset_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.cross_tabulate(labelled, list(presets))
 
 
+@scratch_scope()
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
 ) -> DataFrame:
@@ -102,21 +133,21 @@ def score_with_saved_model(
 
     `model` is by default `segment_model` in the output folder. If there is none, it is first fitted on the history.
     """
-    output = output_folder(spark, output_dir)
+    output, timeline = output_folder(spark, output_dir), load_timeline(spark, data_dir)
+
+    def fit_to_history() -> DataFrame:
+        return segment(rfm_table(timeline.sales(until=HISTORY_PERIOD))).model.to_table(spark)
 
     def load_model() -> SegmentModel:
         if model is None:
-            output.write_once("segment_model", lambda: load_segments(spark, data_dir).model.to_table(spark))
+            output.write_once("segment_model", fit_to_history)
         return SegmentModel.load(spark, model or output.path("segment_model"))
 
-    saved, customers = run_concurrently(
-        spark, load_model, lambda: rfm_table(clean_lines(load_history_and_feed(spark, data_dir)))
-    )
+    saved, customers = run_concurrently(spark, load_model, lambda: rfm_table(timeline.sales()))
     return output.write("scored_customers", saved.score(customers.select(*RFM_COLUMNS)))
 
 
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_migration(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """How many customers move between segments when the model is refitted with the feed's lines."""
-    came_with_feed = F.col("line_id").isNotNull().cast("int")
-    before_and_after = rfm_snapshots(load_history_and_feed(spark, data_dir), came_with_feed, cutoffs=[0, 1])
-    return segment_reports.migration(segment(materialize(before_and_after)).all_customers())
+    before_and_after = materialize(load_timeline(spark, data_dir).snapshots([HISTORY_PERIOD, FEED_PERIOD]))
+    return segment_reports.migration(segment(before_and_after, multiplier=multiplier).all_customers())

@@ -10,12 +10,20 @@ from tillroll.incremental.batching import split_by_time
 from tillroll.incremental.workbooks import WorkbookStore
 from tillroll.operators import revenue
 from tillroll.operators.cleaning import clean_lines, enrich
+from tillroll.operators.outliers import IQR_MULTIPLIER
 from tillroll.operators.rfm import rfm_table
 from tillroll.operators.segmentation import SegmentModel, segment
 from tillroll.schemas import RFM_COLUMNS, RFM_TABLE_COLUMNS
 from tillroll.sources.tables import read_uploads
+from tillroll.sources.workbook_profile import column_profile
 from tillroll.sources.workbooks import WorkbookTables, checked_rows, current_lines, load_workbooks, rejections
 from tillroll.storage.folders import TableFolder, output_folder
+from tillroll.storage.scratch import scratch_scope
+
+
+def workbook_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded spreadsheet's columns before loading: headers, kinds of cell, date system and span of dates."""
+    return column_profile(read_uploads(spark, data_dir))
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,6 +47,7 @@ def workbook_upsert(
     return store.current_lines()
 
 
+@scratch_scope()
 def workbooks_to_revenue_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From spreadsheets to stored clean lines, the RFM table and four revenue reports. A rerun replaces them."""
     output = output_folder(spark, output_dir)
@@ -49,13 +58,19 @@ def workbooks_to_revenue_reports(spark: SparkSession, data_dir: str, output_dir:
     return reduce(DataFrame.union, [stored[name] for name in reports])
 
 
+@scratch_scope()
 def workbooks_to_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, preset: str = YEO_JOHNSON, k: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    preset: str = YEO_JOHNSON,
+    k: int = 2,
+    multiplier: float = IQR_MULTIPLIER,
 ) -> DataFrame:
     """From spreadsheets to labelled customers and a saved model; outliers get a null label.
 
     Each stage stores its table, and a run in the same output folder skips the stages that are finished. The
-    model and labels lie in a folder per preset and k, so trying another one reuses the earlier stages.
+    model and labels lie in a folder per preset, k and multiplier, so trying another one reuses the earlier stages.
     """
     output, uploads = output_folder(spark, output_dir, "workbooks_to_segments"), read_uploads(spark, data_dir)
     _require_same_uploads(output, uploads)
@@ -67,8 +82,8 @@ def workbooks_to_segments(
     customers = output.write_once("customer_rfm", lambda: rfm_table(lines).select(*RFM_TABLE_COLUMNS))
     customers = customers.select(*RFM_COLUMNS)
 
-    variant = output.subfolder(f"{preset}_k{k}")
-    model = variant.write_once("segment_model", lambda: segment(customers, preset, k).model.to_table(spark))
+    variant = output.subfolder(f"{preset}_k{k}" + ("" if multiplier == IQR_MULTIPLIER else f"_iqr{multiplier:g}"))
+    model = variant.write_once("segment_model", lambda: segment(customers, preset, k, multiplier).model.to_table(spark))
     return variant.write_once(
         "labelled_customers", lambda: SegmentModel.from_table(model).score(customers).drop("distance")
     )
