@@ -29,6 +29,10 @@ def sketched_quantiles(values: DataFrame, by: Sequence[str], probabilities: Sequ
     )
     group = Window.partitionBy(*by)
     ranks = {"rank": F.sum("weight").over(group.orderBy("value")), "total": F.sum("weight").over(group)}
-    quantiles = [F.min(F.when(F.col("rank") >= p * F.col("total"), F.col("value"))) for p in probabilities]
-    ranked = weighted.where("weight > 0 OR step = 0").withColumns(ranks)
+    quantiles = [
+        F.max("value") if p == 1 else F.min(F.when(F.col("rank") >= p * F.col("total"), F.col("value")))
+        for p in probabilities
+    ]
+    # The first and the last step are a lane's exact extremes, and stay even if they weigh nothing.
+    ranked = weighted.where(f"weight > 0 OR step IN (0, {STEPS})").withColumns(ranks)
     return ranked.groupBy(*by).agg(F.sum("weight").alias("value_count"), F.array(*quantiles).alias("quantiles"))
