@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import batch_udf, bound_arrow_batches, document_key, for_heavy_work
+from tillroll.operators.joins import join_stored
 from tillroll.sizing import cores, size_in_bytes
 from tillroll.storage.scratch import materialize
 
@@ -153,7 +154,11 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Up to `size` different texts per language, numbered by `draw`. Only those few texts are shuffled."""
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     rows = usable.select(document_key().alias("key"), F.col("lang").cast("string"), "text")
-    texts = rows.groupBy("lang", "key.text_hash").agg(F.min("key.doc_id").alias("doc_id"))
+    texts = materialize(rows.groupBy("lang", "key.text_hash").agg(F.min("key.doc_id").alias("doc_id")))
+    counts = materialize(texts.groupBy("lang").agg(F.count("*").alias("row_count")))
+    # Hashes are uniform, so a hash tells a text's rough place. Only those near the front are ranked in one task.
+    rough_place = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("row_count")
+    texts = join_stored(texts, counts, ["lang"], "inner", counts).where(rough_place <= 2 * size + 64)
     draw = F.row_number().over(Window.partitionBy("lang").orderBy("text_hash"))
     drawn = texts.select("lang", F.struct("doc_id", "text_hash").alias("key"), draw.alias("draw"))
     drawn = materialize(drawn.where(F.col("draw") <= size))
