@@ -6,12 +6,15 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.corpora import awkward_rows, docs_frame, prose
 from tests.query_plans import plan_of, record_stored_plans
 from tests.tables import rows_of
 from tillroll.llm import queries
 from tillroll.llm.identifiers import BASE_KINDS, listed_terms
-from tillroll.llm.sanitise import Policy, find_personal_data, sanitise
+from tillroll.llm.sanitise import TILE_SIDE, Policy, find_personal_data, sanitise
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -86,7 +89,9 @@ def test_terms_that_give_an_entity_away_are_removed_or_cut_to_a_safe_stem(spark)
     assert rows_of(result.select("doc_id", "text", "n_chars", "spans")) == rows_of(expected)
 
 
-def test_disclosure_follows_the_counts_of_the_whole_corpus_with_a_hot_entity(spark, large_tables):
+@pytest.mark.parametrize("side", [TILE_SIDE, 1])
+def test_disclosure_follows_the_counts_of_the_whole_corpus_with_a_hot_entity(spark, large_tables, monkeypatch, side):
+    monkeypatch.setattr("tillroll.llm.sanitise.TILE_SIDE", side)
     texts = [f"{prose(n % 50, 12)} {prose(n, 12)} u{n % 25}@example.com 10.0.0.{n % 25}" for n in range(75)]
     texts += [f"{prose(n, 15)} helpdesk hot@example.com" for n in range(100, 180)]
     texts += [prose(n, 30) for n in range(200, 260)] + [texts[0]] * 25
@@ -114,6 +119,21 @@ def test_disclosure_follows_the_counts_of_the_whole_corpus_with_a_hot_entity(spa
     assert len(expected) > 100 and rows_of(spans.where("kind = 'term'").select("doc_id", "start", "end")) == expected
 
 
+def test_a_directory_is_shared_among_tasks_and_its_common_words_meet_no_entity(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.sanitise.TILE_SIDE", 8)
+    entries = [f"room {700 + n} is that of u{n}@example.com" for n in range(60)]
+    texts = ["\n".join(entries), *entries, *["that is the room of nobody"] * 100]
+    stored = record_stored_plans(monkeypatch)
+    result = rows_of(sanitise(docs_frame(spark, enumerate(texts))).select("doc_id", "text"))
+    masked = "room [TERM] is that of [EMAIL]"
+    assert result == list(enumerate(["\n".join([masked] * 60), *[masked] * 60, *texts[61:]]))
+
+    (meetings,) = (table for table in stored if {"text_id", "form", "entity"} <= set(table.columns))
+    per_task = [row["count"] for row in meetings.groupBy(F.spark_partition_id()).count().collect()]
+    # Only the room numbers are left, each as itself and as its stem.
+    assert sum(per_task) == 2 * (60 * 60 + 60) and max(per_task) < sum(per_task) / 3
+
+
 def test_an_entity_in_every_document_discloses_nothing_and_an_empty_table_stays_empty(spark, empty):
     docs = docs_frame(spark, [(1, "ask a@b.cd"), (2, "do ask a@b.cd")])
     assert rows_of(sanitise(docs).select("text")) == [("ask [EMAIL]",), ("do ask [EMAIL]",)]

@@ -16,10 +16,13 @@ from tillroll.llm.documents import keyed_rows, spread, with_text
 from tillroll.llm.identifiers import BASE_KINDS, Kind, identifier_spans, labelled, may_hold, no_spans
 from tillroll.llm.spans import let, matches, reach, replace
 from tillroll.operators.joins import join_lookup, join_stored
+from tillroll.sizing import task_slots
 from tillroll.storage.scratch import materialize
 
 TERM = "term"
 TERM_PATTERN = r"[\p{L}\p{M}]++|\p{N}++"
+# One task compares about so many of a text's terms with about so many of its entities.
+TILE_SIDE = 1024
 
 
 @dataclass(frozen=True)
@@ -73,10 +76,13 @@ def _disclosing_spans(docs: DataFrame, holders: DataFrame, policy: Policy) -> Da
     exposed = holders.join(mentions, "text_id", "left_semi")
     terms = exposed.select("text_id", F.explode(_terms_outside_spans(len(policy.kinds))).alias("span"))
     terms = materialize(terms.withColumn("forms", _forms(F.col("span.value"), policy)))
-    forms = terms.select("text_id", F.explode("forms").alias("form")).distinct()
-    meetings = materialize(forms.join(mentions, "text_id"))
 
-    risky = materialize(_disclosures(docs, meetings, policy).where(F.col("disclosure") >= policy.generalise_at))
+    # Most terms are too common to disclose an entity even if they always came with it. Such a pair is never stored.
+    corpus_docs = docs.count()
+    could_disclose = _disclosure(F.least("entity_docs", "form_docs"), corpus_docs) >= policy.generalise_at
+    meetings = materialize(_meetings(_recurring_forms(docs, terms, policy), mentions).where(could_disclose))
+
+    risky = materialize(_risky_pairs(meetings, corpus_docs, policy))
     risks = join_stored(meetings, risky.drop("row_count"), ["entity", "form"], "inner", key_sizes=risky)
     risks = risks.groupBy("text_id", "form").agg(F.max("disclosure").alias("disclosure"))
     stem_risks = risks.select("text_id", F.col("form").alias("stem"), F.col("disclosure").alias("stem_disclosure"))
@@ -105,21 +111,48 @@ def _mentions(holders: DataFrame, policy: Policy) -> DataFrame:
     return join_stored(mentions, chosen.select("entity", "entity_docs"), ["entity"], "inner", key_sizes=chosen)
 
 
-def _disclosures(docs: DataFrame, meetings: DataFrame, policy: Policy) -> DataFrame:
-    """The `disclosure` of each `entity` by each `form` that meets it in enough texts, which number `row_count`."""
-    counts = F.count("*").alias("row_count"), F.sum("copies").alias("shared_docs")
-    together = meetings.groupBy("entity", "entity_docs", "form").agg(*counts)
-    together = materialize(together.where(F.col("row_count") >= policy.min_texts))
-
-    terms = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), 0))
-    forms = F.flatten(F.transform(F.transform(terms, lambda term: F.lower(term)), lambda term: _forms(term, policy)))
+def _recurring_forms(docs: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """A stored table of each `form` of enough different texts, with each of those and its `form_docs` in all."""
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), 0))
+    forms = F.flatten(F.transform(F.transform(words, lambda word: F.lower(word)), lambda word: _forms(word, policy)))
     in_documents = spread(docs.select("doc_id", "text")).select(F.explode(F.array_distinct(forms)).alias("form"))
     frequencies = in_documents.groupBy("form").agg(F.count("*").alias("form_docs"))
 
-    information = F.log(docs.count() / F.col("entity_docs"))
-    revealed = information + F.log(F.col("shared_docs") / F.col("form_docs"))
-    measured = join_lookup(together, frequencies, ["form"], "inner")
-    return measured.select("entity", "form", "row_count", F.try_divide(revealed, information).alias("disclosure"))
+    in_texts = terms.select("text_id", F.explode("forms").alias("form")).distinct()
+    supported = in_texts.groupBy("form").agg(F.count("*").alias("row_count"))
+    recurring = materialize(supported.where(F.col("row_count") >= policy.min_texts).join(frequencies, "form"))
+    return materialize(join_stored(in_texts, recurring.drop("row_count"), ["form"], "inner", key_sizes=recurring))
+
+
+def _meetings(forms: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The forms beside the entities of the same text. A text with very many is cut into tiles for separate tasks."""
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("text_id").agg(F.ceil(F.count("*") / TILE_SIDE).alias(f"{name}_strips"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_strip = F.pmod(own, f"{own}_strips").alias(f"{own}_strip")
+        other_strips = F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)).alias(f"{other}_strip")
+        copies = rows.join(grids, "text_id").select(*rows.columns, own_strip, other_strips)
+        return copies.repartition(task_slots(rows.sparkSession), *tile)
+
+    grids = strips(forms, "form").join(strips(mentions, "entity"), "text_id")
+    tile = ["text_id", "form_strip", "entity_strip"]
+    return tiled(forms, "form", "entity").join(tiled(mentions, "entity", "form"), tile).drop(*tile[1:])
+
+
+def _risky_pairs(meetings: DataFrame, corpus_docs: int, policy: Policy) -> DataFrame:
+    """Each `entity` and `form` with too high a `disclosure`, if they meet in enough texts, which number `row_count`."""
+    counts = F.count("*").alias("row_count"), _disclosure(F.sum("copies"), corpus_docs).alias("disclosure")
+    measured = meetings.groupBy("entity", "entity_docs", "form", "form_docs").agg(*counts)
+    is_risky = (F.col("row_count") >= policy.min_texts) & (F.col("disclosure") >= policy.generalise_at)
+    return measured.where(is_risky).drop("entity_docs", "form_docs")
+
+
+def _disclosure(shared_docs: Column, corpus_docs: int) -> Column:
+    """The share of an entity's information that a form reveals. Null for an entity in every document."""
+    information = F.log(corpus_docs / F.col("entity_docs"))
+    return F.try_divide(information + F.log(shared_docs / F.col("form_docs")), information)
 
 
 def _terms_outside_spans(precedence: int) -> Column:
