@@ -1,5 +1,7 @@
 """Removing repeated runs of sentences, against one pass over the corpus in order."""
 
+import re
+
 import pytest
 
 from tests.llm.corpora import awkward_rows, docs_frame, prose
@@ -60,6 +62,28 @@ def test_the_first_occurrence_stays_and_everything_else_is_untouched(spark):
     assert rows_of(result.select("doc_id", "text", "n_chars")) == [(*row, len(row[1])) for row in remaining]
 
 
+def run_on(seed: int, words: int) -> str:
+    return " ".join(re.findall(r"\w+", prose(seed, words)))
+
+
+def test_text_without_stops_is_cut_into_short_sentences_and_loses_nothing():
+    text = f" Hello there. {run_on(1, 200)}\u2003{'la ' * 70}end. {run_on(2, 50)}"
+    bounds, words = sentences(text)
+    assert [text[start:end].split() for start, end in zip(bounds, bounds[1:])] == words
+    assert sum(words, []) == text.split()
+    assert max(map(len, words[:-1])) <= 12 and len(words[-1]) == 50
+
+
+def test_a_passage_of_over_fifty_words_is_found_anywhere_in_text_without_stops(spark):
+    passages = [run_on(seed, 51) for seed in range(900, 940)]
+    rows = [(n, f"{run_on(n, 5 + n % 37)} {passages[n % 40]} {run_on(500 + n, 5 + n % 23)}") for n in range(120)]
+    result = rows_of(remove_repeated_spans(docs_frame(spark, rows)).select("doc_id", "text"))
+    assert result[:40] == rows[:40]
+    for (n, text), (_, original) in zip(result[40:], rows[40:], strict=True):
+        assert len(original.split()) - len(text.split()) >= 25
+        assert text.startswith(run_on(n, 5 + n % 37)) and text.endswith(run_on(500 + n, 5 + n % 23))
+
+
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(sentences=2, min_words=1, long_words=1000)])
 def test_a_corpus_with_a_passage_in_every_third_document_matches_one_pass(spark, large_tables, rule):
     shared = [prose(seed, 70) for seed in range(500, 504)]

@@ -1,16 +1,18 @@
 """Removing passages that repeat anywhere in the corpus, by hashes of sliding runs of sentences."""
 
 import re
+import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from tillroll.storage.scratch import materialize
 # A sentence ends with its line, at . ! ? or … before white space, or at an ideographic stop. Closing quotes and
 # brackets, and the white space that follows, belong to it.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=\n)|["'”’»)\]」]*+(?:(?=\s)|(?<=[。！？」])))\s*+""")
+_WORD = re.compile(r"\S+")
+# Text that runs on for more words than the first number is cut into sentences of at most the second.
+RUN_ON_WORDS, CLAUSE_WORDS = 50, 12
 _HASH_BYTES = 16
 _SPAN_SCHEMA = (
     "key struct<doc_id: bigint, text_hash: bigint>, hash_high bigint, hash_low bigint, start int, end int, seen boolean"
@@ -98,12 +103,33 @@ def _shortened(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def sentences(text: str) -> tuple[list[int], list[list[str]]]:
-    """Where each sentence starts and the last one ends, and the words of each."""
+    """Where each sentence starts and the last one ends, and the words of each.
+
+    Transcripts and lists have no stops, and a passage within them would never be a sentence of its own. Such text
+    is cut at places that depend on the nearby words alone, so a passage is cut alike wherever it stands.
+    """
     bounds = [len(text) - len(text.lstrip())]
     bounds += [match.end() for match in _SENTENCE_END.finditer(text, bounds[0])]
     if bounds[-1] < len(text):
         bounds.append(len(text))
-    return bounds, [text[start:end].split() for start, end in zip(bounds, bounds[1:])]
+    starts, words = [], []
+    for start, end in pairwise(bounds):
+        own = text[start:end].split()
+        if len(own) <= RUN_ON_WORDS:
+            starts.append(start)
+            words.append(own)
+            continue
+        places, firsts = [word.start() for word in _WORD.finditer(text, start, end)], _clause_starts(own)
+        starts += [places[first] for first in firsts]
+        words += [own[first:stop] for first, stop in pairwise([*firsts, len(own)])]
+    return [*starts, bounds[-1]], words
+
+
+def _clause_starts(words: list[str]) -> list[int]:
+    """The first word, and the one with the least hash among any `CLAUSE_WORDS` in a row (Schleimer et al. 2003)."""
+    hashes = np.fromiter((zlib.crc32(word.encode()) for word in words), np.uint32)
+    least = sliding_window_view(hashes, CLAUSE_WORDS).argmin(axis=1)
+    return np.union1d(0, least + np.arange(len(least))).tolist()
 
 
 def _spans_of(text: str, rule: SpanRule) -> tuple[bytes, list[int]]:
