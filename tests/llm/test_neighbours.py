@@ -60,6 +60,21 @@ def test_descent_finds_the_true_graph_and_a_narrow_beam_the_true_neighbours(spar
     assert recall(found, exact) > 0.95
 
 
+def test_a_beam_that_is_too_narrow_is_widened_and_never_passes_unnoticed(spark, monkeypatch):
+    ids, vectors = list(range(400)), np.random.default_rng(7).normal(size=(400, 32))
+    embeddings = embeddings_frame(spark, ids, vectors)
+    index, asking = NeighbourIndex.build(embeddings, degree=2), embeddings.where("vec_id % 10 = 0")
+    exact = {(row[0], row[2]) for row in brute_force(ids, vectors, ids[::10], 5)}
+
+    found = index.search_to_recall(asking, 5, beam=96).collect()
+    reached = len({(row.query_id, row.vec_id) for row in found} & exact) / len(exact)
+    assert reached >= 0.93 and {row.probe_recall for row in found} == {reached}
+
+    monkeypatch.setattr("tillroll.llm.neighbours.MAX_BEAM", 96)
+    with pytest.raises(RuntimeError, match="with a beam of 96"):
+        index.search_to_recall(asking, 5, beam=96)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, large_tables):
     usable = {0: [1, 0], 7: [2, 0], 3: [4, 0], 5: [1, 0], 50: [0, -1], -100: [-1, 1e-30]}
     odd = {100: None, 150: [0, 0], 200: [1, None], 250: [np.nan, 1], 300: [np.inf, 1], 350: []}
@@ -72,7 +87,9 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, large_tab
 @pytest.mark.parametrize("ids", [[], [0]])
 def test_without_candidates_there_are_no_neighbours(spark, ids):
     embeddings = embeddings_frame(spark, ids, [[1.0]] * len(ids))
-    found = NeighbourIndex.build(embeddings).search(embeddings, 5)
+    index = NeighbourIndex.build(embeddings)
+    assert index.search_to_recall(embeddings, 5).collect() == []
+    found = index.search(embeddings, 5)
     assert found.collect() == [] and [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
 
 

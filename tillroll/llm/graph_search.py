@@ -20,10 +20,12 @@ from tillroll.llm.vectors import NO_SCORE, best_per_owner, unit_matrix
 from tillroll.storage.scratch import materialize
 
 BEAM = 192
-# One task advances about so many queries at a time.
+# One task advances about so many queries at a time, and fewer in proportion if their beams are wider than that.
 QUERY_GROUP = 64
 # With more queries per block than this, the blocks are copied and each copy serves a share of the queries.
 QUERIES_PER_BLOCK = 128
+# With this beam a single query fills a task.
+MAX_BEAM = BEAM * QUERY_GROUP
 
 FOUND_SCHEMA = "query bigint, nodes array<bigint>, scores array<float>"
 _REPLY_SCHEMA = f"{FOUND_SCHEMA}, onward array<array<bigint>>"
@@ -34,7 +36,7 @@ _NUMBERS_AT_ONCE = 2**21
 
 def search_graph(graph: DataFrame, size: int, blocks: int, queries: DataFrame, beam: int = BEAM) -> DataFrame:
     """For each `query` and `unit`, its final beam in a `graph` of `node`, `unit` and `neighbours`, best first."""
-    query_count = queries.count()
+    load = queries.count() * math.ceil(beam / BEAM)
     # Nodes are numbered in the order of a hash, so any run of them is a random sample.
     first = F.pmod(F.xxhash64("unit"), F.lit(size))
     entries = F.transform(F.sequence(first, first + min(beam, size) - 1), lambda node: F.array(node % size))
@@ -42,13 +44,13 @@ def search_graph(graph: DataFrame, size: int, blocks: int, queries: DataFrame, b
     active, finished = queries.select("query", *empty, "unit", entries.alias("frontier")), []
 
     def by_group(rows: DataFrame):
-        group = F.pmod(F.xxhash64("query"), F.lit(math.ceil(query_count / QUERY_GROUP) or 1))
+        group = F.pmod(F.xxhash64("query"), F.lit(math.ceil(load / QUERY_GROUP) or 1))
         return rows.withColumn("group", group).groupBy("group")
 
     while True:
         floor = F.coalesce(F.get("scores", beam - 1), F.lit(NO_SCORE).cast("float"))
         requests = active.select("query", "unit", floor.alias("floor"), F.explode("frontier").alias("wanted"))
-        visits = visit_blocks(requests.withColumn("block", F.col("wanted")[0] % blocks), graph, blocks, query_count)
+        visits = visit_blocks(requests.withColumn("block", F.col("wanted")[0] % blocks), graph, blocks, load)
         replies = visits.applyInArrow(lambda asked, block: _reply(asked, block, beam), _REPLY_SCHEMA)
         answered = by_group(active.drop("frontier")).cogroup(by_group(replies))
         state = materialize(answered.applyInArrow(lambda old, new: _advance(old, new, beam, blocks), _STATE_SCHEMA))

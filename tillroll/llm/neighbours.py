@@ -1,5 +1,6 @@
 """Nearest neighbours by cosine: an NN-descent graph of all vectors, searched greedily."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import list_column, offsets_of
-from tillroll.llm.graph_search import BEAM, FOUND_SCHEMA, search_graph, visit_blocks
+from tillroll.llm.graph_search import BEAM, FOUND_SCHEMA, MAX_BEAM, search_graph, visit_blocks
 from tillroll.llm.nn_descent import DEGREE, build_graph
 from tillroll.llm.vectors import cosine, distinct_vectors, unit_matrix, usable_vectors
 from tillroll.operators.joins import join_lookup
@@ -17,10 +18,17 @@ from tillroll.operators.ranking import with_sort_position
 from tillroll.sizing import cores
 from tillroll.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BLOCK_NODES = 4096
+# Recall is measured on this many queries, to about 0.01. The target leaves three times that above nine in ten.
+PROBES = 256
+TARGET_RECALL = 0.93
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 # Single-precision scores that are this close may be in the wrong order.
 _ROUNDING = 1e-5
+# No beam, however wide, can tell apart scores that are this close.
+_TIE = 2e-7
 _EXACT_QUERIES_AT_ONCE = 1024
 
 
@@ -65,6 +73,31 @@ class NeighbourIndex:
         graph = self.graph.select("node", "unit", "neighbours")
         return self._ranked(search_graph(graph, self.size, self.blocks, distinct, max(beam, k + 1)), asked, distinct, k)
 
+    def search_to_recall(
+        self, queries: DataFrame, k: int, target: float = TARGET_RECALL, beam: int = BEAM, probes: int = PROBES
+    ) -> DataFrame:
+        """`search` with a beam that is doubled until it finds the share `target` of the true neighbours.
+
+        How wide a beam must be depends on the number and the shape of the vectors. So `probes` queries, drawn by
+        hash, are also searched exactly, only to measure that share. It is added to every row as `probe_recall`.
+        Raises `RuntimeError` if the widest beam falls short.
+        """
+        usable = usable_vectors(queries).where(F.size("vector") == self.dimensions)
+        drawn = materialize(usable.select("vec_id").distinct().orderBy(F.xxhash64("vec_id")).limit(probes))
+        exact = self.search_exactly(queries.join(drawn, "vec_id", "left_semi"), k)
+        bars = materialize(exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted")))
+        wanted = bars.agg(F.sum("wanted")).first()[0]
+        while True:
+            found = materialize(self.search(queries, k, beam))
+            hits = found.join(bars, "query_id").where(F.col("score") >= F.col("bar") - _TIE)
+            reached = hits.count() / wanted if wanted else 1.0
+            log.info("a beam of %d finds %.1f%% of the true neighbours", beam, 100 * reached)
+            if reached >= target:
+                return found.withColumn("probe_recall", F.lit(reached))
+            if beam >= min(self.size, MAX_BEAM):
+                raise RuntimeError(f"recall is {reached:.3f} with a beam of {beam}; build a graph of a higher degree")
+            beam = min(2 * beam, MAX_BEAM)
+
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
         """What `search` should find, by comparing blocks of queries with all blocks of nodes. For measuring recall."""
         asked, distinct = self._queries(queries)

@@ -100,9 +100,12 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """For every fiftieth embedding, the `k` most similar among all others, from a search of their neighbour graph."""
+    """For every fiftieth embedding, the `k` most similar among all others, from a search of their neighbour graph.
+
+    The search is widened until its recall, measured against brute force and reported as `probe_recall`, is high enough.
+    """
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    return NeighbourIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), k)
+    return NeighbourIndex.build(embeddings).search_to_recall(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), k)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
