@@ -6,7 +6,13 @@ import pytest
 
 from tests.llm.corpora import awkward_rows, docs_frame, prose
 from tests.tables import rows_of
-from tillroll.llm.sentence_spans import SpanRule, drop_repeated_passages, remove_repeated_spans, sentences
+from tillroll.llm.sentence_spans import (
+    SpanRule,
+    drop_repeated_passages,
+    remove_repeated_spans,
+    repeated_ranges,
+    sentences,
+)
 
 PASSAGE = "Ours is a very small shop by the sea. We sell mugs and kettles. Come in and look around! Do. "
 
@@ -62,6 +68,12 @@ def test_the_first_occurrence_stays_and_everything_else_is_untouched(spark):
     assert rows_of(result.select("doc_id", "text", "n_chars")) == [(*row, len(row[1])) for row in remaining]
 
 
+def test_a_stretch_of_repeats_within_a_text_is_shuffled_as_one_range(spark):
+    before, size = f"{PASSAGE * 500}{prose(1, 30)} ", len(PASSAGE)
+    ranges = repeated_ranges(docs_frame(spark, [(1, before + PASSAGE)])).select("start", "end")
+    assert rows_of(ranges) == [(size, 500 * size), (len(before), len(before) + size)]
+
+
 def run_on(seed: int, words: int) -> str:
     return " ".join(re.findall(r"\w+", prose(seed, words)))
 

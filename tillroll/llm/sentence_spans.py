@@ -59,7 +59,7 @@ class SpanRule:
 
 
 def repeated_ranges(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every span that has occurred before, as the document's `key` and its code points from `start` up to `end`.
+    """Ranges that cover just the spans that have occurred before: a document's `key`, `start` and `end` in code points.
 
     Sentences are compared word by word, whatever white space parts the words. The first occurrence is that with the
     smallest `doc_id` (nulls first), then the smallest hash of the text, then the earliest in the text.
@@ -156,8 +156,18 @@ def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         is_new[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
         seen = np.empty(len(order), bool)
         seen[order] = place[order] > place[order[is_new]][np.cumsum(is_new) - 1]
+        needed, end = ~seen, end.copy()
+        needed[seen], end[seen] = _stretches(row[seen], start[seen], end[seen])
         columns = {"hash_high": high, "hash_low": low, "start": start, "end": end, "seen": seen}
-        yield pa.record_batch({"key": batch["key"].take(row), **columns})
+        yield pa.record_batch({"key": batch["key"].take(row), **columns}).filter(needed)
+
+
+def _stretches(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges sorted by row and start: whether each opens a stretch of touching ones, and where its stretch ends."""
+    reach = np.maximum.accumulate(row << 32 | end)
+    opens = np.ones(len(row), bool)
+    opens[1:] = (row << 32 | start)[1:] > reach[:-1]
+    return opens, reach[np.roll(opens, -1)][np.cumsum(opens) - 1] - (row << 32)
 
 
 def _key_ranks(keys: pa.StructArray) -> np.ndarray:
