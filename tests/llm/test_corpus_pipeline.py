@@ -1,5 +1,7 @@
 """The whole pipeline on a corpus with a case planted for each stage. All of it is made up for the test."""
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 
@@ -20,6 +22,17 @@ PLANTED = {
 }
 
 
+def without_own_words(text: str, others: list[str]) -> str:
+    """The text with each word that no other has cut to its stem, or removed if no other has that either."""
+    known = set(re.findall(r"[^\W\d_]+", " ".join(others).lower()))
+    stems = {word[:3] for word in known}
+
+    def masked(word: str) -> str:
+        return f"{word[:3]}*" if len(word) > 3 and word[:3] in stems else "[TERM]"
+
+    return re.sub("[A-Za-z]+", lambda word: word[0] if word[0].lower() in known else masked(word[0].lower()), text)
+
+
 def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, writes, library_ids):
     docs = docs_frame(spark, [*[(n, prose(n, 200)) for n in range(60)], *PLANTED.items(), *awkward_rows()])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -36,7 +49,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, writ
     assert set(PLANTED) - set(good) == {100} and len(set(good) & set(range(60))) >= 58
     assert set(good) - set(distinct) == {101, 103} and tables[1]["doc_id"].to_pylist().count(-7) == 1
     assert unrepeated == distinct | {105: prose(105, 100)}
-    assert private == unrepeated | {106: f"{prose(106, 200)} [EMAIL]"}
+    masked = without_own_words(prose(106, 200), [text for doc_id, text in unrepeated.items() if doc_id != 106])
+    assert masked != prose(106, 200) and private == unrepeated | {106: f"{masked} [EMAIL]"}
 
     packed = np.concatenate([np.frombuffer(piece.ids, "<u4") for piece in pieces])
     assert sorted(packed) == sorted(one for text in tables[-1]["text"].to_pylist() for one in [*library_ids(text), 1])

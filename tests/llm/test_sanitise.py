@@ -81,7 +81,7 @@ def test_terms_that_give_an_entity_away_are_removed_or_cut_to_a_safe_stem(spark)
     changed = [
         (1, "[TERM] is near tho*: [EMAIL]"),
         (2, "the [EMAIL] thing, [TERM], tho*"),
-        (4, "once only: [IP], the [ILLNESS]"),
+        (4, "[TERM] [TERM]: [IP], the [ILLNESS]"),
     ]
     others = [row[:2] for row in [*rows, *awkward_rows()] if row[0] not in (1, 2, 4)]
     expected = [(doc_id, text, text and len(text) or None, "extra") for doc_id, text in changed + others]
@@ -89,12 +89,20 @@ def test_terms_that_give_an_entity_away_are_removed_or_cut_to_a_safe_stem(spark)
     assert rows_of(result.select("doc_id", "text", "n_chars", "spans")) == rows_of(expected)
 
 
+@pytest.mark.parametrize(("copies", "masked"), [(1, "[TERM] tho*, the [EMAIL]"), (30, "[TERM] [TERM], the [EMAIL]")])
+def test_an_entity_of_a_single_text_is_protected_and_copies_add_to_the_evidence(spark, copies, masked):
+    others = [f"the thing is near those {n}" for n in range(200)]
+    docs = docs_frame(spark, enumerate(["Zelda Thornbury, the z@example.com"] * copies + others))
+    assert rows_of(sanitise(docs).select("doc_id", "text")) == list(enumerate([masked] * copies + others))
+
+
 @pytest.mark.parametrize("side", [TILE_SIDE, 1])
 def test_disclosure_follows_the_counts_of_the_whole_corpus_with_a_hot_entity(spark, large_tables, monkeypatch, side):
     monkeypatch.setattr("tillroll.llm.sanitise.TILE_SIDE", side)
     texts = [f"{prose(n % 50, 12)} {prose(n, 12)} u{n % 25}@example.com 10.0.0.{n % 25}" for n in range(75)]
     texts += [f"{prose(n, 15)} helpdesk hot@example.com" for n in range(100, 180)]
     texts += [prose(n, 30) for n in range(200, 260)] + [texts[0]] * 25
+    texts += [f"{prose(n, 20)} u{n}@example.com" for n in range(300, 320) for _ in range(1 + n % 3)]
 
     entities = [{text[start:end] for _, start, end in plain_spans(text)} for text in texts]
     entity_docs = Counter(entity for own in entities for entity in own)
@@ -106,8 +114,9 @@ def test_disclosure_follows_the_counts_of_the_whole_corpus_with_a_hot_entity(spa
             meetings[pair].append(text)
 
     def discloses(entity: str, term: str) -> bool:
-        shared, information = meetings[entity, term], math.log(len(texts) / entity_docs[entity])
-        return len(set(shared)) >= 2 and 1 + math.log(len(shared) / term_docs[term]) / information >= 0.8
+        prior = entity_docs[entity] / len(texts)
+        given_term = (len(meetings[entity, term]) + prior) / (term_docs[term] + 1)
+        return 1 - math.log(given_term) / math.log(prior) >= 0.8
 
     expected = [
         (doc_id, *term.span())

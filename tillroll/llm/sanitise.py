@@ -2,8 +2,8 @@
 
 Masking an identifier is not enough if the words around it give it away. Every identifier in the corpus is a protected
 entity c with the information content -log p(c). A term t tells log(p(c, t) / (p(c) p(t))) about it. The ratio of
-the two is the term's *disclosure*: 0 if they are independent, and 1 if the term never occurs without the entity.
-The probabilities are shares of all documents.
+the two is the term's *disclosure*: 0 if they are independent, and near 1 if the term never occurs without the entity.
+The probabilities are shares of all documents, copies included.
 """
 
 from collections.abc import Sequence
@@ -31,14 +31,15 @@ class Policy:
 
     From `generalise_at` a term is cut to its first `stem_length` characters and a star, like a postcode cut to its
     region. It is removed instead from `remove_at`, if it is no longer than that, or if the stem still discloses too
-    much. One coincidence is no evidence, so term and entity must meet in at least `min_texts` different texts.
+    much. One meeting may be a coincidence, so a term counts as if it also stood in `prior_docs` further documents,
+    which hold the entity no more often than any other. That weighs less the more often the two meet.
     """
 
     kinds: Sequence[Kind] = BASE_KINDS
     generalise_at: float = 0.8
     remove_at: float = 0.95
     stem_length: int = 3
-    min_texts: int = 2
+    prior_docs: float = 1.0
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -72,15 +73,15 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 
 def _disclosing_spans(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
     """Per `text_id`, the spans of the `terms` that disclose one of the text's entities."""
-    mentions = materialize(_mentions(holders, policy))
+    mentions = materialize(_mentions(holders))
     exposed = holders.join(mentions, "text_id", "left_semi")
     terms = exposed.select("text_id", F.explode(_terms_outside_spans(len(policy.kinds))).alias("span"))
     terms = materialize(terms.withColumn("forms", _forms(F.col("span.value"), policy)))
 
     # Most terms are too common to disclose an entity even if they always came with it. Such a pair is never stored.
     corpus_docs = docs.count()
-    could_disclose = _disclosure(F.least("entity_docs", "form_docs"), corpus_docs) >= policy.generalise_at
-    meetings = materialize(_meetings(_recurring_forms(docs, terms, policy), mentions).where(could_disclose))
+    forms = _candidate_forms(docs, terms, mentions, corpus_docs, policy)
+    meetings = materialize(_meetings(forms, mentions).where(_could_disclose(corpus_docs, policy)))
 
     risky = materialize(_risky_pairs(meetings, corpus_docs, policy))
     risks = join_stored(meetings, risky.drop("row_count"), ["entity", "form"], "inner", key_sizes=risky)
@@ -96,8 +97,8 @@ def _disclosing_spans(docs: DataFrame, holders: DataFrame, policy: Policy) -> Da
     return terms.groupBy("text_id").agg(F.collect_list(span).alias("terms"))
 
 
-def _mentions(holders: DataFrame, policy: Policy) -> DataFrame:
-    """Each `entity` of enough different texts, with each of those and its `copies`, and its `entity_docs` in all.
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Each `entity` with each of its texts and that text's `copies`, and its `entity_docs` in all.
 
     Entities of exactly the same texts have the same statistics, so one stands for all. A mailing list that is
     copied around thus pairs its terms with one entity, and not with each of its addresses.
@@ -105,23 +106,32 @@ def _mentions(holders: DataFrame, policy: Policy) -> DataFrame:
     entities = F.array_distinct(F.transform("spans", lambda span: F.xxhash64(span["kind"], span["value"])))
     mentions = holders.select("text_id", F.col("row_count").alias("copies"), F.explode(entities).alias("entity"))
     counts = F.count("*").alias("row_count"), F.sum("copies").alias("entity_docs")
-    supported = mentions.groupBy("entity").agg(F.bit_xor(F.xxhash64("text_id")).alias("texts"), *counts)
-    classes = supported.where(F.col("row_count") >= policy.min_texts).groupBy("texts", "row_count", "entity_docs")
-    chosen = materialize(classes.agg(F.min("entity").alias("entity")))
+    counted = mentions.groupBy("entity").agg(F.bit_xor(F.xxhash64("text_id")).alias("texts"), *counts)
+    chosen = materialize(counted.groupBy("texts", "row_count", "entity_docs").agg(F.min("entity").alias("entity")))
     return join_stored(mentions, chosen.select("entity", "entity_docs"), ["entity"], "inner", key_sizes=chosen)
 
 
-def _recurring_forms(docs: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
-    """A stored table of each `form` of enough different texts, with each of those and its `form_docs` in all."""
+def _candidate_forms(
+    docs: DataFrame, terms: DataFrame, mentions: DataFrame, corpus_docs: int, policy: Policy
+) -> DataFrame:
+    """A stored table of each `form`, with its `form_docs` in all, and each text in which it could disclose an entity.
+
+    A form discloses too much once p(c | t) reaches p(c) ** (1 - generalise_at). They cannot meet more often than
+    the entity occurs, which limits how common the form may be. The text's most frequent entity sets the widest limit.
+    """
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), 0))
     forms = F.flatten(F.transform(F.transform(words, lambda word: F.lower(word)), lambda word: _forms(word, policy)))
     in_documents = spread(docs.select("doc_id", "text")).select(F.explode(F.array_distinct(forms)).alias("form"))
     frequencies = in_documents.groupBy("form").agg(F.count("*").alias("form_docs"))
 
+    share = F.max("entity_docs") / corpus_docs
+    limit = F.ceil((corpus_docs + policy.prior_docs) * share**policy.generalise_at - policy.prior_docs)
+    limits = mentions.groupBy("text_id").agg(limit.alias("max_form_docs"))
     in_texts = terms.select("text_id", F.explode("forms").alias("form")).distinct()
-    supported = in_texts.groupBy("form").agg(F.count("*").alias("row_count"))
-    recurring = materialize(supported.where(F.col("row_count") >= policy.min_texts).join(frequencies, "form"))
-    return materialize(join_stored(in_texts, recurring.drop("row_count"), ["form"], "inner", key_sizes=recurring))
+    in_texts = materialize(in_texts.join(limits, "text_id"))
+    counted = materialize(in_texts.groupBy("form").agg(F.count("*").alias("row_count")).join(frequencies, "form"))
+    candidates = join_stored(in_texts, counted.drop("row_count"), ["form"], "inner", key_sizes=counted)
+    return materialize(candidates.where("form_docs <= max_form_docs").drop("max_form_docs"))
 
 
 def _meetings(forms: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -142,17 +152,22 @@ def _meetings(forms: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def _risky_pairs(meetings: DataFrame, corpus_docs: int, policy: Policy) -> DataFrame:
-    """Each `entity` and `form` with too high a `disclosure`, if they meet in enough texts, which number `row_count`."""
-    counts = F.count("*").alias("row_count"), _disclosure(F.sum("copies"), corpus_docs).alias("disclosure")
+    """Each `entity` and `form` with too high a `disclosure`, and the `row_count` of the texts in which they meet."""
+    counts = F.count("*").alias("row_count"), _disclosure(F.sum("copies"), corpus_docs, policy).alias("disclosure")
     measured = meetings.groupBy("entity", "entity_docs", "form", "form_docs").agg(*counts)
-    is_risky = (F.col("row_count") >= policy.min_texts) & (F.col("disclosure") >= policy.generalise_at)
-    return measured.where(is_risky).drop("entity_docs", "form_docs")
+    return measured.where(F.col("disclosure") >= policy.generalise_at).drop("entity_docs", "form_docs")
+
+
+def _could_disclose(corpus_docs: int, policy: Policy) -> Column:
+    """Whether a form would disclose too much of an entity if they met as often as their counts allow."""
+    return _disclosure(F.least("entity_docs", "form_docs"), corpus_docs, policy) >= policy.generalise_at
 
 
-def _disclosure(shared_docs: Column, corpus_docs: int) -> Column:
+def _disclosure(shared_docs: Column, corpus_docs: int, policy: Policy) -> Column:
     """The share of an entity's information that a form reveals. Null for an entity in every document."""
-    information = F.log(corpus_docs / F.col("entity_docs"))
-    return F.try_divide(information + F.log(shared_docs / F.col("form_docs")), information)
+    prior = F.col("entity_docs") / corpus_docs
+    given_form = (shared_docs + policy.prior_docs * prior) / (F.col("form_docs") + policy.prior_docs)
+    return F.try_divide(F.log(given_form / prior), F.log(1 / prior))
 
 
 def _terms_outside_spans(precedence: int) -> Column:
