@@ -118,6 +118,30 @@ def test_bands_reject_noise_and_templates_but_no_clean_text_for_its_copies(spark
     assert rows_of(kept.select("doc_id")) == rows_of(verdicts.filter(verdicts["kept"]).select(["doc_id"]))
 
 
+@pytest.mark.parametrize("copies", [1, 80])
+def test_the_lower_band_holds_whatever_share_of_its_language_a_text_has(spark, copies):
+    # A template that is made up for the test, and varied enough to pass the base rules.
+    template = " ".join(random.Random(3).choices("th an er in re on st nd at en es or te it is al".split(), k=200))
+    words = prose(777, 200).split()
+    near_copies = [" ".join(words[:at] + words[at + 1 :]) for at in range(100)]
+    texts = [prose(n, 200) for n in range(60)] + near_copies + [template] * copies
+    verdicts = assess(docs_frame(spark, [(n, text, "en") for n, text in enumerate(texts)])).orderBy("doc_id").collect()
+    assert all(row.band_low is not None and not row.base_failed for row in verdicts)
+    assert all(row.kept for row in verdicts[60:160])
+    assert all(row.log_perplexity < row.band_low and not row.kept for row in verdicts[160:])
+
+
+def test_the_model_counts_a_group_of_copies_once_and_every_text_that_only_shares_a_line(spark):
+    originals = [f"{prose(n, 120)}\n{prose(99, 12)}" for n in range(12)] + ["ab", ""]
+    near_copies = [originals[1].split(maxsplit=cut)[-1] for cut in range(1, 6)]
+    texts = originals + [originals[0]] * 20 + near_copies * 2 + ["ab", None]
+    rows = [(n, text, "en") for n, text in enumerate(texts)] + [(2, texts[2], "en"), (90, texts[0], "de")]
+    textbook = {"en": textbook_model(originals, 4), "de": textbook_model(texts[:1], 4)}
+    expected = [(n, sum(math.log(textbook[lang](gram)) for gram in grams_of(text, 4))) for n, text, lang in rows]
+    docs = docs_frame(spark, rows)
+    assert_same_rows(KneserNeyModel.fit(docs).score(docs).select("key.doc_id", "log_likelihood"), expected)
+
+
 def test_a_model_of_trusted_text_also_rejects_a_mislabelled_language(spark, rows):
     trusted = KneserNeyModel.fit(docs_frame(spark, rows[:40]))
     verdicts = dict(rows_of(assess(docs_frame(spark, rows[40:194]), trusted).select("doc_id", "kept")))

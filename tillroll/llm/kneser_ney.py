@@ -1,6 +1,7 @@
 """An interpolated modified Kneser-Ney model of each language's byte n-grams (Chen and Goodman 1998).
 
-Spark counts every n-gram of every document, and none is pruned. Bytes need no vocabulary and suit every script.
+Spark counts every n-gram, and none is pruned. A group of copies and near copies counts once, or the model would learn
+its text by heart. Bytes need no vocabulary and suit every script.
 
 The model is stored as weights that simply add up: the log-probability of a byte is that of the uniform distribution,
 plus the weight of each of its contexts that the model knows (the log of the mass handed to the next lower order),
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import flat_bytes, list_column, offsets_of, row_numbers, run_offsets, slices_of
+from tillroll.llm.copies import surplus_copies
 from tillroll.llm.documents import batch_udf, document_key, for_heavy_work
 from tillroll.operators.joins import join_lookup
 from tillroll.storage.scratch import materialize
@@ -95,7 +97,7 @@ class KneserNeyModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = ORDER) -> "KneserNeyModel":
-        """Learn a model per `lang` from all the documents."""
+        """Learn a model per `lang` from all the documents, counting each group of copies once."""
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"order must be between 1 and {MAX_ORDER}")
         return cls(materialize(_weights(_discounted(_adjusted_counts(docs, order)), order)), order)
@@ -145,8 +147,11 @@ def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
     """Every n-gram's `occurrences`, and the `count` that smoothing uses: below the top order, of distinct contexts."""
     texts = for_heavy_work(docs.select("doc_id", "text", "lang")).select(language(), "text")
-    partial_counts = texts.mapInArrow(partial(_count_ngrams, order), "language string, gram bigint, count bigint")
-    top = materialize(partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count")))
+    # Counting all rows and taking the surplus off again spares a shuffle of the texts that have no copy.
+    surplus = surplus_copies(texts).select("language", "text", (-F.col("surplus")).alias("times"))
+    weighted = texts.withColumn("times", F.lit(1)).unionByName(surplus)
+    partial_counts = weighted.mapInArrow(partial(_count_ngrams, order), "language string, gram bigint, count bigint")
+    top = materialize(partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count")).where("count > 0"))
     levels = [top.select("*", F.col("count").alias("occurrences"), F.lit(order).alias("length"))]
     for length in range(order - 1, 0, -1):
         suffixes = levels[-1].groupBy("language", (F.col("gram") % 256**length).alias("gram"))
@@ -235,15 +240,17 @@ def _tallies(rows: np.ndarray, hashes: np.ndarray, row_count: int) -> pa.ListArr
 
 
 def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts, combined in bounded memory before they are shuffled."""
+    """A task's counts, each text taken so many `times`, combined in bounded memory before they are shuffled."""
     held = []
     for batch in batches:
         for part in slices_of(flat_bytes(batch["text"])[1], _BATCH_BYTES):
+            texts, times = batch["text"][part], batch["times"][part].to_numpy()
             for name, rows in _rows_by_language(batch["language"][part]):
-                grams = np.sort(ngrams(batch["text"][part].take(rows), order)[0])
-                runs = run_offsets(grams)
-                names = pa.repeat(name, len(runs) - 1)
-                held.append(pa.record_batch({"language": names, "gram": grams[runs[:-1]], "count": np.diff(runs)}))
+                for factor in np.unique(times[rows]):
+                    grams = np.sort(ngrams(texts.take(rows[times[rows] == factor]), order)[0])
+                    runs = run_offsets(grams)
+                    names, counts = pa.repeat(name, len(runs) - 1), factor * np.diff(runs)
+                    held.append(pa.record_batch({"language": names, "gram": grams[runs[:-1]], "count": counts}))
             if sum(map(len, held)) > _COMBINED_ROWS:
                 held = _combined(held)
                 if sum(map(len, held)) > _COMBINED_ROWS // 2:

@@ -5,7 +5,6 @@ template. A model of the corpus itself also learns the corpus's junk, and any sc
 of trusted text is stricter on both.
 """
 
-import zlib
 from collections import Counter
 from dataclasses import dataclass
 
@@ -14,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.copies import WINDOW_WORDS, window_hashes
 from tillroll.llm.documents import batch_udf, document_key
 from tillroll.llm.kneser_ney import KneserNeyModel, language
 from tillroll.operators.joins import join_lookup
@@ -21,13 +21,11 @@ from tillroll.storage.scratch import materialize
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-WINDOW_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # White space, and the bytes that continue a character in UTF-8.
 _NOT_A_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
-_FAMILY_MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, WINDOW_WORDS + 1, dtype=np.uint64)
 # Quartiles of log perplexity are found to this precision, from counts per step.
 _STEP = 0.002
 
@@ -40,8 +38,7 @@ class BandRule:
     `min_spread`. A mean over few words is noisy, so below `steady_words` words it widens by the square root of the
     shortfall. A language with fewer than `min_texts` different texts that pass the base rules has no band.
 
-    Copies and near copies count once. If together they make up over `memorised_share` of their language's words,
-    the model has learnt them by heart, and the lower bound, which would reject them all, does not apply to them.
+    Copies and near copies count once, as in the model, so a text is neither kept nor rejected for having many.
     """
 
     below: float = 1.5
@@ -49,7 +46,6 @@ class BandRule:
     min_spread: float = 0.05
     steady_words: int = 200
     min_texts: int = 20
-    memorised_share: float = 0.002
 
 
 def assess(docs: DataFrame, model: KneserNeyModel | None = None, rule: BandRule = BandRule()) -> DataFrame:
@@ -92,7 +88,7 @@ def _repeats_and_family(words: list[bytes]) -> tuple[int, int]:
     """Windows whose hashes repeat are compared word by word. The family is the smallest of the hashes."""
     if len(words) < WINDOW_WORDS:
         return 0, 0
-    hashes = np.convolve(np.fromiter(map(zlib.crc32, words), np.uint64), _FAMILY_MULTIPLIERS, "valid")
+    hashes = window_hashes(words)
     ordered = np.sort(hashes)
     covered = np.zeros(len(words), bool)
     if len(repeated := ordered[1:][ordered[1:] == ordered[:-1]]):
@@ -119,33 +115,26 @@ def _verdicts(docs: DataFrame, model: KneserNeyModel | None, rule: BandRule) ->
     banded = join_lookup(scored, _bands(scored.where("NOT base_failed"), rule), ["language"], "left")
     widening = F.sqrt(F.greatest(F.lit(1.0), F.try_divide(F.lit(rule.steady_words), words)))
     spread = F.greatest(F.col("q3") - F.col("q1"), F.lit(rule.min_spread)) * widening
-    low = F.when(~F.array_contains("memorised", F.col("family")), F.col("q1") - rule.below * spread)
-    banded = banded.withColumns({"band_low": low, "band_high": F.col("q3") + rule.above * spread})
+    low, high = F.col("q1") - rule.below * spread, F.col("q3") + rule.above * spread
+    banded = banded.withColumns({"band_low": low, "band_high": high})
     outside = F.coalesce((value < F.col("band_low")) | (value > F.col("band_high")), F.lit(False))
     return banded.withColumn("kept", ~(F.col("base_failed") | outside))
 
 
 def _bands(scored: DataFrame, rule: BandRule) -> DataFrame:
-    """Per language: the quartiles `q1` and `q3` over its families, and the few families that are `memorised`."""
-    families = scored.groupBy("language", "family").agg(
-        F.floor(F.min("log_perplexity") / _STEP).alias("step"), F.sum("n_words").alias("words")
-    )
-    families = materialize(families)
-    steps = families.groupBy("language", "step").agg(F.count("*").alias("texts"), F.sum("words").alias("words"))
+    """Per language: the quartiles `q1` and `q3` over its families."""
+    families = scored.groupBy("language", "family").agg(F.floor(F.min("log_perplexity") / _STEP).alias("step"))
+    steps = families.groupBy("language", "step").agg(F.count("*").alias("texts"))
     in_language = Window.partitionBy("language")
     reached = F.sum("texts").over(in_language.orderBy("step")) / F.sum("texts").over(in_language)
 
     def quartile(share: float) -> Column:
         return F.min(F.when(F.col("reached") >= share, F.col("step"))) * _STEP
 
-    quartiles = (
+    return (
         steps.withColumn("reached", reached)
         .groupBy("language")
-        .agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"), *(F.sum(n).alias(n) for n in ("texts", "words")))
+        .agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"), F.sum("texts").alias("texts"))
         .where(F.col("texts") >= rule.min_texts)
+        .drop("texts")
     )
-    place = F.row_number().over(in_language.orderBy(F.desc("words")))
-    largest = families.withColumn("place", place).where(F.col("place") <= int(1 / rule.memorised_share))
-    largest = largest.groupBy("language").agg(F.collect_list(F.struct("family", "words")).alias("largest"))
-    memorised = F.filter("largest", lambda family: family["words"] > rule.memorised_share * F.col("words"))
-    return quartiles.join(largest, "language").select("language", "q1", "q3", memorised["family"].alias("memorised"))
