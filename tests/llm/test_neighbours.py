@@ -1,5 +1,7 @@
 """The graph search against brute force."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, rows_of
-from tillroll.llm import queries
+from tillroll.llm import graph_search, queries
 from tillroll.llm.neighbours import NeighbourIndex, recall
 from tillroll.llm.vectors import best_per_owner
+from tillroll.storage.folders import shared_folder
 
 RANDOM = np.random.default_rng(6)
 
@@ -100,3 +103,43 @@ def test_the_job_finds_at_least_nine_in_ten_of_the_true_neighbours(spark, data_r
     found = rows_of(queries.nearest_neighbours(spark, str(data_root / "sf0.1")))
     assert len(found) == len(exact)
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.9 * len(exact)
+
+
+def test_the_job_leaves_little_more_than_one_copy_of_the_vectors_on_disk(spark, tmp_path):
+    vectors = np.random.default_rng(8).normal(size=(4000, 64)).astype(np.float32)
+    source = tmp_path / "embeddings.parquet"
+    pq.write_table(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}), source)
+    shuffle_folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    folders = [shared_folder(spark).root.removeprefix("file:"), *(folder.getPath() for folder in shuffle_folders)]
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("*") if path.is_file()}
+
+    earlier, settings = files(), spark.conf.getAll
+    found = queries.nearest_neighbours(spark, str(tmp_path))
+    assert vectors.nbytes / 2 < sum(path.stat().st_size for path in files() - earlier) < 2 * source.stat().st_size
+    assert found.count() == 400 and spark.conf.getAll == settings
+
+
+def test_small_shards_hold_every_vector_once_and_are_searched_in_waves(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "QUERIES_PER_TASK", 40)
+    scattered = np.random.default_rng(9).normal(size=(3000, 12))
+    # A third of the rows are near copies, far more than one shard takes.
+    vectors, ids = np.vstack([scattered[:2000], scattered[0] + scattered[2000:] / 50]), list(range(3000))
+    embeddings = embeddings_frame(spark, ids, vectors)
+    index, asking = NeighbourIndex.build(embeddings, shard_nodes=300), embeddings.where("vec_id % 50 = 0")
+    sizes = [size for _, size in rows_of(index.graph.groupBy("shard").count())]
+    assert sum(sizes) == 3000 and max(sizes) < 360
+
+    exact = brute_force(ids, vectors, ids[::50], 5)
+    assert_same_rows(index.search_exactly(asking, 5), exact, tolerance=1e-12)
+    found = index.search_to_recall(asking, 5).collect()
+    assert len(found) == len(exact)
+    assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.93 * len(exact)
+
+
+def test_a_query_whose_cell_has_too_few_vectors_visits_the_others(spark):
+    ids, vectors = list(range(24)), np.random.default_rng(10).normal(size=(24, 3))
+    embeddings = embeddings_frame(spark, ids, vectors)
+    found = NeighbourIndex.build(embeddings, shard_nodes=5).search(embeddings, k=15, reach=1)
+    assert_same_rows(found, brute_force(ids, vectors, ids, 15), tolerance=1e-12)

@@ -28,6 +28,12 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def padded_rows(values: np.ndarray, offsets: np.ndarray, width: int | None = None) -> np.ndarray:
+    """A ragged array of integers as a matrix. Rows are cut at `width`, if it is given, and filled up with -1."""
+    places = offsets[:-1, None] + np.arange(width or np.diff(offsets).max())
+    return np.append(values, -1)[np.where(places < offsets[1:, None], places, -1)]
+
+
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column as a ragged array, in which a null is an empty row."""
     column = _one_chunk(column).cast(pa.large_binary())

@@ -1,126 +1,111 @@
-"""Greedy beam search of a neighbour graph that no single machine holds.
+"""Greedy beam search of neighbour graphs that no single machine holds.
 
-A query keeps the best nodes seen so far, its beam. At each step it travels to the blocks that hold the neighbours
-of the nodes that have just entered the beam. A block answers with those that beat the beam's worst, and with their
-own neighbours. The search ends when no node enters. Queries go to the graph, and nothing is broadcast.
+A query travels to the shards of the cells nearest to it. In each it keeps the best nodes seen so far, its beam, and
+scores their neighbours until no more enter. A shard answers with its few best nodes, and the best of all answers are
+kept. Queries go to the graph, and nothing is broadcast.
 """
 
 import math
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tillroll.llm.arrays import flat_lists, list_column, offsets_of, row_numbers, run_offsets, slices_of
-from tillroll.llm.vectors import NO_SCORE, best_per_owner, unit_matrix
+from tillroll.llm.arrays import flat_lists, padded_rows
+from tillroll.llm.shards import Shards
+from tillroll.llm.vectors import cosines, directions
+from tillroll.operators.vectors import to_matrix
+from tillroll.sizing import cores
 from tillroll.storage.scratch import materialize
 
 BEAM = 192
-# One task advances about so many queries at a time, and fewer in proportion if their beams are wider than that.
+MAX_BEAM = 12_288
+# Each step follows the edges of this share of a beam: the best nodes whose edges have not been followed yet.
+STEP_SHARE = 0.25
+# With fewer shards than cores, the shards are copied and each copy serves at least about so many queries.
 QUERY_GROUP = 64
-# With more queries per block than this, the blocks are copied and each copy serves a share of the queries.
-QUERIES_PER_BLOCK = 128
-# With this beam a single query fills a task.
-MAX_BEAM = BEAM * QUERY_GROUP
-
-FOUND_SCHEMA = "query bigint, nodes array<bigint>, scores array<float>"
-_REPLY_SCHEMA = f"{FOUND_SCHEMA}, onward array<array<bigint>>"
-# The frontier holds the nodes to visit next, in one list per block.
-_STATE_SCHEMA = f"{FOUND_SCHEMA}, unit array<float>, frontier array<array<bigint>>"
-_NUMBERS_AT_ONCE = 2**21
-
-
-def search_graph(graph: DataFrame, size: int, blocks: int, queries: DataFrame, beam: int = BEAM) -> DataFrame:
-    """For each `query` and `unit`, its final beam in a `graph` of `node`, `unit` and `neighbours`, best first."""
-    load = queries.count() * math.ceil(beam / BEAM)
+# A task serves at most about so many queries. More go in waves, which bounds the shuffle by the size of the graph.
+QUERIES_PER_TASK = 8192
+
+_FOUND_SCHEMA = "query bigint, cell_rank int, digest struct<high: bigint, low: int>, score double"
+# Single-precision scores that are this close may be in the wrong order.
+_ROUNDING = 1e-5
+
+
+def search_graph(
+    graph: DataFrame, shards: Shards, queries: DataFrame, count: int, beam: int | None, reach: int
+) -> DataFrame:
+    """For each `query`, `digest` and `vector`, the `count` best nodes found in `reach` cells, and any that tie.
+
+    A row has the `query`, and the node's `digest`, exact `score` and `cell_rank`. Without a `beam` every node of
+    those cells is compared.
+    """
+    loads = shards.route(queries.select("vector"), reach).groupBy("shard").count()
+    load = loads.agg(F.max("count")).first()[0] or 1
+    copies = max(1, min(cores(graph.sparkSession) // shards.count, load // QUERY_GROUP))
+    waves = math.ceil(load / (copies * QUERIES_PER_TASK))
+
+    def by_task(rows: DataFrame):
+        numbered = rows.withColumn("task", (F.col("shard") * copies + F.col("copy")).cast("int")).drop("shard", "copy")
+        return numbered.repartitionById(shards.count * copies, "task").groupBy("task")
+
+    def search_wave(wave: int) -> DataFrame:
+        asking = queries.where(F.pmod("digest.high", F.lit(waves)) == wave)
+        requests = shards.route(asking.select("query", "vector", F.col("digest.low").alias("entry")), reach)
+        visits = by_task(requests.withColumn("copy", F.pmod("entry", F.lit(copies)))).cogroup(by_task(nodes))
+        found = visits.applyInArrow(lambda asked, shard: _reply(asked, shard, count, beam), _FOUND_SCHEMA)
+        rank = F.rank().over(Window.partitionBy("query").orderBy(F.desc("score")))
+        return materialize(found.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank"))
+
+    nodes = graph.select("shard", "node", "digest", "vector", *(["neighbours"] if beam else []))
+    nodes = nodes.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return reduce(DataFrame.union, map(search_wave, range(waves)))
+
+
+def _reply(requests: pa.Table, shard: pa.Table, count: int, beam: int | None) -> pa.Table:
+    """Search one shard for each query, and score the leading nodes exactly."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(requests) and len(shard):
+        shard = shard.sort_by("node")
+        queries, vectors = to_matrix(requests["vector"]), to_matrix(shard["vector"])
+        units, every_node = directions(vectors), np.arange(len(shard))
+        edges = padded_rows(*flat_lists(shard["neighbours"])) if beam else None
+        for asker, (unit, entry) in enumerate(zip(directions(queries), requests["entry"].to_pylist())):
+            nodes, scores = _walk(units, edges, unit, entry, beam) if beam else (every_node, units @ unit)
+            nodes = nodes[_leading(scores, count, _ROUNDING)]
+            scores = cosines(vectors[nodes], queries[asker])
+            best = _leading(scores, count, 0)
+            found.append((np.full(len(best), asker), nodes[best], scores[best]))
+    askers, nodes, scores = map(np.concatenate, zip(*found))
+    replies = requests.select(["query", "cell_rank"]).take(askers)
+    return replies.append_column("digest", shard["digest"].take(nodes)).append_column("score", pa.array(scores))
+
+
+def _walk(units: np.ndarray, edges: np.ndarray, query: np.ndarray, entry: int, beam: int) -> tuple[np.ndarray, ...]:
+    """The nodes and scores of one query's final beam."""
+    # The extra place is that of -1, which fills up the rows of `edges`.
+    seen, followed = np.zeros((2, len(units) + 1), bool)
     # Nodes are numbered in the order of a hash, so any run of them is a random sample.
-    first = F.pmod(F.xxhash64("unit"), F.lit(size))
-    entries = F.transform(F.sequence(first, first + min(beam, size) - 1), lambda node: F.array(node % size))
-    empty = F.array().cast("array<bigint>").alias("nodes"), F.array().cast("array<float>").alias("scores")
-    active, finished = queries.select("query", *empty, "unit", entries.alias("frontier")), []
-
-    def by_group(rows: DataFrame):
-        group = F.pmod(F.xxhash64("query"), F.lit(math.ceil(load / QUERY_GROUP) or 1))
-        return rows.withColumn("group", group).groupBy("group")
-
+    nodes = (entry + np.arange(min(beam, len(units)))) % len(units)
+    scores, step = units[nodes] @ query, math.ceil(beam * STEP_SHARE)
+    seen[nodes] = seen[-1] = True
     while True:
-        floor = F.coalesce(F.get("scores", beam - 1), F.lit(NO_SCORE).cast("float"))
-        requests = active.select("query", "unit", floor.alias("floor"), F.explode("frontier").alias("wanted"))
-        visits = visit_blocks(requests.withColumn("block", F.col("wanted")[0] % blocks), graph, blocks, load)
-        replies = visits.applyInArrow(lambda asked, block: _reply(asked, block, beam), _REPLY_SCHEMA)
-        answered = by_group(active.drop("frontier")).cogroup(by_group(replies))
-        state = materialize(answered.applyInArrow(lambda old, new: _advance(old, new, beam, blocks), _STATE_SCHEMA))
-        finished.append(state.where(F.size("frontier") == 0).select("query", "nodes", "scores"))
-        active = state.where(F.size("frontier") > 0)
-        if not active.count():
-            return reduce(DataFrame.union, finished)
-
-
-def visit_blocks(
-    requests: DataFrame, graph: DataFrame, blocks: int, query_count: int, queries_per_block: int = QUERIES_PER_BLOCK
-) -> PandasCogroupedOps:
-    """Pair the requests for each `block` with the rows of that block of the graph."""
-    copies = math.ceil(query_count / (blocks * queries_per_block)) or 1
-    every_copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
-    asking = requests.withColumn("copy", F.pmod(F.xxhash64("query"), F.lit(copies)))
-    copied = graph.withColumn("block", F.col("node") % blocks).withColumn("copy", every_copy)
-    return asking.groupBy("block", "copy").cogroup(copied.groupBy("block", "copy"))
-
-
-def _reply(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
-    """Score the wanted nodes, and return those above each query's floor together with their neighbours."""
-    wanted, offsets = flat_lists(requests["wanted"])
-    asker, rows = row_numbers(offsets), pd.Index(block["node"].to_numpy()).get_indexer(wanted)
-    scores = np.empty(len(wanted), np.float32)
-    if len(requests):
-        queries, units = unit_matrix(requests), unit_matrix(block)
-        for part in slices_of(np.arange(len(wanted) + 1), _NUMBERS_AT_ONCE // units.shape[1]):
-            scores[part] = (queries[asker[part]] * units[rows[part]]).sum(axis=1)
-    better = np.flatnonzero(scores > requests["floor"].to_numpy()[asker])
-    best = better[best_per_owner(asker[better], wanted[better], scores[better], beam)]
-    offsets = run_offsets(asker[best])
-    return pa.table(
-        {
-            "query": requests["query"].take(asker[best][offsets[:-1]]),
-            "nodes": list_column(wanted[best], offsets),
-            "scores": list_column(scores[best], offsets),
-            "onward": list_column(block["neighbours"].take(rows[best]).combine_chunks(), offsets),
-        }
-    )
-
-
-def _advance(states: pa.Table, replies: pa.Table, beam: int, blocks: int) -> pa.Table:
-    """Merge the replies into the beams. The neighbours of the nodes that enter become the next frontier."""
-    columns = ["query", "nodes", "scores"]
-    both = pa.concat_tables([states.select(columns), replies.select(columns)], promote_options="permissive")
-    nodes, offsets = flat_lists(both["nodes"])
-    scores, held = flat_lists(both["scores"])[0], offsets[len(states)]
-    owners = pd.Index(states["query"].to_numpy()).get_indexer(both["query"].to_numpy())[row_numbers(offsets)]
-    best = best_per_owner(owners, nodes, scores, beam)
-    kept = offsets_of(np.bincount(owners[best], minlength=len(states)))
-
-    entered = best[best >= held]
-    onward, offsets = flat_lists(replies["onward"].combine_chunks().flatten().take(entered - held))
-    # One number per query and node, which sorts by query, then by block.
-    rows = max(nodes.max(initial=0), onward.max(initial=0)) // blocks + 1
-
-    def visits(owner: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return (owner * blocks + node % blocks) * rows + node // blocks
-
-    frontier = pd.Index(visits(owners[entered][row_numbers(offsets)], onward)).unique()
-    lists, row = np.divmod(np.sort(frontier[~frontier.isin(visits(owners[best], nodes[best]))].to_numpy()), rows)
-    offsets = run_offsets(lists)
-    lists_per_query = offsets_of(np.bincount(lists[offsets[:-1]] // blocks, minlength=len(states)))
-    return pa.table(
-        {
-            "query": states["query"],
-            "nodes": list_column(nodes[best], kept),
-            "scores": list_column(scores[best], kept),
-            "unit": states["unit"],
-            "frontier": list_column(list_column(row * blocks + lists % blocks, offsets), lists_per_query),
-        }
-    )
+        best = np.argsort(-scores)[:beam]
+        nodes, scores = nodes[best], scores[best]
+        frontier = nodes[~followed[nodes]][:step]
+        if not len(frontier):
+            return nodes, scores
+        before = seen.copy()
+        followed[frontier] = seen[edges[frontier]] = True
+        fresh = np.flatnonzero(seen != before)
+        fresh_scores = units.take(fresh, axis=0) @ query
+        better = fresh_scores > scores[-1]
+        nodes, scores = np.concatenate([nodes, fresh[better]]), np.concatenate([scores, fresh_scores[better]])
+
+
+def _leading(scores: np.ndarray, count: int, margin: float) -> np.ndarray:
+    """The positions of the `count` best scores, and of any that are at most `margin` behind them."""
+    place = max(len(scores) - count, 0)
+    return np.flatnonzero(scores >= np.partition(scores, place)[place] - margin)

@@ -1,35 +1,28 @@
-"""Nearest neighbours by cosine: an NN-descent graph of all vectors, searched greedily."""
+"""Nearest neighbours by cosine: NN-descent graphs that hold all vectors between them, searched greedily."""
 
 import logging
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import list_column, offsets_of
-from tillroll.llm.graph_search import BEAM, FOUND_SCHEMA, MAX_BEAM, search_graph, visit_blocks
-from tillroll.llm.nn_descent import DEGREE, build_graph
-from tillroll.llm.vectors import cosine, distinct_vectors, unit_matrix, usable_vectors
+from tillroll.llm.graph_search import BEAM, MAX_BEAM, search_graph
+from tillroll.llm.nn_descent import BLOCK_NODES, DEGREE, build_graph
+from tillroll.llm.shards import SHARD_NODES, Shards
+from tillroll.llm.vectors import direction, distinct_vectors, usable_vectors
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.ranking import with_sort_position
-from tillroll.sizing import cores
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, short_lived_shuffles
 
 log = logging.getLogger(__name__)
 
-BLOCK_NODES = 4096
 # Recall is measured on this many queries, to about 0.01. The target leaves three times that above nine in ten.
 PROBES = 256
 TARGET_RECALL = 0.93
+# Of the misses that the target allows, this share may be due to cells that a query does not visit.
+UNVISITED_SHARE = 0.2
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
-# Single-precision scores that are this close may be in the wrong order.
-_ROUNDING = 1e-5
 # No beam, however wide, can tell apart scores that are this close.
 _TIE = 2e-7
-_EXACT_QUERIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -38,75 +31,90 @@ class NeighbourIndex:
 
     Only rows with a `vec_id` and a finite, non-zero `embedding` of the table's most common length take part, as
     candidates and as queries. Copies of a vector are one node, so no mass of them can fill a neighbour list.
+    A `node` and its `neighbours` are numbered within their `shard`. Its direction, `unit`, is derived on reading.
     """
 
     graph: DataFrame
     members: DataFrame
     size: int
-    blocks: int
+    shards: Shards
     dimensions: int
+    vectors_per_id: int
 
     @classmethod
-    def build(cls, embeddings: DataFrame, degree: int = DEGREE, block_nodes: int = BLOCK_NODES) -> "NeighbourIndex":
-        """Index every usable row. Tasks work on blocks of at most `block_nodes` nodes; lower it for long vectors."""
+    def build(
+        cls, embeddings: DataFrame, degree: int = DEGREE, block_nodes: int = BLOCK_NODES, shard_nodes: int = SHARD_NODES
+    ) -> "NeighbourIndex":
+        """Index every usable row.
+
+        A task holds a shard of at most about `shard_nodes` nodes; lower it for long vectors. It compares the
+        neighbourhoods of `block_nodes` of them at a time.
+        """
         usable = usable_vectors(embeddings)
         dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
         usable = usable.where(F.size("vector") == dimensions)
-        numbered = with_sort_position(distinct_vectors(usable), ["digest"])
-        nodes = materialize(numbered.withColumn("node", F.col("sort_position") - 1).drop("sort_position"))
-        size = nodes.count()
-        blocks = max(cores(embeddings.sparkSession), math.ceil(size / block_nodes))
-        graph = materialize(nodes.join(build_graph(nodes, size, blocks, degree), "node"))
-        return cls(graph, materialize(usable.select("digest", "vec_id").distinct()), size, blocks, dimensions)
-
-    def search(self, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
+        with short_lived_shuffles(embeddings.sparkSession):
+            members = materialize(usable.select("digest", "vec_id").distinct())
+            size = members.select("digest").distinct().count()
+            vectors_per_id = members.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 1
+            shards = Shards.fit(usable, size, dimensions, shard_nodes)
+            graph = materialize(build_graph(shards.place(distinct_vectors(usable)), shards.count, degree, block_nodes))
+        return cls(graph.withColumn("unit", direction("vector")), members, size, shards, dimensions, vectors_per_id)
+
+    def search(self, queries: DataFrame, k: int, beam: int = BEAM, reach: int | None = None) -> DataFrame:
         """For each query row, the `k` nearest other ids found: `query_id`, `rank`, `vec_id` and `score`.
 
         The score is the cosine of the original vectors in double precision, and ties go to the smaller `vec_id`.
         A repeated row counts once, and an id with several vectors scores by the best of them. With fewer candidates
         all are returned, with none or without queries no row is, and other columns are ignored. A wider `beam`
-        finds more of the true neighbours.
+        finds more of the true neighbours. A query visits its `reach` nearest cells, and by default all.
         """
-        asked, distinct = self._queries(queries)
-        if not self.size:
-            return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
-        graph = self.graph.select("node", "unit", "neighbours")
-        return self._ranked(search_graph(graph, self.size, self.blocks, distinct, max(beam, k + 1)), asked, distinct, k)
+        with short_lived_shuffles(queries.sparkSession):
+            asked, distinct = self._queries(queries)
+            if not self.size:
+                return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
+            return self._ranked(self._nearest_nodes(distinct, k, max(beam, k + 1), reach), asked, distinct, k)
 
     def search_to_recall(
         self, queries: DataFrame, k: int, target: float = TARGET_RECALL, beam: int = BEAM, probes: int = PROBES
     ) -> DataFrame:
-        """`search` with a beam that is doubled until it finds the share `target` of the true neighbours.
+        """`search` with a beam and a reach that are doubled until it finds the share `target` of the true neighbours.
 
-        How wide a beam must be depends on the number and the shape of the vectors. So `probes` queries, drawn by
-        hash, are also searched exactly, only to measure that share. It is added to every row as `probe_recall`.
-        Raises `RuntimeError` if the widest beam falls short.
+        How wide they must be depends on the number and the shape of the vectors. So `probes` queries, drawn by
+        hash, are also searched exactly, only to choose the first reach and to measure that share. It is added to
+        every row as `probe_recall`. Raises `RuntimeError` if the widest beam falls short in all cells.
         """
+        with short_lived_shuffles(queries.sparkSession):
+            bars, reach = self._probe(queries, k, target, probes)
+            wanted = bars.agg(F.sum("wanted")).first()[0]
+            while True:
+                found = materialize(self.search(queries, k, beam, reach))
+                hits = found.join(bars, "query_id").where(F.col("score") >= F.col("bar") - _TIE)
+                reached = hits.count() / wanted if wanted else 1.0
+                log.info("a beam of %d in %d cells finds %.1f%% of the true neighbours", beam, reach, 100 * reached)
+                if reached >= target:
+                    return found.withColumn("probe_recall", F.lit(reached))
+                if beam >= min(self.size, MAX_BEAM) and reach == self.shards.cells:
+                    advice = "build a graph of a higher degree"
+                    raise RuntimeError(f"recall is {reached:.3f} with a beam of {beam}; {advice}")
+                beam, reach = min(2 * beam, MAX_BEAM), min(2 * reach, self.shards.cells)
+
+    def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
+        """What `search` should find, by comparing the queries with all nodes of all shards. For measuring recall."""
+        with short_lived_shuffles(queries.sparkSession):
+            asked, distinct = self._queries(queries)
+            return self._ranked(self._nearest_nodes(distinct, k), asked, distinct, k)
+
+    def _probe(self, queries: DataFrame, k: int, target: float, probes: int) -> tuple[DataFrame, int]:
+        """Each probe's number of true neighbours and their lowest score, and the reach that covers nearly all."""
         usable = usable_vectors(queries).where(F.size("vector") == self.dimensions)
         drawn = materialize(usable.select("vec_id").distinct().orderBy(F.xxhash64("vec_id")).limit(probes))
-        exact = self.search_exactly(queries.join(drawn, "vec_id", "left_semi"), k)
+        asked, distinct = self._queries(queries.join(drawn, "vec_id", "left_semi"))
+        nearest = self._nearest_nodes(distinct, k)
+        exact = self._ranked(nearest, asked, distinct, k)
         bars = materialize(exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted")))
-        wanted = bars.agg(F.sum("wanted")).first()[0]
-        while True:
-            found = materialize(self.search(queries, k, beam))
-            hits = found.join(bars, "query_id").where(F.col("score") >= F.col("bar") - _TIE)
-            reached = hits.count() / wanted if wanted else 1.0
-            log.info("a beam of %d finds %.1f%% of the true neighbours", beam, 100 * reached)
-            if reached >= target:
-                return found.withColumn("probe_recall", F.lit(reached))
-            if beam >= min(self.size, MAX_BEAM):
-                raise RuntimeError(f"recall is {reached:.3f} with a beam of {beam}; build a graph of a higher degree")
-            beam = min(2 * beam, MAX_BEAM)
-
-    def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
-        """What `search` should find, by comparing blocks of queries with all blocks of nodes. For measuring recall."""
-        asked, distinct = self._queries(queries)
-        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.blocks - 1)))
-        requests = distinct.select("query", "unit", every_block.alias("block"))
-        nodes = self.graph.select("node", "unit")
-        visits = visit_blocks(requests, nodes, self.blocks, distinct.count() * self.blocks, _EXACT_QUERIES_AT_ONCE)
-        found = visits.applyInArrow(lambda asking, block: _best_in_block(asking, block, k + 1), FOUND_SCHEMA)
-        return self._ranked(found, asked, distinct, k)
+        covered = min(1.0, 1 - (1 - target) * UNVISITED_SHARE)
+        return bars, (nearest.agg(F.percentile_approx("cell_rank", covered)).first()[0] or 0) + 1
 
     def _queries(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The ids that ask with each `digest`, and each distinct vector under a `query` number."""
@@ -114,8 +122,22 @@ class NeighbourIndex:
         distinct = materialize(distinct_vectors(usable).withColumn("query", F.monotonically_increasing_id()))
         return usable.select("digest", F.col("vec_id").alias("query_id")).distinct(), distinct
 
+    def _nearest_nodes(
+        self, distinct: DataFrame, k: int, beam: int | None = None, reach: int | None = None
+    ) -> DataFrame:
+        """Enough nodes for `k` ids and the query's own. A query whose nearest cells yield too few visits all."""
+        count, cells = (k + 1) * self.vectors_per_id, self.shards.cells
+        found = search_graph(self.graph, self.shards, distinct, count, beam, reach or cells)
+        if not reach or reach >= cells:
+            return found
+        served = found.groupBy("query").count().where(F.col("count") >= count)
+        short = distinct.join(served, "query", "left_anti")
+        if short.isEmpty():
+            return found
+        return found.join(served, "query", "left_semi").unionByName(self._nearest_nodes(materialize(short), k, beam))
+
     def _ranked(self, found: DataFrame, asked: DataFrame, distinct: DataFrame, k: int) -> DataFrame:
-        """Score the leading nodes exactly and turn them into ids. One more than `k` is kept, for the query's own."""
+        """Turn the leading nodes into ids. One more than `k` is kept, for the query's own."""
 
         def first(rows: DataFrame, count: int, group: str, *order: str) -> DataFrame:
             rank = F.row_number().over(Window.partitionBy(group).orderBy(*map(F.expr, order)))
@@ -125,12 +147,7 @@ class NeighbourIndex:
             scores = rows.groupBy(group, "vec_id").agg(F.max("score").alias("score"))
             return first(scores, count, group, "-score", "vec_id")
 
-        cutoff = F.coalesce(F.get("scores", k), F.lit(-1.0)) - _ROUNDING
-        leading = F.filter("nodes", lambda _, place: F.col("scores")[place] >= cutoff)
-        pairs = found.select("query", F.explode(leading).alias("node")).join(self.graph, "node")
-        pairs = pairs.join(distinct.select("query", F.col("vector").alias("query_vector")), "query")
-        scored = pairs.select("query", "digest", cosine("query_vector", "vector").alias("score"))
-        hits = best_ids(scored.join(first(self.members, k + 1, "digest", "vec_id"), "digest"), k + 1, "query")
+        hits = best_ids(found.join(first(self.members, k + 1, "digest", "vec_id"), "digest"), k + 1, "query")
 
         answers = hits.groupBy("query").agg(F.collect_list(F.struct("vec_id", "score")).alias("hits"))
         answers = answers.join(distinct, "query").select("digest", "hits")
@@ -143,18 +160,3 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     pair = ["query_id", "vec_id"]
     matched = exact.select(pair).join(found.select(*pair, "rank"), pair, "left")
     return matched.agg(F.coalesce(F.avg(F.isnotnull("rank").cast("double")), F.lit(1.0))).first()[0]
-
-
-def _best_in_block(queries: pa.Table, block: pa.Table, count: int) -> pa.Table:
-    """Each query's `count` best nodes of a block, and any that rounding may have put just behind them."""
-    rows = columns = np.empty(0, np.int64)
-    scores = np.empty(0, np.float32)
-    if len(queries) and len(block):
-        similarities = unit_matrix(queries) @ unit_matrix(block).T
-        place = max(len(block) - count, 0)
-        rows, columns = np.nonzero(similarities >= np.partition(similarities, place)[:, [place]] - _ROUNDING)
-        columns = columns[np.lexsort((-similarities[rows, columns], rows))]
-        scores = similarities[rows, columns]
-    offsets = offsets_of(np.bincount(rows, minlength=len(queries)))
-    nodes = list_column(block["node"].to_numpy()[columns], offsets)
-    return pa.table({"query": queries["query"], "nodes": nodes, "scores": list_column(scores, offsets)})

@@ -1,116 +1,86 @@
-"""Building a nearest-neighbour graph by NN-descent (Dong, Charikar and Li 2011).
+"""Building nearest-neighbour graphs by NN-descent (Dong, Charikar and Li 2011).
 
-A neighbour of a neighbour is likely to be a neighbour. Starting from random lists, each iteration joins every
-node's neighbours and reverse neighbours to their vectors, compares them with each other, and offers each the best
-of its fellows. Nodes are dealt into blocks, and a vector travels to a block once, however many there ask for it.
+A neighbour of a neighbour is likely to be a neighbour. Starting from random lists, each iteration compares every
+node's neighbours and reverse neighbours with each other, and offers each the best of its fellows. Every shard has a
+graph of its own, so a vector is shuffled to it once, however many neighbourhoods and iterations ask for it.
 """
 
-import logging
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from tillroll.llm.arrays import flat_lists, list_column, offsets_of, row_numbers, run_offsets
-from tillroll.llm.vectors import NO_SCORE, best_per_owner, unit_matrix
-from tillroll.storage.scratch import materialize
+from pyspark.sql import DataFrame
 
-log = logging.getLogger(__name__)
+from tillroll.llm.arrays import list_column, offsets_of, padded_rows
+from tillroll.llm.vectors import NO_SCORE, best_per_owner, directions
+from tillroll.operators.vectors import to_matrix
 
 DEGREE = 24
+# So many neighbourhoods are compared before their offers are accepted.
+BLOCK_NODES = 4096
 MAX_ITERATIONS = 12
 # The descent ends when an iteration replaces less than this share of the edges. Searches gain little after that.
 MIN_CHANGE = 0.25
 # How many of its fellows a node is offered in each neighbourhood that it belongs to.
 OFFERS = 3
 
-_OFFER_SCHEMA = "node bigint, neighbours array<bigint>, scores array<float>"
-_GRAPH_SCHEMA = f"{_OFFER_SCHEMA}, replaced bigint"
-_NUMBERS_AT_ONCE = 2**21
+_NUMBERS_AT_ONCE = 2**19
 
 
-def build_graph(nodes: DataFrame, size: int, blocks: int, degree: int = DEGREE) -> DataFrame:
-    """For the `size` rows of `node` (numbered from 0) and `unit`: each node's `neighbours`, at most twice `degree`.
+def build_graph(nodes: DataFrame, shards: int, degree: int = DEGREE, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """Give each row of `shard`, `digest` and `vector` a `node` number in its shard and its `neighbours` there.
 
-    They are the nearest nodes found and some that chose this one, so that a search can reach unpopular nodes too.
+    They are the `degree` nearest nodes found and at most as many that chose this one, so that a search can reach
+    unpopular nodes too.
     """
-    degree = max(1, min(degree, size - 1))
-    unscored = F.array_repeat(F.lit(NO_SCORE).cast("float"), degree)
-    graph = nodes.select("node", _random_neighbours(size, degree).alias("neighbours"), unscored.alias("scores"))
-    for iteration in range(MAX_ITERATIONS if size > degree + 1 else 0):
-        graph = materialize(_descend(graph, nodes, blocks, degree, iteration))
-        change = graph.agg(F.sum("replaced")).first()[0] / (size * degree)
-        log.info("NN-descent iteration %d replaced %.1f%% of the edges", iteration + 1, 100 * change)
-        if change < MIN_CHANGE:
-            break
-    both_ways = _neighbourhoods(graph, degree, MAX_ITERATIONS)
-    return both_ways.groupBy(F.col("centre").alias("node")).agg(F.collect_set("node").alias("neighbours"))
-
-
-def _random_neighbours(size: int, degree: int) -> Column:
-    """One node from each of `degree` equal stretches of the other nodes."""
-    stretch = max(1, (size - 1) // degree)
-
-    def draw(number: Column) -> Column:
-        step = 1 + number * stretch + F.pmod(F.xxhash64("node", number), F.lit(stretch))
-        return (F.col("node") + step) % max(size, 1)
 
-    return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(degree - 1)), draw)
+    def link(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("digest")
+        seats = _descend(directions(to_matrix(shard["vector"])), degree, block_nodes)
+        neighbours = list_column(seats[seats >= 0].astype(np.int32), offsets_of((seats >= 0).sum(axis=1)))
+        numbered = shard.append_column("node", pa.array(np.arange(len(shard), dtype=np.int32)))
+        return numbered.append_column("neighbours", neighbours)
 
+    schema = f"{nodes.schema.toDDL()}, node int, neighbours array<int>"
+    return nodes.repartitionById(shards, "shard").groupBy("shard").applyInArrow(link, schema)
 
-def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Each `centre` with every `node` that it lists, and with a fresh draw of `degree` of those that list it.
-
-    Every task makes its own draw before the shuffle, so a node that is listed by very many burdens no task.
-    """
-    edges = graph.select(F.col("node").alias("centre"), F.explode("neighbours").alias("node"))
-    draw = F.row_number().over(Window.partitionBy("node").orderBy(F.hash(F.lit(seed), "centre", "node"), "centre"))
-    drawn = edges.withColumn("draw", draw).where(F.col("draw") <= degree)
-    return edges.union(drawn.select("node", "centre"))
 
+def _descend(units: np.ndarray, degree: int, block_nodes: int) -> np.ndarray:
+    """The neighbourhoods of a shard's nodes once they have settled."""
+    size, random = len(units), np.random.default_rng(0)
+    degree = max(1, min(degree, size - 1))
+    lists, scores = _random_neighbours(size, degree, random), np.full((size, degree), NO_SCORE, np.float32)
+    for _ in range(MAX_ITERATIONS if size > degree + 1 else 0):
+        before, seats = lists, _neighbourhoods(lists, random)
+        for first in range(0, size, block_nodes):
+            offers = _local_join(seats[first : first + block_nodes], units, scores[:, -1])
+            lists, scores = _accept(lists, scores, offers)
+        kept = sum(np.count_nonzero(lists == column[:, None]) for column in before.T)
+        if 1 - kept / lists.size < MIN_CHANGE:
+            break
+    return _neighbourhoods(lists, random)
 
-def _descend(graph: DataFrame, nodes: DataFrame, blocks: int, degree: int, iteration: int) -> DataFrame:
-    def by_block(rows: DataFrame, column: str) -> DataFrame:
-        return rows.withColumn("block", F.col(column) % blocks)
 
-    memberships = by_block(_neighbourhoods(graph, degree, iteration), "centre").repartition("node")
-    wanted = memberships.groupBy("node", "block").agg(F.collect_set("centre").alias("centres"))
-    vectors = nodes.select("node", "unit").join(graph.select("node", F.array_min("scores").alias("floor")), "node")
-    gathered = wanted.join(vectors, "node").groupBy("block")
-    offers = gathered.applyInArrow(lambda members: _local_join(members, degree), _OFFER_SCHEMA)
-    together = by_block(graph, "node").groupBy("block").cogroup(by_block(offers, "node").groupBy("block"))
-    return together.applyInArrow(lambda lists, offered: _accept(lists, offered, degree), _GRAPH_SCHEMA)
+def _random_neighbours(size: int, degree: int, random: np.random.Generator) -> np.ndarray:
+    """For each node, one from each of `degree` equal stretches of the other nodes."""
+    stretch = max(1, (size - 1) // degree)
+    steps = 1 + np.arange(degree) * stretch + random.integers(stretch, size=(size, degree))
+    return (np.arange(size)[:, None] + steps) % size
+
+
+def _neighbourhoods(lists: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A row per node with those that it lists and a fresh draw of as many that list it. An empty seat is -1."""
+    size, degree = lists.shape
+    listed = lists.ravel()
+    drawn = np.argsort(listed * listed.size + random.permutation(listed.size)) // degree
+    reverse = padded_rows(drawn, offsets_of(np.bincount(listed, minlength=size)), degree)
+    seats = np.sort(np.hstack([lists, reverse]))
+    seats[:, 1:][seats[:, 1:] == seats[:, :-1]] = -1
+    return seats
 
 
-def _local_join(members: pa.Table, degree: int) -> pa.Table:
+def _local_join(seats: np.ndarray, units: np.ndarray, floors: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """Compare the members of each neighbourhood of a block, and offer each its best fellows that beat its floor."""
-    members = members.sort_by("node")
-    nodes, floors, units = members["node"].to_numpy(), members["floor"].to_numpy(), unit_matrix(members)
-    seats = _seating(*flat_lists(members["centres"]))
     step = max(1, _NUMBERS_AT_ONCE // (seats.shape[1] * max(seats.shape[1], units.shape[1])))
-    offers = [_offers(seats[first : first + step], units, floors) for first in range(0, len(seats), step)]
-    takers, fellows, scores = map(np.concatenate, zip(*offers))
-    best = best_per_owner(takers, fellows, scores, degree)
-    offsets = run_offsets(takers[best])
-    return pa.table(
-        {
-            "node": nodes[takers[best][offsets[:-1]]],
-            "neighbours": list_column(nodes[fellows[best]], offsets),
-            "scores": list_column(scores[best], offsets),
-        }
-    )
-
-
-def _seating(centres: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row per centre with the numbers of its members, filled up with -1."""
-    order = np.argsort(centres, kind="stable")
-    starts = run_offsets(centres[order])
-    row = row_numbers(starts)
-    seats = np.full((len(starts) - 1, np.diff(starts).max()), -1)
-    seats[row, np.arange(len(order)) - starts[row]] = row_numbers(offsets)[order]
-    return seats
+    return [_offers(seats[first : first + step], units, floors) for first in range(0, len(seats), step)]
 
 
 def _offers(seats: np.ndarray, units: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -129,21 +99,11 @@ def _offers(seats: np.ndarray, units: np.ndarray, floors: np.ndarray) -> tuple[n
     return tuple(map(np.concatenate, zip(*offers)))
 
 
-def _accept(lists: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
-    """Keep the best of each node's neighbours and offers."""
-    both = pa.concat_tables([lists.select(offers.column_names), offers], promote_options="permissive")
-    neighbours, offsets = flat_lists(both["neighbours"])
-    scores = flat_lists(both["scores"])[0]
-    owners = pd.Index(lists["node"].to_numpy()).get_indexer(both["node"].to_numpy())[row_numbers(offsets)]
+def _accept(lists: np.ndarray, scores: np.ndarray, offers: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Keep the best of each node's neighbours and offers, best first."""
+    size, degree = lists.shape
+    held = np.repeat(np.arange(size), degree), lists.ravel(), scores.ravel()
     # A neighbour drawn at random has no score yet, so it gives way to an offer of the same node.
-    order = np.argsort(scores == NO_SCORE, kind="stable")
-    best = order[best_per_owner(owners[order], neighbours[order], scores[order], degree)]
-    kept = offsets_of(np.bincount(owners[best], minlength=len(lists)))
-    return pa.table(
-        {
-            "node": lists["node"],
-            "neighbours": list_column(neighbours[best], kept),
-            "scores": list_column(scores[best], kept),
-            "replaced": np.bincount(owners[best[best >= offsets[len(lists)]]], minlength=len(lists)),
-        }
-    )
+    owners, neighbours, scores = map(np.concatenate, zip(*offers, held))
+    best = best_per_owner(owners, neighbours, scores, degree).reshape(size, degree)
+    return neighbours[best], scores[best]

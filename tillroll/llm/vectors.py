@@ -6,39 +6,48 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import flat_lists, row_numbers, run_offsets
+from tillroll.llm.arrays import row_numbers, run_offsets
 
 # Below any cosine: the score to beat while a list of neighbours is not full.
 NO_SCORE = -2.0
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """`vec_id`, `vector` in double precision and its `digest`, of the rows with an id and a finite, non-zero vector."""
+    """`vec_id`, `vector` and its `digest`, of the rows with an id and a finite, non-zero vector.
+
+    Vectors in single precision stay so, which halves their size. All others are in double precision.
+    """
     vector = F.col("vector")
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    kind = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = rows.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0))
     return usable.withColumn("digest", F.struct(F.xxhash64(vector).alias("high"), F.hash(vector).alias("low")))
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+def distinct_vectors(usable: DataFrame) -> DataFrame:
+    """One row per `digest`, with its `vector`."""
+    return usable.groupBy("digest").agg(F.first("vector").alias("vector"))
+
 
+def direction(vector: str) -> Column:
+    """A vector scaled to length 1, in single precision."""
+    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
+    return F.zip_with(vector, F.array_repeat(norm, F.size(vector)), F.try_divide).cast("array<float>")
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    return F.try_divide(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The `direction` of each row of a matrix."""
+    return (vectors / np.sqrt(np.square(vectors, dtype=float).sum(axis=1, keepdims=True))).astype(np.float32)
 
-def distinct_vectors(usable: DataFrame) -> DataFrame:
-    """One row per `digest`, with its `vector` and that vector's direction in single precision, the `unit`."""
-    norms = F.array_repeat(F.sqrt(dot("vector", "vector")), F.size("vector"))
-    unit = F.zip_with("vector", norms, F.try_divide).cast("array<float>")
-    return usable.groupBy("digest").agg(F.first("vector").alias("vector")).withColumn("unit", unit)
 
+def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Each row's cosine with `query` in double precision. Terms are added in order, so that every machine agrees."""
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.multiply(left, right, dtype=float).cumsum(axis=-1)[..., -1] + 0.0
 
-def unit_matrix(rows: pa.Table) -> np.ndarray:
-    """The `unit` column of a table that is not empty."""
-    return flat_lists(rows["unit"])[0].reshape(len(rows), -1)
+    return dot(vectors, query) / (np.sqrt(dot(query, query)) * np.sqrt(dot(vectors, vectors)))
 
 
 def best_per_owner(owners: np.ndarray, nodes: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:

@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import set_where_unset
 from tillroll.sizing import fits_broadcast
 from tillroll.storage.folders import hadoop_path, shared_folder
 
@@ -49,3 +50,17 @@ def scratch_scope() -> Iterator[None]:
         for file_system, created in made:
             file_system.delete(created, True)
             file_system.cancelDeleteOnExit(created)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark drop an action's shuffle files when it ends, unless the session says otherwise.
+
+    They would stay until the driver next collects its garbage, so those of a series of stored steps add up.
+    """
+    applied = set_where_unset(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
