@@ -120,6 +120,23 @@ def test_silhouettes_with_outliers_and_a_third_of_the_rows_in_one_spot(spark):
     assert silhouette.mean_silhouettes(members)[0].mean == approx(exact.mean(), abs=0.003)
 
 
+def test_exact_silhouettes_measure_large_blocks_in_narrow_strips_and_lose_no_distance(spark, monkeypatch):
+    pieces = silhouette.distance_pieces
+
+    def narrow_pieces(points, others):
+        if len(others) > 256:
+            raise ValueError(f"measured against {len(others)} points at once")
+        return pieces(points, others)
+
+    monkeypatch.setattr(silhouette, "distance_pieces", narrow_pieces)
+    monkeypatch.setattr(silhouette, "cores", lambda _: 1)
+    # Rounding makes copies, some of them in different clusters. No row is in cluster 2.
+    random = np.random.default_rng(11)
+    points, labels = random.normal(size=(2400, 3)).round(1), random.choice([0, 1, 3], 2400)
+    found = silhouette.exact_silhouettes(members_frame(spark, points, labels), "id")
+    assert by_id(found) == approx(brute_force.silhouettes(points, labels), abs=1e-12)
+
+
 def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     members = members_frame(spark, PLANTED, PLANTED[:, 2] > -2)
     sample = rows_of(silhouette.sampled_silhouettes(members, "id", 50, seed=97))

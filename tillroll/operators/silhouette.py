@@ -16,6 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ SCORED_CELLS_PER_CLUSTER = 256
 SPREAD_ACROSS = 2 / 3
 # The exact operator holds two blocks of at most about this many rows in a task.
 BLOCK_ROWS = 100_000
+# It measures one block against so many points of the other at a time, which stay in the cache with their sums.
+STRIP_POINTS = 256
 MIN_TASKS_PER_CORE = 3
 # Silhouettes that agree to this many decimals rank as ties.
 RANK_DECIMALS = 9
@@ -139,21 +142,25 @@ def exact_silhouettes(members: DataFrame, key: str, block_rows: int = BLOCK_ROWS
     rows = F.collect_list(F.struct(key, "cluster_id", "point")).alias("rows")
     blocks = materialize(members.groupBy(F.pmod(F.hash(key), F.lit(count)).alias("block")).agg(rows))
 
-    def pooled(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Copies of a point are measured once, and weigh in by their number in each cluster."""
+    def pooled(block: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[int, slice], np.ndarray]:
+        """Copies of a point in a cluster are measured once, and weigh in by their number. A cluster is one run."""
         labels = to_matrix(block["labels"])[0]
-        points, copy_of = np.unique(to_matrix(block["points"]).reshape(len(labels), -1), axis=0, return_inverse=True)
-        membership = np.zeros((len(points), len(sizes)))
-        np.add.at(membership, (copy_of, labels), 1)
-        return points, membership, copy_of
+        labelled = np.column_stack([labels, to_matrix(block["points"]).reshape(len(labels), -1)])
+        distinct, copy_of, copies = np.unique(labelled, axis=0, return_inverse=True, return_counts=True)
+        extents = zip(*np.unique(distinct[:, 0], return_index=True, return_counts=True))
+        runs = {int(cluster): slice(start, start + length) for cluster, start, length in extents}
+        return distinct[:, 1:], copies.astype(float), runs, copy_of
 
     def measure(tile: pa.Table) -> pa.Table:
-        points, membership, copy_of = zip(*[pooled(tile.slice(side, 1)) for side in range(len(tile))])
-        totals = [np.zeros_like(own) for own in membership]
-        for piece, distances in distance_pieces(points[0], points[-1]):
-            totals[0][piece] += distances @ membership[-1]
-            if len(tile) == 2:
-                totals[1] += distances.T @ membership[0][piece]
+        points, weights, runs, copy_of = zip(*[pooled(tile.slice(side, 1)) for side in range(len(tile))])
+        totals = [np.zeros((len(own), len(sizes))) for own in points]
+        for (cluster, run), (other_cluster, other_run) in product(runs[0].items(), runs[-1].items()):
+            for start in range(other_run.start, other_run.stop, STRIP_POINTS):
+                strip = slice(start, min(start + STRIP_POINTS, other_run.stop))
+                for piece, distances in distance_pieces(points[0][run], points[-1][strip]):
+                    totals[0][run][piece, other_cluster] += distances @ weights[-1][strip]
+                    if len(tile) == 2:
+                        totals[1][strip, cluster] += weights[0][run][piece] @ distances
         per_row = [own[copies].ravel() for own, copies in zip(totals, copy_of)]
         return pa.table({"block": tile["block"], "totals": per_row})
 
