@@ -4,18 +4,19 @@ import random
 
 import pytest
 
-from tests.query_plans import rows_scanned
+from tests.query_plans import record_stored_plans, rows_scanned, scans_of
 from tests.shops import awkward_shop
 from tests.spreadsheets import upload, workbook_of
-from tests.tables import assert_same_rows, line, lines_frame, posted, rows_of, run_sql
+from tests.tables import assert_same_rows, line, lines_frame, posted, rows_of, run_sql, write_inputs
 from tillroll.incremental.backfill import write_monthly_snapshots
 from tillroll.incremental.batching import split_by_time
 from tillroll.incremental.clean_lines import CleanLineTable
 from tillroll.incremental.customers import CustomerTable
 from tillroll.incremental.ledger import CancellationLedger
 from tillroll.incremental.workbooks import WorkbookStore
+from tillroll.plans.refresh import customer_rfm_upsert
 from tillroll.schemas import FEED_SCHEMA, RFM_COLUMNS, UPLOAD_SCHEMA
-from tillroll.sources.tables import read_feed, read_lines
+from tillroll.sources.tables import FEED, LINES, read_feed, read_lines
 from tillroll.storage.folders import TableFolder
 
 
@@ -83,6 +84,19 @@ def test_customer_upserts_by_the_routes_for_huge_tables(spark, shop, batches, fo
     assert_same_rows(table.changes_since_history(), run_sql("customer_rfm_upsert", shop))
 
 
+def test_each_batch_reads_the_feed_and_the_stored_purchases_once(spark, tmp_path, large_tables, monkeypatch):
+    odd = [line(None), line(None, quantity=-1), line(3, None), line(3, None, -1), line(4, quantity=None, date=None)]
+    history = [line(1), line(1), line(1, "B"), line(2), line(5), line(5, quantity=-1), line(6, price="0"), *odd]
+    first = [posted(line_id, row) for line_id, row in enumerate([line(5), line(7), line(8), *odd])]
+    # The second batch holds no purchase at all.
+    second = [posted(20 + n, line(n, quantity=-1, price="0"), "2022-02-01") for n in (1, 2, 7)]
+    data_dir = write_inputs(tmp_path, history, (first + second) * 2)
+    stored = record_stored_plans(monkeypatch)
+    assert_same_rows(customer_rfm_upsert(spark, data_dir), run_sql("customer_rfm_upsert", data_dir))
+    scans = [sum(scans_of(table, name) for table in stored) for name in (LINES, FEED, "history_purchases")]
+    assert scans == [3, 2, 2]
+
+
 def test_old_batches_are_merged_and_a_stop_in_a_merge_loses_nothing(spark, shop, batches, folder, writes, monkeypatch):
     monkeypatch.setattr("tillroll.incremental.buckets.MERGE_AT", 1)
     monkeypatch.setattr("tillroll.incremental.buckets.BUCKET_BYTES", 4000)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import total
+from tillroll.functions.lines import has_customer, is_cancellation, total
 from tillroll.incremental.ledger import HISTORY_BATCH, CancellationLedger
-from tillroll.operators.cleaning import priced_purchases
+from tillroll.operators.cleaning import MATCH_KEY, priced_purchases
+from tillroll.operators.joins import set_apart
 from tillroll.operators.narrowing import matching_rows
 from tillroll.operators.rfm import store_with_rfm
 from tillroll.operators.sales import sum_sales
@@ -43,8 +44,10 @@ class CustomerTable:
             return
         self._ledger.keep_purchases_of(self._history)
         if HISTORY_BATCH not in self._versions.batches():
-            self._ledger.open(self._history)
-            clean = self._ledger.uncancelled(priced_purchases(self._history), [HISTORY_BATCH])
+            keys = self._history.where(has_customer()).select(*MATCH_KEY)
+            cancellations, key_sizes = set_apart(keys, is_cancellation())
+            self._ledger.open(cancellations)
+            clean = self._ledger.uncancelled(priced_purchases(self._history), [HISTORY_BATCH], key_sizes)
             self._versions.write(HISTORY_BATCH, _as_versions(_daily(clean)))
 
     @scratch_scope()

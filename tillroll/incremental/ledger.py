@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import has_customer, is_cancellation, is_free
 from tillroll.incremental.buckets import BucketedTable
 from tillroll.operators.cleaning import MATCH_KEY, cancelled_keys
-from tillroll.operators.joins import join_stored
+from tillroll.operators.joins import join_stored, set_apart
 from tillroll.operators.narrowing import matching_rows, narrow_to_batch, unseen_rows
 from tillroll.operators.sales import signed_sales
 from tillroll.schemas import FEED_SCHEMA
 from tillroll.storage.folders import TableFolder
-from tillroll.storage.scratch import scratch_scope
+from tillroll.storage.scratch import materialize_unless_small, scratch_scope
 
 # The cancellations of the history are filed under this batch number. Feed batches count from 1.
 HISTORY_BATCH = 0
@@ -64,12 +64,16 @@ class CancellationLedger:
         earlier = range(HISTORY_BATCH, batch)
         for table in (self._keys, self._purchases):
             table.merge_if_due(through=earlier[-1])
-        cancelled = cancelled_keys(feed_lines)
+        # A batch may be cut from a much larger feed, which each of the following steps would scan again.
+        needed = dict.fromkeys([*self._columns, "unit_price"])
+        lines = materialize_unless_small(feed_lines.where(has_customer()).select(*needed))
+        cancellations, key_sizes = set_apart(lines.select(*MATCH_KEY), is_cancellation())
+        cancelled = cancelled_keys(cancellations)
         self._keys.write(batch, unseen_rows(cancelled, self._keys.read(earlier, near=cancelled), MATCH_KEY))
 
-        purchases = self._purchases_among(feed_lines)
+        purchases = self._purchases_among(lines)
         keys = self._keys.read([HISTORY_BATCH, batch], near=purchases).withColumnRenamed("batch", "blocked_by")
-        checked = join_stored(purchases, narrow_to_batch(keys, purchases, MATCH_KEY), MATCH_KEY, "left")
+        checked = join_stored(purchases, narrow_to_batch(keys, purchases, MATCH_KEY), MATCH_KEY, "left", key_sizes)
         each_once = checked.select(*self._columns, "blocked_by").distinct()
         # A redelivered line has the key of its first delivery, and so lies in the same bucket.
         self._purchases.write(batch, unseen_rows(each_once, self._purchases.read(earlier, near=purchases), ["line_id"]))
@@ -78,9 +82,14 @@ class CancellationLedger:
         """The numbers of the completed batches after the given one."""
         return [batch for batch in self._purchases.batches() if batch > after]
 
-    def uncancelled(self, purchases: DataFrame, batches: Sequence[int]) -> DataFrame:
-        """The given purchases, less those whose key was first cancelled in one of the given batches."""
-        return join_stored(purchases, self._keys.read(batches).drop("batch"), MATCH_KEY, "left_anti")
+    def uncancelled(
+        self, purchases: DataFrame, batches: Sequence[int], key_sizes: DataFrame | None = None
+    ) -> DataFrame:
+        """The given purchases, less those whose key was first cancelled in one of the given batches.
+
+        `key_sizes`, as `set_apart` gives them, spare a scan of the purchases for their hot keys.
+        """
+        return join_stored(purchases, self._keys.read(batches).drop("batch"), MATCH_KEY, "left_anti", key_sizes)
 
     def accepted(self, batches: Sequence[int], near: DataFrame | None = None) -> DataFrame:
         """The purchases of the given batches that no cancellation matched when they arrived."""

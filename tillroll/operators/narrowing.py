@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_stored, with_key_types
@@ -21,7 +21,9 @@ def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     """The stored rows that have one of the `wanted` keys, which are unique."""
     wanted = materialize_unless_small(wanted)
     if not fits_broadcast(wanted):
-        stored = bloom_filtered(stored, wanted, keys)
+        narrowed = bloom_filtered(stored, wanted, keys)
+        # The join reads its rows twice, first for the hot keys. Rows that a full filter let through are not copied.
+        stored = stored if narrowed is stored else materialize(narrowed)
     return join_stored(stored, wanted, keys, "left_semi")
 
 
@@ -37,8 +39,10 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     """
     if fits_broadcast(stored):
         return stored
-    wanted = materialize_unless_small(batch.select(*keys).distinct())
-    in_range = stored.where(F.col(keys[0]).between(*wanted.agg(F.min(keys[0]), F.max(keys[0])).first()))
+    first_key, ends = F.col(keys[0]), Observation()
+    wanted = batch.select(*keys).distinct()
+    wanted = materialize(wanted.observe(ends, F.min(first_key).alias("low"), F.max(first_key).alias("high")))
+    in_range = stored.where(first_key.between(ends.get["low"], ends.get["high"]))
     if fits_broadcast(wanted):
         return materialize(in_range.join(F.broadcast(wanted), list(keys), "left_semi"))
     return materialize(bloom_filtered(in_range, wanted, keys))
