@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.brute_force import is_near_quantile
-from tests.query_plans import plan_of, record_stored_plans, scans_of, shuffled_columns
+from tests.query_plans import nodes_of, plan_of, record_stored_plans, scans_of, shuffled_columns
 from tests.shops import awkward_shop
-from tests.tables import assert_same_rows, rows_of
+from tests.tables import assert_same_rows, line, lines_frame, rows_of, run_sql
 from tillroll.operators import segment_reports
 from tillroll.operators.cleaning import Cleaner, remove_cancellations
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.narrowing import bloom_filtered, matching_rows, unseen_rows
 from tillroll.operators.ranking import with_sort_position
+from tillroll.operators.rfm import Timeline
 from tillroll.operators.segmentation import segment
 from tillroll.operators.sketches import sketched_quantiles
 from tillroll.plans.catalog import jobs
@@ -115,6 +116,41 @@ def test_cleaning_scans_the_lines_twice_and_shuffles_them_once(spark, large_shop
     assert line_counts(labelled) == line_counts(clean.join(labels, "customer_id", "left"))
 
 
+def test_a_timeline_shuffles_narrow_purchases_by_customer_in_any_session(spark, large_shop, monkeypatch):
+    data_dir, has_hot_customer = large_shop
+    plain, setting = spark.newSession(), "spark.sql.requireAllClusterKeysForCoPartition"
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = record_stored_plans(monkeypatch)
+    Timeline.of(read_lines(plain, data_dir), F.lit(0))
+    assert plain.conf.get(setting, None) is None
+
+    plain.conf.set(setting, "false")
+    shuffles = nodes_of(stored[-1], "Exchange")
+    (purchases,) = (shuffle for shuffle in shuffles if "unit_price" in shuffle.schema().fieldNames())
+    placement = purchases.outputPartitioning().toString()
+    assert "customer_id" in placement and "stock_code" not in placement
+    assert "invoice_no:string" not in purchases.schema().catalogString()
+    # Only the sums of a salted join have to be brought together afterwards.
+    assert ("_salt" in placement) == has_hot_customer and len(shuffles) == 2 + has_hot_customer
+
+
+def test_a_timeline_joins_only_purchases_and_knows_the_periods_of_all_lines(spark, large_tables):
+    unsold = [line(None), line(None, quantity=-1), line(2, price="0"), line(1, "B", -1, price="0"), line(3, None, -1)]
+    sold = [line(1), line(1, "B"), line(3, None, invoice_no=None), line(4, quantity=None, price=None, invoice_no="")]
+    rows = [{**row, "country": str(period)} for period, row in enumerate(sold + unsold)]
+    timeline = Timeline.of(lines_frame(spark, rows * 2), F.col("country").cast("int"))
+    assert timeline.periods() == list(range(len(rows)))
+    sales = timeline.sales().select("customer_id", "line_count", "frequency", "revenue")
+    assert rows_of(sales) == [(1, 2, 2, 2), (3, 2, 0, 2), (4, 2, 2, 0)]
+    assert timeline.sales(until=6).count() == timeline.spans.count() == len(sold)
+    assert Timeline.of(lines_frame(spark, []), F.lit(0)).periods() == []
+
+
+def test_drift_by_the_routes_for_huge_tables(spark, tmp_path, large_tables):
+    shop = awkward_shop(tmp_path)
+    assert_same_rows(jobs()["rfm_drift"](spark, shop), run_sql("rfm_drift", shop))
+
+
 @pytest.mark.parametrize(
     "job, scans, wide_shuffles",
     [

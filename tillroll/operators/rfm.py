rfm_drift: shuffle only purchases, narrow and by customer

Symptom: The job shuffled 297 MB for 0.06 GB of invoice lines.
Evidence: The cancellation join moved all 6.7 million lines (196 MB), guests and invoice numbers included. Its key scattered each customer, so the sums took another 39 MB.
Fix: The timeline joins only priced purchases, with a mark in place of the invoice number, and places them by customer so that they are summed where they are joined. Hot customers are salted and nothing new is broadcast.
Effect: at 1 GB of input CPU 776 -> 725 s, shuffle 3.61 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.03 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 134 -> 118 MB; at 6 GB of input CPU 2549 -> 2197 s, shuffle 23.78 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 6.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 560 -> 645 s, shuffle 0.83 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.02 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -11,14 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_cancellation
+from tillroll.functions.lines import has_customer, is_cancellation
 from tillroll.functions.literals import constant
-from tillroll.operators.cleaning import MATCH_KEY, is_priced_purchase, mirrored_cancellations
+from tillroll.operators.cleaning import MATCH_KEY, is_priced_purchase, mirrored_cancellations, priced_purchases
 from tillroll.operators.cohorts import COHORT, per_cohort
 from tillroll.operators.joins import join_lookup, set_apart
 from tillroll.operators.ranking import first_rows
 from tillroll.operators.sales import sum_sales
 from tillroll.schemas import RFM_COLUMNS
+from tillroll.session import partitioning_by_part_of_key
 from tillroll.storage.scratch import materialize
 
 LAST_PERIOD = 2**31 - 1
@@ -63,24 +64,37 @@ class Timeline:
     """Raw lines, joined with their cancellations once and rolled up so that they can be read as of any period.
 
     A purchase counts from its own `period` until it `ends` with the first cancellation that matches it. Reading up
-    to a period therefore equals cleaning the lines up to that period on their own.
+    to a period therefore equals cleaning the lines up to that period on their own. `other_periods` are the periods of
+    the lines that never count as sales, and so have no span.
     """
 
     spans: DataFrame
+    other_periods: DataFrame
 
     @classmethod
     def of(cls, lines: DataFrame, period: Column) -> "Timeline":
         """`period` is an integer that says when a line became known. Lines without one come after all others."""
         lines = lines.withColumn("period", F.coalesce(period, F.lit(LAST_PERIOD)))
-        cancellations, key_sizes = set_apart(lines.select(*MATCH_KEY, "period"), is_cancellation())
-        first_cancelled = mirrored_cancellations(cancellations).groupBy(*MATCH_KEY).agg(F.min("period").alias("ends"))
-        matched = join_lookup(lines, first_cancelled, MATCH_KEY, "left", key_sizes)
-        is_sale = is_priced_purchase().alias("is_sale")
-        return cls(materialize(sum_sales(matched, "customer_id", "period", "ends", is_sale)))
+        # Guests' lines and free purchases lose their keys, so that all those of a period collapse into one row.
+        needs_key = is_priced_purchase() | (has_customer() & is_cancellation())
+        keys = lines.select(*(F.when(needs_key, F.col(key)).alias(key) for key in MATCH_KEY), "period")
+        others, sizes = set_apart(keys, is_cancellation() | ~has_customer())
+        key_sizes = None if sizes is None else sizes.where(has_customer())
+        first_cancelled = mirrored_cancellations(others).groupBy(*MATCH_KEY).agg(F.min("period").alias("ends"))
+
+        # Invoice numbers are only counted, so a mark travels in their place.
+        numbered = F.when(F.isnotnull("invoice_no"), True).alias("invoice_no")
+        purchases = priced_purchases(lines).select("period", "invoice_date", numbered, *MATCH_KEY, "unit_price")
+        # Placed by customer, the purchases are summed in the task that joins them.
+        with partitioning_by_part_of_key(lines.sparkSession):
+            matched = join_lookup(purchases, first_cancelled, MATCH_KEY, "left", key_sizes)
+            spans = materialize(sum_sales(matched, "customer_id", "period", "ends"))
+        return cls(spans, others.select("period"))
 
     def periods(self) -> list[int]:
         """The periods that have a raw line, ascending."""
-        return sorted({row.period for row in self.spans.select("period").distinct().collect()} - {LAST_PERIOD})
+        periods = self.spans.select("period").union(self.other_periods).distinct()
+        return sorted({row.period for row in periods.collect()} - {LAST_PERIOD})
 
     def sales(self, since: int = -LAST_PERIOD, until: int = LAST_PERIOD) -> DataFrame:
         """The clean sales of a range of periods, as they stood at its end."""
@@ -93,7 +107,7 @@ class Timeline:
             every_cutoff = F.posexplode(constant(cutoffs, "array<int>")).alias(COHORT, "cutoff")
             return sales.select("*", every_cutoff).where(_counts_at(F.col("cutoff")))
 
-        overall = counted(sum_sales(self.spans, "period", "ends", "is_sale"))
+        overall = counted(sum_sales(self.spans, "period", "ends"))
         last_days = dict(overall.groupBy(COHORT).agg(last_day()).collect())
         # Shuffling before the spans fan out moves each of them once. The calendar bounds a customer's spans.
         totals = sum_sales(counted(self.spans.repartition("customer_id")), COHORT, "customer_id")
@@ -106,4 +120,4 @@ def most_valuable(customers: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _counts_at(cutoff: Column) -> Column:
-    return F.col("is_sale") & (F.col("period") <= cutoff) & (F.isnull("ends") | (cutoff < F.col("ends")))
+    return (F.col("period") <= cutoff) & (F.isnull("ends") | (cutoff < F.col("ends")))

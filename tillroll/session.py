@@ -1,7 +1,8 @@
 """Session defaults, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -46,6 +47,17 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     return unset
 
 
+@contextmanager
+def partitioning_by_part_of_key(spark: SparkSession) -> Iterator[None]:
+    """Within a block, let joins take rows that are placed by only some keys, unless the session says otherwise."""
+    applied = set_where_unset(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that short stages of one do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
