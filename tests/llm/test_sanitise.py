@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import awkward_rows, docs_frame, prose
-from tests.query_plans import plan_of, record_stored_plans
+from tests.query_plans import nodes_of, plan_of, record_stored_plans
 from tests.tables import rows_of
 from tillroll.llm import queries
 from tillroll.llm.identifiers import BASE_KINDS, listed_terms
@@ -143,6 +143,23 @@ def test_a_directory_is_shared_among_tasks_and_its_common_words_meet_no_entity(s
     assert sum(per_task) == 2 * (60 * 60 + 60) and max(per_task) < sum(per_task) / 3
 
 
+@pytest.mark.parametrize(("max_forms", "stored_terms"), [(2**18, 2), (12, 3)])
+def test_common_terms_are_dropped_ahead_of_any_shuffle_by_a_bounded_list(spark, monkeypatch, max_forms, stored_terms):
+    monkeypatch.setattr("tillroll.llm.sanitise.MAX_COMMON_FORMS", max_forms)
+    # "helpdesk" is common, but comes with an entity that is common too.
+    exposed = [(1, "Zelda is near the z@example.com"), *[(2, "the helpdesk is hot@example.com")] * 200]
+    others = [*[(3, "the end is")] * 300, *[(4, "near")] * 20, *(row[:2] for row in awkward_rows())]
+    stored = record_stored_plans(monkeypatch)
+    result = sanitise(docs_frame(spark, exposed + others)).select("doc_id", "text")
+    masked = [(1, "[TERM] is near the [EMAIL]"), *[(2, "the [TERM] is [EMAIL]")] * 200]
+    assert rows_of(result) == rows_of(masked + others)
+
+    (terms,) = (table for table in stored if "span" in table.columns)
+    assert len(terms.collect()) == stored_terms
+    (common,) = (node for node in nodes_of(terms, "BroadcastExchange") if "form_docs" in node.schema().fieldNames())
+    assert 0 < common.metrics().apply("numOutputRows").value() < max_forms
+
+
 def test_an_entity_in_every_document_discloses_nothing_and_an_empty_table_stays_empty(spark, empty):
     docs = docs_frame(spark, [(1, "ask a@b.cd"), (2, "do ask a@b.cd")])
     assert rows_of(sanitise(docs).select("text")) == [("ask [EMAIL]",), ("do ask [EMAIL]",)]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import total
 from tillroll.llm.documents import keyed_rows, spread, with_text
 from tillroll.llm.identifiers import BASE_KINDS, Kind, identifier_spans, labelled, may_hold, no_spans
 from tillroll.llm.spans import let, matches, reach, replace
@@ -23,6 +24,8 @@ TERM = "term"
 TERM_PATTERN = r"[\p{L}\p{M}]++|\p{N}++"
 # One task compares about so many of a text's terms with about so many of its entities.
 TILE_SIDE = 1024
+# The counts of the commonest forms are broadcast. They are fewer than this, however large the corpus is.
+MAX_COMMON_FORMS = 2**18
 
 
 @dataclass(frozen=True)
@@ -73,21 +76,24 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 
 def _disclosing_spans(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
     """Per `text_id`, the spans of the `terms` that disclose one of the text's entities."""
-    mentions = materialize(_mentions(holders))
-    exposed = holders.join(mentions, "text_id", "left_semi")
-    terms = exposed.select("text_id", F.explode(_terms_outside_spans(len(policy.kinds))).alias("span"))
-    terms = materialize(terms.withColumn("forms", _forms(F.col("span.value"), policy)))
+    mentions, corpus_docs = materialize(_mentions(holders)), docs.count()
+    frequencies = materialize(_frequencies(docs, policy))
+    common = _commonest(frequencies)
+
+    exposed = holders.join(_limits(mentions, corpus_docs, policy), "text_id")
+    terms = exposed.select("text_id", "max_form_docs", F.explode(_terms_outside_spans(len(policy.kinds))).alias("span"))
+    hashes = _forms(F.col("span.value"), policy)
+    # A stem stands wherever its term does, so a term that is too common has a stem that is too common.
+    terms = materialize(_drop_too_common(terms.withColumns({"form": hashes[0], "stem": hashes[1]}), common))
 
     # Most terms are too common to disclose an entity even if they always came with it. Such a pair is never stored.
-    corpus_docs = docs.count()
-    forms = _candidate_forms(docs, terms, mentions, corpus_docs, policy)
+    forms = _candidate_forms(terms, frequencies, common)
     meetings = materialize(_meetings(forms, mentions).where(_could_disclose(corpus_docs, policy)))
 
     risky = materialize(_risky_pairs(meetings, corpus_docs, policy))
     risks = join_stored(meetings, risky.drop("row_count"), ["entity", "form"], "inner", key_sizes=risky)
     risks = risks.groupBy("text_id", "form").agg(F.max("disclosure").alias("disclosure"))
     stem_risks = risks.select("text_id", F.col("form").alias("stem"), F.col("disclosure").alias("stem_disclosure"))
-    terms = terms.withColumns({"form": F.col("forms")[0], "stem": F.col("forms")[1]})
     terms = terms.join(risks, ["text_id", "form"]).join(stem_risks, ["text_id", "stem"], "left")
 
     value = F.col("span.value")
@@ -111,24 +117,40 @@ def _mentions(holders: DataFrame) -> DataFrame:
     return join_stored(mentions, chosen.select("entity", "entity_docs"), ["entity"], "inner", key_sizes=chosen)
 
 
-def _candidate_forms(
-    docs: DataFrame, terms: DataFrame, mentions: DataFrame, corpus_docs: int, policy: Policy
-) -> DataFrame:
-    """A stored table of each `form`, with its `form_docs` in all, and each text in which it could disclose an entity.
-
-    A form discloses too much once p(c | t) reaches p(c) ** (1 - generalise_at). They cannot meet more often than
-    the entity occurs, which limits how common the form may be. The text's most frequent entity sets the widest limit.
-    """
+def _frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each `form` of the corpus and its `form_docs`, the number of documents that hold it."""
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), 0))
     forms = F.flatten(F.transform(F.transform(words, lambda word: F.lower(word)), lambda word: _forms(word, policy)))
     in_documents = spread(docs.select("doc_id", "text")).select(F.explode(F.array_distinct(forms)).alias("form"))
-    frequencies = in_documents.groupBy("form").agg(F.count("*").alias("form_docs"))
+    return in_documents.groupBy("form").agg(F.count("*").alias("form_docs"))
+
+
+def _commonest(frequencies: DataFrame) -> DataFrame:
+    """The forms with so large a share of all counts that there cannot be `MAX_COMMON_FORMS` of them."""
+    return frequencies.where(F.col("form_docs") > frequencies.agg(total("form_docs")).first()[0] // MAX_COMMON_FORMS)
+
 
+def _limits(mentions: DataFrame, corpus_docs: int, policy: Policy) -> DataFrame:
+    """Per `text_id`, the `max_form_docs` beyond which a form cannot disclose any of the text's entities.
+
+    A form discloses too much once p(c | t) reaches p(c) ** (1 - generalise_at). They cannot meet more often than
+    the entity occurs, which limits how common the form may be. The text's most frequent entity sets the widest limit.
+    """
     share = F.max("entity_docs") / corpus_docs
     limit = F.ceil((corpus_docs + policy.prior_docs) * share**policy.generalise_at - policy.prior_docs)
-    limits = mentions.groupBy("text_id").agg(limit.alias("max_form_docs"))
-    in_texts = terms.select("text_id", F.explode("forms").alias("form")).distinct()
-    in_texts = materialize(in_texts.join(limits, "text_id"))
+    return mentions.groupBy("text_id").agg(limit.alias("max_form_docs"))
+
+
+def _drop_too_common(rows: DataFrame, common: DataFrame) -> DataFrame:
+    """Without a shuffle, drop the rows whose `form` is among the `common` ones and beyond their `max_form_docs`."""
+    counted = rows.join(F.broadcast(common), "form", "left")
+    return counted.where("form_docs IS NULL OR form_docs <= max_form_docs").select(rows.columns)
+
+
+def _candidate_forms(terms: DataFrame, frequencies: DataFrame, common: DataFrame) -> DataFrame:
+    """A stored table of each `form`, with its `form_docs`, and each text in which it could disclose an entity."""
+    in_texts = terms.select("text_id", "max_form_docs", F.explode(F.array("form", "stem")).alias("form"))
+    in_texts = materialize(_drop_too_common(in_texts, common).distinct())
     counted = materialize(in_texts.groupBy("form").agg(F.count("*").alias("row_count")).join(frequencies, "form"))
     candidates = join_stored(in_texts, counted.drop("row_count"), ["form"], "inner", key_sizes=counted)
     return materialize(candidates.where("form_docs <= max_form_docs").drop("max_form_docs"))
