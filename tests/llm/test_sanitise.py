@@ -148,7 +148,8 @@ def test_common_terms_are_dropped_ahead_of_any_shuffle_by_a_bounded_list(spark,
     monkeypatch.setattr("tillroll.llm.sanitise.MAX_COMMON_FORMS", max_forms)
     # "helpdesk" is common, but comes with an entity that is common too.
     exposed = [(1, "Zelda is near the z@example.com"), *[(2, "the helpdesk is hot@example.com")] * 200]
-    others = [*[(3, "the end is")] * 300, *[(4, "near")] * 20, *(row[:2] for row in awkward_rows())]
+    # "the" and "is" each have over a twelfth of all counts, those of the awkward rows included.
+    others = [*[(3, "the end is")] * 5000, *[(4, "near")] * 20, *(row[:2] for row in awkward_rows())]
     stored = record_stored_plans(monkeypatch)
     result = sanitise(docs_frame(spark, exposed + others)).select("doc_id", "text")
     masked = [(1, "[TERM] is near the [EMAIL]"), *[(2, "the [TERM] is [EMAIL]")] * 200]
@@ -160,6 +161,17 @@ def test_common_terms_are_dropped_ahead_of_any_shuffle_by_a_bounded_list(spark,
     assert 0 < common.metrics().apply("numOutputRows").value() < max_forms
 
 
+def test_texts_are_split_into_terms_without_a_sort_or_an_aggregate_and_odd_rows_are_kept(spark, monkeypatch):
+    others = [*[(2, "the end is near")] * 200, (None, None), *(row[:2] for row in awkward_rows())]
+    docs = docs_frame(spark, [(doc_id, "Zelda is near z@example.com") for doc_id in (1, 1, None)] + others)
+    stored = record_stored_plans(monkeypatch)
+    masked = [(doc_id, "[TERM] is near [EMAIL]") for doc_id in (1, 1, None)]
+    assert rows_of(sanitise(docs).select("doc_id", "text")) == rows_of(masked + others)
+
+    (terms,) = (table for table in stored if "span" in table.columns)
+    assert nodes_of(terms, "ShuffledHashJoin") and not nodes_of(terms, "Sort") and not nodes_of(terms, "HashAggregate")
+
+
 def test_an_entity_in_every_document_discloses_nothing_and_an_empty_table_stays_empty(spark, empty):
     docs = docs_frame(spark, [(1, "ask a@b.cd"), (2, "do ask a@b.cd")])
     assert rows_of(sanitise(docs).select("text")) == [("ask [EMAIL]",), ("do ask [EMAIL]",)]

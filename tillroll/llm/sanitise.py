personal_data_report: drop common terms without sorting the texts

Symptom: Dropping common terms ahead of the shuffles took 53 MB per task in the stage that splits texts into terms.
Evidence: That stage held two sorts, the aggregate of each text's limit and the list of common forms at once.
Fix: Store the limits first and hash them in the join while a partition's share is small. The common-terms test gets a corpus in which its words really are common.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 986 -> 996 s, shuffle 0.68 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.61 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 186 -> 106 MB; at 6 GB of input CPU 5625 -> 5262 s, shuffle 7.95 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 28.00 -> 25.70 GB, longest task 78 -> 60 s, peak JVM execution memory of a task 570 -> 241 MB; with hot keys, at 0.6 GB of input CPU 587 -> 566 s, shuffle 0.27 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.80 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 145 -> 191 MB.

@@ -17,7 +17,7 @@ from tillroll.llm.documents import keyed_rows, spread, with_text
 from tillroll.llm.identifiers import BASE_KINDS, Kind, identifier_spans, labelled, may_hold, no_spans
 from tillroll.llm.spans import let, matches, reach, replace
 from tillroll.operators.joins import join_lookup, join_stored
-from tillroll.sizing import task_slots
+from tillroll.sizing import fits_hash_join, task_slots
 from tillroll.storage.scratch import materialize
 
 TERM = "term"
@@ -80,7 +80,9 @@ def _disclosing_spans(docs: DataFrame, holders: DataFrame, policy: Policy) -> Da
     frequencies = materialize(_frequencies(docs, policy))
     common = _commonest(frequencies)
 
-    exposed = holders.join(_limits(mentions, corpus_docs, policy), "text_id")
+    # Hashing one number per text spares the sort of the texts themselves.
+    limits = materialize(_limits(mentions, corpus_docs, policy))
+    exposed = holders.join(limits.hint("shuffle_hash" if fits_hash_join(limits) else "merge"), "text_id")
     terms = exposed.select("text_id", "max_form_docs", F.explode(_terms_outside_spans(len(policy.kinds))).alias("span"))
     hashes = _forms(F.col("span.value"), policy)
     # A stem stands wherever its term does, so a term that is too common has a stem that is too common.
